@@ -1,0 +1,174 @@
+"""The star schema, its feeds and its change logs: columns, types and rules in one place."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import types as T
+
+from duebook.functions.approvals import met_target
+from duebook.policy import APPROVAL_TARGET_DAYS
+
+# The values that the stored tables allow. They compare exactly, and null is always allowed.
+REGIONS = ("APAC", "EMEA", "AMER")
+PLATFORMS = ("SAP Ariba", "Coupa", "Tungsten Network", "Legacy ERP", "Other")
+STATUSES = ("Paid", "Approved", "Pending", "Disputed", "Rejected")
+APPROVERS = ("Manager", "Director", "VP", "MD")
+
+TEXT = T.StringType()
+INT = T.IntegerType()
+LONG = T.LongType()
+FLAG = T.BooleanType()
+DATE = T.DateType()
+INSTANT = T.TimestampNTZType()
+AMOUNT = T.DecimalType(15, 2)
+
+
+@dataclass(frozen=True)
+class Field:
+    """A column and the rules that its values must keep.
+
+    ``length`` counts code points. ``default`` fills a value that is omitted, never an explicit
+    null. ``parent`` is the table whose key the value must be. A ``computed`` column is derived
+    from the others, whatever a source supplies for it.
+    """
+
+    name: str
+    type: T.DataType
+    length: int | None = None
+    required: bool = False
+    allowed: tuple[str, ...] = ()
+    default: bool | int | None = None
+    parent: Table | None = None
+    computed: Callable[[], Column] | None = None
+
+
+@dataclass(frozen=True)
+class Table:
+    """A named table whose first field identifies its rows."""
+
+    name: str
+    fields: tuple[Field, ...]
+
+    @property
+    def key(self) -> str:
+        return self.fields[0].name
+
+    @property
+    def columns(self) -> list[str]:
+        return [field.name for field in self.fields]
+
+    @property
+    def supplied(self) -> list[Field]:
+        """The fields that a source provides, which are all but the computed ones."""
+        return [field for field in self.fields if not field.computed]
+
+    @property
+    def source_schema(self) -> T.StructType:
+        return T.StructType([T.StructField(field.name, field.type) for field in self.supplied])
+
+
+@dataclass(frozen=True)
+class Feed(Table):
+    """Unchecked records offered as new rows of ``target``, as text columns or a JSON payload."""
+
+    target: Table
+
+    @property
+    def is_json(self) -> bool:
+        return "payload" in self.columns
+
+
+_REGION = Field("region", TEXT, 10, allowed=REGIONS)
+_PLATFORM = Field("platform", TEXT, 100, allowed=PLATFORMS)
+
+DIM_VENDOR = Table(
+    "dim_vendor",
+    (
+        Field("vendor_id", TEXT, 10, required=True),
+        Field("vendor_name", TEXT, 200, required=True),
+        Field("category", TEXT, 100),
+        _REGION,
+        Field("payment_terms_days", INT),
+        Field("is_discounting_eligible", FLAG, default=False),
+        _PLATFORM,
+    ),
+)
+
+DIM_DATE = Table(
+    "dim_date",
+    (
+        Field("date_key", DATE, required=True),
+        Field("year", INT),
+        Field("quarter", INT),
+        Field("month", INT),
+        Field("month_name", TEXT, 20),
+        Field("week_of_year", INT),
+        Field("is_month_end", FLAG),
+    ),
+)
+
+FACT_INVOICE = Table(
+    "fact_invoice",
+    (
+        Field("invoice_id", TEXT, 15, required=True),
+        Field("vendor_id", TEXT, 10, parent=DIM_VENDOR),
+        _PLATFORM,
+        Field("invoice_date", DATE),
+        Field("due_date", DATE),
+        Field("paid_date", DATE),
+        Field("amount_usd", AMOUNT),
+        Field("status", TEXT, 20, allowed=STATUSES),
+        _REGION,
+        Field("invoice_type", TEXT, 30),
+    ),
+)
+
+FACT_SLO_LOG = Table(
+    "fact_slo_log",
+    (
+        Field("process_id", TEXT, 15, required=True),
+        _REGION,
+        _PLATFORM,
+        Field("submitted_date", DATE),
+        Field("approved_date", DATE),
+        Field("days_to_approve", INT),
+        Field("slo_target_days", INT, default=APPROVAL_TARGET_DAYS),
+        Field("slo_met", FLAG, computed=met_target),
+        Field("approver_type", TEXT, 50, allowed=APPROVERS),
+    ),
+)
+
+BUDGET_LINES = Table(
+    "budget_lines",
+    (
+        Field("budget_line_id", LONG, required=True),
+        Field("cost_center", TEXT),
+        Field("region", TEXT),
+        Field("budget_date", DATE),
+        Field("budget_usd", AMOUNT),
+    ),
+)
+
+# A record or a change may be delivered again; rows that share its id are identical.
+_DELIVERY = (Field("record_id", LONG), Field("batch_id", LONG), Field("received_at", INSTANT))
+_CHANGE = (
+    Field("change_id", LONG),
+    Field("op", TEXT),
+    Field("changed_at", INSTANT),
+    Field("received_at", INSTANT),
+)
+
+VENDOR_FEED = Feed("vendor_feed", (*_DELIVERY, Field("payload", TEXT)), DIM_VENDOR)
+SLO_FEED = Feed("slo_feed", (*_DELIVERY, Field("payload", TEXT)), FACT_SLO_LOG)
+INVOICE_FEED = Feed(
+    "invoice_feed",
+    (*_DELIVERY, *(Field(name, TEXT) for name in FACT_INVOICE.columns)),
+    FACT_INVOICE,
+)
+FEEDS = (VENDOR_FEED, INVOICE_FEED, SLO_FEED)
+
+INVOICE_CHANGES = Table("invoice_changes", _CHANGE + FACT_INVOICE.fields)
+VENDOR_CHANGES = Table("vendor_changes", _CHANGE + DIM_VENDOR.fields)
