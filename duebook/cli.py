@@ -3,8 +3,9 @@
 import argparse
 import importlib
 import inspect
+import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -39,6 +40,11 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, type=date.fromisoformat, default=today, help="default: today")
         elif default is inspect.Parameter.empty:
             command.add_argument(name)
+        elif default is False:
+            command.add_argument(flag, action="store_true")
+        elif isinstance(default, Mapping):
+            shown = json.dumps(dict(default))
+            command.add_argument(flag, type=json.loads, default=default, help=f"default: {shown}")
         elif type(default) in _OPTION_TYPES:
             parse = _OPTION_TYPES[type(default)]
             command.add_argument(flag, type=parse, default=default, help=f"default: {default}")

@@ -65,6 +65,10 @@ class Table:
         """The fields that a source provides, which are all but the computed ones."""
         return [field for field in self.fields if not field.computed]
 
+    @property
+    def parents(self) -> list[Table]:
+        return [field.parent for field in self.fields if field.parent]
+
     @property
     def source_schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.type) for field in self.supplied])

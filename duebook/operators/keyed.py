@@ -26,6 +26,11 @@ def last_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> Da
     return rows.groupBy(key).agg(last).select(key, "_last.*").select(*rows.columns)
 
 
+def both_ways(rows: DataFrame, flag: str) -> DataFrame:
+    """Each row twice, with ``flag`` false and true, so that one scan can serve two roles."""
+    return rows.withColumn(flag, F.explode(F.lit([False, True])))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -1,33 +1,43 @@
 """Completing time series that were already reduced to one row per group and period."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import month_number
+from duebook.functions.dates import as_of_date, month_number
 
 _MONTHS_PER_STEP = {"month": 1, "quarter": 3}
 
 
-def fill_gaps(series: DataFrame, period: str, step: str, group: Sequence[str] = ()) -> DataFrame:
-    """Add a row of zeros for each day, month or quarter missing between a group's periods."""
+def fill_gaps(
+    series: DataFrame, period: str, step: str, group: Sequence[str] = (), until: date | None = None
+) -> DataFrame:
+    """Add a row of zeros for each day, month or quarter that is missing after a group's first.
+
+    The series ends with the group's last period, or with the one that holds ``until``.
+    """
     start, offset = F.col(period), F.col("_offset")
-    following = F.lead(period).over(Window.partitionBy(*group).orderBy(period))
-    if step == "day":
-        distance, shifted = F.datediff(following, start), F.date_add(start, offset)
-    else:
-        months = _MONTHS_PER_STEP[step]
-        distance = ((month_number(following) - month_number(start)) / months).cast("int")
-        shifted = F.add_months(start, offset * months)
+
+    def steps_to(day: Column) -> Column:
+        if step == "day":
+            return F.datediff(day, start)
+        return ((month_number(day) - month_number(start)) / _MONTHS_PER_STEP[step]).cast("int")
 
     def filled(name: str) -> Column:
         if name in group:
             return F.col(name)
-        return shifted if name == period else F.when(offset == 0, F.col(name)).otherwise(0)
+        if name != period:
+            return F.when(offset == 0, F.col(name)).otherwise(0)
+        if step == "day":
+            return F.date_add(start, offset)
+        return F.add_months(start, offset * _MONTHS_PER_STEP[step])
 
+    following = F.lead(period).over(Window.partitionBy(*group).orderBy(period))
+    after_last = F.greatest(steps_to(as_of_date(until)), F.lit(0)) if until else F.lit(0)
     return (
-        series.withColumn("_distance", F.coalesce(distance, F.lit(1)))
-        .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_distance") - 1)))
+        series.withColumn("_missing", F.coalesce(steps_to(following) - 1, after_last))
+        .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_missing")))
         .select(*(filled(name).alias(name) for name in series.columns))
     )

@@ -47,6 +47,10 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def read_by_table(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
+    return {table: read_table(spark, data_dir, table) for table in tables}
+
+
 def write_table(
     rows: DataFrame, output_dir: str, table: Table, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -54,6 +58,12 @@ def write_table(
     return store(conform(rows, table), f"{output_dir}/{table.name}", partition_by)
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A checksum of the rows, in any order, by which a resumed job recognises its input."""
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
+    return "{}:{}".format(*rows.agg(F.count("*"), checksum).first())
+
+
 def run_dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor table with its declared types."""
     return read_table(spark, data_dir, DIM_VENDOR)
