@@ -1,0 +1,159 @@
+"""Stored invoice totals that follow the change log without being recomputed."""
+
+from collections.abc import Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from duebook.functions.changes import CHANGE_ORDER, is_delete
+from duebook.functions.dates import as_of_date, month_ends, month_start
+from duebook.functions.numbers import tally, total
+from duebook.model import FACT_INVOICE, INVOICE_CHANGES
+from duebook.operators.keyed import lookup, stack
+from duebook.policy import LAST_CLOSE, NEXT_CLOSE
+from duebook.sources.merged import MergedTable
+from duebook.sources.tables import read_tables
+from duebook.sources.versioned import Version, VersionedTable
+from duebook.sources.workspace import output_folder
+
+INTERIM_MONTH_ENDS = tuple(month_ends(LAST_CLOSE, NEXT_CLOSE)[1:-1])
+
+
+class InvoiceTotals:
+    """A stored table of ``invoice_count`` and sums of ``amounts`` per ``group``.
+
+    ``invoices`` is the invoice table before any change, and ``counted`` selects the invoices that
+    take part. An increment takes back what the invoices it touches had contributed, and adds what
+    they contribute now. Each version of the totals names the version of the contributions that it
+    agrees with, so a stop between the two writes leaves the increment wholly unapplied.
+    """
+
+    def __init__(
+        self,
+        invoices: DataFrame,
+        path: str,
+        group: Mapping[str, Column],
+        amounts: Mapping[str, Column],
+        counted: Column | None = None,
+    ):
+        spark = invoices.sparkSession
+        self._group, self._amounts = list(group), list(amounts)
+        self._totals = VersionedTable(spark, path)
+        self._changed = MergedTable(spark, f"{path}_contributions", "invoice_id", CHANGE_ORDER)
+        share = F.struct(*(value.alias(name) for name, value in {**group, **amounts}.items()))
+        self._share = share if counted is None else F.when(counted, share)
+        self._stored = invoices.select("invoice_id", self._share.alias("share"))
+
+    def opening(self) -> DataFrame:
+        """The totals before any change."""
+        self._head()
+        return self._totals.read(self._totals.version(1))
+
+    def current(self) -> DataFrame:
+        return self._totals.read(self._head())
+
+    def apply(self, changes: DataFrame) -> None:
+        """Apply any part of the log. Changes that are repeated or outdated have no effect."""
+        head = self._head()
+        applied = self._changed.versions.version(head.note["contributions"])
+        share = F.when(~is_delete(), self._share).alias("share")
+        merged = self._changed.merge_onto(applied, changes.select("invoice_id", *CHANGE_ORDER, share))
+
+        incoming = self._changed.added_by(merged)
+        touched = incoming.select("invoice_id")
+        known = stack([self._stored, *([self._changed.versions.read(applied)] if applied else [])])
+        known = lookup(known, touched, ["invoice_id"], "left_semi").withColumn("known", F.lit(True))
+        order = F.struct(*CHANGE_ORDER)
+        before = F.max_by("share", F.when(F.col("known"), order))
+        after = F.max_by("share", order)
+        corrections = (
+            stack([known, incoming])
+            .groupBy("invoice_id")
+            .agg(F.array(_signed(before, -1), _signed(after, 1)).alias("corrections"))
+            .select(F.inline("corrections"))
+        )
+        updated = self._add_up(stack([self._totals.read(head), self._postings(corrections)]))
+        self._totals.write(updated, note={"contributions": merged.number})
+
+    def _head(self) -> Version:
+        if head := self._totals.head():
+            return head
+        opening = self._add_up(self._postings(self._stored.withColumn("sign", F.lit(1))))
+        return self._totals.write(opening, note={"contributions": 0})
+
+    def _postings(self, signed_shares: DataFrame) -> DataFrame:
+        share, sign = F.col("share"), F.col("sign")
+        return signed_shares.filter(share.isNotNull()).select(
+            *(share[name].alias(name) for name in self._group),
+            sign.alias("invoice_count"),
+            *(
+                F.when(sign > 0, share[name]).otherwise(-share[name]).alias(name)
+                for name in self._amounts
+            ),
+        )
+
+    def _add_up(self, postings: DataFrame) -> DataFrame:
+        sums = [total(name).alias(name) for name in self._amounts]
+        return (
+            postings.groupBy(*self._group)
+            .agg(tally("invoice_count").alias("invoice_count"), *sums)
+            .filter(F.col("invoice_count") > 0)
+        )
+
+
+def _signed(share: Column, sign: int) -> Column:
+    return F.struct(share.alias("share"), F.lit(sign).alias("sign"))
+
+
+def monthly_volume_totals(invoices: DataFrame, output_dir: str) -> InvoiceTotals:
+    return InvoiceTotals(
+        invoices,
+        f"{output_dir}/monthly_volume",
+        group={"month": month_start("invoice_date")},
+        amounts={"total_amount": F.col("amount_usd")},
+    )
+
+
+def restatements(volume: InvoiceTotals) -> DataFrame:
+    """Each month's count and amount as first reported and as they stand now."""
+    is_now = F.col("is_now")
+    both = stack(
+        [
+            volume.opening().withColumn("is_now", F.lit(False)),
+            volume.current().withColumn("is_now", F.lit(True)),
+        ]
+    )
+    count_differs = F.col("count_before") != F.col("count_after")
+    amount_differs = F.col("amount_before") != F.col("amount_after")
+    return (
+        both.groupBy("month")
+        .agg(
+            tally("invoice_count", ~is_now).alias("count_before"),
+            total("total_amount", ~is_now).alias("amount_before"),
+            tally("invoice_count", is_now).alias("count_after"),
+            total("total_amount", is_now).alias("amount_after"),
+        )
+        .withColumn("restated", count_differs | amount_differs)
+    )
+
+
+def run_refresh_monthly_volume(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[date] = INTERIM_MONTH_ENDS,
+) -> DataFrame:
+    """Update the stored monthly totals from the change log, and show the restated months.
+
+    The log is applied in increments: what had arrived by each of ``cutoffs``, and then the rest.
+    Each increment leaves a version of the totals as they were known on that day.
+    """
+    invoices, changes = read_tables(spark, data_dir, FACT_INVOICE, INVOICE_CHANGES)
+    volume = monthly_volume_totals(invoices, output_folder(spark, output_dir))
+    for cutoff in sorted(cutoffs):
+        had_arrived = F.col("received_at") < F.date_add(as_of_date(cutoff), 1).cast("timestamp_ntz")
+        volume.apply(changes.filter(had_arrived))
+        changes = changes.filter(~had_arrived)
+    volume.apply(changes)
+    return restatements(volume)
