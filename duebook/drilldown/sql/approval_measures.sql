@@ -1,0 +1 @@
+SELECT process_id, days_to_approve::DOUBLE AS days, slo_met::INTEGER AS met FROM {{fact_slo_log}}
