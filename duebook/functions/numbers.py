@@ -57,3 +57,8 @@ def rounded_mean(values: Column | str, places: int = 1) -> Column:
 def fraction(part: Column | str, whole: Column | str) -> Column:
     """part / whole in floating point; null when the whole is 0."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
+
+
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """``value`` held within the bounds. Null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
