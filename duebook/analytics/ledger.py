@@ -52,12 +52,11 @@ def invoice_audit_sample(
     The amounts are laid end to end by invoice id, and a point falls at ``start`` and then every
     ``interval`` dollars. Each dollar is equally likely to be hit, so large invoices always are.
     """
-    if interval <= 0:
-        raise ValueError("the sampling interval must be above zero")
+    if not 0 < start <= interval:
+        raise ValueError("the start must be above zero and at most the interval")
 
     def points_up_to(dollars: Column) -> Column:
-        passed = F.call_function("div", dollars - F.lit(start), F.lit(interval)) + 1
-        return F.when(dollars >= start, passed).otherwise(0)
+        return F.call_function("div", dollars + F.lit(interval - start), F.lit(interval))
 
     amount, cumulative = F.col("amount_usd"), F.col("cumulative_usd")
     paid = invoices.filter(is_paid() & (amount > 0)).select("invoice_id", "vendor_id", amount)
@@ -65,8 +64,8 @@ def invoice_audit_sample(
         OrderedScan(paid, ["invoice_id"])
         .annotate(paid, cumulative_usd=RunningTotal(amount))
         .withColumn("cumulative_usd", cumulative.cast(MONEY))
+        .filter(F.pmod(cumulative - F.lit(start), F.lit(interval)) < amount)
         .withColumn("hit_count", points_up_to(cumulative) - points_up_to(cumulative - amount))
-        .filter(F.col("hit_count") > 0)
     )
 
 

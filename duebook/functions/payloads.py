@@ -1,13 +1,14 @@
 """Reading a JSON payload as the text of its top-level fields."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_MAY_BE_RESPELLED = r'"\s*:\s*(?:[\[{]|-0|-?[0-9]+[.eE])'
+# How the parser spells the values that it may have changed: nested ones, fractions, and -0.
+_RESPELLED = r'\A(?:[\[{]|-?[0-9]+\.|0\z|"-?Infinity)'
 _SPELLING_DEPTH = 32
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def _container(depth: int) -> str:
@@ -15,36 +16,41 @@ def _container(depth: int) -> str:
     return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{inner})*+[\]}}]'
 
 
-_NEXT_VALUE = rf"\G\s*[{{,]\s*{_STRING}\s*:\s*(?:{_STRING}|({_container(_SPELLING_DEPTH)}|[-+.\w]++))"
+# The next member of an object that is known to be valid, capturing its value unless it is a string.
+_NEXT_MEMBER = (
+    rf"\G\s*[{{,]\s*{_STRING}\s*:\s*(?:{_STRING}|({_container(_SPELLING_DEPTH)}|[-+.\w]++))"
+)
 
 
-def json_object(payload: Column) -> Column:
-    """A map from field name to text, or null unless the payload is exactly one JSON object.
+def with_payload_fields(records: DataFrame) -> DataFrame:
+    """Add ``fields``, a map from name to text; null unless ``payload`` is exactly one JSON object.
 
     Spark's parser ignores whatever follows the first value. So the payload is parsed as the first
-    element of an array, closed by an element that only the true end of the payload can lead to.
+    element of an array, closed by a seal that only the true end of the payload can lead to.
     """
+    payload, parsed = F.col("payload"), F.col("fields")
     seal = F.xxhash64(payload).cast("string")
-    sealed = F.concat(F.lit("[["), payload, F.lit(',{"seal":'), seal, F.lit("}]]"))
-    parsed = F.from_json(sealed, "array<array<map<string,string>>>", _STANDARD_JSON)
-
-    def unsealed(pair: Column) -> Column:
-        intact = (F.size(pair) == 2) & (F.get(pair, 1)["seal"] == seal)
-        return F.when(intact, _as_written(F.get(pair, 0), payload))
-
-    return F.get(F.transform(parsed, unsealed), 0)
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    pair = F.from_json(sealed, "array<map<string,string>>", _STANDARD_JSON)
+    is_intact = (F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal)
+    fields = F.when(is_intact, _as_written(F.get(parsed, 0), payload))
+    # Generating the one row keeps Spark from copying the parse into every later filter.
+    return records.withColumn("fields", pair).withColumn("fields", F.explode(F.array(fields)))
 
 
 def _as_written(fields: Column, payload: Column) -> Column:
     """Undo the parser's respelling of numbers and nested values, such as ``1.50`` to ``1.5``.
 
-    Values nested deeper than ``_SPELLING_DEPTH`` keep the parser's equivalent spelling.
+    From a value nested deeper than ``_SPELLING_DEPTH`` on, the parser's spelling stays.
     """
-    written = F.regexp_extract_all(payload, F.lit(_NEXT_VALUE), 1)
+    written = F.regexp_extract_all(payload, F.lit(_NEXT_MEMBER), 1)
+
+    def restore(spellings: Column) -> Column:
+        def spelling(name: Column, parsed: Column) -> Column:
+            text = F.get(spellings, (F.array_position(F.map_keys(fields), name) - 1).cast("int"))
+            return F.when(parsed.isNotNull() & (text != ""), text).otherwise(parsed)
 
-    def spelling(name: Column, parsed: Column) -> Column:
-        text = F.get(written, (F.array_position(F.map_keys(fields), name) - 1).cast("int"))
-        return F.when(parsed.isNotNull() & (text != ""), text).otherwise(parsed)
+        return F.transform_values(fields, spelling)
 
-    restored = F.transform_values(fields, spelling)
-    return F.when(payload.rlike(_MAY_BE_RESPELLED), restored).otherwise(fields)
+    is_respelled = F.exists(F.map_values(fields), lambda parsed: parsed.rlike(_RESPELLED))
+    return F.when(is_respelled, F.transform(F.array(written), restore)[0]).otherwise(fields)

@@ -40,37 +40,41 @@ def invoice_anomaly_scores(invoices: DataFrame, vendors: DataFrame) -> DataFrame
     The aspects are the amount, the days granted, the days to pay, the platform and the region. An
     unknown value is no surprise. Invoices without a vendor are compared with each other.
     """
-    profiles = materialize(_vendor_profiles(invoices, vendors))
+    measured = invoices.withColumns(_measures())
+    profiles = materialize(_vendor_profiles(measured, vendors))
     overall = profiles.agg(*(_pooled(name).alias(name) for name in _measures())).first()
-    surprises = {
-        name: _measure_surprise(name, value, overall[name]) for name, value in _measures().items()
-    }
-    surprises |= {name: _choice_surprise(name) for name in _CHOICES}
 
-    named = [F.struct(F.col(f"{n}_surprise").alias("size"), F.lit(n).alias("name")) for n in surprises]
+    rows = lookup(measured, profiles, ["vendor_id"])
+    for name, pooled in overall.asDict().items():
+        rows = _with_measure_surprise(rows, name, pooled)
+    rows = rows.withColumns({f"{name}_surprise": _choice_surprise(name) for name in _CHOICES})
+
+    surprises = {name: F.col(f"{name}_surprise") for name in (*_measures(), *_CHOICES)}
+    named = [F.struct(size.alias("size"), F.lit(n).alias("name")) for n, size in surprises.items()]
     scored = materialize(
-        lookup(invoices, profiles, ["vendor_id"])
-        .select(
+        rows.select(
             "invoice_id",
             "vendor_id",
             "amount_usd",
-            *(F.zeroifnull(value).alias(f"{name}_surprise") for name, value in surprises.items()),
+            *surprises.values(),
+            sum(surprises.values()).alias("anomaly_score"),
         )
-        .withColumn("anomaly_score", sum(F.col(f"{name}_surprise") for name in surprises))
+    )
+    return (
+        OrderedScan(scored, [-F.col("anomaly_score"), "invoice_id"])
+        .annotate(scored, review_position=row_count())
         .withColumn("main_reason", F.greatest(*named)["name"])
     )
-    scan = OrderedScan(scored, [-F.col("anomaly_score"), "invoice_id"])
-    return scan.annotate(scored, review_position=row_count())
 
 
 def _vendor_profiles(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
     moments = [
         F.struct(
-            F.count(value).alias("n"),
-            F.zeroifnull(F.sum(value)).alias("sum"),
-            F.zeroifnull(F.sum(value * value)).alias("squares"),
+            F.count(name).cast("double").alias("n"),
+            F.zeroifnull(F.sum(name)).alias("sum"),
+            F.zeroifnull(F.sum(F.col(name) * F.col(name))).alias("squares"),
         ).alias(f"{name}_history")
-        for name, value in _measures().items()
+        for name in _measures()
     ]
     frequencies = [
         F.array(*(F.count_if(F.col(name) == value) for value in values)).alias(f"{name}_history")
@@ -97,17 +101,22 @@ def _pooled(name: str) -> Column:
     )
 
 
-def _measure_surprise(name: str, value: Column, overall: Row) -> Column:
-    history = F.col(f"{name}_history")
-    others, other_sum = history["n"] - 1, history["sum"] - value
-    scatter = _scatter(others, other_sum, history["squares"] - value * value)
+def _with_measure_surprise(rows: DataFrame, name: str, overall: Row) -> DataFrame:
+    """Compare with the vendor's other invoices, or with all invoices if it has no other."""
+    value, history = F.col(name), F.col(f"{name}_history")
+    others, mean = F.col("others"), F.col("others_mean")
+    scatter = F.greatest(history["squares"] - value * value - others * mean * mean, F.lit(0.0))
     assumed_scatter = F.lit(overall.within_variance) * _PRIOR_INVOICES
-    variance = fraction(scatter + assumed_scatter, others - 1 + _PRIOR_INVOICES)
-    distance = (value - fraction(other_sum, others)) ** 2
-    from_own = fraction(distance, variance * fraction(others + 1, others))
-    from_all = fraction((value - F.lit(overall.mean)) ** 2, F.lit(overall.variance))
-    squared_z = F.when(others > 0, from_own).otherwise(from_all)
-    return (_TAIL_FREEDOM + 1) / 2 * F.log1p(squared_z / _TAIL_FREEDOM)
+    variance = (scatter + assumed_scatter) / (others + (_PRIOR_INVOICES - 1)) * (1 + 1 / others)
+    expected_variance = F.when(others > 0, variance).otherwise(overall.variance)
+    distance = value - F.coalesce(mean, F.lit(overall.mean))
+    squared_z = fraction(distance * distance, expected_variance)
+    surprise = (_TAIL_FREEDOM + 1) / 2 * F.log1p(squared_z / _TAIL_FREEDOM)
+    return (
+        rows.withColumn("others", history["n"] - 1)
+        .withColumn("others_mean", fraction(history["sum"] - value, others))
+        .withColumn(f"{name}_surprise", F.zeroifnull(surprise))
+    )
 
 
 def _choice_surprise(name: str) -> Column:
@@ -118,7 +127,7 @@ def _choice_surprise(name: str) -> Column:
     others = sum(history[index] for index in range(len(values))) - 1
     assumed_alike = F.when(F.col(name) == usual, _PRIOR_INVOICES).otherwise(0) + 1 / len(values)
     assumed = F.when(usual.isNotNull(), _PRIOR_INVOICES).otherwise(0) + 1
-    return -F.log(fraction(alike + assumed_alike, others + assumed))
+    return F.zeroifnull(-F.log(fraction(alike + assumed_alike, others + assumed)))
 
 
 def run_invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -18,9 +18,10 @@ from duebook.sources.versioned import VersionedTable
 from duebook.sources.workspace import materialize
 
 # Hashing bounds the model's size however many values a free-text column takes.
-HASHED_FEATURES = 4096
+HASHED_FEATURES = 2**14
 MAX_ITERATIONS = 25
 RIDGE = 0.002
+_STEPS_PER_LOGIT = 8
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,9 @@ class Predictor:
     the track record of its ``peers``: their mean label, pulled towards the overall mean as if by
     ``prior_weight`` average rows. Track records grow with the data, so they are a table beside
     the model and not a part of it.
+
+    Rows that are alike in label and features are fitted as one weighted row. Keep ``numbers``
+    coarse, and the solver iterates over a table that stops growing long before the data does.
     """
 
     label: Column
@@ -60,8 +64,17 @@ class Predictor:
         # Without two different labels there is nothing to fit, and the mean is the prediction.
         fitted = f"model-{uuid.uuid4().hex}" if varies else None
         if fitted:
-            features = self._with_features(examples, records, mean, leave_out_own=True)
-            self._estimator().fit(features).save(f"{model_dir}/{fitted}")
+            features = self._features(mean, leave_out_own=True)
+            kinds = (
+                lookup(examples, records, self.peers)
+                .groupBy("label", *(value.alias(name) for name, value in features.items()))
+                .agg(F.count("*").alias("weight"))
+            )
+            hashed = _hasher(features).transform(kinds).select("label", "weight", "features").cache()
+            try:
+                self._estimator().fit(hashed).save(f"{model_dir}/{fitted}")
+            finally:
+                hashed.unpersist()
         note = {"mean": mean, "fitted": fitted}
         VersionedTable(rows.sparkSession, model_dir).write(records, note=note)
 
@@ -75,29 +88,31 @@ class Predictor:
         kind = LogisticRegressionModel if self.is_binary else LinearRegressionModel
         model = kind.load(f"{model_dir}/{version.note['fitted']}")
         estimate = vector_to_array(F.col("probability"))[1] if self.is_binary else F.col("prediction")
-        scored = model.transform(self._with_features(rows, records, mean))
+        features = self._features(mean)
+        described = lookup(rows, records, self.peers).withColumns(features)
+        scored = model.transform(_hasher(features).transform(described))
         return scored.select(*rows.columns, estimate.alias("estimate"))
 
     def _estimator(self) -> LogisticRegression | LinearRegression:
+        settings = {"maxIter": MAX_ITERATIONS, "regParam": RIDGE, "tol": 1e-3, "weightCol": "weight"}
         if self.is_binary:
-            return LogisticRegression(maxIter=MAX_ITERATIONS, regParam=RIDGE, tol=1e-4)
-        return LinearRegression(maxIter=MAX_ITERATIONS, regParam=RIDGE, tol=1e-4, solver="l-bfgs")
+            return LogisticRegression(**settings)
+        return LinearRegression(solver="l-bfgs", **settings)
 
-    def _with_features(
-        self, rows: DataFrame, records: DataFrame, mean: float, leave_out_own: bool = False
-    ) -> DataFrame:
+    def _features(self, mean: float, leave_out_own: bool = False) -> dict[str, Column]:
         count, label_sum = F.zeroifnull("peer_count"), F.zeroifnull("peer_sum")
         if leave_out_own:
             # A record that held the row's own label would look far more telling than it is.
             count, label_sum = count - 1, label_sum - F.col("label")
         record = (label_sum + self.prior_weight * mean) / (count + self.prior_weight)
-        numbers = {"track_record": F.log(record / (1 - record)) if self.is_binary else record}
-        numbers |= {name: F.zeroifnull(value.cast("double")) for name, value in self.numbers.items()}
+        in_steps = F.log(record / (1 - record)) * _STEPS_PER_LOGIT if self.is_binary else record
+        numbers = {"track_record": F.rint(in_steps), **self.numbers}
         levels = {
             f"level_{index}": F.coalesce(as_column(value).cast("string"), F.lit("unknown"))
             for index, value in enumerate(self.categories)
         }
-        prepared = lookup(rows, records, self.peers).withColumns(numbers | levels)
-        hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=[*levels], outputCol="levels")
-        assembler = VectorAssembler(inputCols=[*numbers, "levels"], outputCol="features")
-        return assembler.transform(hasher.transform(prepared))
+        return {name: F.zeroifnull(value.cast("double")) for name, value in numbers.items()} | levels
+
+
+def _hasher(features: Mapping[str, Column]) -> FeatureHasher:
+    return FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=[*features], outputCol="features")

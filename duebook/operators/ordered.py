@@ -6,11 +6,14 @@ runs the window inside each slice, and adds what the other slices carry over. A
 where the cuts fall, which affects the balance of the tasks but never the result.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from duebook.functions.numbers import as_column
 from duebook.operators.keyed import lookup
@@ -81,57 +84,38 @@ class OrderedScan:
     ):
         self._group = list(group)
         self._order = [as_column(column) for column in order]
-        self._group_key = F.struct(*group) if group else F.lit(0)
-        self._position = F.struct(*(c.alias(f"_{i}") for i, c in enumerate(self._order)))
-        self._key = F.struct(self._group_key.alias("group"), self._position.alias("position"))
-        self._cuts, self.cut_count = self._choose_cuts(sample_from.select(self._key.alias("key")))
+        parts = [*map(F.col, group), *self._order]
+        self._key = F.struct(*(part.alias(f"_{index}") for index, part in enumerate(parts)))
+        group_hash = F.xxhash64(*group) if group else F.lit(0)
+
+        keys = sample_from.select(self._key.alias("key"), group_hash.alias("group_hash"))
+        cuts = _choose_cuts(keys)
+        self.cut_count = len(cuts)
+        self._is_cut = group_hash.isin(*{cut.group_hash for cut in cuts})
+        self._search_levels = _search_levels([cut.key for cut in cuts], keys.schema["key"].dataType)
 
     def annotate(self, rows: DataFrame, **measures: RunningTotal | Previous) -> DataFrame:
         """Add one column per measure to ``rows``, which need the group and order columns."""
         if not self.cut_count:
             return rows.withColumns(self._within(self._group, measures))
         slice_key = [*self._group, "_slice"]
-        sliced = rows.withColumn("_slice", self._slice_number())
-        scanned = sliced.withColumns(self._within(slice_key, measures))
-        # Two rows per cut at most, so MAX_SLICES bounds this broadcast.
-        carried = F.broadcast(self._carried(sliced, measures))
+        scanned = self._sliced(rows).withColumns(self._within(slice_key, measures))
+        # At most two rows per cut, so MAX_SLICES bounds this broadcast.
+        carried = F.broadcast(self._carried(rows, measures))
         combined = {
             name: measure.combine(F.col(name), F.col("_carried")[name])
             for name, measure in measures.items()
         }
         return lookup(scanned, carried, slice_key).withColumns(combined).drop("_slice", "_carried")
 
-    def _choose_cuts(self, keys: DataFrame) -> tuple[Column, int]:
-        """Evenly spaced keys, kept only inside groups that span several of them."""
-        partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
-        key_count = max(keys.count(), 1)
-        sample_size = min(key_count, slices * _SAMPLES_PER_SLICE)
-        spacing = -(-sample_size // slices)
-
-        in_order = F.sort_array(F.collect_list("key"))
-        spaced = F.filter(in_order, lambda _, index: index % spacing == 0).alias("spaced")
-        inside_group = F.filter(
-            "spaced", lambda key, index: key["group"] == F.get("spaced", index - 1)["group"]
-        )
-        as_json, cut_count = (
-            keys.sample(fraction=sample_size / key_count, seed=0)
-            .agg(spaced)
-            .select(F.to_json(inside_group, _MICROSECONDS), F.size(inside_group))
-            .first()
-        )
-        cut_type = f"array<{keys.schema['key'].dataType.simpleString()}>"
-        return F.sort_array(F.from_json(F.lit(as_json), cut_type, _MICROSECONDS)), cut_count
-
-    def _slice_number(self) -> Column:
-        """The number of cuts at or before the row, by binary search."""
-        strides = [2**power for power in reversed(range(self.cut_count.bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self._cuts, passed + stride - 1) <= self._key
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``_slice`` by binary search, one generated-code step per level."""
+        node = F.col("_slice")
+        rows = rows.withColumns({"_key": F.when(self._is_cut, self._key), "_slice": F.lit(0)})
+        for level in self._search_levels:
+            is_beyond = F.get(level, node) <= F.col("_key")
+            rows = rows.withColumn("_slice", node * 2 + F.when(is_beyond, 1).otherwise(0))
+        return rows.drop("_key")
 
     def _within(self, partition: list[str], measures: dict) -> dict[str, Column]:
         return {
@@ -141,24 +125,49 @@ class OrderedScan:
             for name, measure in measures.items()
         }
 
-    def _carried(self, sliced: DataFrame, measures: dict) -> DataFrame:
+    def _carried(self, rows: DataFrame, measures: dict) -> DataFrame:
         """For each slice of a group that was cut, what the group's other slices hand to it."""
-        number = F.col("_slice")
-        cut_before, cut_after = (F.get(self._cuts, at)["group"] for at in (number - 1, number))
         handed_over = [
             measure.fold(F.col(name))
-            .over(_leading_rows(self._group, [number], measure.backwards, includes_row=False))
+            .over(_leading_rows(self._group, [F.col("_slice")], measure.backwards, False))
             .alias(name)
             for name, measure in measures.items()
         ]
         return (
-            sliced.filter((cut_before == self._group_key) | (cut_after == self._group_key))
+            self._sliced(rows.filter(self._is_cut))
             .groupBy(*self._group, "_slice")
-            .agg(*(m.of_slice(self._position).alias(name) for name, m in measures.items()))
+            .agg(*(measure.of_slice(self._key).alias(name) for name, measure in measures.items()))
             .select(*self._group, "_slice", F.struct(*handed_over).alias("_carried"))
         )
 
 
+def _choose_cuts(keys: DataFrame) -> list[Row]:
+    """Evenly spaced keys in ascending order, as JSON, from the groups that span several."""
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
+    key_count = keys.count()
+    if not key_count:
+        return []
+    sample_size = min(key_count, slices * _SAMPLES_PER_SLICE)
+    spacing = math.ceil(sample_size / slices)
+    in_order = F.sort_array(F.collect_list(F.struct("key", "group_hash")))
+    spaced = (
+        keys.sample(fraction=sample_size / key_count, seed=0)
+        .agg(F.filter(in_order, lambda _, index: index % spacing == 0).alias("spaced"))
+        .select(F.inline("spaced"))
+        .withColumn("key", F.to_json("key", _MICROSECONDS))
+        .collect()
+    )
+    return [cut for before, cut in pairwise(spaced) if before.group_hash == cut.group_hash]
+
+
+def _search_levels(cuts: list[str], key_type: DataType) -> list[Column]:
+    """The cuts as a balanced search tree: one constant array per level, from the root down."""
+    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
+    levels = [f"[{','.join(cuts[stride - 1 :: 2 * stride])}]" for stride in strides]
+    return [F.from_json(F.lit(level), ArrayType(key_type), _MICROSECONDS) for level in levels]
+
+
 def _leading_rows(
     partition: list[str], order: list[Column], backwards: bool, includes_row: bool
 ) -> WindowSpec:

@@ -5,6 +5,7 @@ and drop redelivered copies afterwards, so that clean records are never shuffled
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from duebook.quality.records import (
     with_offered_text,
 )
 from duebook.quality.validation import key_clashes
+from duebook.session import run_together
 from duebook.sources.tables import read_by_table, read_tables
+from duebook.sources.workspace import materialize
 
 Deliveries = Mapping[Feed, DataFrame]
 
@@ -31,7 +34,7 @@ def check_primary_key(feeds: Deliveries, stored: Mapping[Table, DataFrame]) -> D
     def check(feed: Feed, records: DataFrame) -> DataFrame:
         key = F.col(feed.target.key).alias("key_value")
         readable = with_offered_text(records, feed).filter(~F.col("malformed"))
-        keys = readable.select("record_id", key).distinct()
+        keys = materialize(readable.select("record_id", key).distinct())
         return (
             lookup(keys, key_clashes(keys, stored[feed.target].select(key)), ["key_value"])
             .filter(F.col("key_value").isNull() | F.col("sharing_count").isNotNull())
@@ -39,7 +42,8 @@ def check_primary_key(feeds: Deliveries, stored: Mapping[Table, DataFrame]) -> D
             .select(F.lit(feed.name).alias("feed"), "*")
         )
 
-    return stack(check(feed, records) for feed, records in feeds.items())
+    spark = next(iter(feeds.values())).sparkSession
+    return stack(run_together(spark, [partial(check, *delivery) for delivery in feeds.items()]))
 
 
 def check_foreign_key(

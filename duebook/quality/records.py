@@ -5,17 +5,11 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.payloads import json_object
+from duebook.functions.payloads import with_payload_fields
 from duebook.functions.text import read_as
 from duebook.model import TEXT, Feed, Field
 
 
-def with_payload_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields``, the payload's top-level fields by name; null if the payload is malformed."""
-    # Generating the one row keeps Spark from copying the parse into every later filter.
-    return records.withColumn("fields", F.explode(F.array(json_object(F.col("payload")))))
-
-
 def with_offered_text(records: DataFrame, feed: Feed) -> DataFrame:
     """Give any feed a text column per column of its target, and a ``malformed`` flag.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duebook.model import Feed, Table
 from duebook.operators.keyed import lookup
 from duebook.quality.records import is_misfit, is_outside_domain, typed_value, with_offered_text
+from duebook.sources.workspace import materialize
 
 
 def validate(
@@ -32,9 +33,10 @@ def validate(
     identity = list(dict.fromkeys(["record_id", *unique_within]))
     key = F.col(table.key).alias("key_value")
 
-    keys = with_offered_text(records, feed).select(*identity, key).distinct()
-    clashes = key_clashes(keys, stored[table].select(key), unique_within)
     offered = with_offered_text(records.distinct(), feed).select("*", key)
+    if feed.is_json:
+        offered = materialize(offered.drop("fields"))
+    clashes = key_clashes(offered, stored[table].select(key), unique_within)
     offered = lookup(offered, clashes, [*unique_within, "key_value"])
 
     orphaned = []

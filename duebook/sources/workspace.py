@@ -3,15 +3,13 @@
 import atexit
 import shutil
 import tempfile
-import threading
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
-_choosing_folder = threading.Lock()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -19,25 +17,37 @@ def shared_folder(spark: SparkSession) -> str:
     A local session that names none gets a temporary folder, removed when the process ends. On a
     cluster that would be visible to one machine only, so the setting is required there.
     """
-    context = spark.sparkContext
-    with _choosing_folder:
-        folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
-            folder = tempfile.mkdtemp(prefix="duebook-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        if not context.getCheckpointDir():
-            context.setCheckpointDir(folder)
+    if folder := spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return folder
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="duebook-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/duebook-{application}/{purpose}-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's output folder, or a new one inside the shared folder."""
-    return str(output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}")
+    return str(output_dir or _new_folder(spark, "output"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, for results that are read several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, into the shared folder, for loops and for results read several times.
+
+    Unlike a checkpoint, a written table can be read column by column, and Spark knows its true
+    size when it plans the next join.
+    """
+    spark = rows.sparkSession
+    path = _new_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
