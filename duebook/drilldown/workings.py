@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import as_of_date, month_start, quarter_start
 from duebook.functions.invoices import (
-    aging_buckets,
+    aging_bucket,
     days_granted,
     days_overdue,
     days_paid_late,
@@ -34,11 +34,8 @@ def run_invoice_buckets(
     spark: SparkSession, data_dir: str, as_of: date | None = LAST_CLOSE
 ) -> DataFrame:
     """The aging bucket of each open invoice, or ``not_aged``."""
-    bucket = F.lit("not_aged")
-    for name, inside in aging_buckets(as_of_date(as_of)).items():
-        bucket = F.when(inside, name).otherwise(bucket)
     owed = read_table(spark, data_dir, FACT_INVOICE).filter(is_open())
-    return owed.select("invoice_id", bucket.alias("bucket"))
+    return owed.select("invoice_id", aging_bucket(as_of_date(as_of)).alias("bucket"))
 
 
 def run_invoice_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Calendar expressions. None of them depends on the session's time zone, except for today."""
 
 import calendar
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -12,6 +13,10 @@ def as_of_date(as_of: date | None = None) -> Column:
     return F.current_date() if as_of is None else F.lit(as_of.isoformat()).cast("date")
 
 
+def is_one_of(name: str, days: Iterable[date]) -> Column:
+    return F.col(name).isin([as_of_date(day) for day in days])
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
@@ -42,4 +47,6 @@ def month_ends(first: date, last: date) -> list[date]:
         for year in range(first.year, last.year + 1)
         for month in range(1, 13)
     )
-    return [end for end in ends if first <= end <= last]
+    if within := [end for end in ends if first <= end <= last]:
+        return within
+    raise ValueError(f"no month ends between {first} and {last}")

@@ -51,3 +51,9 @@ def aging_buckets(as_of: Column) -> dict[str, Column]:
         "aged_61_90": age.between(61, 90),
         "aged_90_plus": age > 90,
     }
+
+
+def aging_bucket(as_of: Column) -> Column:
+    """The name of the invoice's aging bucket, or ``not_aged``."""
+    names = [F.when(inside, name) for name, inside in aging_buckets(as_of).items()]
+    return F.coalesce(*names, F.lit("not_aged"))

@@ -1,15 +1,12 @@
-"""Each vendor's aging as it stood at past month ends, rebuilt from invoice and payment dates."""
+"""Stored snapshots of each vendor's aging at past month ends."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from duebook.functions.dates import as_of_date, month_ends, month_number
-from duebook.functions.invoices import aging_buckets, is_open, is_paid
-from duebook.functions.nulls import known
-from duebook.functions.numbers import total
+from duebook.analytics.past_aging import aging_at_month_ends
+from duebook.functions.dates import is_one_of, month_ends
 from duebook.model import FACT_INVOICE
 from duebook.operators.keyed import stack
 from duebook.policy import HISTORY_START, LAST_CLOSE
@@ -18,34 +15,6 @@ from duebook.sources.versioned import VersionedTable
 from duebook.sources.workspace import output_folder
 
 
-def aging_at_month_ends(invoices: DataFrame, ends: Sequence[date]) -> DataFrame:
-    """Exposure and aging per vendor at each of the given month ends, in one scan.
-
-    An invoice is outstanding from its date until it is paid, or for good if it is still open. It
-    is expanded to those month ends only, which for a paid invoice is one or two.
-    """
-    earliest, latest = as_of_date(min(ends)), as_of_date(max(ends))
-    first = F.greatest(month_number("invoice_date"), month_number(earliest))
-    until = F.when(is_open(), month_number(latest)).otherwise(month_number("paid_date") - 1)
-    last = F.least(until, month_number(latest))
-    month_end = F.last_day(F.add_months(earliest, F.col("month") - month_number(earliest)))
-    buckets = aging_buckets(F.col("month_end"))
-    return (
-        invoices.filter(known("invoice_date"))
-        .filter(is_open() | (is_paid() & known("paid_date")))
-        .filter(first <= last)
-        .withColumn("month", F.explode(F.sequence(first, last)))
-        .withColumn("month_end", month_end)
-        .filter(_is_one_of(ends))
-        .groupBy("month_end", "vendor_id")
-        .agg(
-            F.count("*").alias("invoice_count"),
-            total("amount_usd").alias("total_exposure_usd"),
-            *(total("amount_usd", inside).alias(name) for name, inside in buckets.items()),
-        )
-    )
-
-
 class AgingHistory:
     """The stored snapshots, split by month end.
 
@@ -80,15 +49,11 @@ class AgingHistory:
         for end in ends:
             ends_in.setdefault(head.parts[head.note[end.isoformat()]], []).append(end)
         return stack(
-            self._table.read_part(head, part).filter(_is_one_of(held))
+            self._table.read_parts(head, part).filter(is_one_of("month_end", held))
             for part, held in ends_in.items()
         )
 
 
-def _is_one_of(ends: Sequence[date]) -> Column:
-    return F.col("month_end").isin([as_of_date(end) for end in ends])
-
-
 def run_month_end_aging_history(
     spark: SparkSession,
     data_dir: str,
@@ -102,8 +67,6 @@ def run_month_end_aging_history(
     Month ends that are already stored are kept, unless ``rebuild`` asks to replace them.
     """
     ends = month_ends(first, last)
-    if not ends:
-        raise ValueError(f"no month ends between {first} and {last}")
     invoices = read_table(spark, data_dir, FACT_INVOICE)
     history = AgingHistory(spark, output_folder(spark, output_dir))
     if rebuild:
