@@ -19,6 +19,10 @@ from duebook.functions.numbers import as_column
 from duebook.operators.keyed import lookup
 
 MAX_SLICES = 8192
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -143,7 +147,7 @@ class OrderedScan:
 
 def _choose_cuts(keys: DataFrame) -> list[Row]:
     """Evenly spaced keys in ascending order, as JSON, from the groups that span several."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(keys.sparkSession.conf.get(name) or 0) for name in _PARTITION_SETTINGS)
     slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
     key_count = keys.count()
     if not key_count:

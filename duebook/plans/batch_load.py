@@ -11,7 +11,7 @@ from duebook.model import DIM_VENDOR, FACT_INVOICE, INVOICE_FEED, Table
 from duebook.operators.bounded import collect_at_most, from_rows
 from duebook.operators.keyed import lookup, stack
 from duebook.quality.validation import accepted_rows, is_accepted, validate
-from duebook.sources.tables import read_by_table, read_table, write_table
+from duebook.sources.tables import extend_table, read_by_table, read_table
 from duebook.sources.workspace import materialize, output_folder
 
 # A long chain of overlapping batches yields only two of them per pass. When conflicts outlast this
@@ -35,7 +35,7 @@ def load_whole_batches(
     beaten = _beaten_batches(clean.select("batch_id", "key_value"))
     refused = materialize(stack([with_bad_record, *beaten]))
     committed = lookup(verdicts, refused, ["batch_id"], "left_anti")
-    write_table(stack([stored[FACT_INVOICE], accepted_rows(committed)]), output_dir, FACT_INVOICE)
+    extend_table(stored[FACT_INVOICE], accepted_rows(committed), output_dir, FACT_INVOICE)
 
     holders = committed.select("key_value", F.col("batch_id").alias("holder"))
     return (

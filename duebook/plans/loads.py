@@ -1,7 +1,8 @@
 """Loading feeds into the star schema: validate, quarantine, then write the table.
 
-A load writes the stored rows and the accepted ones as a new version of the table, in one commit.
-Running it again therefore stores no row twice.
+A load commits the stored rows and the accepted ones as one new version of the table, so running it
+again stores no row twice. With the data folder as its output folder it works in place, and writes
+only the accepted rows.
 """
 
 from collections.abc import Mapping
@@ -32,7 +33,7 @@ from duebook.model import (
 from duebook.operators.keyed import stack
 from duebook.quality.validation import accepted_rows, is_accepted, rejected_records, validate
 from duebook.session import run_together
-from duebook.sources.tables import conform, fingerprint, read_by_table, read_table
+from duebook.sources.tables import conform, extend_table, fingerprint, read_by_table, read_table
 from duebook.sources.versioned import VersionedTable, store
 from duebook.sources.workspace import materialize, output_folder
 
@@ -60,10 +61,9 @@ class Load:
 
     def write(self, output_dir: str, note: dict | None = None) -> None:
         """Store the quarantine and then the table, whose commit marks the load as done."""
-        table = self.feed.target
         store(rejected_records(self.verdicts), f"{output_dir}/{self.feed.name}_quarantine")
-        rows = conform(stack([self.stored_rows, accepted_rows(self.verdicts)]), table)
-        VersionedTable(rows.sparkSession, f"{output_dir}/{table.name}").write(rows, note=note)
+        accepted = accepted_rows(self.verdicts)
+        extend_table(self.stored_rows, accepted, output_dir, self.feed.target, note)
 
     def outcomes(self) -> DataFrame:
         """Each record's violations, and the row that it became if it has none."""

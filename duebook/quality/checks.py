@@ -20,7 +20,7 @@ from duebook.quality.records import (
     is_outside_domain,
     with_offered_text,
 )
-from duebook.quality.validation import key_clashes
+from duebook.quality.validation import with_key_clashes
 from duebook.session import run_together
 from duebook.sources.tables import read_by_table, read_tables
 from duebook.sources.workspace import materialize
@@ -36,7 +36,7 @@ def check_primary_key(feeds: Deliveries, stored: Mapping[Table, DataFrame]) -> D
         readable = with_offered_text(records, feed).filter(~F.col("malformed"))
         keys = materialize(readable.select("record_id", key).distinct())
         return (
-            lookup(keys, key_clashes(keys, stored[feed.target].select(key)), ["key_value"])
+            with_key_clashes(keys, stored[feed.target].select(key))
             .filter(F.col("key_value").isNull() | F.col("sharing_count").isNotNull())
             .fillna({"sharing_count": 0, "is_stored": False})
             .select(F.lit(feed.name).alias("feed"), "*")

@@ -36,8 +36,7 @@ def validate(
     offered = with_offered_text(records.distinct(), feed).select("*", key)
     if feed.is_json:
         offered = materialize(offered.drop("fields"))
-    clashes = key_clashes(offered, stored[table].select(key), unique_within)
-    offered = lookup(offered, clashes, [*unique_within, "key_value"])
+    offered = with_key_clashes(offered, stored[table].select(key), unique_within)
 
     orphaned = []
     for field in (field for field in table.supplied if field.parent):
@@ -67,16 +66,22 @@ def validate(
     )
 
 
-def key_clashes(keys: DataFrame, stored_keys: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The ``key_value``s that are repeated or stored, with ``sharing_count`` and ``is_stored``."""
-    counts = keys.groupBy(*within, "key_value").agg(F.count("key_value").alias("sharing_count"))
+def with_key_clashes(
+    records: DataFrame, stored_keys: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``sharing_count`` and ``is_stored`` to distinct records whose ``key_value`` clashes."""
     # Filtering the stored keys by the offered ones lets a small load skip shuffling the table.
-    taken = lookup(stored_keys, keys.select("key_value").distinct(), ["key_value"], "left_semi")
-    return (
-        lookup(counts, taken.withColumn("is_stored", F.lit(True)), ["key_value"])
-        .fillna({"is_stored": False})
+    taken = lookup(stored_keys, records.select("key_value").distinct(), ["key_value"], "left_semi")
+    taken = taken.withColumn("is_stored", F.lit(True))
+    if "record_id" in within:
+        return lookup(records, taken.withColumn("sharing_count", F.lit(1)), ["key_value"])
+    clashes = (
+        records.groupBy(*within, "key_value")
+        .agg(F.count("key_value").alias("sharing_count"))
+        .transform(lookup, taken, ["key_value"])
         .filter((F.col("sharing_count") > 1) | F.col("is_stored"))
     )
+    return lookup(records, clashes, [*within, "key_value"])
 
 
 def is_accepted() -> Column:

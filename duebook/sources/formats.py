@@ -14,6 +14,8 @@ class FileFormat:
 _CSV = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is NUL, which the reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -34,7 +34,7 @@ class MergedTable:
 
     def added_by(self, version: Version) -> DataFrame:
         """The rows of the merge that made ``version``."""
-        return self.versions.read_part(version, version.parts[-1])
+        return self.versions.read_parts(version, version.parts[-1])
 
     def read(self, version: Version | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows of a version, the newest by default; optionally those that match ``only``."""

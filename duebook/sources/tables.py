@@ -58,6 +58,20 @@ def write_table(
     return store(conform(rows, table), f"{output_dir}/{table.name}", partition_by)
 
 
+def extend_table(
+    stored: DataFrame, added: DataFrame, output_dir: str, table: Table, note: dict | None = None
+) -> None:
+    """Make the table in ``output_dir`` hold the stored and the added rows, in one commit.
+
+    If ``stored`` was read from that very table, only the added rows are written.
+    """
+    target = VersionedTable(stored.sparkSession, f"{output_dir}/{table.name}")
+    if (head := target.head()) and stored.sameSemantics(target.read(head)):
+        target.write(conform(added, table), onto=head, note=note)
+    else:
+        target.write(conform(stored, table).union(conform(added, table)), note=note)
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A checksum of the rows, in any order, by which a resumed job recognises its input."""
     checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))

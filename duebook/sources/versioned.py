@@ -30,6 +30,7 @@ class Version:
     number: int
     parts: list[str]
     schema: dict
+    partition_by: list[str]
     file_format: str
     note: dict
 
@@ -60,13 +61,16 @@ class VersionedTable:
         version = version or self.head()
         if not version:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
-        return reduce(DataFrame.union, [self.read_part(version, part) for part in version.parts])
+        if not version.partition_by:
+            return self.read_parts(version, *version.parts)
+        # One scan cannot span several folders that are each split by a column.
+        return reduce(DataFrame.union, [self.read_parts(version, part) for part in version.parts])
 
-    def read_part(self, version: Version, part: str) -> DataFrame:
-        """The rows of one write, with the columns in the order in which they were written."""
+    def read_parts(self, version: Version, *parts: str) -> DataFrame:
+        """The rows of some writes, with the columns in the order in which they were written."""
         schema = StructType.fromJson(version.schema)
-        options = FORMATS[version.file_format].read_options
-        rows = self.spark.read.load(f"{self.path}/{part}", version.file_format, schema, **options)
+        reader = self.spark.read.schema(schema).options(**FORMATS[version.file_format].read_options)
+        rows = reader.load([f"{self.path}/{part}" for part in parts], version.file_format)
         return rows.select(*schema.names)
 
     def write(
@@ -78,7 +82,9 @@ class VersionedTable:
         file_format: str = "parquet",
         note: dict | None = None,
     ) -> Version:
-        """Commit a version that holds ``rows``, and also the rows of ``onto`` if that is given."""
+        """Commit a version that holds just ``rows``, or that adds them to ``onto`` in its layout."""
+        if onto:
+            partition_by, file_format = onto.partition_by, onto.file_format
         head = self.head()
         part = f"data-{uuid.uuid4().hex}"
         writer = rows.write.format(file_format).options(**FORMATS[file_format].write_options)
@@ -87,6 +93,7 @@ class VersionedTable:
             number=head.number + 1 if head else 1,
             parts=[*onto.parts, part] if onto else [part],
             schema=rows.schema.jsonValue(),
+            partition_by=list(partition_by),
             file_format=file_format,
             note=note or {},
         )
