@@ -1,18 +1,22 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from duebook import model
+from duebook.sources import filesystem
 from duebook.sources.tables import conform
 
 INPUT_TABLES = (
@@ -102,6 +106,33 @@ def assert_matches_sql(result: DataFrame, data_dir, sql: str) -> None:
     assert_same_rows(tuples(result), run_duckdb(data_dir, sql))
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_before_commit(table_name: str) -> Iterator[None]:
+    """Expect the job to die after writing that table's files and before committing them."""
+    publish = filesystem.publish_text
+
+    def publish_or_stop(spark, path, text):
+        if f"/{table_name}/_commits/" in path:
+            raise OSError("simulated stop")
+        publish(spark, path, text)
+
+    with mock.patch.object(filesystem, "publish_text", publish_or_stop):
+        with pytest.raises(Exception, match="simulated stop"):
+            yield
+
+
 def final_plan(result: DataFrame) -> str:
     """Run the query and return the physical plan that it ended with."""
     result.collect()
