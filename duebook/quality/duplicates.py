@@ -1,6 +1,6 @@
 """The same bill or the same vendor stored under different keys."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.invoices import is_paid
@@ -31,34 +31,40 @@ def duplicate_invoices(invoices: DataFrame, within_days: int = REPEAT_WITHIN_DAY
     was entered n times gives n - 1 rows and no list of pairs. Days are matched by their counts
     first; only the invoices of suspect days are then put in order.
     """
-    paid = F.coalesce(is_paid(), F.lit(False)).alias("paid")
-    day = F.unix_date("invoice_date").alias("day")
+    day, paid = F.col("day"), F.col("paid")
     bills = (
         invoices.filter(known("vendor_id", "invoice_date"))
         .filter((F.col("amount_usd") > 0) & ~F.col("status").eqNullSafe("Rejected"))
-        .select(*_BILL, day, F.struct("invoice_id", day, paid).alias("entry"))
+        .select(
+            "invoice_id",
+            *_BILL,
+            F.unix_date("invoice_date").alias("day"),
+            F.coalesce(is_paid(), F.lit(False)).alias("paid"),
+        )
     )
-    by_day = Window.partitionBy(*_BILL).orderBy("day")
-    recent = F.sum("entries").over(by_day.rangeBetween(-within_days, 0))
+
+    def entered(first: int, last: int) -> Column:
+        days = Window.partitionBy(*_BILL).orderBy(day).rangeBetween(first, last)
+        return F.sum("count").over(days)
+
     suspect_days = (
         bills.groupBy(*_BILL_DAY)
-        .agg(F.count("*").alias("entries"), F.max("entry").alias("last_entry"))
-        .withColumns({"recent": recent, "day_before": F.lag("last_entry").over(by_day)})
-        .filter(F.col("recent") > 1)
-        .select(*_BILL_DAY, "day_before", (F.col("recent") - F.col("entries")).alias("earlier"))
+        .count()
+        .withColumn("nearby", entered(-within_days, within_days))
+        .filter(F.col("nearby") > 1)
+        .select(*_BILL_DAY, entered(Window.unboundedPreceding, -within_days - 1).alias("too_old"))
     )
     suspects = materialize(lookup(bills, suspect_days, _BILL_DAY, "inner"))
-    scan = OrderedScan(suspects, ["entry.invoice_id"], group=_BILL_DAY)
     return (
-        scan.annotate(suspects, place=row_count(), same_day=Previous(F.col("entry")))
-        .withColumn("previous", F.coalesce("same_day", "day_before"))
+        OrderedScan(suspects, [day, "invoice_id"], group=_BILL)
+        .annotate(suspects, place=row_count(), previous=Previous(F.struct("invoice_id", day, paid)))
         .select(
-            "entry.invoice_id",
+            "invoice_id",
             *_BILL,
             F.col("previous.invoice_id").alias("previous_invoice_id"),
-            (F.col("day") - F.col("previous.day")).alias("days_apart"),
-            (F.col("earlier") + F.col("place") - 1).alias("earlier_match_count"),
-            (F.col("entry.paid") & F.col("previous.paid")).alias("both_paid"),
+            (day - F.col("previous.day")).alias("days_apart"),
+            (F.col("place") - 1 - F.zeroifnull("too_old")).alias("earlier_match_count"),
+            (paid & F.col("previous.paid")).alias("both_paid"),
         )
         .filter(F.col("earlier_match_count") > 0)
     )

@@ -166,6 +166,12 @@ def awkward_books(seed: int) -> dict[model.Table, list[dict]]:
     make = _Maker(seed)
     invoices = [make.invoice(f"I{number}") for number in range(900)]
     invoices[1] |= {"amount_usd": "9999999999999.99", "status": "Paid", "vendor_id": "V0"}
+    for vendor, months in enumerate(["345", "3455", "3456", "35", "2345", "456"]):
+        regular = {"vendor_id": f"V{vendor}", "invoice_type": "Recurring", "status": "Approved"}
+        invoices += [
+            make.invoice(f"R{vendor}{index}") | regular | {"invoice_date": f"2024-0{month}-01"}
+            for index, month in enumerate(months)
+        ]
     vendors = [make.vendor(key) for key in make.vendor_ids]
     vendors[2] = vendors[1] | {"vendor_id": "V2"}
     changed_invoices = [f"I{number}" for number in range(850, 950)]
