@@ -22,7 +22,6 @@ from duebook.functions.invoices import (
 from duebook.functions.numbers import clamp
 from duebook.model import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG
 from duebook.models.predictor import Predictor
-from duebook.operators.keyed import lookup
 from duebook.policy import APPROVAL_TARGET_DAYS, SCORING_START
 from duebook.sources.tables import read_table, read_tables
 from duebook.sources.workspace import output_folder
@@ -33,63 +32,51 @@ USUAL_TERMS_DAYS = 30
 _PLAUSIBLE_DAYS = 180
 
 
-def with_vendor_terms(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Invoices with the vendor attributes that the invoice predictors read."""
-    attributes = vendors.select(
-        "vendor_id",
-        F.col("vendor_id").alias("stored_vendor"),
-        "category",
-        "payment_terms_days",
-        "is_discounting_eligible",
-    )
-    return lookup(invoices, attributes, ["vendor_id"])
-
-
 def _plausible(days: Column) -> Column:
     return clamp(days, -_PLAUSIBLE_DAYS, _PLAUSIBLE_DAYS)
 
 
 def _credit_days() -> Column:
-    return _plausible(F.coalesce(days_granted(), "payment_terms_days", F.lit(USUAL_TERMS_DAYS)))
+    return _plausible(F.coalesce(days_granted(), F.lit(USUAL_TERMS_DAYS)))
 
 
-def _invoice_predictor(label: Column, is_binary: bool, prior_weight: float) -> Predictor:
-    size = F.log1p(F.abs("amount_usd"))
+def _invoice_predictor(
+    vendors: DataFrame, label: Column, is_binary: bool, prior_weight: float
+) -> Predictor:
+    terms, enrolled = F.col("payment_terms_days"), F.col("is_discounting_eligible")
+    beyond_terms = _credit_days() - _plausible(terms)
+    size_class = F.floor(F.log1p(F.abs("amount_usd")))
     return Predictor(
         label,
         is_binary,
-        peers=["stored_vendor"],
+        peers=["vendor_id"],
         prior_weight=prior_weight,
         numbers={
             "credit_days": _credit_days(),
-            "days_beyond_terms": _credit_days() - _plausible(F.col("payment_terms_days")),
-            "discounted_credit_days": F.when(F.col("is_discounting_eligible"), _credit_days()),
+            "discounted_credit_days": F.when(enrolled, _credit_days()),
+            "days_beyond_terms": beyond_terms,
+            "assumed_days_beyond_terms": F.when(F.col("due_date").isNull(), beyond_terms),
         },
-        categories=[
-            "platform",
-            "region",
-            "invoice_type",
-            "category",
-            "is_discounting_eligible",
-            F.floor(size),
-        ],
+        categories=["platform", "region", "invoice_type", "category", enrolled, size_class],
+        peer_attributes=vendors.select("vendor_id", "category", terms, enrolled),
     )
 
 
-def late_payment_predictor() -> Predictor:
+def late_payment_predictor(vendors: DataFrame) -> Predictor:
     """The probability that an invoice, once paid, was paid after its due date."""
-    return _invoice_predictor(F.when(is_paid(), days_paid_late() > 0), True, prior_weight=2)
+    paid_late = F.when(is_paid(), days_paid_late() > 0)
+    return _invoice_predictor(vendors, paid_late, is_binary=True, prior_weight=2)
 
 
-def payment_delay_predictor() -> Predictor:
-    """The days by which payment follows the end of the credit period; negative if it precedes it."""
+def payment_delay_predictor(vendors: DataFrame) -> Predictor:
+    """The days from the end of the credit period to the payment; negative if that comes first."""
     delay = F.when(is_paid(), _plausible(days_to_pay() - _credit_days()))
-    return _invoice_predictor(delay, False, prior_weight=1)
+    return _invoice_predictor(vendors, delay, is_binary=False, prior_weight=1)
 
 
-def exception_predictor() -> Predictor:
+def exception_predictor(vendors: DataFrame) -> Predictor:
     """The probability that an invoice is disputed or rejected."""
-    return _invoice_predictor(is_exception(), True, prior_weight=40)
+    return _invoice_predictor(vendors, is_exception(), is_binary=True, prior_weight=40)
 
 
 def breach_predictor() -> Predictor:
@@ -114,13 +101,6 @@ def train_and_score(
     return predictor.score(rows.filter(~is_past), model_dir).withColumn("outcome", predictor.label)
 
 
-def _score_invoices(
-    spark: SparkSession, data_dir: str, predictor: Predictor, scoring_start: date, model_dir: str
-) -> DataFrame:
-    invoices = with_vendor_terms(*read_tables(spark, data_dir, FACT_INVOICE, DIM_VENDOR))
-    return train_and_score(predictor, invoices, "invoice_date", scoring_start, model_dir)
-
-
 def run_late_payment_model(
     spark: SparkSession,
     data_dir: str,
@@ -129,7 +109,9 @@ def run_late_payment_model(
 ) -> DataFrame:
     """Learn which invoices are paid after their due date, and score the recent ones."""
     model_dir = f"{output_folder(spark, output_dir)}/late_payment_model"
-    scored = _score_invoices(spark, data_dir, late_payment_predictor(), scoring_start, model_dir)
+    invoices, vendors = read_tables(spark, data_dir, FACT_INVOICE, DIM_VENDOR)
+    predictor = late_payment_predictor(vendors)
+    scored = train_and_score(predictor, invoices, "invoice_date", scoring_start, model_dir)
     return scored.select(
         "invoice_id", F.col("outcome").alias("paid_late"), F.col("estimate").alias("late_probability")
     )
@@ -143,7 +125,9 @@ def run_days_to_pay_model(
 ) -> DataFrame:
     """Learn how many days payment takes, and predict it for the recent invoices."""
     model_dir = f"{output_folder(spark, output_dir)}/days_to_pay_model"
-    scored = _score_invoices(spark, data_dir, payment_delay_predictor(), scoring_start, model_dir)
+    invoices, vendors = read_tables(spark, data_dir, FACT_INVOICE, DIM_VENDOR)
+    predictor = payment_delay_predictor(vendors)
+    scored = train_and_score(predictor, invoices, "invoice_date", scoring_start, model_dir)
     return scored.select(
         "invoice_id",
         F.when(is_paid(), days_to_pay()).alias("actual_days"),
@@ -159,7 +143,9 @@ def run_invoice_exception_model(
 ) -> DataFrame:
     """Learn which invoices get disputed or rejected, and score the recent ones."""
     model_dir = f"{output_folder(spark, output_dir)}/invoice_exception_model"
-    scored = _score_invoices(spark, data_dir, exception_predictor(), scoring_start, model_dir)
+    invoices, vendors = read_tables(spark, data_dir, FACT_INVOICE, DIM_VENDOR)
+    predictor = exception_predictor(vendors)
+    scored = train_and_score(predictor, invoices, "invoice_date", scoring_start, model_dir)
     return scored.select(
         "invoice_id",
         F.col("outcome").alias("is_exception"),

@@ -18,9 +18,9 @@ from duebook.sources.versioned import VersionedTable
 from duebook.sources.workspace import materialize
 
 # Hashing bounds the model's size however many values a free-text column takes.
-HASHED_FEATURES = 2**14
-MAX_ITERATIONS = 25
-RIDGE = 0.002
+HASHED_FEATURES = 4096
+
+_SOLVER_SETTINGS = {"maxIter": 25, "regParam": 0.002, "tol": 1e-3, "weightCol": "weight"}
 _STEPS_PER_LOGIT = 8
 
 
@@ -28,13 +28,13 @@ _STEPS_PER_LOGIT = 8
 class Predictor:
     """How to predict ``label``: a probability if ``is_binary``, else a number.
 
-    ``numbers`` and ``categories`` are a row's own features, and may be null. One more feature is
-    the track record of its ``peers``: their mean label, pulled towards the overall mean as if by
-    ``prior_weight`` average rows. Track records grow with the data, so they are a table beside
-    the model and not a part of it.
+    ``numbers`` and ``categories`` describe a row, and may be null. One more feature is the track
+    record of its ``peers``: their mean label, pulled towards the overall mean as if by
+    ``prior_weight`` average rows. Track records grow with the data, so they are a table beside the
+    model and not a part of it. Features may also use ``peer_attributes``, which join in with them.
 
     Rows that are alike in label and features are fitted as one weighted row. Keep ``numbers``
-    coarse, and the solver iterates over a table that stops growing long before the data does.
+    coarse, and the solver iterates over a table that grows far more slowly than the data.
     """
 
     label: Column
@@ -43,6 +43,7 @@ class Predictor:
     prior_weight: float
     numbers: Mapping[str, Column]
     categories: Sequence[Column | str]
+    peer_attributes: DataFrame | None = None
 
     def train(self, rows: DataFrame, model_dir: str) -> None:
         """Learn from the labelled rows, and commit the result as a new version in ``model_dir``."""
@@ -64,17 +65,7 @@ class Predictor:
         # Without two different labels there is nothing to fit, and the mean is the prediction.
         fitted = f"model-{uuid.uuid4().hex}" if varies else None
         if fitted:
-            features = self._features(mean, leave_out_own=True)
-            kinds = (
-                lookup(examples, records, self.peers)
-                .groupBy("label", *(value.alias(name) for name, value in features.items()))
-                .agg(F.count("*").alias("weight"))
-            )
-            hashed = _hasher(features).transform(kinds).select("label", "weight", "features").cache()
-            try:
-                self._estimator().fit(hashed).save(f"{model_dir}/{fitted}")
-            finally:
-                hashed.unpersist()
+            self._fit(self._with_peers(examples, records), mean).save(f"{model_dir}/{fitted}")
         note = {"mean": mean, "fitted": fitted}
         VersionedTable(rows.sparkSession, model_dir).write(records, note=note)
 
@@ -82,22 +73,36 @@ class Predictor:
         """Add the ``estimate`` of the newest model in ``model_dir``. Labels are not looked at."""
         saved = VersionedTable(rows.sparkSession, model_dir)
         version = saved.head()
-        records, mean = saved.read(version), version.note["mean"]
-        if not version.note["fitted"]:
+        records, mean, fitted = saved.read(version), version.note["mean"], version.note["fitted"]
+        if not fitted:
             return rows.withColumn("estimate", F.lit(mean))
-        kind = LogisticRegressionModel if self.is_binary else LinearRegressionModel
-        model = kind.load(f"{model_dir}/{version.note['fitted']}")
-        estimate = vector_to_array(F.col("probability"))[1] if self.is_binary else F.col("prediction")
+        if self.is_binary:
+            kind, estimate = LogisticRegressionModel, vector_to_array(F.col("probability"))[1]
+        else:
+            kind, estimate = LinearRegressionModel, F.col("prediction")
         features = self._features(mean)
-        described = lookup(rows, records, self.peers).withColumns(features)
-        scored = model.transform(_hasher(features).transform(described))
+        hashed = _hasher(features).transform(self._with_peers(rows, records).withColumns(features))
+        scored = kind.load(f"{model_dir}/{fitted}").transform(hashed)
         return scored.select(*rows.columns, estimate.alias("estimate"))
 
-    def _estimator(self) -> LogisticRegression | LinearRegression:
-        settings = {"maxIter": MAX_ITERATIONS, "regParam": RIDGE, "tol": 1e-3, "weightCol": "weight"}
-        if self.is_binary:
-            return LogisticRegression(**settings)
-        return LinearRegression(solver="l-bfgs", **settings)
+    def _with_peers(self, rows: DataFrame, records: DataFrame) -> DataFrame:
+        if self.peer_attributes is not None:
+            records = records.join(self.peer_attributes, list(self.peers), "full")
+        return lookup(rows, records, self.peers)
+
+    def _fit(
+        self, examples: DataFrame, mean: float
+    ) -> LogisticRegressionModel | LinearRegressionModel:
+        features = self._features(mean, leave_out_own=True)
+        alike = examples.groupBy("label", *(value.alias(name) for name, value in features.items()))
+        weighted = _hasher(features).transform(alike.agg(F.count("*").alias("weight")))
+        weighted = weighted.select("label", "weight", "features").cache()
+        try:
+            if self.is_binary:
+                return LogisticRegression(**_SOLVER_SETTINGS).fit(weighted)
+            return LinearRegression(solver="l-bfgs", **_SOLVER_SETTINGS).fit(weighted)
+        finally:
+            weighted.unpersist()
 
     def _features(self, mean: float, leave_out_own: bool = False) -> dict[str, Column]:
         count, label_sum = F.zeroifnull("peer_count"), F.zeroifnull("peer_sum")
@@ -106,12 +111,15 @@ class Predictor:
             count, label_sum = count - 1, label_sum - F.col("label")
         record = (label_sum + self.prior_weight * mean) / (count + self.prior_weight)
         in_steps = F.log(record / (1 - record)) * _STEPS_PER_LOGIT if self.is_binary else record
-        numbers = {"track_record": F.rint(in_steps), **self.numbers}
+        numbers = {
+            name: F.zeroifnull(value.cast("double"))
+            for name, value in {"track_record": F.rint(in_steps), **self.numbers}.items()
+        }
         levels = {
             f"level_{index}": F.coalesce(as_column(value).cast("string"), F.lit("unknown"))
             for index, value in enumerate(self.categories)
         }
-        return {name: F.zeroifnull(value.cast("double")) for name, value in numbers.items()} | levels
+        return numbers | levels
 
 
 def _hasher(features: Mapping[str, Column]) -> FeatureHasher:

@@ -96,9 +96,10 @@ def test_later_outcomes_do_not_leak_into_predictions(spark, awkward_dir, tmp_pat
 
 def test_a_saved_model_scores_later_rows(spark, awkward_dir, tmp_path):
     scored = predictions.run_late_payment_model(spark, awkward_dir, str(tmp_path))
-    later = predictions.with_vendor_terms(*read_tables(spark, awkward_dir, FACT_INVOICE, DIM_VENDOR))
-    later = later.filter(F.col("invoice_date") >= SCORING_START).drop("status", "paid_date")
-    rescored = predictions.late_payment_predictor().score(later, f"{tmp_path}/late_payment_model")
+    invoices, vendors = read_tables(spark, awkward_dir, FACT_INVOICE, DIM_VENDOR)
+    later = invoices.filter(F.col("invoice_date") >= SCORING_START).drop("status", "paid_date")
+    predictor = predictions.late_payment_predictor(vendors)
+    rescored = predictor.score(later, f"{tmp_path}/late_payment_model")
     assert_same_rows(
         tuples(rescored.select("invoice_id", "estimate")), tuples(scored.drop("paid_late"))
     )
