@@ -31,13 +31,17 @@ CONTROL_COLUMNS = {
 
 
 def run_monthly_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = LAST_CLOSE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = LAST_CLOSE,
 ) -> DataFrame:
     """Write the eight reports and return the row count and control total of each, as read back.
 
     A report goes to ``<output_dir>/<as_of>/<report>`` and counts as finished once it is committed.
     Running again with the same folder and date writes only the reports that are not.
     """
+    as_of = as_of or date.today()
     folder = f"{output_folder(spark, output_dir)}/{as_of}"
     invoices, vendors, log = read_tables(spark, data_dir, FACT_INVOICE, DIM_VENDOR, FACT_SLO_LOG)
     builders = {

@@ -13,7 +13,7 @@ from duebook.operators.keyed import lookup, stack
 from duebook.plans.date_dimension import run_dim_date
 from duebook.session import run_together
 from duebook.sources.tables import read_table, read_tables, write_table
-from duebook.sources.versioned import store
+from duebook.sources.versioned import VersionedTable, store
 from duebook.sources.workspace import output_folder
 
 # Per table: the column that its files are split by, since reports filter on it, and the column
@@ -83,6 +83,20 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
     run_dim_date(spark, data_dir).createOrReplaceTempView(DIM_DATE.name)
 
 
+def _add_to_catalog(spark: SparkSession, database: str, output_dir: str, table: Table) -> None:
+    """Point a permanent view at the table's newest version; its users switch over in one step."""
+    written = VersionedTable(spark, f"{output_dir}/{table.name}")
+    (part,) = written.head().parts
+    columns = ", ".join(
+        f"CAST({field.name} AS {field.type.simpleString()}) AS {field.name}"
+        for field in table.fields
+    )
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {database}.{table.name} AS"
+        f" SELECT {columns} FROM parquet.`{written.path}/{part}`"
+    )
+
+
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     """Answer an ad hoc question about the star schema in Spark SQL."""
     register_views(spark, data_dir)
@@ -90,17 +104,22 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
 
 
 def run_publish_star_schema(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = ""
 ) -> DataFrame:
-    """Store the three tables, open them to SQL by name, and describe them as read back."""
+    """Store the three tables, open them to SQL by name, and describe them as read back.
+
+    The names hold in this session, and for all users of the catalog if a ``database`` is given.
+    """
     output_dir = output_folder(spark, output_dir)
 
     def publish(table: Table) -> DataFrame:
         split_by, value = PUBLISHED[table]
         published = write_table(read_table(spark, data_dir, table), output_dir, table, [split_by])
         published.createOrReplaceTempView(table.name)
-        slices = F.lit(table.name).alias("table_name"), F.col(split_by).cast("string").alias("slice")
-        return published.groupBy(*slices).agg(
+        if database:
+            _add_to_catalog(spark, database, output_dir, table)
+        slice_name = F.col(split_by).cast("string").alias("slice")
+        return published.groupBy(F.lit(table.name).alias("table_name"), slice_name).agg(
             F.count("*").alias("row_count"),
             F.min(table.key).alias("min_key"),
             F.max(table.key).alias("max_key"),

@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    storage, location = _open(spark, path)
+    return [entry.getPath().getName() for entry in storage.listStatus(location)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     storage, location = _open(spark, path)
     stream = storage.open(location)

@@ -11,12 +11,13 @@ class FileFormat:
 
 
 # RFC 4180 quoting, which spreadsheets and dashboards expect, with white space left alone.
+# A header that differs from the declared columns is an error.
 _CSV = {
     "header": "true",
+    "enforceSchema": "false",
     "escape": '"',
     # Left unset, this is NUL, which the reader would then drop from quoted text.
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -27,7 +28,7 @@ FORMATS = {
     "json": FileFormat({"ignoreNullFields": "false"}, {"mode": "FAILFAST"}),
     "csv": FileFormat(
         # Quoted line breaks keep a file from being split between tasks, so files are kept small.
-        {**_CSV, "nullValue": "", "emptyValue": '""', "maxRecordsPerFile": "1000000"},
+        {**_CSV, "lineSep": "\n", "emptyValue": '""', "maxRecordsPerFile": "1000000"},
         # A bare empty cell is null and a quoted one is empty text. Spark tells them apart only if
         # its null marker is text that occurs nowhere.
         {**_CSV, "nullValue": uuid.uuid4().hex, "multiLine": "true", "mode": "FAILFAST"},

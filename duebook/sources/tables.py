@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.model import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, Table
+from duebook.sources import filesystem
+from duebook.sources.formats import FORMATS
 from duebook.sources.versioned import VersionedTable, store
 from duebook.sources.workspace import output_folder
 
@@ -32,15 +34,18 @@ def _with_computed(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read the table that a job wrote to ``<data_dir>/<name>``, or else ``<name>.parquet``.
+    """Read the table that a job wrote to ``<data_dir>/<name>``, or else ``<name>.<format>``.
 
     So one job's output folder can be the next job's data folder.
     """
     written = VersionedTable(spark, f"{data_dir}/{table.name}")
     if version := written.head():
         return written.read(version)
-    rows = spark.read.schema(table.source_schema).parquet(f"{data_dir}/{table.name}.parquet")
-    return _with_computed(rows, table)
+    for name, file_format in FORMATS.items():
+        if filesystem.exists(spark, path := f"{data_dir}/{table.name}.{name}"):
+            rows = spark.read.load(path, name, table.source_schema, **file_format.read_options)
+            return _with_computed(rows, table)
+    raise FileNotFoundError(f"{data_dir} has no table {table.name}")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

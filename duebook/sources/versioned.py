@@ -101,6 +101,16 @@ class VersionedTable:
         filesystem.publish_text(self.spark, self._commit_file(version.number), commit)
         return version
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the newest version does not use, for a retention policy to expire.
+
+        Ask only after the job that writes the table has run to its end.
+        """
+        if not (head := self.head()):
+            return []
+        names = set(filesystem.list_names(self.spark, self.path)) - set(head.parts)
+        return [f"{self.path}/{name}" for name in sorted(names) if name.startswith("data-")]
+
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/_commits/{number}.json"
 

@@ -153,9 +153,10 @@ def test_a_rebuilt_calendar_holds_each_day_once(spark, awkward_dir, tmp_path):
 
 
 def test_published_tables_are_replaced_and_open_to_sql(spark, awkward_dir, empty_dir, tmp_path):
-    publishing.run_publish_star_schema(spark, awkward_dir, str(tmp_path))
-    for table in publishing.PUBLISHED:
-        assert_matches_sql(spark.table(table.name), awkward_dir, load_sql(table.name))
+    publishing.run_publish_star_schema(spark, awkward_dir, str(tmp_path), database="default")
+    for session in (spark, spark.newSession()):
+        for table in publishing.PUBLISHED:
+            assert_matches_sql(session.table(table.name), awkward_dir, load_sql(table.name))
     assert len(list(tmp_path.glob("fact_invoice/*/status=*"))) == 6
 
     publishing.run_publish_star_schema(spark, empty_dir, str(tmp_path))

@@ -46,6 +46,9 @@ def test_a_stopped_write_leaves_the_previous_version(spark, tmp_path):
     table.write(spark.range(3))
     assert (first.count(), table.read().count()) == (2, 3)
 
+    superseded = table.superseded_folders()
+    assert sorted(spark.read.parquet(folder).count() for folder in superseded) == [2, 5]
+
 
 def test_the_newest_of_many_versions_is_found(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
@@ -88,6 +91,26 @@ def test_an_output_folder_is_a_data_folder(spark, awkward_dir, tmp_path):
     assert_same_rows(tuples(read_table(spark, str(tmp_path), FACT_INVOICE)), tuples(invoices))
 
 
+@pytest.mark.parametrize(
+    ("file_format", "text"),
+    [
+        ("csv", ",".join(FACT_SLO_LOG.source_schema.names) + "\r\nP1,,,2024-01-31,,3,7,VP\r\n"),
+        (
+            "json",
+            '{"process_id": "P1", "submitted_date": "2024-01-31", "days_to_approve": 3,'
+            ' "slo_target_days": 7, "approver_type": "VP"}',
+        ),
+    ],
+    ids=["csv", "json"],
+)
+def test_tables_from_other_tools_are_read_with_their_types(spark, tmp_path, file_format, text):
+    (tmp_path / f"fact_slo_log.{file_format}").write_bytes(text.encode())
+    log = read_table(spark, str(tmp_path), FACT_SLO_LOG)
+    assert as_text(log) == ["P1 - - 2024-01-31 - 3 7 True VP"]
+    with pytest.raises(FileNotFoundError, match="dim_vendor"):
+        read_table(spark, str(tmp_path), DIM_VENDOR)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(SETTING) in path for path in files)
