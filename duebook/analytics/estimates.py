@@ -17,7 +17,7 @@ _RANK_ACCURACY = 2000
 QUANTILES = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
 
 # With this many counters a count is off by less than 0.2% of the platform's exceptions. Listing
-# from 0.75% then takes in every vendor with 1% and none with under 0.5%, and fewer than 200 qualify.
+# from 0.75% then takes in every vendor with 1% and none with under 0.5%; under 200 can qualify.
 _COUNTERS = 2000
 _LISTED_FROM = 0.0075
 _MOST_LISTED = 200

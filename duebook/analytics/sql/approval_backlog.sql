@@ -14,6 +14,7 @@ SELECT day AS backlog_date, region,
        sum(if(submitted_date = day, n, 0))::BIGINT AS submitted_count,
        sum(if(approved_date = day, n, 0))::BIGINT AS approved_count,
        sum(if(waiting, n, 0))::BIGINT AS waiting_count,
-       sum(if(waiting AND day - submitted_date > slo_target_days, n, 0))::BIGINT AS past_target_count
+       sum(if(waiting AND day - submitted_date > slo_target_days, n, 0))::BIGINT
+           AS past_target_count
 FROM states
 GROUP BY ALL

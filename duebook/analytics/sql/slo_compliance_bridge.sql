@@ -1,6 +1,7 @@
 WITH counted AS (
     SELECT date_trunc('month', submitted_date)::DATE AS month,
-           [region, platform, approver_type] AS segment, count(*) AS n, avg(slo_met::INTEGER) AS rate
+           [region, platform, approver_type] AS segment,
+           count(*) AS n, avg(slo_met::INTEGER) AS rate
     FROM {{fact_slo_log}}
     WHERE submitted_date IS NOT NULL
     GROUP BY ALL

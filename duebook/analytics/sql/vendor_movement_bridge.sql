@@ -1,5 +1,6 @@
 WITH billed AS (
-    SELECT vendor_id, date_trunc('month', invoice_date) AS start, coalesce(sum(amount_usd), 0) AS usd
+    SELECT vendor_id, date_trunc('month', invoice_date) AS start,
+           coalesce(sum(amount_usd), 0) AS usd
     FROM fact_invoice
     WHERE invoice_date IS NOT NULL
     GROUP BY ALL

@@ -82,7 +82,8 @@ def recurring_invoice_accruals(invoices: DataFrame, as_of: date | None = None) -
     monthly_mean = rounded_ratio(total("amount_usd"), F.lit(TRAILING_MONTHS), places=2)
     return (
         invoices.filter((F.col("invoice_type") == "Recurring") & (F.col("status") != "Rejected"))
-        .filter(known("vendor_id") & F.col("invoice_date").between(since, F.last_day(closing_month)))
+        .filter(F.col("invoice_date").between(since, F.last_day(closing_month)))
+        .filter(known("vendor_id"))
         .groupBy("vendor_id")
         .agg(
             F.count_distinct(month_start("invoice_date")).alias("months"),

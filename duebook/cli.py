@@ -31,13 +31,12 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    """Offer the parameters after ``data_dir`` as options, typed like their defaults."""
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        flag, default = "--" + name.replace("_", "-"), parameter.default
+        flag = "--" + name.replace("_", "-")
+        default = date.today() if name == "as_of" else parameter.default
         if name == "output_dir":
             command.add_argument("--output", dest=name, required=True, help="folder for its tables")
-        elif name == "as_of":
-            today = date.today()
-            command.add_argument(flag, type=date.fromisoformat, default=today, help="default: today")
         elif default is inspect.Parameter.empty:
             command.add_argument(name)
         elif default is False:
@@ -48,6 +47,11 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif type(default) in _OPTION_TYPES:
             parse = _OPTION_TYPES[type(default)]
             command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
+        else:
+            parse, shown = _OPTION_TYPES[type(default[0])], " ".join(map(str, default))
+            command.add_argument(
+                flag, nargs="*", type=parse, default=default, help=f"default: {shown}"
+            )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -60,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data", dest="data_dir", required=True, help="folder of the tables")
         _add_job_options(command, job)
-        command.add_argument("--save", help="store the result as a table here, instead of showing it")
+        command.add_argument("--save", help="store the result here, instead of showing it")
         command.add_argument("--format", choices=FORMATS, default="parquet", help="for --save")
     return parser
 

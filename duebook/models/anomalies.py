@@ -81,7 +81,8 @@ def _vendor_profiles(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
         for name, values in _CHOICES.items()
     ]
     usual = vendors.select("vendor_id", *(F.col(name).alias(f"usual_{name}") for name in _CHOICES))
-    return invoices.groupBy("vendor_id").agg(*moments, *frequencies).join(usual, "vendor_id", "left")
+    histories = invoices.groupBy("vendor_id").agg(*moments, *frequencies)
+    return histories.join(usual, "vendor_id", "left")
 
 
 def _scatter(count: Column, value_sum: Column, squares: Column) -> Column:

@@ -48,7 +48,10 @@ def _fit(segments: list[Row]) -> list[tuple]:
     for factor in APPROVAL_SEGMENT:
         own = np.array([name == factor for name, _ in levels])
         effects[own] -= np.average(effects[own], weights=level_counts[own])
-    fitted = [(*level, int(n), float(days)) for level, n, days in zip(levels, level_counts, effects)]
+    fitted = [
+        (*level, int(count), float(days))
+        for level, count, days in zip(levels, level_counts, effects)
+    ]
     return [("baseline", None, int(counts.sum()), float(baseline)), *fitted]
 
 

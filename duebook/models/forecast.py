@@ -18,7 +18,9 @@ FORECAST_YEARS = (LAST_CLOSE.year - 1, LAST_CLOSE.year)
 _SECOND_HALF = range(7, 13)
 
 
-def year_end_spend_forecast(invoices: DataFrame, years: Sequence[int] = FORECAST_YEARS) -> DataFrame:
+def year_end_spend_forecast(
+    invoices: DataFrame, years: Sequence[int] = FORECAST_YEARS
+) -> DataFrame:
     """Forecast July to December of each of ``years`` from the invoices dated up to its 30 June.
 
     A month's count is the region's first-half count times the ratio that this month bore to the
@@ -43,7 +45,7 @@ def year_end_spend_forecast(invoices: DataFrame, years: Sequence[int] = FORECAST
         .agg(
             F.size(F.collect_set(F.when(first_half, F.col("m")))).alias("months_seen"),
             tally("invoices", first_half).alias("base"),
-            *(tally("invoices", F.col("m") == month).alias(f"in_{month}") for month in _SECOND_HALF),
+            *(tally("invoices", F.col("m") == m).alias(f"in_{m}") for m in _SECOND_HALF),
         )
         .filter(F.col("months_seen") == 6)
         .groupBy("target_year")

@@ -113,7 +113,9 @@ def run_late_payment_model(
     predictor = late_payment_predictor(vendors)
     scored = train_and_score(predictor, invoices, "invoice_date", scoring_start, model_dir)
     return scored.select(
-        "invoice_id", F.col("outcome").alias("paid_late"), F.col("estimate").alias("late_probability")
+        "invoice_id",
+        F.col("outcome").alias("paid_late"),
+        F.col("estimate").alias("late_probability"),
     )
 
 

@@ -58,7 +58,8 @@ class InvoiceTotals:
         head = self._head()
         applied = self._changed.versions.version(head.note["contributions"])
         share = F.when(~is_delete(), self._share).alias("share")
-        merged = self._changed.merge_onto(applied, changes.select("invoice_id", *CHANGE_ORDER, share))
+        contributions = changes.select("invoice_id", *CHANGE_ORDER, share)
+        merged = self._changed.merge_onto(applied, contributions)
 
         incoming = self._changed.added_by(merged)
         touched = incoming.select("invoice_id")

@@ -14,7 +14,8 @@ WITH new_vendors AS MATERIALIZED (
     UNION ALL
     SELECT 'dim_vendor', 'stored', is_discounting_eligible::INTEGER FROM dim_vendor
     UNION ALL
-    SELECT 'dim_vendor', if(violations = '', 'accepted', 'rejected'), is_discounting_eligible::INTEGER
+    SELECT 'dim_vendor', if(violations = '', 'accepted', 'rejected'),
+           is_discounting_eligible::INTEGER
     FROM new_vendors
     UNION ALL
     SELECT 'fact_slo_log', 'stored', (days_to_approve <= slo_target_days)::INTEGER FROM fact_slo_log

@@ -50,7 +50,8 @@ def check_foreign_key(
     invoice_records: DataFrame, vendors: DataFrame, vendor_records: DataFrame
 ) -> DataFrame:
     """Invoice records that name an unknown vendor, and when the vendor feed first offered it."""
-    naming = invoice_records.filter(known("vendor_id")).select("record_id", "invoice_id", "vendor_id")
+    naming = invoice_records.select("record_id", "invoice_id", "vendor_id")
+    naming = naming.filter(known("vendor_id"))
     orphans = lookup(naming, vendors.select("vendor_id"), ["vendor_id"], "left_anti").distinct()
     offers = (
         with_offered_text(vendor_records, VENDOR_FEED)

@@ -7,7 +7,8 @@ SELECT process_id,
             WHEN calendar_days IS NULL THEN 'missing_dates'
             ELSE 'mismatch' END AS finding,
        days_to_approve, calendar_days,
-       ((days_to_approve <= slo_target_days) IS TRUE) <> ((calendar_days <= slo_target_days) IS TRUE)
+       ((days_to_approve <= slo_target_days) IS TRUE)
+           <> ((calendar_days <= slo_target_days) IS TRUE)
            AS verdict_differs
 FROM durations
 WHERE calendar_days < 0 OR calendar_days IS DISTINCT FROM days_to_approve

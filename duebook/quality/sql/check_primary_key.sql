@@ -3,7 +3,8 @@ WITH offered AS (
            vendor_id IN (SELECT vendor_id FROM dim_vendor) AS taken
     FROM {{offered_vendors}} WHERE NOT malformed
     UNION
-    SELECT 'invoice_feed', record_id, invoice_id, invoice_id IN (SELECT invoice_id FROM fact_invoice)
+    SELECT 'invoice_feed', record_id, invoice_id,
+           invoice_id IN (SELECT invoice_id FROM fact_invoice)
     FROM invoice_feed
     UNION
     SELECT 'slo_feed', record_id, process_id, process_id IN (SELECT process_id FROM fact_slo_log)

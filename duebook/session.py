@@ -12,6 +12,11 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Where a dimension's partitions measure small, hash them instead of sorting the facts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Loops and micro-batches repeat their plans; the default cache would recompile them each time.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -82,7 +82,7 @@ class VersionedTable:
         file_format: str = "parquet",
         note: dict | None = None,
     ) -> Version:
-        """Commit a version that holds just ``rows``, or that adds them to ``onto`` in its layout."""
+        """Commit a version that holds just ``rows``, or adds them to ``onto`` in its layout."""
         if onto:
             partition_by, file_format = onto.partition_by, onto.file_format
         head = self.head()

@@ -24,7 +24,7 @@ def discount_alerts(
     rate: Decimal = DISCOUNT_RATE,
     within_days: int = DISCOUNT_DAYS,
 ) -> DataFrame:
-    """One alert per change that approves an enrolled vendor's invoice inside the discount period."""
+    """One alert per change that approves an enrolled vendor's invoice in its discount period."""
     pay_by = F.date_add("invoice_date", within_days)
     approvals = (
         changes.filter(~is_delete() & (F.col("status") == "Approved") & (F.col("amount_usd") > 0))

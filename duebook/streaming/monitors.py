@@ -23,7 +23,7 @@ def readable_approvals(records: DataFrame) -> DataFrame:
     return (
         with_offered_text(records, SLO_FEED)
         .filter(~F.col("malformed") & ~is_unusable)
-        .select("record_id", "region", *(typed_value(field).alias(field.name) for field in measured))
+        .select("record_id", "region", *(typed_value(each).alias(each.name) for each in measured))
         .dropDuplicates(["record_id"])
         .withColumn("slo_met", met_target())
     )

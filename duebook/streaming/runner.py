@@ -63,7 +63,8 @@ def keep_summary(
     """Keep the table at ``path`` equal to ``finish`` of a small streaming aggregate."""
     spark = aggregate.sparkSession
     table = VersionedTable(spark, path)
-    for_each_batch(aggregate, lambda rows: table.write(finish(rows)), f"{path}_progress", "complete")
+    progress_dir = f"{path}_progress"
+    for_each_batch(aggregate, lambda rows: table.write(finish(rows)), progress_dir, "complete")
     return table.read(table.head() or table.write(finish(no_rows_like(aggregate))))
 
 

@@ -44,7 +44,8 @@ class ApprovalWatch:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._events = MergedTable(spark, f"{output_dir}/approval_events", "change_id", CHANGE_ORDER)
+        events_path = f"{output_dir}/approval_events"
+        self._events = MergedTable(spark, events_path, "change_id", CHANGE_ORDER)
         self._watched = VersionedTable(spark, f"{output_dir}/approval_timeouts")
 
     def has_started(self) -> bool:

@@ -141,7 +141,8 @@ class _Maker:
         if self.random.random() < 0.06:
             return self.random.choice(MALFORMED)
         fields = [item for item in row.items() if self.random.random() > 0.08]
-        fields += self.random.sample([("slo_met", True), ("note", {"region": "x"}), ("Region", 1)], 1)
+        extras = [("slo_met", True), ("note", {"region": "x"}), ("Region", 1)]
+        fields += self.random.sample(extras, 1)
         self.random.shuffle(fields)
         return json.dumps(dict(fields), default=str)
 
@@ -152,12 +153,14 @@ class _Maker:
             changed = FEED_START + timedelta(hours=84 * self.random.randrange(24))
             changed += timedelta(microseconds=self.random.choice((0, 0, 1)))
             if "status" in row:
-                row["status"] = self.pick(("Pending",) * 8 + ("Approved", *model.STATUSES, "PAID", ""))
+                statuses = ("Pending",) * 8 + ("Approved", *model.STATUSES, "PAID", "")
+                row["status"] = self.pick(statuses)
                 row["invoice_date"] = self.later(changed.date(), 0, -10, -11, -500)
             if op == "D":
                 row = dict([next(iter(row.items()))])
             received = changed + timedelta(days=self.random.choice((0, 0, 40)))
-            change = {"change_id": change_id, "op": op, "changed_at": changed, "received_at": received}
+            times = {"changed_at": changed, "received_at": received}
+            change = {"change_id": change_id, "op": op, **times}
             rows.append(change | row)
         return self.redelivered(rows)
 

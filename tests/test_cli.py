@@ -27,7 +27,7 @@ def test_a_result_is_saved_in_the_chosen_format(spark, awkward_dir, tmp_path):
 
 
 def test_ad_hoc_sql_sees_the_star_schema(awkward_dir, capsys):
-    statement = "SELECT max(month_name) FROM fact_slo_log JOIN dim_date ON date_key = submitted_date"
+    statement = "SELECT max(month_name) FROM fact_slo_log JOIN dim_date ON date_key = approved_date"
     cli.main(["sql", "--data", awkward_dir, f"{statement} WHERE slo_met AND month = 3"])
     assert "March" in capsys.readouterr().out
 

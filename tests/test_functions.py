@@ -100,7 +100,8 @@ def test_payload_values_keep_the_spelling_they_came_with(spark):
     expected = {
         ' {"a": "x\\n\\u00e9", "b": null, "A": ""}\n': {"a": "x\né", "b": None, "A": ""},
         '{"a":30,"b":"30","c":true}': {"a": "30", "b": "30", "c": "true"},
-        '{"a": 1.50, "b": -0, "c": 1e3, "d": null}': {"a": "1.50", "b": "-0", "c": "1e3", "d": None},
+        '{"a": 1.50, "b": null}': {"a": "1.50", "b": None},
+        '{"a": -0, "b": 1e3}': {"a": "-0", "b": "1e3"},
         '{"a": 1e999}': {"a": "1e999"},
         '{"n": {"a": [1, "]}\\""]}, "a": "1.50"}': {"n": '{"a": [1, "]}\\""]}', "a": "1.50"},
         '{"n": "see \\"a\\": 9.0", "b": 2.0}': {"n": 'see "a": 9.0', "b": "2.0"},
@@ -130,4 +131,5 @@ def test_a_payload_must_be_exactly_one_json_object(spark):
 
 
 def test_month_ends_know_leap_years():
-    assert month_ends(date(2024, 1, 31), date(2024, 3, 30)) == [date(2024, 1, 31), date(2024, 2, 29)]
+    ends = month_ends(date(2024, 1, 31), date(2024, 3, 30))
+    assert ends == [date(2024, 1, 31), date(2024, 2, 29)]

@@ -129,7 +129,7 @@ def test_delay_effects_solve_the_least_squares_problem(spark, awkward_dir, confo
         assert process_count == len(residuals[factor, level])
         assert statistics.fmean(residuals[factor, level]) == pytest.approx(0, abs=1e-9)
     for factor in APPROVAL_SEGMENT:
-        weighted = sum(row.process_count * row.effect_days for row in fitted if row.factor == factor)
+        weighted = sum(n * days for name, _, n, days in fitted if name == factor)
         assert weighted == pytest.approx(0, abs=1e-7)
 
 
@@ -254,7 +254,7 @@ def test_the_forecast_holds_in_the_back_test(spark, sample_data):
 
 def test_a_forecast_without_past_years_is_flat_and_ignores_the_future(spark):
     invoice = {"region": "EMEA", "status": "Paid", "amount_usd": 10}
-    rows = [invoice | {"invoice_date": "2023-06-30"}] * 12 + [invoice | {"invoice_date": "2023-07-01"}]
+    rows = [invoice | {"invoice_date": day} for day in ["2023-06-30"] * 12 + ["2023-07-01"]]
     rows += [{"region": "APAC", "status": "Pending", "invoice_date": "2020-01-01"}]
     forecast = year_end_spend_forecast(frame(spark, FACT_INVOICE, rows), [2023])
     assert as_text(forecast.drop("cutoff_date", "month").orderBy("region")) == (
@@ -278,7 +278,8 @@ def test_suggested_categories_are_mostly_right_and_blind_to_the_held_out(spark,
 @pytest.mark.parametrize(("category", "expected"), [(" Légal IT ", "légal it"), ("  ", None)])
 def test_any_name_gets_a_category_if_one_can_be_learned(spark, category, expected):
     vendors = [{"vendor_id": "V1", "vendor_name": "Acme", "category": category}]
-    vendors += [{"vendor_id": f"W{len(name)}", "vendor_name": name} for name in ("", "商", "x" * 200)]
+    odd_names = {"W1": "", "W2": "商", "W3": "x" * 200}
+    vendors += [{"vendor_id": key, "vendor_name": name} for key, name in odd_names.items()]
     suggested = vendor_category_fill(frame(spark, DIM_VENDOR, vendors)).collect()
     assert {row.predicted_category for row in suggested} == {expected}
 
@@ -313,7 +314,7 @@ def test_planted_anomalies_lead_the_review_with_their_reason(spark):
 
 
 def test_every_invoice_gets_a_finite_score_and_its_own_position(spark, awkward_dir):
-    ranked = run_invoice_anomaly_scores(spark, awkward_dir).toPandas().sort_values("review_position")
+    ranked = run_invoice_anomaly_scores(spark, awkward_dir).orderBy("review_position").toPandas()
     invoice_count = len(read_rows(awkward_dir, FACT_INVOICE))
     assert list(ranked.review_position) == list(range(1, invoice_count + 1))
     assert np.isfinite(ranked.anomaly_score).all() and ranked.anomaly_score.is_monotonic_decreasing

@@ -32,7 +32,7 @@ SHUFFLE_EVERYTHING = {
 
 @pytest.mark.parametrize(
     "groups",
-    [["hot"] * 20 + [None] * 15 + list("abcdefghijklmnopqrst"), list(map(str, range(300))), ["one"]],
+    [["hot"] * 20 + [None] * 15 + list("abcdefghijklmnopqrst"), [*map(str, range(300))], ["one"]],
     ids=["hot groups", "small groups", "single group"],
 )
 def test_a_scan_equals_walking_each_group_in_order(spark, groups):

@@ -49,7 +49,8 @@ def increments(spark, awkward_dir):
 
 
 def test_the_monthly_cycle_finishes_only_the_missing_reports(spark, awkward_dir, tmp_path):
-    tables = {name: VersionedTable(spark, f"{tmp_path}/{LAST_CLOSE}/{name}") for name in CONTROL_COLUMNS}
+    folder = f"{tmp_path}/{LAST_CLOSE}"
+    tables = {name: VersionedTable(spark, f"{folder}/{name}") for name in CONTROL_COLUMNS}
     with stopped_before_commit("cumulative_spend"):
         run_monthly_reports(spark, awkward_dir, str(tmp_path))
     assert [name for name, table in tables.items() if not table.head()] == ["cumulative_spend"]
@@ -89,11 +90,11 @@ def test_stored_totals_survive_stops_and_repeats(awkward_dir, invoices, incremen
 def test_a_refused_vendor_change_lets_the_one_before_it_decide(spark, tmp_path):
     log = [("U", "V1", "New"), ("D", "V1", None), ("U", "V1", None), ("D", "V2", None)]
     changes = [
-        {"change_id": n, "changed_at": "2024-07-01", "op": op, "vendor_id": key, "vendor_name": name}
+        dict(change_id=n, changed_at="2024-07-01", op=op, vendor_id=key, vendor_name=name)
         for n, (op, key, name) in enumerate(log)
     ]
     merged = merges.merge_vendor_changes(
-        frame(spark, DIM_VENDOR, [{"vendor_id": key, "vendor_name": "Old"} for key in ("V1", "V2")]),
+        frame(spark, DIM_VENDOR, [{"vendor_id": f"V{n}", "vendor_name": "Old"} for n in (1, 2)]),
         frame(spark, VENDOR_CHANGES, changes * 2),
         frame(spark, FACT_INVOICE, [{"vendor_id": "V1"}, {"vendor_id": None}]),
         str(tmp_path),

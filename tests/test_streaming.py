@@ -92,7 +92,8 @@ def test_alerts_are_the_same_with_too_many_vendors_to_broadcast(spark, awkward_d
 def test_a_silent_invoice_times_out_and_a_late_decision_clears_it(spark, empty_dir, tmp_path):
     def deliver(change_id, invoice_id, op, status, changed_at):
         change = {"change_id": change_id, "op": op, "changed_at": changed_at}
-        return as_text(stream.deliver([change | {"invoice_id": invoice_id, "status": status}]).run())
+        stream.deliver([change | {"invoice_id": invoice_id, "status": status}])
+        return as_text(stream.run())
 
     stream = Deployment(spark, "stream_approval_timeouts", empty_dir, tmp_path)
     assert deliver(1, "A", "I", "Pending", "2024-09-01T00:30") == []
