@@ -1,11 +1,14 @@
 """Invoice amounts far outside their vendor's usual range."""
 
+import math
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.nulls import known
+from duebook.functions.numbers import tally
 from duebook.model import FACT_INVOICE
 from duebook.operators.keyed import lookup, stack
 from duebook.sources.tables import read_table
@@ -21,43 +24,79 @@ def vendor_amount_outliers(invoices: DataFrame) -> DataFrame:
     """Sigma-clip each vendor's log amounts until nothing more falls out, and list what did.
 
     A huge error inflates the deviation and hides lesser ones, so the clipping is repeated on what
-    remains. A vendor's extremes show whether it will lose anything; only such vendors' invoices
-    are carried into the next pass.
+    remains. The passes only narrow each vendor's range. One join at the end then tells each
+    invoice outside it which pass removed it.
     """
-    size = F.log("amount_usd")
+    size, removal = F.col("size"), F.col("removal")
+    sized = invoices.filter(known("vendor_id") & (F.col("amount_usd") > 0)).select(
+        "invoice_id", "vendor_id", "amount_usd", F.log("amount_usd").alias("size")
+    )
+    ranges = (
+        stack(_clipping_passes(sized.select("vendor_id", size)))
+        .groupBy("vendor_id")
+        .agg(
+            F.max("low").alias("low"),
+            F.min("high").alias("high"),
+            F.collect_list(F.struct("number", "mean", "deviation", "low", "high")).alias("passes"),
+        )
+    )
+    excluding = F.filter("passes", lambda each: ~size.between(each["low"], each["high"]))
+    return (
+        lookup(sized, ranges, ["vendor_id"], "inner")
+        .filter(~_in_range(size))
+        .withColumn("removal", F.array_min(excluding))
+        .select(
+            "invoice_id",
+            "vendor_id",
+            "amount_usd",
+            removal["number"].alias("removal_round"),
+            ((size - removal["mean"]) / removal["deviation"]).alias("z_score"),
+        )
+    )
+
+
+def _in_range(size: Column) -> Column:
+    return size.between(F.col("low"), F.col("high"))
 
-    def z_score(value: Column) -> Column:
-        return F.try_divide(value - F.col("mean"), F.col("deviation"))
 
-    def stands_out(value: Column) -> Column:
-        return F.abs(z_score(value)) > MAX_DEVIATIONS
+def _clipping_passes(pool: DataFrame) -> Iterator[DataFrame]:
+    """Per pass, the new ranges of the vendors that lose an invoice in it.
 
-    listed = ["invoice_id", "vendor_id", "amount_usd"]
-    remaining = invoices.filter(known("vendor_id") & (F.col("amount_usd") > 0)).select(*listed)
-    removed = []
+    The pool of sizes is rewritten only when it would at least halve. So settled vendors soon cost
+    nothing, while a huge vendor that needs many passes is just scanned in each.
+    """
+    remaining = pool.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
+    pool_size = math.inf
     for number in count(1):
-        unsettled = (
-            remaining.groupBy("vendor_id")
-            .agg(
-                F.count("*").alias("invoices"),
-                F.avg(size).alias("mean"),
-                F.stddev_samp(size).alias("deviation"),
-                F.min(size).alias("lowest"),
-                F.max(size).alias("highest"),
-            )
-            .filter((F.col("invoices") >= MIN_INVOICES) & (F.col("lowest") < F.col("highest")))
-            .filter(stands_out(F.col("lowest")) | stands_out(F.col("highest")))
-            .select("vendor_id", "mean", "deviation")
-        )
-        scored = lookup(remaining, unsettled, ["vendor_id"], "inner").select(
-            *listed, F.lit(number).alias("removal_round"), z_score(size).alias("z_score")
+        ranges = materialize(_narrowed_ranges(remaining))
+        yield ranges.withColumn("number", F.lit(number))
+        unsettled_invoices = ranges.agg(tally("invoices")).first()[0]
+        if not unsettled_invoices:
+            return
+        remaining = lookup(pool, ranges.select("vendor_id", "low", "high"), ["vendor_id"], "inner")
+        remaining = remaining.filter(_in_range(F.col("size")))
+        if unsettled_invoices <= pool_size / 2:
+            remaining = materialize(remaining)
+            pool, pool_size = remaining.select(*pool.columns), unsettled_invoices
+
+
+def _narrowed_ranges(remaining: DataFrame) -> DataFrame:
+    mean, deviation = F.avg("size"), F.stddev_samp("size")
+    lowest, highest = F.col("lowest"), F.col("highest")
+    return (
+        remaining.groupBy("vendor_id")
+        .agg(
+            F.count("*").alias("invoices"),
+            mean.alias("mean"),
+            deviation.alias("deviation"),
+            F.greatest(F.max("low"), mean - MAX_DEVIATIONS * deviation).alias("low"),
+            F.least(F.min("high"), mean + MAX_DEVIATIONS * deviation).alias("high"),
+            F.min("size").alias("lowest"),
+            F.max("size").alias("highest"),
         )
-        scored = materialize(scored)
-        is_outlier = F.abs("z_score") > MAX_DEVIATIONS
-        removed.append(scored.filter(is_outlier))
-        if scored.isEmpty():
-            return stack(removed)
-        remaining = scored.filter(~is_outlier).select(*listed)
+        .filter((F.col("invoices") >= MIN_INVOICES) & (lowest < highest))
+        .filter(~(_in_range(lowest) & _in_range(highest)))
+    )
 
 
 def run_vendor_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

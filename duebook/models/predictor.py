@@ -96,13 +96,10 @@ class Predictor:
         features = self._features(mean, leave_out_own=True)
         alike = examples.groupBy("label", *(value.alias(name) for name, value in features.items()))
         weighted = _hasher(features).transform(alike.agg(F.count("*").alias("weight")))
-        weighted = weighted.select("label", "weight", "features").cache()
-        try:
-            if self.is_binary:
-                return LogisticRegression(**_SOLVER_SETTINGS).fit(weighted)
-            return LinearRegression(solver="l-bfgs", **_SOLVER_SETTINGS).fit(weighted)
-        finally:
-            weighted.unpersist()
+        weighted = materialize(weighted.select("label", "weight", "features"))
+        if self.is_binary:
+            return LogisticRegression(**_SOLVER_SETTINGS).fit(weighted)
+        return LinearRegression(solver="l-bfgs", **_SOLVER_SETTINGS).fit(weighted)
 
     def _features(self, mean: float, leave_out_own: bool = False) -> dict[str, Column]:
         count, label_sum = F.zeroifnull("peer_count"), F.zeroifnull("peer_sum")
