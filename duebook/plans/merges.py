@@ -54,7 +54,7 @@ def merge_invoice_changes(invoices: DataFrame, changes: DataFrame, output_dir: s
 def merge_vendor_changes(
     vendors: DataFrame, changes: DataFrame, invoices: DataFrame, output_dir: str
 ) -> DataFrame:
-    """Merge the change log into the vendor table, and return it with each vendor's refusals.
+    """Merge the whole change log into the vendor table, and return it with each vendor's refusals.
 
     A change is refused if it would delete a vendor that has invoices or leave one without a name.
     Those changes are stored with their reason as ``refused_vendor_changes``.

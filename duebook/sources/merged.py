@@ -41,5 +41,13 @@ class MergedTable:
         version = version or self.versions.head()
         rows = self.versions.read(version)
         if only is not None:
-            rows = lookup(rows, only, only.columns, "left_semi")
-        return rows if len(version.parts) == 1 else last_per_key(rows, self.key, self.order)
+            return last_per_key(lookup(rows, only, only.columns, "left_semi"), self.key, self.order)
+        first, *later = version.parts
+        if not later:
+            return rows
+        # The first write holds most rows. Only those that later writes touch need to be settled.
+        bulk, updates = (self.versions.read_parts(version, *parts) for parts in ([first], later))
+        touched = updates.select(self.key)
+        contested = bulk.join(touched, self.key, "left_semi").unionByName(updates)
+        settled = last_per_key(contested, self.key, self.order)
+        return bulk.join(touched, self.key, "left_anti").unionByName(settled).select(*rows.columns)

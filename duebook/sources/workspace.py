@@ -41,13 +41,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir or _new_folder(spark, "output"))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for loops and for results read several times.
 
     Unlike a checkpoint, a written table can be read column by column, and Spark knows its true
-    size when it plans the next join.
+    size when it plans the next join. It can also be ``read_in`` another session.
     """
-    spark = rows.sparkSession
+    spark = read_in or rows.sparkSession
     path = _new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -8,25 +8,18 @@ from pyspark.sql import functions as F
 from duebook.functions.changes import is_delete
 from duebook.functions.numbers import at_rate
 from duebook.model import AMOUNT, DIM_VENDOR, INVOICE_CHANGES
+from duebook.operators.keyed import lookup
 from duebook.policy import DISCOUNT_DAYS, DISCOUNT_RATE
 from duebook.sources.tables import read_table
-from duebook.sources.workspace import output_folder
-from duebook.streaming.runner import catch_up, read_stream
+from duebook.sources.versioned import VersionedTable
+from duebook.sources.workspace import materialize, output_folder
+from duebook.streaming.runner import catch_up, no_rows_like, read_stream
 
-# Vendor ids have at most ten characters, so this many take about 100 MB as a hash table.
-MAX_BROADCAST_VENDORS = 1_000_000
-SALTS = 64
 
-
-def discount_alerts(
-    changes: DataFrame,
-    vendors: DataFrame,
-    rate: Decimal = DISCOUNT_RATE,
-    within_days: int = DISCOUNT_DAYS,
-) -> DataFrame:
-    """One alert per change that approves an enrolled vendor's invoice in its discount period."""
+def timely_approvals(changes: DataFrame, rate: Decimal, within_days: int) -> DataFrame:
+    """The distinct changes that approve an invoice within its discount period."""
     pay_by = F.date_add("invoice_date", within_days)
-    approvals = (
+    return (
         changes.filter(~is_delete() & (F.col("status") == "Approved") & (F.col("amount_usd") > 0))
         .select(
             "change_id",
@@ -37,18 +30,8 @@ def discount_alerts(
             at_rate("amount_usd", rate).cast(AMOUNT).alias("saving_usd"),
         )
         .filter(F.col("days_left") >= 0)
+        .dropDuplicates(["change_id"])
     )
-    enrolled = vendors.filter("is_discounting_eligible").select("vendor_id")
-    return _of_vendors(approvals, enrolled).select(*approvals.columns).dropDuplicates(["change_id"])
-
-
-def _of_vendors(changes: DataFrame, vendor_ids: DataFrame) -> DataFrame:
-    """Spark doesn't split hot keys in a stateful stream, so a large vendor list is salted."""
-    if vendor_ids.count() <= MAX_BROADCAST_VENDORS:
-        return changes.join(F.broadcast(vendor_ids), "vendor_id", "left_semi")
-    salted = changes.withColumn("salt", F.pmod(F.hash("change_id"), F.lit(SALTS)))
-    copies = vendor_ids.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), ["vendor_id", "salt"], "left_semi")
 
 
 def run_stream_discount_alerts(
@@ -58,9 +41,23 @@ def run_stream_discount_alerts(
     rate: Decimal = DISCOUNT_RATE,
     within_days: int = DISCOUNT_DAYS,
 ) -> DataFrame:
-    """Append an alert, exactly once, whenever an approval leaves time to take the discount."""
+    """Append an alert whenever an enrolled vendor's invoice is approved in time for the discount.
+
+    The stream's state drops redelivered changes, and each commit notes its micro-batch so that a
+    replay is not appended again. Every alert is therefore written exactly once.
+    """
     path = f"{output_folder(spark, output_dir)}/discount_alerts"
-    changes = read_stream(spark, data_dir, INVOICE_CHANGES)
-    alerts = discount_alerts(changes, read_table(spark, data_dir, DIM_VENDOR), rate, within_days)
-    catch_up(spark, alerts.writeStream.format("parquet").option("path", path), f"{path}_progress")
-    return spark.read.schema(alerts.schema).parquet(path)
+    table = VersionedTable(spark, path)
+    vendors = read_table(spark, data_dir, DIM_VENDOR)
+    enrolled = vendors.filter("is_discounting_eligible").select("vendor_id")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream's own session does not split hot keys, so the join runs in the caller's.
+        approved = materialize(batch, read_in=spark)
+        if not (head := table.head()) or head.note["batch"] < batch_id:
+            alerts = lookup(approved, enrolled, ["vendor_id"], "inner")
+            table.write(alerts, onto=head, note={"batch": batch_id})
+
+    approvals = timely_approvals(read_stream(spark, data_dir, INVOICE_CHANGES), rate, within_days)
+    catch_up(spark, approvals.writeStream.foreachBatch(append), f"{path}_progress")
+    return table.read() if table.head() else no_rows_like(approvals)

@@ -1,12 +1,15 @@
 """Reading a table's files as a stream, and running a stream until it has caught up."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.model import Table
 from duebook.operators.bounded import from_rows
+from duebook.sources import filesystem
 from duebook.sources.versioned import VersionedTable
 
 # A backlog is worked off in micro-batches of at most this much input.
@@ -19,10 +22,13 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_changing_settings = threading.Lock()
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Stream ``<data_dir>/<name>.parquet``, a folder that files arrive in or a single file."""
+    if not filesystem.exists(spark, f"{data_dir}/{table.name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no {table.name}.parquet to stream")
     return (
         spark.readStream.schema(table.source_schema)
         .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
@@ -35,20 +41,28 @@ def read_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, progress_dir: str) -> None:
     """Process all that has arrived, resuming from the progress saved in ``progress_dir``."""
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    try:
-        for key, value in unset.items():
-            spark.conf.set(key, value)
+    with _state_on_disk(spark):
         query = writer.option("checkpointLocation", progress_dir).trigger(availableNow=True).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open, just while a query copies them."""
+    with _changing_settings:
+        applied = [name for name in _STATE_SETTINGS if not spark.conf.get(name, None)]
+        try:
+            for name in applied:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
+
+
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame], object], progress_dir: str, mode: str = "append"
 ) -> None:

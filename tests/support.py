@@ -133,8 +133,12 @@ def stopped_before_commit(table_name: str) -> Iterator[None]:
             yield
 
 
+def physical_plan(result: DataFrame) -> str:
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.split("\n+- == Initial Plan ==")[0]
+
+
 def final_plan(result: DataFrame) -> str:
     """Run the query and return the physical plan that it ended with."""
     result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return plan.split("\n+- == Initial Plan ==")[0]
+    return physical_plan(result)

@@ -82,11 +82,16 @@ def test_stops_and_replays_neither_lose_nor_double_a_row(
     assert not spark.streams.active
 
 
-def test_alerts_are_the_same_with_too_many_vendors_to_broadcast(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(alerts, "MAX_BROADCAST_VENDORS", 0)
-    raised = alerts.run_stream_discount_alerts(spark, awkward_dir)
-    assert not raised.isEmpty()
-    assert_matches_sql(raised, awkward_dir, load_sql("stream_discount_alerts"))
+def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="slo_feed"):
+        runner.read_stream(spark, str(tmp_path), SLO_FEED)
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir, tmp_path):
+    settings_before = spark.conf.getAll
+    alerts.run_stream_discount_alerts(spark, awkward_dir, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "discount_alerts_progress/offsets/0").read_text()
+    assert spark.conf.getAll == settings_before
 
 
 def test_a_silent_invoice_times_out_and_a_late_decision_clears_it(spark, empty_dir, tmp_path):
