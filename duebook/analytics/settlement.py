@@ -35,6 +35,8 @@ def credit_note_allocation(invoices: DataFrame) -> DataFrame:
         invoice_id,
         F.abs("amount_usd").alias("size"),
     )
+    credited = items.filter(is_credit).select("vendor_id").distinct()
+    items = materialize(lookup(items, credited, ["vendor_id"], "left_semi"))
     by_age = OrderedScan(items, ["invoice_date", invoice_id], group=["vendor_id", "is_credit"])
     ends = materialize(by_age.annotate(items, end=RunningTotal(F.col("size"))))
 

@@ -12,7 +12,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Spark broadcasts the table if it measures small, and otherwise shuffles both sides and splits
     the partitions of hot keys. It cannot split them when an aggregate next to the join shares the
-    join's shuffle; null-safe keys always get a shuffle of their own, which keeps that possible.
+    join's shuffle, and null-safe keys rule that out. Only two lookups by the same keys can still
+    share one, so materialize the first one's result before using it in the second.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -29,7 +29,7 @@ def load_whole_batches(
     invoice ids. A refused batch blocks nothing, so its mended resend can commit. All committed
     batches are stored in a single version of the table.
     """
-    verdicts = materialize(validate(records, INVOICE_FEED, stored, unique_within=["batch_id"]))
+    verdicts = validate(records, INVOICE_FEED, stored, unique_within=["batch_id"])
     with_bad_record = verdicts.filter(~is_accepted()).select("batch_id").distinct()
     clean = lookup(verdicts, with_bad_record, ["batch_id"], "left_anti")
     beaten = _beaten_batches(clean.select("batch_id", "key_value"))

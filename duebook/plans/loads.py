@@ -78,7 +78,7 @@ class Load:
 
 
 def prepare_load(records: DataFrame, feed: Feed, stored: Mapping[Table, DataFrame]) -> Load:
-    return Load(feed, stored[feed.target], materialize(validate(records, feed, stored)))
+    return Load(feed, stored[feed.target], validate(records, feed, stored))
 
 
 def load_feed(

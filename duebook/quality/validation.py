@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.nulls import known
 from duebook.model import Feed, Table
 from duebook.operators.keyed import lookup
 from duebook.quality.records import is_misfit, is_outside_domain, typed_value, with_offered_text
@@ -17,71 +18,84 @@ def validate(
     records: DataFrame,
     feed: Feed,
     stored: Mapping[Table, DataFrame],
-    unique_within: Sequence[str] = (),
+    unique_within: Sequence[str] | None = (),
 ) -> DataFrame:
     """Give one verdict per distinct record.
 
     ``stored`` holds the target table and the tables that it refers to. A key may not repeat among
-    records that agree in ``unique_within``, which by default means the whole feed. Records have
-    no order, so all that share a key are rejected.
+    records that agree in ``unique_within``: by default the whole feed, and None allows repeats.
+    Records have no order, so all that share a key are rejected.
 
     A verdict has ``record_id``, the ``unique_within`` columns, the offered ``key_value``, and
     ``violations``: the broken rules, alphabetical and comma-joined. An accepted record has its
     typed ``row``; a rejected one has its ``raw`` values instead.
     """
-    table = feed.target
-    identity = list(dict.fromkeys(["record_id", *unique_within]))
+    table, scope = feed.target, unique_within or ()
     key = F.col(table.key).alias("key_value")
-
     offered = with_offered_text(records.distinct(), feed).select("*", key)
     if feed.is_json:
-        offered = materialize(offered.drop("fields"))
-    offered = with_key_clashes(offered, stored[table].select(key), unique_within)
-
-    orphaned = []
-    for field in (field for field in table.supplied if field.parent):
-        found = f"{field.name}_found"
-        parent_key = F.col(field.parent.key).alias(field.name)
-        parents = stored[field.parent].select(parent_key, F.lit(True).alias(found))
-        offered = lookup(offered, parents, [field.name])
-        orphaned.append(F.col(field.name).isNotNull() & F.col(found).isNull())
+        offered = keys = materialize(offered.drop("fields"))
+    else:
+        keys = records.select("record_id", *scope, key).distinct()
+    clashes = key_clashes(keys, stored[table].select(key), unique_within)
+    offered = lookup(offered, clashes, [*scope, "key_value"])
 
     rules = {
         "domain": _any(is_outside_domain(field) for field in table.supplied if field.allowed),
         "duplicate_key": F.col("sharing_count") > 1,
-        "foreign_key": _any(orphaned),
-        "not_null": _any(F.col(field.name).isNull() for field in table.supplied if field.required),
+        "foreign_key": F.col("is_orphan"),
+        "not_null": _any(~known(field.name) for field in table.supplied if field.required),
         "stored_key": F.col("is_stored"),
         "type": _any(is_misfit(field) for field in table.supplied),
     }
     broken = F.concat_ws(",", *(F.when(is_broken, rule) for rule, is_broken in rules.items()))
-    violations = F.when(F.col("malformed"), "malformed").otherwise(broken)
     row = F.struct(*(typed_value(field).alias(field.name) for field in table.supplied))
-    return offered.withColumn("violations", violations).select(
-        *identity,
-        "key_value",
-        "violations",
-        F.when(is_accepted(), row).alias("row"),
-        F.when(~is_accepted(), F.struct(*records.columns)).alias("raw"),
+    return materialize(
+        _with_orphan_flag(offered, table, stored)
+        .withColumn("violations", F.when(F.col("malformed"), "malformed").otherwise(broken))
+        .select(
+            "record_id",
+            *scope,
+            "key_value",
+            "violations",
+            F.when(is_accepted(), row).alias("row"),
+            F.when(~is_accepted(), F.struct(*records.columns)).alias("raw"),
+        )
     )
 
 
-def with_key_clashes(
-    records: DataFrame, stored_keys: DataFrame, within: Sequence[str] = ()
+def key_clashes(
+    keys: DataFrame, stored_keys: DataFrame, within: Sequence[str] | None = ()
 ) -> DataFrame:
-    """Add ``sharing_count`` and ``is_stored`` to distinct records whose ``key_value`` clashes."""
+    """The ``key_value``s that are repeated or stored, with ``sharing_count`` and ``is_stored``.
+
+    They are usually few. Written out, they can be joined back without shuffling the records.
+    """
+    keys = keys.filter(known("key_value"))
     # Filtering the stored keys by the offered ones lets a small load skip shuffling the table.
-    taken = lookup(stored_keys, records.select("key_value").distinct(), ["key_value"], "left_semi")
+    taken = stored_keys.join(keys.select("key_value").distinct(), "key_value", "left_semi")
     taken = taken.withColumn("is_stored", F.lit(True))
-    if "record_id" in within:
-        return lookup(records, taken.withColumn("sharing_count", F.lit(1)), ["key_value"])
-    clashes = (
-        records.groupBy(*within, "key_value")
-        .agg(F.count("key_value").alias("sharing_count"))
+    if within is None:
+        return materialize(taken.withColumn("sharing_count", F.lit(1)))
+    return materialize(
+        keys.groupBy(*within, "key_value")
+        .agg(F.count("*").alias("sharing_count"))
         .transform(lookup, taken, ["key_value"])
         .filter((F.col("sharing_count") > 1) | F.col("is_stored"))
     )
-    return lookup(records, clashes, [*within, "key_value"])
+
+
+def _with_orphan_flag(
+    offered: DataFrame, table: Table, stored: Mapping[Table, DataFrame]
+) -> DataFrame:
+    missing = []
+    for field in (field for field in table.supplied if field.parent):
+        found = f"{field.name}_found"
+        parent_key = F.col(field.parent.key).alias(field.name)
+        parents = stored[field.parent].select(parent_key, F.lit(True).alias(found))
+        offered = lookup(offered, parents, [field.name])
+        missing.append(known(field.name) & ~known(found))
+    return offered.withColumn("is_orphan", _any(missing))
 
 
 def is_accepted() -> Column:
