@@ -5,15 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import as_of_date, month_start
+from duebook.functions.dates import date_literal, month_start
 from duebook.functions.invoices import is_exception
 from duebook.functions.nulls import known
 from duebook.functions.numbers import fraction, percent, tally, total
-from duebook.model import FACT_INVOICE, FACT_SLO_LOG
 from duebook.operators.keyed import both_ways, stack
 from duebook.operators.series import fill_gaps
 from duebook.policy import HISTORY_START, LAST_CLOSE
 from duebook.reports.approvals import monthly_compliance
+from duebook.schema import FACT_INVOICE, FACT_SLO_LOG
 from duebook.sources.tables import read_table, read_tables
 
 # A breach is marginal from 8 days and severe from 15, whatever its target was.
@@ -67,7 +67,7 @@ def approval_backlog(log: DataFrame, first: date, last: date) -> DataFrame:
     An approval adds to a counter on one day and takes from it on another, and running totals over
     the days give the backlog. The work does not grow with how long approvals wait.
     """
-    start = as_of_date(first)
+    start = date_literal(first)
     submitted, approved = (F.datediff(day, start) for day in ("submitted_date", "approved_date"))
     target = F.col("slo_target_days").cast("long")
     past_from = submitted + F.greatest(target + 1, F.lit(0))

@@ -8,9 +8,9 @@ from duebook.functions.dates import month_start
 from duebook.functions.invoices import is_paid
 from duebook.functions.nulls import known
 from duebook.functions.numbers import MONEY, fraction, rounded_ratio, tally, total
-from duebook.model import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG
 from duebook.operators.keyed import both_ways, lookup
 from duebook.operators.series import fill_gaps
+from duebook.schema import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG
 from duebook.sources.tables import read_table, read_tables
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import quarter_start
 from duebook.functions.invoices import is_paid
 from duebook.functions.numbers import MONEY, percent, total
-from duebook.model import BUDGET_LINES, FACT_INVOICE
 from duebook.operators.keyed import stack
 from duebook.operators.series import fill_gaps
+from duebook.schema import BUDGET_LINES, FACT_INVOICE
 from duebook.sources.tables import read_table, read_tables
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from duebook.functions.invoices import days_to_pay, is_exception, is_open, is_paid
 from duebook.functions.numbers import WIDE_MONEY, fraction, tally, total
-from duebook.model import DIM_VENDOR, FACT_INVOICE
 from duebook.operators.keyed import lookup
 from duebook.operators.ordered import OrderedScan, RunningTotal, row_count
 from duebook.reports.vendors import paid_spend_by_vendor
+from duebook.schema import DIM_VENDOR, FACT_INVOICE
 from duebook.sources.tables import read_table, read_tables
 from duebook.sources.workspace import materialize
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from duebook.functions.invoices import days_to_pay, is_paid
 from duebook.functions.nulls import known
 from duebook.functions.numbers import MONEY, at_rate, fraction, tally, total
-from duebook.model import DIM_VENDOR, FACT_INVOICE
 from duebook.operators.keyed import lookup
 from duebook.policy import DISCOUNT_DAYS, DISCOUNT_RATE
 from duebook.reports.vendors import VENDOR_SEGMENT, paid_spend_by_supplier
+from duebook.schema import DIM_VENDOR, FACT_INVOICE
 from duebook.sources.tables import read_tables
 from duebook.sources.workspace import materialize
 

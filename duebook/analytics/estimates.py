@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import month_number, month_start
 from duebook.functions.invoices import is_exception
 from duebook.functions.nulls import known
-from duebook.model import FACT_INVOICE
+from duebook.schema import FACT_INVOICE
 from duebook.sources.tables import read_table
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import as_of_date, week_start
 from duebook.functions.invoices import aging_buckets, days_overdue, days_paid_late, is_open, is_paid
 from duebook.functions.numbers import at_rate, tally, total
-from duebook.model import DIM_VENDOR, FACT_INVOICE
 from duebook.operators.keyed import lookup, stack
 from duebook.operators.ordered import OrderedScan, row_count
 from duebook.policy import DAILY_LATE_FEE, LAST_CLOSE
+from duebook.schema import DIM_VENDOR, FACT_INVOICE
 from duebook.sources.tables import read_table, read_tables
 from duebook.sources.workspace import materialize
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from duebook.functions.invoices import is_paid
 from duebook.functions.nulls import known
 from duebook.functions.numbers import MONEY
-from duebook.model import FACT_INVOICE
 from duebook.operators.keyed import both_ways
 from duebook.operators.ordered import OrderedScan, RunningTotal, row_count
+from duebook.schema import FACT_INVOICE
 from duebook.sources.tables import read_table
 
 SAMPLING_INTERVAL = Decimal("100000.00")

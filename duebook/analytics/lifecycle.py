@@ -7,9 +7,9 @@ from duebook.functions.changes import CHANGE_ORDER, invoice_state, is_delete
 from duebook.functions.dates import seconds_between
 from duebook.functions.nulls import known
 from duebook.functions.numbers import fraction
-from duebook.model import FACT_INVOICE, INVOICE_CHANGES
 from duebook.operators.keyed import stack
 from duebook.operators.ordered import Following, OrderedScan, Previous, RunningTotal
+from duebook.schema import FACT_INVOICE, INVOICE_CHANGES
 from duebook.sources.tables import read_table, read_tables
 from duebook.sources.versioned import store
 from duebook.sources.workspace import output_folder

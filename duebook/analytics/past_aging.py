@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import as_of_date, is_one_of, month_ends, month_number
+from duebook.functions.dates import date_literal, is_one_of, month_ends, month_number
 from duebook.functions.invoices import aging_bucket, aging_buckets, is_open, is_paid
 from duebook.functions.nulls import known
 from duebook.functions.numbers import percent, total
-from duebook.model import FACT_INVOICE
 from duebook.policy import HISTORY_START, LAST_CLOSE
+from duebook.schema import FACT_INVOICE
 from duebook.sources.tables import read_table
 
 
@@ -21,7 +21,7 @@ def outstanding_at(invoices: DataFrame, ends: Sequence[date]) -> DataFrame:
     An invoice is outstanding from its date until it is paid, which spans one or two month ends,
     or for good if it is still open.
     """
-    earliest, latest = as_of_date(min(ends)), as_of_date(max(ends))
+    earliest, latest = date_literal(min(ends)), date_literal(max(ends))
     first = F.greatest(month_number("invoice_date"), month_number(earliest))
     until = F.when(is_open(), month_number(latest)).otherwise(month_number("paid_date") - 1)
     last = F.least(until, month_number(latest))
@@ -62,7 +62,7 @@ def aging_roll_rates(invoices: DataFrame, ends: Sequence[date]) -> DataFrame:
     in_bucket = F.sum("invoice_count").over(Window.partitionBy(month_end, "from_bucket"))
     return (
         outstanding_at(invoices, ends)
-        .filter(month_end < as_of_date(max(ends)))
+        .filter(month_end < date_literal(max(ends)))
         .groupBy(
             month_end,
             aging_bucket(month_end).alias("from_bucket"),

@@ -9,10 +9,10 @@ from duebook.functions.dates import as_of_date, quarter_start
 from duebook.functions.invoices import is_open
 from duebook.functions.nulls import known
 from duebook.functions.numbers import MONEY, at_rate, rounded_ratio, total
-from duebook.model import AMOUNT, BUDGET_LINES, DIM_VENDOR, FACT_INVOICE
 from duebook.operators.keyed import lookup
 from duebook.operators.ordered import Following, OrderedScan, Previous, RunningTotal, row_count
 from duebook.policy import DISCOUNT_DAYS, DISCOUNT_RATE, LAST_CLOSE
+from duebook.schema import AMOUNT, BUDGET_LINES, DIM_VENDOR, FACT_INVOICE
 from duebook.sources.tables import read_table, read_tables
 from duebook.sources.workspace import materialize
 

@@ -9,10 +9,10 @@ from duebook.functions.dates import as_of_date, month_start
 from duebook.functions.invoices import is_open, is_paid
 from duebook.functions.nulls import known
 from duebook.functions.numbers import MONEY, rounded_ratio, total
-from duebook.model import FACT_INVOICE
 from duebook.operators.keyed import both_ways
 from duebook.operators.series import fill_gaps
 from duebook.policy import LAST_CLOSE
+from duebook.schema import FACT_INVOICE
 from duebook.sources.tables import read_table
 
 TRAILING_MONTHS = 3

@@ -16,10 +16,10 @@ from duebook.functions.invoices import (
     paid_early,
 )
 from duebook.functions.nulls import known
-from duebook.model import DIM_VENDOR, FACT_INVOICE
 from duebook.operators.keyed import lookup
 from duebook.operators.ordered import OrderedScan, row_count
 from duebook.policy import LAST_CLOSE
+from duebook.schema import DIM_VENDOR, FACT_INVOICE
 from duebook.sources.tables import read_table, read_tables
 
 LISTED = ("invoice_id", "vendor_id", "status", "due_date", "paid_date", "amount_usd")

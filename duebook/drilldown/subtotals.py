@@ -9,9 +9,9 @@ from duebook.functions.approvals import APPROVAL_SEGMENT
 from duebook.functions.dates import as_of_date, month_start
 from duebook.functions.invoices import aging_buckets, is_exception, is_open, is_paid
 from duebook.functions.numbers import percent, rounded_mean, total
-from duebook.model import FACT_INVOICE, FACT_SLO_LOG
 from duebook.operators.ordered import with_rank
 from duebook.policy import LAST_CLOSE
+from duebook.schema import FACT_INVOICE, FACT_SLO_LOG
 from duebook.sources.tables import read_table
 from duebook.sources.workspace import materialize
 

@@ -16,8 +16,8 @@ from duebook.functions.invoices import (
     is_paid,
 )
 from duebook.functions.numbers import at_rate, percent
-from duebook.model import FACT_INVOICE, FACT_SLO_LOG
 from duebook.policy import DISCOUNT_RATE, LAST_CLOSE
+from duebook.schema import FACT_INVOICE, FACT_SLO_LOG
 from duebook.sources.tables import read_table
 
 

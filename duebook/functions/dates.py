@@ -8,13 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(day: date) -> Column:
+    """A constant day. Passed as text, it cannot be shifted by a time zone or an old calendar."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def as_of_date(as_of: date | None = None) -> Column:
     """The given day, or today."""
-    return F.current_date() if as_of is None else F.lit(as_of.isoformat()).cast("date")
+    return F.current_date() if as_of is None else date_literal(as_of)
 
 
 def is_one_of(name: str, days: Iterable[date]) -> Column:
-    return F.col(name).isin([as_of_date(day) for day in days])
+    return F.col(name).isin([date_literal(day) for day in days])
 
 
 def month_start(day: Column | str) -> Column:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from duebook.functions.invoices import days_granted, days_to_pay
 from duebook.functions.numbers import fraction
-from duebook.model import DIM_VENDOR, FACT_INVOICE, PLATFORMS, REGIONS
 from duebook.operators.keyed import lookup
 from duebook.operators.ordered import OrderedScan, row_count
+from duebook.schema import DIM_VENDOR, FACT_INVOICE, PLATFORMS, REGIONS
 from duebook.sources.tables import read_tables
 from duebook.sources.workspace import materialize
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from duebook.functions.nulls import known
 from duebook.functions.text import ascii_lower
-from duebook.model import DIM_VENDOR
 from duebook.operators.keyed import lookup
+from duebook.schema import DIM_VENDOR
 from duebook.sources.tables import read_table
 
 # Labelled vendors whose id ends like this are not learned from, so that accuracy can be measured.

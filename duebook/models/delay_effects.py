@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from duebook.functions.approvals import APPROVAL_SEGMENT
 from duebook.functions.nulls import known
-from duebook.model import FACT_SLO_LOG
 from duebook.operators.bounded import collect_at_most, from_rows
+from duebook.schema import FACT_SLO_LOG
 from duebook.sources.tables import read_table
 
 # The log's allowed values give at most 120 segments. This leaves ample room for new ones.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from duebook.functions.nulls import known
 from duebook.functions.numbers import fraction, tally, total
-from duebook.model import FACT_INVOICE
 from duebook.policy import LAST_CLOSE
+from duebook.schema import FACT_INVOICE
 from duebook.sources.tables import read_table
 from duebook.sources.workspace import materialize
 

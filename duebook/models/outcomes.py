@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from duebook.analytics.lifecycle import state_changes
 from duebook.functions.nulls import known
 from duebook.functions.numbers import total
-from duebook.model import FACT_INVOICE, INVOICE_CHANGES
 from duebook.operators.bounded import collect_at_most, from_rows
 from duebook.operators.keyed import lookup
+from duebook.schema import FACT_INVOICE, INVOICE_CHANGES
 from duebook.sources.tables import read_tables
 
 OPEN_STATES = ("Approved", "Pending", "Disputed")

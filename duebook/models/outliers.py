@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from duebook.functions.nulls import known
 from duebook.functions.numbers import tally
-from duebook.model import FACT_INVOICE
 from duebook.operators.keyed import lookup, stack
+from duebook.schema import FACT_INVOICE
 from duebook.sources.tables import read_table
 from duebook.sources.workspace import materialize
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.approvals import APPROVAL_SEGMENT
-from duebook.functions.dates import as_of_date
+from duebook.functions.dates import date_literal
 from duebook.functions.invoices import (
     days_granted,
     days_paid_late,
@@ -20,9 +20,9 @@ from duebook.functions.invoices import (
     is_paid,
 )
 from duebook.functions.numbers import clamp
-from duebook.model import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG
 from duebook.models.predictor import Predictor
 from duebook.policy import APPROVAL_TARGET_DAYS, SCORING_START
+from duebook.schema import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG
 from duebook.sources.tables import read_table, read_tables
 from duebook.sources.workspace import output_folder
 
@@ -96,7 +96,7 @@ def breach_predictor() -> Predictor:
 def train_and_score(
     predictor: Predictor, rows: DataFrame, dated_by: str, scoring_start: date, model_dir: str
 ) -> DataFrame:
-    is_past = F.col(dated_by) < as_of_date(scoring_start)
+    is_past = F.col(dated_by) < date_literal(scoring_start)
     predictor.train(rows.filter(is_past), model_dir)
     return predictor.score(rows.filter(~is_past), model_dir).withColumn("outcome", predictor.label)
 

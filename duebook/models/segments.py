@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from duebook.functions.invoices import days_paid_late, days_to_pay, is_paid, paid_early
 from duebook.functions.nulls import known
-from duebook.model import FACT_INVOICE
 from duebook.operators.bounded import collect_at_most
+from duebook.schema import FACT_INVOICE
 from duebook.session import run_together
 from duebook.sources.tables import read_table
 from duebook.sources.workspace import materialize

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import as_of_date, month_number
+from duebook.functions.dates import date_literal, month_number
 
 _MONTHS_PER_STEP = {"month": 1, "quarter": 3}
 
@@ -35,7 +35,7 @@ def fill_gaps(
         return F.add_months(start, offset * _MONTHS_PER_STEP[step])
 
     following = F.lead(period).over(Window.partitionBy(*group).orderBy(period))
-    after_last = F.greatest(steps_to(as_of_date(until)), F.lit(0)) if until else F.lit(0)
+    after_last = F.greatest(steps_to(date_literal(until)), F.lit(0)) if until else F.lit(0)
     return (
         series.withColumn("_missing", F.coalesce(steps_to(following) - 1, after_last))
         .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_missing")))

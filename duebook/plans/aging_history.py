@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.analytics.past_aging import aging_at_month_ends
 from duebook.functions.dates import is_one_of, month_ends
-from duebook.model import FACT_INVOICE
 from duebook.operators.keyed import stack
 from duebook.policy import HISTORY_START, LAST_CLOSE
+from duebook.schema import FACT_INVOICE
 from duebook.sources.tables import read_table
 from duebook.sources.versioned import VersionedTable
 from duebook.sources.workspace import output_folder

@@ -7,10 +7,10 @@ from itertools import count
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.model import DIM_VENDOR, FACT_INVOICE, INVOICE_FEED, Table
 from duebook.operators.bounded import collect_at_most, from_rows
 from duebook.operators.keyed import lookup, stack
 from duebook.quality.validation import accepted_rows, is_accepted, validate
+from duebook.schema import DIM_VENDOR, FACT_INVOICE, INVOICE_FEED, Table
 from duebook.sources.tables import extend_table, read_by_table, read_table
 from duebook.sources.workspace import materialize, output_folder
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.model import DATE, DIM_DATE, FACT_INVOICE, FACT_SLO_LOG
 from duebook.operators.keyed import stack
+from duebook.schema import DATE, DIM_DATE, FACT_INVOICE, FACT_SLO_LOG
 from duebook.sources.tables import read_tables, write_table
 from duebook.sources.workspace import output_folder
 

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.changes import CHANGE_ORDER, is_delete
-from duebook.functions.dates import as_of_date, month_ends, month_start
+from duebook.functions.dates import date_literal, month_ends, month_start
+from duebook.functions.nulls import known
 from duebook.functions.numbers import tally, total
-from duebook.model import FACT_INVOICE, INVOICE_CHANGES
-from duebook.operators.keyed import lookup, stack
+from duebook.operators.keyed import stack
 from duebook.policy import LAST_CLOSE, NEXT_CLOSE
+from duebook.schema import FACT_INVOICE, INVOICE_CHANGES
 from duebook.sources.merged import MergedTable
-from duebook.sources.tables import read_tables
+from duebook.sources.tables import conform, read_tables
 from duebook.sources.versioned import Version, VersionedTable
 from duebook.sources.workspace import output_folder
 
@@ -23,10 +24,10 @@ INTERIM_MONTH_ENDS = tuple(month_ends(LAST_CLOSE, NEXT_CLOSE)[1:-1])
 class InvoiceTotals:
     """A stored table of ``invoice_count`` and sums of ``amounts`` per ``group``.
 
-    ``invoices`` is the invoice table before any change, and ``counted`` selects the invoices that
-    take part. An increment takes back what the invoices it touches had contributed, and adds what
-    they contribute now. Each version of the totals names the version of the contributions that it
-    agrees with, so a stop between the two writes leaves the increment wholly unapplied.
+    ``counted`` selects the invoices that take part. ``invoices`` is read only once, to store each
+    one's share of the opening totals. An increment then takes back the shares of the invoices it
+    touches and adds their new ones. Each version of the totals names the version of the shares
+    that it agrees with, so a stop between the two writes leaves the increment wholly unapplied.
     """
 
     def __init__(
@@ -40,67 +41,62 @@ class InvoiceTotals:
         spark = invoices.sparkSession
         self._group, self._amounts = list(group), list(amounts)
         self._totals = VersionedTable(spark, path)
-        self._changed = MergedTable(spark, f"{path}_contributions", "invoice_id", CHANGE_ORDER)
+        self._shares = MergedTable(spark, f"{path}_shares", "invoice_id", CHANGE_ORDER)
         share = F.struct(*(value.alias(name) for name, value in {**group, **amounts}.items()))
-        self._share = share if counted is None else F.when(counted, share)
-        self._stored = invoices.select("invoice_id", self._share.alias("share"))
+        takes_part = ~is_delete() if counted is None else ~is_delete() & counted
+        share = F.when(takes_part, share).alias("share")
+        self._share_columns = ["invoice_id", *CHANGE_ORDER, share]
+        if not self._totals.head():
+            self._open(invoices)
 
     def opening(self) -> DataFrame:
         """The totals before any change."""
-        self._head()
         return self._totals.read(self._totals.version(1))
 
     def current(self) -> DataFrame:
-        return self._totals.read(self._head())
+        return self._totals.read()
 
     def apply(self, changes: DataFrame) -> None:
         """Apply any part of the log. Changes that are repeated or outdated have no effect."""
-        head = self._head()
-        applied = self._changed.versions.version(head.note["contributions"])
-        share = F.when(~is_delete(), self._share).alias("share")
-        contributions = changes.select("invoice_id", *CHANGE_ORDER, share)
-        merged = self._changed.merge_onto(applied, contributions)
-
-        incoming = self._changed.added_by(merged)
-        touched = incoming.select("invoice_id")
-        known = stack([self._stored, *([self._changed.versions.read(applied)] if applied else [])])
-        known = lookup(known, touched, ["invoice_id"], "left_semi").withColumn("known", F.lit(True))
+        head = self._totals.head()
+        applied = self._shares.versions.version(head.note["shares"])
+        merged = self._shares.merge_onto(applied, changes.select(*self._share_columns))
+
+        incoming = self._shares.added_by(merged)
+        earlier = self._shares.versions.read(applied).join(incoming, "invoice_id", "left_semi")
         order = F.struct(*CHANGE_ORDER)
-        before = F.max_by("share", F.when(F.col("known"), order))
+        before = F.max_by("share", F.when(F.col("is_earlier"), order))
         after = F.max_by("share", order)
         corrections = (
-            stack([known, incoming])
+            stack([earlier.withColumn("is_earlier", F.lit(True)), incoming])
             .groupBy("invoice_id")
             .agg(F.array(_signed(before, -1), _signed(after, 1)).alias("corrections"))
             .select(F.inline("corrections"))
         )
-        updated = self._add_up(stack([self._totals.read(head), self._postings(corrections)]))
-        self._totals.write(updated, note={"contributions": merged.number})
+        self._commit(stack([self._totals.read(head), self._postings(corrections)]), merged)
 
-    def _head(self) -> Version:
-        if head := self._totals.head():
-            return head
-        opening = self._add_up(self._postings(self._stored.withColumn("sign", F.lit(1))))
-        return self._totals.write(opening, note={"contributions": 0})
+    def _open(self, invoices: DataFrame) -> None:
+        shares = conform(invoices, INVOICE_CHANGES).select(*self._share_columns)
+        version = self._shares.versions.write(shares.filter(known("share")))
+        added = self._shares.read(version).withColumn("sign", F.lit(1))
+        self._commit(self._postings(added), version)
 
     def _postings(self, signed_shares: DataFrame) -> DataFrame:
         share, sign = F.col("share"), F.col("sign")
-        return signed_shares.filter(share.isNotNull()).select(
+        return signed_shares.filter(known("share")).select(
             *(share[name].alias(name) for name in self._group),
             sign.alias("invoice_count"),
-            *(
-                F.when(sign > 0, share[name]).otherwise(-share[name]).alias(name)
-                for name in self._amounts
-            ),
+            *((sign * share[name]).alias(name) for name in self._amounts),
         )
 
-    def _add_up(self, postings: DataFrame) -> DataFrame:
+    def _commit(self, postings: DataFrame, shares: Version) -> None:
         sums = [total(name).alias(name) for name in self._amounts]
-        return (
+        totals = (
             postings.groupBy(*self._group)
             .agg(tally("invoice_count").alias("invoice_count"), *sums)
             .filter(F.col("invoice_count") > 0)
         )
+        self._totals.write(totals, note={"shares": shares.number})
 
 
 def _signed(share: Column, sign: int) -> Column:
@@ -153,7 +149,7 @@ def run_refresh_monthly_volume(
     invoices, changes = read_tables(spark, data_dir, FACT_INVOICE, INVOICE_CHANGES)
     volume = monthly_volume_totals(invoices, output_folder(spark, output_dir))
     for cutoff in sorted(cutoffs):
-        had_arrived = F.col("received_at") < F.date_add(as_of_date(cutoff), 1).cast("timestamp_ntz")
+        had_arrived = F.col("received_at").cast("date") <= date_literal(cutoff)
         volume.apply(changes.filter(had_arrived))
         changes = changes.filter(~had_arrived)
     volume.apply(changes)

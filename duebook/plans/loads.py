@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from duebook.functions.changes import is_insert
 from duebook.functions.numbers import total
-from duebook.model import (
+from duebook.operators.keyed import stack
+from duebook.quality.validation import accepted_rows, is_accepted, rejected_records, validate
+from duebook.schema import (
     AMOUNT,
     DIM_VENDOR,
     FACT_INVOICE,
@@ -30,8 +32,6 @@ from duebook.model import (
     Field,
     Table,
 )
-from duebook.operators.keyed import stack
-from duebook.quality.validation import accepted_rows, is_accepted, rejected_records, validate
 from duebook.session import run_together
 from duebook.sources.tables import conform, extend_table, fingerprint, read_by_table, read_table
 from duebook.sources.versioned import VersionedTable, store

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from duebook.functions.approvals import met_target
 from duebook.functions.changes import CHANGE_ORDER, is_delete
-from duebook.functions.dates import as_of_date
+from duebook.functions.dates import date_literal
 from duebook.functions.nulls import known
-from duebook.model import (
+from duebook.operators.keyed import last_per_key, lookup
+from duebook.schema import (
     DIM_VENDOR,
     FACT_INVOICE,
     FACT_SLO_LOG,
@@ -22,7 +23,6 @@ from duebook.model import (
     VENDOR_CHANGES,
     Table,
 )
-from duebook.operators.keyed import last_per_key, lookup
 from duebook.sources.merged import MergedTable
 from duebook.sources.tables import read_table, read_tables, write_table
 from duebook.sources.versioned import store
@@ -75,7 +75,7 @@ def merge_vendor_changes(
 
 def retarget(log: DataFrame, targets: Mapping[str, int], start: date) -> DataFrame:
     """The log with new targets for some regions from ``start``, and whose verdict ``flipped``."""
-    in_force = F.col("submitted_date") >= as_of_date(start)
+    in_force = F.col("submitted_date") >= date_literal(start)
     agreed = [F.when(in_force & (F.col("region") == name), days) for name, days in targets.items()]
     target = F.coalesce(*agreed, "slo_target_days")
     met = met_target(target=target)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from duebook import reports
 from duebook.functions.numbers import WIDE_MONEY
-from duebook.model import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG
 from duebook.operators.keyed import stack
 from duebook.policy import LAST_CLOSE
+from duebook.schema import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG
 from duebook.session import run_together
 from duebook.sources.tables import read_tables
 from duebook.sources.versioned import VersionedTable

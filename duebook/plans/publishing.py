@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import quarter_start
 from duebook.functions.invoices import is_open, is_paid
 from duebook.functions.numbers import MONEY, tally, total
-from duebook.model import DIM_DATE, DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, Table
 from duebook.operators.keyed import lookup, stack
 from duebook.plans.date_dimension import run_dim_date
+from duebook.schema import DIM_DATE, DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, Table
 from duebook.session import run_together
 from duebook.sources.tables import read_table, read_tables, write_table
 from duebook.sources.versioned import VersionedTable, store

@@ -7,9 +7,9 @@ from duebook.functions.approvals import met_target
 from duebook.functions.changes import CHANGE_ORDER, is_delete, is_insert
 from duebook.functions.invoices import days_granted, days_to_pay, is_paid
 from duebook.functions.nulls import known
-from duebook.model import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, INVOICE_CHANGES, VENDOR_CHANGES
 from duebook.operators.keyed import lookup, stack
 from duebook.operators.ordered import OrderedScan, Previous
+from duebook.schema import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, INVOICE_CHANGES, VENDOR_CHANGES
 from duebook.sources.tables import read_table, read_tables
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.nulls import known
-from duebook.model import DIM_VENDOR, FEEDS, INVOICE_FEED, TEXT, VENDOR_FEED, Feed, Field, Table
 from duebook.operators.keyed import lookup, stack
 from duebook.quality.records import (
     default_text,
@@ -21,6 +20,7 @@ from duebook.quality.records import (
     with_offered_text,
 )
 from duebook.quality.validation import key_clashes
+from duebook.schema import DIM_VENDOR, FEEDS, INVOICE_FEED, TEXT, VENDOR_FEED, Feed, Field, Table
 from duebook.session import run_together
 from duebook.sources.tables import read_by_table, read_tables
 from duebook.sources.workspace import materialize

@@ -7,11 +7,11 @@ from duebook.functions.invoices import is_paid
 from duebook.functions.nulls import known
 from duebook.functions.numbers import total
 from duebook.functions.text import ascii_lower
-from duebook.model import DIM_VENDOR, FACT_INVOICE
 from duebook.operators.components import connected_components
 from duebook.operators.keyed import lookup
 from duebook.operators.ordered import OrderedScan, Previous, row_count
 from duebook.reports.vendors import paid_spend_by_vendor
+from duebook.schema import DIM_VENDOR, FACT_INVOICE
 from duebook.sources.tables import read_table, read_tables
 from duebook.sources.workspace import materialize
 

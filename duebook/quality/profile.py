@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.numbers import tally
-from duebook.model import FACT_INVOICE, INVOICE_FEED
+from duebook.schema import FACT_INVOICE, INVOICE_FEED
 from duebook.sources.tables import read_table
 
 

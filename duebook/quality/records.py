@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.payloads import with_payload_fields
 from duebook.functions.text import read_as
-from duebook.model import TEXT, Feed, Field
+from duebook.schema import TEXT, Feed, Field
 
 
 def with_offered_text(records: DataFrame, feed: Feed) -> DataFrame:

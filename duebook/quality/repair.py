@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.text import ascii_lower
-from duebook.model import FACT_INVOICE, INVOICE_FEED, Field
 from duebook.quality.records import is_outside_domain
+from duebook.schema import FACT_INVOICE, INVOICE_FEED, Field
 from duebook.sources.tables import read_table, write_table
 from duebook.sources.workspace import materialize, output_folder
 

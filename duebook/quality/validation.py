@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.nulls import known
-from duebook.model import Feed, Table
 from duebook.operators.keyed import lookup
 from duebook.quality.records import is_misfit, is_outside_domain, typed_value, with_offered_text
+from duebook.schema import Feed, Table
 from duebook.sources.workspace import materialize
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duebook.functions.approvals import APPROVAL_SEGMENT
 from duebook.functions.dates import month_start
 from duebook.functions.numbers import percent, rounded_mean
-from duebook.model import FACT_SLO_LOG
+from duebook.schema import FACT_SLO_LOG
 from duebook.sources.tables import read_table
 
 

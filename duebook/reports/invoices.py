@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import as_of_date, month_start, quarter_start
 from duebook.functions.invoices import aging_buckets, is_open, is_paid, is_stalled
 from duebook.functions.numbers import percent
-from duebook.model import FACT_INVOICE
 from duebook.policy import LAST_CLOSE
+from duebook.schema import FACT_INVOICE
 from duebook.sources.tables import read_table
 
 

@@ -1,7 +1,7 @@
 """Reports that combine invoices with vendor attributes.
 
-Invoices are reduced to one row per vendor before the join, so the fact table is never shuffled
-and a dominant vendor weighs no more than any other.
+Invoices are reduced to one row per vendor before the join. Only partial totals are shuffled, and a
+dominant vendor weighs no more in the join than any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from duebook.functions.invoices import days_to_pay, is_paid, paid_early
 from duebook.functions.numbers import MONEY, at_rate, percent, rounded_ratio, tally
-from duebook.model import DIM_VENDOR, FACT_INVOICE
 from duebook.operators.ordered import with_rank
 from duebook.policy import DISCOUNT_RATE
+from duebook.schema import DIM_VENDOR, FACT_INVOICE
 from duebook.sources.tables import read_tables
 from duebook.sources.workspace import materialize
 

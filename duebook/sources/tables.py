@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.model import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, Table
+from duebook.schema import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, Table
 from duebook.sources import filesystem
 from duebook.sources.formats import FORMATS
 from duebook.sources.versioned import VersionedTable, store

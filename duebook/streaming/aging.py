@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import as_of_date
+from duebook.functions.dates import date_literal
 from duebook.functions.invoices import aging_buckets, is_open
-from duebook.model import FACT_INVOICE, INVOICE_CHANGES
-from duebook.plans.running_totals import InvoiceTotals
+from duebook.plans.incremental import InvoiceTotals
 from duebook.policy import NEXT_CLOSE
+from duebook.schema import FACT_INVOICE, INVOICE_CHANGES
 from duebook.sources.tables import read_table
 from duebook.sources.workspace import output_folder
 from duebook.streaming.runner import for_each_batch, read_stream
@@ -18,7 +18,7 @@ from duebook.streaming.runner import for_each_batch, read_stream
 def live_aging(invoices: DataFrame, path: str, close: date) -> InvoiceTotals:
     """Open exposure per vendor, aged as it will stand on the day ``close``."""
     amount = F.col("amount_usd")
-    buckets = aging_buckets(as_of_date(close))
+    buckets = aging_buckets(date_literal(close))
     aged = {name: F.when(inside, amount) for name, inside in buckets.items()}
     return InvoiceTotals(
         invoices,

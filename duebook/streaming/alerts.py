@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from duebook.functions.changes import is_delete
 from duebook.functions.numbers import at_rate
-from duebook.model import AMOUNT, DIM_VENDOR, INVOICE_CHANGES
 from duebook.operators.keyed import lookup
 from duebook.policy import DISCOUNT_DAYS, DISCOUNT_RATE
+from duebook.schema import AMOUNT, DIM_VENDOR, INVOICE_CHANGES
 from duebook.sources.tables import read_table
 from duebook.sources.versioned import VersionedTable
 from duebook.sources.workspace import materialize, output_folder

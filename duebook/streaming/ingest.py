@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.model import DIM_VENDOR, FACT_INVOICE, INVOICE_FEED, Table
 from duebook.quality.validation import accepted_rows, rejected_records, validate
+from duebook.schema import DIM_VENDOR, FACT_INVOICE, INVOICE_FEED, Table
 from duebook.sources.merged import MergedTable
 from duebook.sources.tables import read_by_table
 from duebook.sources.workspace import output_folder

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from duebook.functions.approvals import met_target
 from duebook.functions.changes import is_delete
 from duebook.functions.numbers import percent, tally
-from duebook.model import FACT_SLO_LOG, INVOICE_CHANGES, SLO_FEED
 from duebook.quality.records import is_misfit, is_outside_domain, typed_value, with_offered_text
 from duebook.reports.approvals import monthly_compliance
+from duebook.schema import FACT_SLO_LOG, INVOICE_CHANGES, SLO_FEED
 from duebook.sources.workspace import output_folder
 from duebook.streaming.runner import keep_summary, read_stream
 

@@ -7,8 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from duebook.model import Table
 from duebook.operators.bounded import from_rows
+from duebook.schema import Table
 from duebook.sources import filesystem
 from duebook.sources.versioned import VersionedTable
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.changes import CHANGE_ORDER, is_delete, is_insert
-from duebook.model import INSTANT, INVOICE_CHANGES
 from duebook.operators.keyed import lookup, stack
 from duebook.operators.ordered import Following, OrderedScan
 from duebook.policy import APPROVAL_TARGET_DAYS
+from duebook.schema import INSTANT, INVOICE_CHANGES
 from duebook.sources.merged import MergedTable
 from duebook.sources.versioned import VersionedTable
 from duebook.sources.workspace import materialize, output_folder

@@ -9,7 +9,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from duebook import model
+from duebook import schema
 
 NAMES = (
     "Acme Trading",
@@ -29,11 +29,11 @@ NAMES = (
 CATEGORIES = ("IT", "IT", "it ", "Logistics", "Logistics", "")
 AMOUNTS = ("0.00", "7.25", "100.00", "100.00", "-100.00", "50000.00", "250000.10")
 BAD_TEXT = {
-    model.DATE: ("2024-02-30", "2024-7-5", "0000-01-01", "", "2024-01-01\n", "0001-01-01"),
-    model.AMOUNT: ("1e3", "1.005", "-1.005", "9999999999999.995", " 1", "1.", ".5", "+1", "007"),
-    model.INT: (7.5, "30", "2147483648", "-007", "", " 7", "٣", True, [1]),
-    model.FLAG: ("1", 0, "TRUE", "yes", "", "false", 1.0),
-    model.TEXT: ("", "PAID", " asia", "Legacy  ERP", "Other ", "EMEA\xa0", "x" * 201, "𝔸" * 30),
+    schema.DATE: ("2024-02-30", "2024-7-5", "0000-01-01", "", "2024-01-01\n", "0001-01-01"),
+    schema.AMOUNT: ("1e3", "1.005", "-1.005", "9999999999999.995", " 1", "1.", ".5", "+1", "007"),
+    schema.INT: (7.5, "30", "2147483648", "-007", "", " 7", "٣", True, [1]),
+    schema.FLAG: ("1", 0, "TRUE", "yes", "", "false", 1.0),
+    schema.TEXT: ("", "PAID", " asia", "Legacy  ERP", "Other ", "EMEA\xa0", "x" * 201, "𝔸" * 30),
 }
 MALFORMED = (None, "", "[]", "null", '{"a":', '{"a": 1} x', "{'a': 1}", '[{"a": 1}]', "{}{}")
 FEED_START = datetime(2024, 7, 1)
@@ -70,10 +70,10 @@ class _Maker:
             "vendor_id": key,
             "vendor_name": self.random.choice(NAMES),
             "category": self.pick(CATEGORIES),
-            "region": self.pick(model.REGIONS[:2]),
+            "region": self.pick(schema.REGIONS[:2]),
             "payment_terms_days": self.pick((0, 30, 30, 45)),
             "is_discounting_eligible": self.pick((True, False)),
-            "platform": self.pick(model.PLATFORMS),
+            "platform": self.pick(schema.PLATFORMS),
         }
 
     def invoice(self, key: str) -> dict:
@@ -81,13 +81,13 @@ class _Maker:
         return {
             "invoice_id": key,
             "vendor_id": self.maybe(self.skewed(self.vendor_ids[:34])),
-            "platform": self.pick(model.PLATFORMS[:3]),
+            "platform": self.pick(schema.PLATFORMS[:3]),
             "invoice_date": self.maybe(day),
             "due_date": self.later(day, -1, 0, 29, 30, 30, 45, 90),
             "paid_date": self.later(day, -5, 0, 10, 11, 30, 31, 200),
             "amount_usd": self.amount(),
-            "status": self.pick(("Paid", "Paid", *model.STATUSES)),
-            "region": self.pick(model.REGIONS),
+            "status": self.pick(("Paid", "Paid", *schema.STATUSES)),
+            "region": self.pick(schema.REGIONS),
             "invoice_type": self.pick(("PO", "", 'Final, "net" ', "\\N", "null")),
         }
 
@@ -95,19 +95,19 @@ class _Maker:
         day = self.day()
         return {
             "process_id": key,
-            "region": self.pick(model.REGIONS),
-            "platform": self.pick(model.PLATFORMS[:2]),
+            "region": self.pick(schema.REGIONS),
+            "platform": self.pick(schema.PLATFORMS[:2]),
             "submitted_date": self.maybe(day),
             "approved_date": self.later(day, -2, 0, 7, 8, 15, 400),
             "days_to_approve": self.pick((-2, 0, 5, 7, 8, 14, 15, 400)),
             "slo_target_days": self.pick((7, 7, 7, 5, 20, 0, -3, 2**31 - 1, -(2**31))),
-            "approver_type": self.pick(model.APPROVERS[:2]),
+            "approver_type": self.pick(schema.APPROVERS[:2]),
         }
 
     def budget_line(self, key: int) -> dict:
         return {
             "budget_line_id": key,
-            "region": self.pick((*model.REGIONS, "LATAM")),
+            "region": self.pick((*schema.REGIONS, "LATAM")),
             "budget_date": self.later(self.day(), 0, 100),
             "budget_usd": self.amount(),
         }
@@ -117,7 +117,7 @@ class _Maker:
         self.random.shuffle(rows)
         return rows
 
-    def feed(self, feed: model.Feed, make_row, stored_key: str) -> list[dict]:
+    def feed(self, feed: schema.Feed, make_row, stored_key: str) -> list[dict]:
         keys = ["HOT", stored_key, *(f"N{number}" for number in range(300))]
         records = []
         for record_id in range(300):
@@ -153,7 +153,7 @@ class _Maker:
             changed = FEED_START + timedelta(hours=84 * self.random.randrange(24))
             changed += timedelta(microseconds=self.random.choice((0, 0, 1)))
             if "status" in row:
-                statuses = ("Pending",) * 8 + ("Approved", *model.STATUSES, "PAID", "")
+                statuses = ("Pending",) * 8 + ("Approved", *schema.STATUSES, "PAID", "")
                 row["status"] = self.pick(statuses)
                 row["invoice_date"] = self.later(changed.date(), 0, -10, -11, -500)
             if op == "D":
@@ -165,7 +165,7 @@ class _Maker:
         return self.redelivered(rows)
 
 
-def awkward_books(seed: int) -> dict[model.Table, list[dict]]:
+def awkward_books(seed: int) -> dict[schema.Table, list[dict]]:
     make = _Maker(seed)
     invoices = [make.invoice(f"I{number}") for number in range(900)]
     invoices[1] |= {"amount_usd": "9999999999999.99", "status": "Paid", "vendor_id": "V0"}
@@ -179,13 +179,13 @@ def awkward_books(seed: int) -> dict[model.Table, list[dict]]:
     vendors[2] = vendors[1] | {"vendor_id": "V2"}
     changed_invoices = [f"I{number}" for number in range(850, 950)]
     return {
-        model.DIM_VENDOR: vendors,
-        model.FACT_INVOICE: invoices,
-        model.FACT_SLO_LOG: [make.approval(f"P{number}") for number in range(500)],
-        model.BUDGET_LINES: [make.budget_line(number) for number in range(80)],
-        model.VENDOR_FEED: make.feed(model.VENDOR_FEED, make.vendor, "V1"),
-        model.INVOICE_FEED: make.feed(model.INVOICE_FEED, make.invoice, "I1"),
-        model.SLO_FEED: make.feed(model.SLO_FEED, make.approval, "P1"),
-        model.INVOICE_CHANGES: make.changes(make.invoice, changed_invoices, 600),
-        model.VENDOR_CHANGES: make.changes(make.vendor, [*make.vendor_ids, "V98", "V99"], 150),
+        schema.DIM_VENDOR: vendors,
+        schema.FACT_INVOICE: invoices,
+        schema.FACT_SLO_LOG: [make.approval(f"P{number}") for number in range(500)],
+        schema.BUDGET_LINES: [make.budget_line(number) for number in range(80)],
+        schema.VENDOR_FEED: make.feed(schema.VENDOR_FEED, make.vendor, "V1"),
+        schema.INVOICE_FEED: make.feed(schema.INVOICE_FEED, make.invoice, "I1"),
+        schema.SLO_FEED: make.feed(schema.SLO_FEED, make.approval, "P1"),
+        schema.INVOICE_CHANGES: make.changes(make.invoice, changed_invoices, 600),
+        schema.VENDOR_CHANGES: make.changes(make.vendor, [*make.vendor_ids, "V98", "V99"], 150),
     }

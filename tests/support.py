@@ -15,29 +15,29 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from duebook import model
+from duebook import schema
 from duebook.sources import filesystem
 from duebook.sources.tables import conform
 
 INPUT_TABLES = (
-    model.DIM_VENDOR,
-    model.FACT_INVOICE,
-    model.FACT_SLO_LOG,
-    model.BUDGET_LINES,
-    *model.FEEDS,
-    model.INVOICE_CHANGES,
-    model.VENDOR_CHANGES,
+    schema.DIM_VENDOR,
+    schema.FACT_INVOICE,
+    schema.FACT_SLO_LOG,
+    schema.BUDGET_LINES,
+    *schema.FEEDS,
+    schema.INVOICE_CHANGES,
+    schema.VENDOR_CHANGES,
 )
 
 _FROM_TEXT = {
-    model.DATE: date.fromisoformat,
-    model.INSTANT: datetime.fromisoformat,
-    model.AMOUNT: Decimal,
+    schema.DATE: date.fromisoformat,
+    schema.INSTANT: datetime.fromisoformat,
+    schema.AMOUNT: Decimal,
 }
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-def arrow_table(table: model.Table, rows: Iterable[Mapping]) -> pa.Table:
+def arrow_table(table: schema.Table, rows: Iterable[Mapping]) -> pa.Table:
     """Rows are dicts. Missing columns are null; dates, instants and amounts may be text."""
 
     def typed(field, value):
@@ -48,18 +48,18 @@ def arrow_table(table: model.Table, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(table.source_schema))
 
 
-def frame(spark: SparkSession, table: model.Table, rows: Iterable[Mapping]) -> DataFrame:
+def frame(spark: SparkSession, table: schema.Table, rows: Iterable[Mapping]) -> DataFrame:
     return conform(spark.createDataFrame(arrow_table(table, rows), table.source_schema), table)
 
 
-def write_tables(folder: Path, tables: Mapping[model.Table, Iterable[Mapping]]) -> str:
+def write_tables(folder: Path, tables: Mapping[schema.Table, Iterable[Mapping]]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for table, rows in tables.items():
         pq.write_table(arrow_table(table, rows), folder / f"{table.name}.parquet")
     return str(folder)
 
 
-def read_rows(data_dir, table: model.Table) -> list[dict]:
+def read_rows(data_dir, table: schema.Table) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
 
 

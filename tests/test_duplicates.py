@@ -4,8 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from duebook.model import DIM_VENDOR, FACT_INVOICE
 from duebook.quality.duplicates import vendor_duplicate_clusters
+from duebook.schema import DIM_VENDOR, FACT_INVOICE
 from tests.support import assert_same_rows, frame, read_rows, tuples
 
 

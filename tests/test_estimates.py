@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.analytics import estimates
-from duebook.model import FACT_INVOICE
+from duebook.schema import FACT_INVOICE
 from duebook.sources.tables import conform, read_table
 
 

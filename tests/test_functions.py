@@ -14,8 +14,8 @@ from duebook.functions.dates import month_ends
 from duebook.functions.numbers import at_rate, percent, rounded_ratio
 from duebook.functions.payloads import with_payload_fields
 from duebook.functions.text import ascii_lower, read_as
-from duebook.model import AMOUNT, DATE, FLAG, INT
 from duebook.operators.bounded import from_rows
+from duebook.schema import AMOUNT, DATE, FLAG, INT
 from tests.support import as_text
 
 

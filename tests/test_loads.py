@@ -5,10 +5,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from duebook.model import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, FEEDS, INVOICE_FEED, SLO_FEED
 from duebook.operators.bounded import from_rows
 from duebook.plans import batch_load, loads
 from duebook.quality.repair import run_repair_domain_values
+from duebook.schema import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, FEEDS, INVOICE_FEED, SLO_FEED
 from duebook.sources.tables import read_table
 from duebook.sources.versioned import VersionedTable
 from duebook.sql_text import load_sql

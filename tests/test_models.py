@@ -13,7 +13,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.functions.approvals import APPROVAL_SEGMENT
-from duebook.model import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, INVOICE_CHANGES
 from duebook.models import predictions
 from duebook.models.anomalies import invoice_anomaly_scores, run_invoice_anomaly_scores
 from duebook.models.categories import vendor_category_fill
@@ -23,6 +22,7 @@ from duebook.models.outcomes import open_invoice_outcomes, run_open_invoice_outc
 from duebook.models.outliers import vendor_amount_outliers
 from duebook.models.segments import HABITS, run_vendor_payment_segments, vendor_payment_segments
 from duebook.policy import SCORING_START
+from duebook.schema import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, INVOICE_CHANGES
 from duebook.sources.tables import read_table, read_tables
 from tests.support import as_text, assert_same_rows, frame, read_rows, tuples, write_tables
 

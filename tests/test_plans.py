@@ -2,13 +2,21 @@
 
 import csv
 import json
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from duebook.cli import find_jobs
 from duebook.functions.dates import month_ends
-from duebook.model import (
+from duebook.plans import merges, publishing
+from duebook.plans.aging_history import AgingHistory, run_month_end_aging_history
+from duebook.plans.date_dimension import calendar_for, run_build_dim_date
+from duebook.plans.incremental import monthly_volume_totals, restatements
+from duebook.plans.monthly_cycle import CONTROL_COLUMNS, run_monthly_reports
+from duebook.policy import HISTORY_START, LAST_CLOSE
+from duebook.schema import (
     DIM_DATE,
     DIM_VENDOR,
     FACT_INVOICE,
@@ -16,12 +24,6 @@ from duebook.model import (
     INVOICE_CHANGES,
     VENDOR_CHANGES,
 )
-from duebook.plans import merges, publishing
-from duebook.plans.aging_history import AgingHistory, run_month_end_aging_history
-from duebook.plans.date_dimension import calendar_for, run_build_dim_date
-from duebook.plans.monthly_cycle import CONTROL_COLUMNS, run_monthly_reports
-from duebook.plans.running_totals import monthly_volume_totals, restatements
-from duebook.policy import HISTORY_START, LAST_CLOSE
 from duebook.sources.tables import read_table
 from duebook.sources.versioned import VersionedTable
 from duebook.sql_text import load_sql
@@ -30,6 +32,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     frame,
+    physical_plan,
     read_rows,
     stopped_before_commit,
     tuples,
@@ -164,6 +167,14 @@ def test_published_tables_are_replaced_and_open_to_sql(spark, awkward_dir, empty
     assert spark.sql("SELECT * FROM fact_invoice").isEmpty()
 
 
+def test_reports_on_published_tables_skip_the_files_they_do_not_need(spark, awkward_dir, tmp_path):
+    publishing.run_publish_star_schema(spark, awkward_dir, str(tmp_path))
+    for report, split_by in (("invoice_aging", "status"), ("slo_breach_breakdown", "slo_met")):
+        result = find_jobs()[report](spark, str(tmp_path))
+        assert_matches_sql(result, awkward_dir, load_sql(report))
+        assert re.search(rf"PartitionFilters: \[[^]]*{split_by}", physical_plan(result))
+
+
 def test_exported_files_can_be_read_by_other_tools(spark, awkward_dir, tmp_path):
     exchanged = publishing.run_invoice_file_exchange(spark, awkward_dir, str(tmp_path))
     names = dict(exchanged.select("invoice_id", "vendor_name").collect())

@@ -7,7 +7,7 @@ import pytest
 
 from duebook import reports
 from duebook.cli import find_jobs
-from duebook.model import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG
+from duebook.schema import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG
 from tests.support import as_text, final_plan, frame
 
 AS_OF = date(2024, 6, 30)

@@ -7,8 +7,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from duebook.model import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG
 from duebook.operators.bounded import from_rows
+from duebook.schema import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG
 from duebook.sources import filesystem, merged
 from duebook.sources.formats import FORMATS
 from duebook.sources.tables import conform, read_table, write_table

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from duebook.cli import find_jobs
-from duebook.model import DIM_VENDOR, FACT_INVOICE, INVOICE_CHANGES, INVOICE_FEED, SLO_FEED
 from duebook.policy import NEXT_CLOSE
+from duebook.schema import DIM_VENDOR, FACT_INVOICE, INVOICE_CHANGES, INVOICE_FEED, SLO_FEED
 from duebook.sql_text import load_sql
 from duebook.streaming import alerts, runner
 from duebook.streaming.ingest import InvoiceInbox
