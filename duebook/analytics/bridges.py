@@ -8,7 +8,7 @@ from duebook.functions.dates import month_start
 from duebook.functions.invoices import is_paid
 from duebook.functions.nulls import known
 from duebook.functions.numbers import MONEY, fraction, rounded_ratio, tally, total
-from duebook.operators.keyed import both_ways, lookup
+from duebook.operators.keyed import both_ways
 from duebook.operators.series import fill_gaps
 from duebook.schema import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG
 from duebook.sources.tables import read_table, read_tables
@@ -134,7 +134,7 @@ def spend_reconciliation(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
         invoices.filter(is_paid())
         .groupBy("vendor_id", F.col("region").alias("invoice_region"))
         .agg(total("amount_usd").alias("spend"))
-        .transform(lookup, homes, ["vendor_id"])
+        .join(homes, "vendor_id", "left")
         .transform(both_ways, "on_invoice_side")
         .filter(on_invoice_side | has_vendor)
         .groupBy(region.alias("region"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.invoices import days_to_pay, is_exception, is_open, is_paid
 from duebook.functions.numbers import WIDE_MONEY, fraction, tally, total
-from duebook.operators.keyed import lookup
+from duebook.operators.keyed import lookup, null_safe_join
 from duebook.operators.ordered import OrderedScan, RunningTotal, row_count
 from duebook.reports.vendors import paid_spend_by_vendor
 from duebook.schema import DIM_VENDOR, FACT_INVOICE
@@ -69,7 +69,7 @@ def category_concentration(invoices: DataFrame, vendors: DataFrame) -> DataFrame
             F.sum(spend).alias("top10"),
         )
     )
-    return lookup(markets, leaders, market).select(
+    return null_safe_join(markets, leaders, market, "inner").select(
         *market,
         "vendor_count",
         spend,

@@ -11,7 +11,7 @@ from duebook.analytics.lifecycle import state_changes
 from duebook.functions.nulls import known
 from duebook.functions.numbers import total
 from duebook.operators.bounded import collect_at_most, from_rows
-from duebook.operators.keyed import lookup
+from duebook.operators.keyed import null_safe_join
 from duebook.schema import FACT_INVOICE, INVOICE_CHANGES
 from duebook.sources.tables import read_tables
 
@@ -52,7 +52,7 @@ def open_invoice_outcomes(invoices: DataFrame, changes: DataFrame) -> DataFrame:
         invoices.filter(F.col("status").isin(*OPEN_STATES))
         .groupBy("platform", "status")
         .agg(F.count("*").alias("invoice_count"), total("amount_usd").alias("exposure_usd"))
-        .transform(lookup, chances, ["platform", "status"])
+        .transform(null_safe_join, chances, ["platform", "status"], "left")
         .fillna({"paid_probability": 0.0})
         .withColumn("expected_payout_usd", F.col("exposure_usd") * F.col("paid_probability"))
     )

@@ -6,18 +6,38 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.session import shuffle_partitions, splits_skewed_joins
+
+# At most this many keys are salted, at most this many ways, which bounds the copied table rows.
+MAX_SALTS = 2048
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which a null key matches a null key. The left columns keep their order."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many ``rows`` to a ``table`` with one row per key. A null key matches a null key.
+    """Join ``rows``, of which any share may have one key, to a ``table`` with one row per key.
 
     Spark broadcasts the table if it measures small, and otherwise shuffles both sides and splits
     the partitions of hot keys. It cannot split them when an aggregate next to the join shares the
     join's shuffle, and null-safe keys rule that out. Only two lookups by the same keys can still
     share one, so materialize the first one's result before using it in the second.
+
+    In a session that does not split joins, one more pass finds the hot keys and they are salted.
     """
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    if splits_skewed_joins(rows.sparkSession):
+        return null_safe_join(rows, table, keys, how)
+    ways = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot = rows.select(key_hash.alias("key")).freqItems(["key"], support=1 / ways).first()[0]
+    salts = F.when(key_hash.isin(hot), ways).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def last_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:

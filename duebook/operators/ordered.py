@@ -16,13 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from duebook.functions.numbers import as_column
-from duebook.operators.keyed import lookup
+from duebook.operators.keyed import lookup, null_safe_join
+from duebook.session import shuffle_partitions
 
 MAX_SLICES = 8192
-_PARTITION_SETTINGS = (
-    "spark.sql.shuffle.partitions",
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
-)
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -110,7 +107,8 @@ class OrderedScan:
             name: measure.combine(F.col(name), F.col("_carried")[name])
             for name, measure in measures.items()
         }
-        return lookup(scanned, carried, slice_key).withColumns(combined).drop("_slice", "_carried")
+        joined = null_safe_join(scanned, carried, slice_key, "left")
+        return joined.withColumns(combined).drop("_slice", "_carried")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``_slice`` by binary search, one generated-code step per level."""
@@ -147,8 +145,7 @@ class OrderedScan:
 
 def _choose_cuts(keys: DataFrame) -> list[Row]:
     """Evenly spaced keys in ascending order, as JSON, from the groups that span several."""
-    partitions = max(int(keys.sparkSession.conf.get(name) or 0) for name in _PARTITION_SETTINGS)
-    slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
+    slices = min(shuffle_partitions(keys.sparkSession) * _SLICES_PER_PARTITION, MAX_SLICES)
     key_count = keys.count()
     if not key_count:
         return []

@@ -54,7 +54,7 @@ def spend_cube(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
     vendor = ["vendor_id", "category"]
     cell = ["place_mask", *place]
     return (
-        lookup(per_vendor, vendors.select(*vendor), ["vendor_id"])
+        per_vendor.join(vendors.select(*vendor), "vendor_id", "left")
         .groupingSets([vendor + subset for subset in subsets], *vendor, *place)
         .agg(F.grouping_id().alias("place_mask"), *sums)
         .groupBy(*cell, "category")

@@ -9,11 +9,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Beyond this many partitions Spark averages the sizes of shuffle blocks, which hides a hot key,
+# unless accurateBlockSkewedFactor tells it to keep those of large blocks.
+_EXACTLY_SIZED_PARTITIONS = 2000
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Above 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Where a dimension's partitions measure small, hash them instead of sorting the facts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -33,6 +36,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution would notice a hot join key in this session, and split it."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    is_on = all(spark.conf.get(name).lower() == "true" for name in switches)
+    tracks_large_blocks = float(spark.conf.get("spark.shuffle.accurateBlockSkewedFactor", "0")) > 0
+    return is_on and (tracks_large_blocks or shuffle_partitions(spark) <= _EXACTLY_SIZED_PARTITIONS)
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster.
 

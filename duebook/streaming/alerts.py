@@ -52,8 +52,8 @@ def run_stream_discount_alerts(
     enrolled = vendors.filter("is_discounting_eligible").select("vendor_id")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream's own session does not split hot keys, so the join runs in the caller's.
-        approved = materialize(batch, read_in=spark)
+        # The stream saves its state as the batch is read, so read it once and even on a replay.
+        approved = materialize(batch)
         if not (head := table.head()) or head.note["batch"] < batch_id:
             alerts = lookup(approved, enrolled, ["vendor_id"], "inner")
             table.write(alerts, onto=head, note={"batch": batch_id})

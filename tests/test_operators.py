@@ -1,7 +1,7 @@
 """The general operators against brute force, on data where one key dominates."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.bounded import collect_at_most, from_rows
 from duebook.operators.components import connected_components
-from duebook.operators.keyed import last_per_key, lookup
+from duebook.operators.keyed import last_per_key, lookup, null_safe_join
 from duebook.operators.ordered import (
     Following,
     OrderedScan,
@@ -107,6 +107,20 @@ def test_a_lookup_into_an_aggregate_splits_its_hot_key(spark):
     assert summary.collect()[0][0] == 20_000
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_salts_hot_keys_where_spark_would_not_split_them(spark, how):
+    number = F.col("id")
+    key = F.when(number % 3 == 1, -2).when(number % 3 == 2, number).alias("k")
+    rows = spark.range(30_000, numPartitions=16).select(number, key)
+    narrower_keys = rows.select(F.col("k").cast("int")).distinct()
+    table = narrower_keys.filter("k IS NULL OR k % 4 = 0 OR k = -2").withColumn("v", F.lit(1))
+    expected = tuples(null_safe_join(rows, table, ["k"], how))
+    with settings(spark, SHUFFLE_EVERYTHING | {"spark.sql.adaptive.enabled": "false"}):
+        joined = tuples(lookup(rows, table, ["k"], how).withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in joined], expected)
+    assert max(Counter(row[-1] for row in joined).values()) < 3_000
+
+
 def test_the_last_row_of_a_key_keeps_its_nulls(spark):
     rows = [("a", None, "stored"), ("a", 2, None), ("a", 1, "old"), ("b", None, "stored")]
     last = last_per_key(from_rows(spark, rows, "k string, at int, v string"), "k", ["at"])
