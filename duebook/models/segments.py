@@ -23,7 +23,10 @@ _SEEDS = (1, 2, 3)
 
 
 def vendor_payment_segments(invoices: DataFrame) -> DataFrame:
-    """Each paid vendor's payment habits and its k-means segment, with all habits weighted alike."""
+    """Each paid vendor's payment habits and its k-means segment, with all habits weighted alike.
+
+    Segments are numbered from the fastest paid to the slowest, so the numbers keep their meaning.
+    """
     vendors = materialize(
         invoices.filter(is_paid() & known("vendor_id", "invoice_date", "due_date", "paid_date"))
         .groupBy("vendor_id")
@@ -41,7 +44,10 @@ def vendor_payment_segments(invoices: DataFrame) -> DataFrame:
 
     placed = vendors.withColumn("features", array_to_vector(point))
     models = run_together(invoices.sparkSession, [partial(_fit, placed, seed) for seed in _SEEDS])
-    return min(models, key=_shortfall).transform(placed).drop("features")
+    best = min(models, key=_shortfall)
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    segment = F.lit([sorted(centres).index(centre) for centre in centres])[F.col("prediction")]
+    return best.transform(placed).select(*vendors.columns, segment.alias("segment"))
 
 
 def _standardised(vendors: DataFrame) -> Column:
@@ -58,8 +64,7 @@ def _standardised(vendors: DataFrame) -> Column:
 
 
 def _fit(placed: DataFrame, seed: int) -> KMeansModel:
-    k_means = KMeans(k=SEGMENT_COUNT, seed=seed, initSteps=4, maxIter=100, tol=1e-3)
-    return k_means.setPredictionCol("segment").fit(placed)
+    return KMeans(k=SEGMENT_COUNT, seed=seed, initSteps=4, maxIter=100, tol=1e-3).fit(placed)
 
 
 def _shortfall(model: KMeansModel) -> tuple[int, float]:

@@ -218,6 +218,7 @@ def test_segments_are_tight_and_settled(spark, books_dir):
     centres = points.groupby(vendors.segment).mean()
     distances = ((points.values[:, None] - centres.values) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3]
+    assert centres.avg_days_to_pay.is_monotonic_increasing
     assert (distances.argmin(axis=1) == vendors.segment).mean() >= 0.99
     assert distances[vendors.index, vendors.segment].sum() <= 0.4 * (points.values**2).sum()
 
