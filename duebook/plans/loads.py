@@ -18,10 +18,10 @@ from duebook.operators.keyed import stack
 from duebook.quality.validation import accepted_rows, is_accepted, rejected_records, validate
 from duebook.schema import (
     AMOUNT,
+    DATE,
     DIM_VENDOR,
     FACT_INVOICE,
     FACT_SLO_LOG,
-    FEEDS,
     INVOICE_CHANGES,
     INVOICE_FEED,
     LONG,
@@ -46,6 +46,9 @@ CONTROL_COLUMNS = {
     FACT_SLO_LOG: "slo_met",
 }
 
+# Types that an insert converts first, because their own text has an exponent or a time of day.
+_CONVERTED_FROM = {AMOUNT: ("float", "double"), DATE: ("timestamp", "timestamp_ntz")}
+
 
 class ConstraintViolation(ValueError):
     """A load that was to fail on bad records met one, and wrote nothing."""
@@ -65,6 +68,13 @@ class Load:
         accepted = accepted_rows(self.verdicts)
         extend_table(self.stored_rows, accepted, output_dir, self.feed.target, note)
 
+    def counts(self) -> dict[str, int]:
+        accepted, rejected = self.verdicts.agg(
+            F.count_if(is_accepted()), F.count_if(~is_accepted())
+        ).first()
+        before = self.stored_rows.count()
+        return {"rows_before": before, "accepted_count": accepted, "rejected_count": rejected}
+
     def outcomes(self) -> DataFrame:
         """Each record's violations, and the row that it became if it has none."""
         values = [
@@ -102,6 +112,24 @@ def load_feed(
     return load.outcomes()
 
 
+def load_once(
+    records: DataFrame, feed: Feed, stored: Mapping[Table, DataFrame], output_dir: str
+) -> DataFrame:
+    """Load a feed unless the table's last commit was its load, and return the reconciling row."""
+    table = VersionedTable(records.sparkSession, f"{output_dir}/{feed.target.name}")
+    delivery = fingerprint(records)
+    if not (head := table.head()) or head.note.get("delivery") != delivery:
+        load = prepare_load(records, feed, stored)
+        load.write(output_dir, note={"delivery": delivery, "counts": load.counts()})
+    counts = table.head().note["counts"]
+    return table.read().agg(
+        F.lit(feed.target.name).alias("table_name"),
+        *(F.lit(count).cast(LONG).alias(name) for name, count in counts.items()),
+        F.count("*").alias("rows_after"),
+        total(F.col(CONTROL_COLUMNS[feed.target]).cast(AMOUNT)).alias("control_total"),
+    )
+
+
 def insert_rows(
     rows: DataFrame,
     table: Table,
@@ -116,6 +144,12 @@ def insert_rows(
     """
     if "record_id" not in rows.columns:
         rows = materialize(rows.withColumn("record_id", F.monotonically_increasing_id()))
+    given_types = dict(rows.dtypes)
+    for field in table.supplied:
+        if given_types.get(field.name) in _CONVERTED_FROM.get(field.type, ()):
+            value = F.col(field.name)
+            converted = value.try_cast(field.type).cast(TEXT)
+            rows = rows.withColumn(field.name, F.coalesce(converted, value.cast(TEXT)))
     as_text = [Field(field.name, TEXT, default=field.default) for field in table.supplied]
     feed = Feed(f"{table.name}_insert", (Field("record_id", LONG), *as_text), table)
     return load_feed(conform(rows, feed), feed, stored, output_dir, on_violation)
@@ -169,38 +203,17 @@ def run_load_star_schema(
 ) -> DataFrame:
     """Load all three feeds, and return the counts that reconcile each table with its feed.
 
-    Vendors come first, so that invoices may name one that has just been accepted. Each table's
-    commit records a fingerprint of its feed, and a rerun skips the feeds that are in already.
+    Vendors come first, so that invoices may name one that has just been accepted. A rerun skips
+    the feeds that are in already.
     """
     output_dir = output_folder(spark, output_dir)
-    stored = read_by_table(spark, data_dir, *(feed.target for feed in FEEDS))
 
     def load(feed: Feed) -> DataFrame:
-        records = read_table(spark, data_dir, feed)
-        table = VersionedTable(spark, f"{output_dir}/{feed.target.name}")
-        delivery = fingerprint(records)
-        if not (head := table.head()) or head.note.get("delivery") != delivery:
-            prepared = prepare_load(records, feed, stored)
-            prepared.write(output_dir, note={"delivery": delivery, "counts": _counts(prepared)})
-        stored[feed.target] = table.read()
-        return stored[feed.target].agg(
-            F.lit(feed.target.name).alias("table_name"),
-            *(F.lit(n).cast(LONG).alias(name) for name, n in table.head().note["counts"].items()),
-            F.count("*").alias("rows_after"),
-            total(F.col(CONTROL_COLUMNS[feed.target]).cast(AMOUNT)).alias("control_total"),
-        )
+        stored = read_by_table(spark, data_dir, feed.target)
+        stored |= read_by_table(spark, output_dir, *feed.target.parents)
+        return load_once(read_table(spark, data_dir, feed), feed, stored, output_dir)
 
     def vendors_then_invoices() -> DataFrame:
         return stack([load(VENDOR_FEED), load(INVOICE_FEED)])
 
     return stack(run_together(spark, [vendors_then_invoices, lambda: load(SLO_FEED)]))
-
-
-def _counts(load: Load) -> dict[str, int]:
-    rows_and_records = stack([load.stored_rows.select(), load.verdicts.select("violations")])
-    counts = rows_and_records.agg(
-        F.count_if(F.col("violations").isNull()).alias("rows_before"),
-        F.count_if(is_accepted()).alias("accepted_count"),
-        F.count_if(~is_accepted()).alias("rejected_count"),
-    )
-    return counts.first().asDict()

@@ -1,7 +1,9 @@
 """What the loads write, and that stopping or repeating them does no harm."""
 
+import math
 import shutil
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
@@ -13,6 +15,7 @@ from duebook.sources.tables import read_table
 from duebook.sources.versioned import VersionedTable
 from duebook.sql_text import load_sql
 from tests.support import (
+    as_text,
     assert_matches_sql,
     assert_same_rows,
     frame,
@@ -74,6 +77,17 @@ def test_an_insert_stores_all_rows_or_none(spark, books, tmp_path):
     assert eligibility == {"V1": None, "V2": False}
 
 
+def test_an_insert_converts_floats_and_timestamps_that_fit(spark, books, tmp_path):
+    noon = datetime(2024, 1, 31, 12)
+    rows = [(1, "A", noon, 25e6), (2, "B", noon, 1e13), (3, "C", None, math.nan)]
+    columns = "record_id long, invoice_id string, due_date timestamp_ntz, amount_usd double"
+    outcomes = loads.insert_rows(
+        from_rows(spark, rows, columns), FACT_INVOICE, books, str(tmp_path), "quarantine"
+    )
+    shown = outcomes.orderBy("record_id").select("violations", "due_date", "amount_usd")
+    assert as_text(shown) == [" 2024-01-31 25000000.00", "type - -", "type - -"]
+
+
 def test_a_repeated_load_stores_each_row_and_each_reject_once(spark, awkward_dir, tmp_path):
     loads.run_load_slo_log(spark, awkward_dir, str(tmp_path))
     outcomes = tuples(loads.run_load_slo_log(spark, awkward_dir, str(tmp_path)))
