@@ -13,7 +13,7 @@ from duebook.schema import AMOUNT, DIM_VENDOR, INVOICE_CHANGES
 from duebook.sources.tables import read_table
 from duebook.sources.versioned import VersionedTable
 from duebook.sources.workspace import materialize, output_folder
-from duebook.streaming.runner import catch_up, no_rows_like, read_stream
+from duebook.streaming.runner import catch_up, first_deliveries, no_rows_like, read_stream
 
 
 def timely_approvals(changes: DataFrame, rate: Decimal, within_days: int) -> DataFrame:
@@ -30,7 +30,7 @@ def timely_approvals(changes: DataFrame, rate: Decimal, within_days: int) -> Dat
             at_rate("amount_usd", rate).cast(AMOUNT).alias("saving_usd"),
         )
         .filter(F.col("days_left") >= 0)
-        .dropDuplicates(["change_id"])
+        .transform(first_deliveries, "change_id")
     )
 
 

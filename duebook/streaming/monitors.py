@@ -10,7 +10,7 @@ from duebook.quality.records import is_misfit, is_outside_domain, typed_value, w
 from duebook.reports.approvals import monthly_compliance
 from duebook.schema import FACT_SLO_LOG, INVOICE_CHANGES, SLO_FEED
 from duebook.sources.workspace import output_folder
-from duebook.streaming.runner import keep_summary, read_stream
+from duebook.streaming.runner import first_deliveries, keep_summary, read_stream
 
 WINDOW_DAYS = 7
 
@@ -24,7 +24,7 @@ def readable_approvals(records: DataFrame) -> DataFrame:
         with_offered_text(records, SLO_FEED)
         .filter(~F.col("malformed") & ~is_unusable)
         .select("record_id", "region", *(typed_value(each).alias(each.name) for each in measured))
-        .dropDuplicates(["record_id"])
+        .transform(first_deliveries, "record_id")
         .withColumn("slo_met", met_target())
     )
 
@@ -34,7 +34,7 @@ def daily_exceptions(changes: DataFrame) -> DataFrame:
     return (
         changes.filter(~is_delete())
         .select("change_id", F.col("changed_at").cast("date").alias("day"), "platform", "status")
-        .dropDuplicates(["change_id"])
+        .transform(first_deliveries, "change_id")
         .groupBy("day", "platform")
         .agg(
             F.count("*").alias("change_count"),

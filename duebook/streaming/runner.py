@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.operators.bounded import from_rows
@@ -39,6 +40,16 @@ def read_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     )
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose ``key`` was seen before, in this or any earlier micro-batch.
+
+    A stream shuffles all copies of a row to one task before it drops them. A salted step first
+    leaves one copy per input partition, so a sender stuck in a loop cannot flood that task.
+    """
+    thinned = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([key, "_salt"])
+    return thinned.drop("_salt").dropDuplicates([key])
+
+
 def catch_up(spark: SparkSession, writer: DataStreamWriter, progress_dir: str) -> None:
     """Process all that has arrived, resuming from the progress saved in ``progress_dir``."""
     with _state_on_disk(spark):
