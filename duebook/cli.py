@@ -11,22 +11,24 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-import duebook
 from duebook.session import build_session
 from duebook.sources.formats import FORMATS
 from duebook.sources.versioned import store
 
+_AREAS = ("analytics", "drilldown", "models", "plans", "quality", "reports", "sources", "streaming")
+_PACKAGES = tuple(f"duebook.{area}" for area in _AREAS)
 _PREFIX = "run_"
 _OPTION_TYPES = {date: date.fromisoformat, Decimal: Decimal, int: int, str: str}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every ``run_<job>`` entry point of the package, by job name."""
+def find_jobs(packages: Sequence[str] = _PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every ``run_<job>`` entry point of the packages, by job name."""
     jobs = {}
-    for found in pkgutil.walk_packages(duebook.__path__, "duebook."):
-        for name, value in vars(importlib.import_module(found.name)).items():
-            if name.startswith(_PREFIX) and "data_dir" in inspect.signature(value).parameters:
-                jobs[name.removeprefix(_PREFIX)] = value
+    for package in packages:
+        for found in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}."):
+            for name, value in vars(importlib.import_module(found.name)).items():
+                if name.startswith(_PREFIX) and "data_dir" in inspect.signature(value).parameters:
+                    jobs[name.removeprefix(_PREFIX)] = value
     return dict(sorted(jobs.items()))
 
 
@@ -39,6 +41,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("--output", dest=name, required=True, help="folder for its tables")
         elif default is inspect.Parameter.empty:
             command.add_argument(name)
+        elif default is None:
+            command.add_argument(flag)
         elif default is False:
             command.add_argument(flag, action="store_true")
         elif isinstance(default, Mapping):
@@ -54,10 +58,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="duebook", description="Accounts-payable jobs on Spark.")
+def build_parser(packages: Sequence[str] = _PACKAGES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="duebook", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -69,8 +73,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = _PACKAGES) -> None:
+    options = vars(build_parser(packages).parse_args(argv))
     job, path, file_format = (options.pop(name) for name in ("job", "save", "format"))
     result = job(build_session(), **options)
     if path:

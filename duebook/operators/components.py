@@ -23,7 +23,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
+        links = materialize(_small_star(_large_star(links)).distinct(), superseding=[links])
     return links
 
 

@@ -19,7 +19,6 @@ from duebook.functions.numbers import as_column
 from duebook.operators.keyed import lookup, null_safe_join
 from duebook.session import shuffle_partitions
 
-MAX_SLICES = 8192
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -95,14 +94,19 @@ class OrderedScan:
         self._is_cut = group_hash.isin(*{cut.group_hash for cut in cuts})
         self._search_levels = _search_levels([cut.key for cut in cuts], keys.schema["key"].dataType)
 
-    def annotate(self, rows: DataFrame, **measures: RunningTotal | Previous) -> DataFrame:
-        """Add one column per measure to ``rows``, which need the group and order columns."""
+    def annotate(
+        self, rows: DataFrame, like: DataFrame | None = None, **measures: RunningTotal | Previous
+    ) -> DataFrame:
+        """Add one column per measure to ``rows``, which need the group and order columns.
+
+        ``like`` is a cheaper source of the same keys and values, which saves a pass over ``rows``.
+        """
         if not self.cut_count:
             return rows.withColumns(self._within(self._group, measures))
         slice_key = [*self._group, "_slice"]
         scanned = self._sliced(rows).withColumns(self._within(slice_key, measures))
-        # At most two rows per cut, so MAX_SLICES bounds this broadcast.
-        carried = F.broadcast(self._carried(rows, measures))
+        # At most two rows per cut, so the number of shuffle partitions bounds this broadcast.
+        carried = F.broadcast(self._carried(rows if like is None else like, measures))
         combined = {
             name: measure.combine(F.col(name), F.col("_carried")[name])
             for name, measure in measures.items()
@@ -145,7 +149,7 @@ class OrderedScan:
 
 def _choose_cuts(keys: DataFrame) -> list[Row]:
     """Evenly spaced keys in ascending order, as JSON, from the groups that span several."""
-    slices = min(shuffle_partitions(keys.sparkSession) * _SLICES_PER_PARTITION, MAX_SLICES)
+    slices = shuffle_partitions(keys.sparkSession) * _SLICES_PER_PARTITION
     key_count = keys.count()
     if not key_count:
         return []

@@ -20,6 +20,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in storage.listStatus(location)]
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for those that the caller has itself made, in this run."""
+    storage, location = _open(spark, path)
+    storage.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     storage, location = _open(spark, path)
     stream = storage.open(location)

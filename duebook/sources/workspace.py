@@ -1,34 +1,35 @@
-"""The shared folder for intermediate results, which outlive any executor."""
+"""The shared folder for intermediate results, which outlive any executor.
+
+Only folders that ``materialize`` made in this process are ever removed.
+"""
 
-import atexit
-import shutil
-import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.sources import filesystem
+
 SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables of the current scratch scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names.
+    """The folder that ``spark.checkpoint.dir`` names, or else the session's warehouse.
 
-    A local session that names none gets a temporary folder, removed when the process ends. On a
-    cluster that would be visible to one machine only, so the setting is required there.
+    On a cluster, a warehouse on the local disk is refused: only one machine would see it.
     """
     if folder := spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir():
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
-    return _local_folder()
-
-
-@cache
-def _local_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="duebook-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+    return warehouse
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,13 +42,41 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir or _new_folder(spark, "output"))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, superseding: Iterable[DataFrame] = ()) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for loops and for results read several times.
 
     Unlike a checkpoint, a written table can be read column by column, and Spark knows its true
-    size when it plans the next join.
+    size when it plans the next join. The tables in ``superseding`` are released after the write.
     """
     spark = rows.sparkSession
     path = _new_folder(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    release(*superseding)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[table] = path
+    _in_scope.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove materialized tables that nothing will read again. Other DataFrames are ignored."""
+    for table in tables:
+        if path := _folder_of.pop(table, None):
+            filesystem.remove(table.sparkSession, path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, at the end of the block, every table that this thread materialized inside it."""
+    tables = []
+    outer = _in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _in_scope.reset(outer)
+        release(*tables)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of finished steps now, not at its half-hourly sweep."""
+    spark._jvm.System.gc()
