@@ -34,9 +34,8 @@ def set_aside(docs: DataFrame, **derived: Column) -> DataFrame:
 
 def restore(rows: DataFrame, docs: DataFrame, /, **results: Column) -> DataFrame:
     """The columns of ``docs`` that were set aside in ``rows``, followed by the results."""
-    passed = [
-        F.col(f"_input{index}").alias(name)
-        for index, name in enumerate(docs.columns)
-        if name.lower() not in results
-    ]
-    return rows.select(*passed, *(value.alias(name) for name, value in results.items()))
+    numbered = {f"_input{index}": name for index, name in enumerate(docs.columns)}
+    passed = {column: name for column, name in numbered.items() if name.lower() not in results}
+    values = [value.alias(f"_result{index}") for index, value in enumerate(results.values())]
+    # Naming comes last: inside an array function, an alias of the same select would hide a column.
+    return rows.select(*passed, *values).toDF(*passed.values(), *results)
