@@ -172,7 +172,6 @@ def _surplus(values: Column) -> Column:
 def _words_in_repeated_windows(split: Column) -> Column:
     """Hashes clear the many texts without a repeat; the others compare the windows themselves."""
     starts = F.sequence(F.lit(1), F.size(split) - REPEAT_WINDOW + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(_window(split, start)))
     windows = F.transform(
         starts, lambda start: F.struct(_window(split, start).alias("words"), start.alias("start"))
     )
@@ -190,11 +189,23 @@ def _words_in_repeated_windows(split: Column) -> Column:
 
         return F.aggregate(F.transform(repeats, newly_covered), F.lit(0), lambda a, b: a + b)
 
-    is_clear = (F.size(split) <= REPEAT_WINDOW) | (bind(hashes, _surplus) == 0)
+    is_clear = (F.size(split) <= REPEAT_WINDOW) | (bind(_window_hashes(split), _surplus) == 0)
     repeats = bind(F.sort_array(windows), repeated_starts)
     return F.when(is_clear, 0).otherwise(bind(repeats, covered))
 
 
+def _window_hashes(split: Column, width: int = REPEAT_WINDOW) -> Column:
+    """A hash of the ``width`` words from each word on, made from those of half the width."""
+    if width == 1:
+        return split
+
+    def joined(halves: Column) -> Column:
+        later = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda first, second: F.xxhash64(first, second))
+
+    return bind(_window_hashes(split, width - width // 2), joined)
+
+
 def _window(split: Column, start: Column) -> Column:
     return F.concat_ws(" ", F.slice(split, start, REPEAT_WINDOW))
 

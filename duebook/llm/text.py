@@ -7,7 +7,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\v\f\r"
-WORD = r"[^\x20\x09-\x0D]+"
+
+
+def runs_without(separators: str) -> str:
+    """A pattern for runs of other characters. Java tests a list much faster than ranges."""
+    return "[^" + "".join(rf"\x{ord(character):02X}" for character in separators) + "]+"
+
+
+WORD = runs_without(WHITE_SPACE)
 
 
 def words(text: Column, pattern: str = WORD) -> Column:
@@ -15,9 +22,12 @@ def words(text: Column, pattern: str = WORD) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else. On pure ASCII, ``lower`` does that much faster."""
-    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+    """Lower-case A to Z and nothing else. ``translate`` is slow, so it is the last resort."""
+    return (
+        F.when(F.octet_length(text) == F.length(text), F.lower(text))
+        .when(F.lower(text) == text, text)
+        .otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    )
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
