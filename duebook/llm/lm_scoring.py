@@ -29,7 +29,7 @@ COMMON_WORDS = 1 << 19
 _COMMON_WORD_BYTES = 64
 # Stages take these ranges of a hash. Short early ones settle the tasks on one solution.
 _STAGE_BOUNDS = (0, 1, 8, 32)
-_PORTION_BYTES = 1 << 23
+_PORTION_BYTES = 1 << 22
 _END = ""
 _SCORE_SCHEMA = (
     "doc_id long, text_hash long, n_tokens long, n_known long, log_counts double, score double, "
@@ -139,7 +139,7 @@ def _commonest(counts: DataFrame, limit: int) -> pa.Table:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, 4 * _PORTION_BYTES):
+    for batch in text_batches(batches, 2 * _PORTION_BYTES):
         words = Words.of(batch["text"])
         spellings = pa.concat_arrays([words.distinct, pa.array([_END], words.distinct.type)])
         counts = np.append(np.bincount(words.numbers), len(batch))

@@ -59,7 +59,7 @@ class SubwordEncoder:
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the words end to end, and how many each word has."""
         spaced, _ = flat_bytes(pc.utf8_replace_slice(words, 0, 0, " "))
-        ids = np.array(self._encoding.encode_ordinary(spaced.tobytes().decode()), np.int32)
+        ids = self._encoding.encode_to_numpy(spaced.tobytes().decode()).astype(np.int32)
         return ids, np.diff(np.flatnonzero(self._starts_word[ids]), append=len(ids))
 
     def encode_texts(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
