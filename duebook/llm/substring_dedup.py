@@ -64,19 +64,25 @@ def remove_repeated_passages(
 
 
 def _repeated_spans(texts: DataFrame, length: int, runs_per_lane: int) -> DataFrame:
-    spark = texts.sparkSession
+    core_length = _core_length(length)
     all_runs = materialize(texts.mapInArrow(partial(_find_runs, length), f"{_RUN}, core long"))
-    contested = materialize(_contested(all_runs, runs_per_lane), superseding=[all_runs])
-    release_shuffles(spark)
-    passes = [_sort_buckets(_with_bytes(contested, texts, length), length)]
-    release(contested)
-    release_shuffles(spark)
+    wanted = materialize(
+        _contested(all_runs, runs_per_lane)
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_set(F.struct("start", "windows", "offset", "lane")).alias("runs")),
+        superseding=[all_runs],
+    )
+    release_shuffles(texts.sparkSession)
+    passes = [_sort_buckets(_with_bytes(wanted, texts, length), core_length, length)]
+    release(wanted)
+    release_shuffles(texts.sparkSession)
 
-    longest_run = length - _core_length(length) + 1
     while not (undecided := passes[-1].filter(F.col("undecided").isNotNull())).isEmpty():
-        longest_run = math.ceil(longest_run / _NARROWING)
-        shorter = _contested(_shortened(undecided, longest_run, length), runs_per_lane, len(passes))
-        passes.append(_sort_buckets(shorter, length))
+        longest_run = math.ceil((length - core_length + 1) / _NARROWING)
+        core_length = length - longest_run + 1
+        shorter = _shortened(undecided, longest_run, length).withColumn("core", _core(core_length))
+        contested = _contested(shorter, runs_per_lane, seed=len(passes))
+        passes.append(_sort_buckets(contested, core_length, length))
 
     span = F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
     spans = (
@@ -90,17 +96,19 @@ def _repeated_spans(texts: DataFrame, length: int, runs_per_lane: int) -> DataFr
 
 def _contested(runs: DataFrame, runs_per_lane: int, seed: int = 0) -> DataFrame:
     """The runs that share their core with another. Those of a crowded core get a ``lane``."""
-    cores = runs.groupBy("core").agg(F.count("*").alias("runs")).filter("runs > 1")
+    cores = materialize(runs.groupBy("core").agg(F.count("*").alias("runs")).filter("runs > 1"))
+    release_shuffles(runs.sparkSession)
     draw = F.xxhash64(F.lit(seed), *DOCUMENT_KEY, "start")
     lanes = F.ceil(F.col("runs") / runs_per_lane)
     lane = F.when(lanes > 1, F.pmod(draw, lanes))
-    return lookup(runs, cores, ["core"], "inner").withColumn("lane", lane).drop("runs")
+    return lookup(runs, cores, ["core"], "inner").withColumn("lane", lane).drop("runs", "core")
+
 
+def _core(core_length: int) -> Column:
+    return F.xxhash64(F.col("bytes").substr(F.col("offset") + 1, F.lit(core_length)))
 
-def _with_bytes(runs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    run = F.struct("start", "windows", "offset", "core", "lane")
-    wanted = runs.groupBy(*DOCUMENT_KEY).agg(F.collect_set(run).alias("runs"))
 
+def _with_bytes(wanted: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     def cut_out(run: Column) -> Column:
         return run.withField("bytes", F.col("text").substr(run.start + 1, run.windows + length - 1))
 
@@ -118,23 +126,22 @@ def _shortened(runs: DataFrame, longest: int, length: int) -> DataFrame:
     last_offset = offset - F.col("windows") + 1
     highest = F.least(offset, base + longest - 1)
     windows = highest - F.greatest(last_offset, base) + 1
-    core = F.col("undecided").substr(offset - base + 1, F.lit(length - longest + 1))
     bands = F.sequence(F.floor(last_offset / longest), F.floor(offset / longest))
     return runs.withColumn("band", F.explode(bands)).select(
         *DOCUMENT_KEY,
         (F.col("start") + offset - highest).alias("start"),
         windows.alias("windows"),
         (highest - base).alias("offset"),
-        F.xxhash64(core).alias("core"),
         F.col("undecided").substr(offset - highest + 1, windows + length - 1).alias("bytes"),
     )
 
 
-def _sort_buckets(runs: DataFrame, length: int) -> DataFrame:
+def _sort_buckets(runs: DataFrame, core_length: int, length: int) -> DataFrame:
     """Runs of suffixes that repeat, and runs that are ``undecided`` and so keep their bytes."""
+    core_and_lane = F.xxhash64(_core(core_length), "lane")
     return materialize(
-        runs.withColumns({"core": F.xxhash64("core", "lane"), "lane": F.col("lane").isNotNull()})
-        .repartition("core")
+        runs.repartition(core_and_lane)
+        .withColumns({"core": core_and_lane, "lane": F.col("lane").isNotNull()})
         .sortWithinPartitions("core", *DOCUMENT_KEY, "start")
         .mapInArrow(partial(_judge_runs, length), f"{_RUN}, undecided binary")
     )
