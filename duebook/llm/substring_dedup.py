@@ -112,8 +112,12 @@ def _with_bytes(wanted: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     def cut_out(run: Column) -> Column:
         return run.withField("bytes", F.col("text").substr(run.start + 1, run.windows + length - 1))
 
-    return lookup(texts, wanted, DOCUMENT_KEY, "inner").select(
-        *DOCUMENT_KEY, F.inline(F.transform("runs", cut_out))
+    # Unlike a join, grouping gives a document its runs once however often its row is repeated.
+    return (
+        stack([texts, wanted])
+        .groupBy(*DOCUMENT_KEY)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("text", "runs")))
+        .select(*DOCUMENT_KEY, F.inline(F.transform("runs", cut_out)))
     )
 
 
