@@ -43,7 +43,8 @@ def assign_shards(
     point = F.array(*(_coordinate(docs, name) for name in dimensions))
     rows = set_aside(docs, point=point).withColumn("size", F.octet_length("text").cast("long") + 1)
     outline = materialize(rows.select(*DOCUMENT_KEY, "point", "size"))
-    total, extents = outline.agg(F.sum("size"), F.array(*_extents(len(dimensions)))).first()
+    summary = F.count("*"), F.sum("size"), F.array(*_extents(len(dimensions)))
+    count, total, extents = outline.agg(*summary).first()
     leaves = n_shards or math.ceil((total or 1) / target_bytes)
 
     is_heavy = F.sum("size") > _INDIVISIBLE_SHARE * (total or 0) / leaves
@@ -59,11 +60,11 @@ def assign_shards(
     level = points
     for _ in range((leaves - 1).bit_length()):
         level = materialize(points.filter("leaves > 1"), superseding=[level])
-        cuts = _weighted_medians(level, extents)
+        cuts = _weighted_medians(level, count, extents)
         rows, outline, points = (_descend(frame, cuts) for frame in (rows, outline, level))
     release(level)
 
-    scan = OrderedScan(outline, DOCUMENT_KEY, ["shard"])
+    scan = OrderedScan(outline, DOCUMENT_KEY, ["shard"], count)
     rows = scan.annotate(rows, like=outline, number=row_count())
     shard = F.col("shard").cast("int")
     return restore(rows, docs, size=F.col("size"), shard=shard, slot=F.col("number") - 1)
@@ -106,7 +107,9 @@ def _lower_leaves() -> Column:
     return F.ceil(F.col("leaves") / 2)
 
 
-def _weighted_medians(points: DataFrame, corpus_extents: Sequence[float | None]) -> DataFrame:
+def _weighted_medians(
+    points: DataFrame, at_most: int, corpus_extents: Sequence[float | None]
+) -> DataFrame:
     """Each node's ``axis``, and as its ``cut`` the last position of its lower half.
 
     Widths are relative to the whole corpus. An odd number of leaves is cut in proportion.
@@ -118,7 +121,7 @@ def _weighted_medians(points: DataFrame, corpus_extents: Sequence[float | None])
         points.groupBy("shard").agg(widest.alias("axis"), F.sum("size").alias("bytes"))
     )
     along = lookup(points, nodes, ["shard"]).withColumn("position", _position())
-    scan = OrderedScan(along, ["position"], ["shard"])
+    scan = OrderedScan(along, ["position"], ["shard"], at_most)
     lower_bytes = F.col("bytes") * (_lower_leaves() / F.col("leaves"))
     return materialize(
         scan.annotate(along, through=RunningTotal(F.col("size")))
