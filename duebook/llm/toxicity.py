@@ -6,9 +6,11 @@ replaces it, and the squared change of the logit is added to the loss (Garg et a
 Fairness in Text Classification through Robustness", 2019).
 
 The model is a sparse logistic regression on the presence of words and word pairs. No weight is
-negative, so no amount of harmless text can hide an abusive passage.
+negative, so no amount of harmless text can hide an abusive passage. Training drops half the terms
+at random, so that each learns to tell by itself.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,6 +40,8 @@ MAX_EXAMPLES = 20_000
 MAX_TERMS = 2000
 _MAX_SCREENED_TERMS = 200_000
 _MIN_TOXIC_EXAMPLES = 2
+_MIN_DEVIATIONS = 3.5
+_THINNED_COPIES = 8
 _WORD = r"[\p{L}\p{N}]+"
 _SENTENCE_END = r"[.!?\n]+"
 _MAX_SWEEPS = 200
@@ -54,7 +58,7 @@ def train_toxicity_model(
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     swap_penalty: float = 5.0,
-    sparsity: float = 1.0,
+    sparsity: float = 0.2,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
@@ -87,8 +91,11 @@ def train_toxicity_model(
         swaps = _swap_changes(examples, terms, identity_terms)
 
     rows = np.searchsorted(ids, example_ids)
-    holders = [np.sort(rows[numbers == number]) for number in range(len(terms))]
-    bias, weights = fit_weights(holders, toxic, swap_penalty * swaps, sparsity)
+    holders = [_thinned(np.sort(rows[numbers == number]), number) for number in range(len(terms))]
+    copies = _THINNED_COPIES
+    bias, weights = fit_weights(
+        holders, np.repeat(toxic, copies), copies * swap_penalty * swaps, copies * sparsity
+    )
     return ToxicityModel(bias, {term: w for term, w in zip(terms, weights.tolist()) if w})
 
 
@@ -140,6 +147,12 @@ def fit_weights(
     return float(bias), weights
 
 
+def _thinned(examples: np.ndarray, seed: int) -> np.ndarray:
+    """For each example that holds a term, the random half of its copies that keep the term."""
+    copies = examples[:, None] * _THINNED_COPIES + np.arange(_THINNED_COPIES)
+    return np.random.default_rng(seed).permuted(copies, axis=1)[:, ::2].ravel()
+
+
 def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
     """The terms whose toxic examples exceed chance by the most standard deviations."""
     term = F.explode(F.array_distinct(_terms(_words("text")))).alias("term")
@@ -158,7 +171,7 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> l
         .join(F.broadcast(in_toxic), "term")
         .groupBy("term", "n_toxic")
         .agg(excess.alias("excess"))
-        .filter("excess > 0")
+        .filter(F.col("excess") > _MIN_DEVIATIONS * math.sqrt(toxic_share * (1 - toxic_share)))
         .orderBy(F.desc("excess"), "term")
         .limit(max_terms)
     )
