@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.sources import filesystem
 
 SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _in_scope: ContextVar[list[DataFrame]] = ContextVar("tables of the current scratch scope")
@@ -77,6 +78,14 @@ def scratch_scope() -> Iterator[None]:
         release(*tables)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark drop the shuffle files of finished steps now, not at its half-hourly sweep."""
-    spark._jvm.System.gc()
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files when it ends, not at a later sweep."""
+    is_needed = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+    if is_needed:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if is_needed:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
