@@ -13,7 +13,7 @@ from duebook.llm.mixing import mix_sources
 from duebook.llm.quality_rules import drop_low_quality
 from duebook.llm.sharding import shard_manifest
 from duebook.llm.simhash import drop_near_duplicates
-from duebook.sources.workspace import materialize, release_shuffles
+from duebook.sources.workspace import dropping_shuffles, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
     docs = read_corpus_table(spark, data_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), superseding=[docs])
-        release_shuffles(spark)
+    with dropping_shuffles(spark):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, data_dir), superseding=[docs])
     return docs

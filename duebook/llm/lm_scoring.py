@@ -22,7 +22,7 @@ from duebook.llm.batches import text_batches
 from duebook.llm.corpus import DOCUMENT_KEY, in_fold, read_corpus_table, restore, set_aside
 from duebook.llm.subwords import SubwordEncoder, Words, read_vocabulary
 from duebook.operators.keyed import lookup
-from duebook.sources.workspace import materialize, release_shuffles
+from duebook.sources.workspace import dropping_shuffles, materialize
 
 # Tasks get the counts of at most this many words, of at most this size. Others are joined.
 COMMON_WORDS = 1 << 19
@@ -58,8 +58,8 @@ def train_language_model(
     """
     texts, vocabulary = set_aside(docs), read_vocabulary(vocabulary_path)
     counted = texts.select("text").mapInArrow(_count_words, "word string, n long")
-    word_counts = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    release_shuffles(docs.sparkSession)
+    with dropping_shuffles(docs.sparkSession):
+        word_counts = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
 
     counts = _summed(word_counts, partial(_count_subwords, vocabulary), len(vocabulary) + 1)
     network = AttentionModel.untrained(architecture, [*vocabulary, b""], counts, seed)

@@ -26,7 +26,7 @@ from duebook.llm.corpus import DOCUMENT_KEY, read_corpus_table, restore, set_asi
 from duebook.llm.suffix_sort import rank_suffixes
 from duebook.llm.text import bind
 from duebook.operators.keyed import lookup, stack
-from duebook.sources.workspace import materialize, release, release_shuffles
+from duebook.sources.workspace import dropping_shuffles, materialize, release
 
 LENGTH = 100
 RUNS_PER_LANE = 1024
@@ -52,7 +52,8 @@ def remove_repeated_passages(
     if length < 8 or runs_per_lane < 2:
         raise ValueError("length must be at least 8, and runs_per_lane at least 2")
     rows = set_aside(docs).withColumn("text", F.col("text").cast("binary"))
-    spans = _repeated_spans(rows.select(*DOCUMENT_KEY, "text"), length, runs_per_lane)
+    with dropping_shuffles(docs.sparkSession):
+        spans = _repeated_spans(rows.select(*DOCUMENT_KEY, "text"), length, runs_per_lane)
     removed = F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType))
     return restore(
         lookup(rows, spans, DOCUMENT_KEY),
@@ -72,10 +73,8 @@ def _repeated_spans(texts: DataFrame, length: int, runs_per_lane: int) -> DataFr
         .agg(F.collect_set(F.struct("start", "windows", "offset", "lane")).alias("runs")),
         superseding=[all_runs],
     )
-    release_shuffles(texts.sparkSession)
     passes = [_sort_buckets(_with_bytes(wanted, texts, length), core_length, length)]
     release(wanted)
-    release_shuffles(texts.sparkSession)
 
     while not (undecided := passes[-1].filter(F.col("undecided").isNotNull())).isEmpty():
         longest_run = math.ceil((length - core_length + 1) / _NARROWING)
@@ -97,7 +96,6 @@ def _repeated_spans(texts: DataFrame, length: int, runs_per_lane: int) -> DataFr
 def _contested(runs: DataFrame, runs_per_lane: int, seed: int = 0) -> DataFrame:
     """The runs that share their core with another. Those of a crowded core get a ``lane``."""
     cores = materialize(runs.groupBy("core").agg(F.count("*").alias("runs")).filter("runs > 1"))
-    release_shuffles(runs.sparkSession)
     draw = F.xxhash64(F.lit(seed), *DOCUMENT_KEY, "start")
     lanes = F.ceil(F.col("runs") / runs_per_lane)
     lane = F.when(lanes > 1, F.pmod(draw, lanes))
