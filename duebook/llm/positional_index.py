@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from duebook.llm.corpus import DOCUMENT_KEY, set_aside
 from duebook.llm.text import ascii_lower, words
-from duebook.operators.keyed import lookup, null_safe_join
+from duebook.operators.keyed import lookup
 from duebook.sources.workspace import materialize
 
 # Words are runs of a to z, digits and anything outside ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MAX_BROADCAST_ROWS = 1 << 20
 _SIEVE_WORDS = 1 << 20
+_BLOCK_WORDS = 64
 _MATCH = [*DOCUMENT_KEY, "phrase_id", "start"]
 
 
@@ -56,7 +57,7 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
         F.coalesce("second", "lead").alias("wanted"),
     )
     second_terms = leads.select(F.coalesce("second.term", "lead.term"))
-    paired = _intersect(seeds, _lists_of(postings, second_terms), slop)
+    paired = _intersect(seeds, _lists_of(postings, second_terms), slop, "left_semi")
     candidates = materialize(paired.select(*_MATCH).distinct())
 
     all_lists = _lists_of(postings, plans.select(F.explode(plan.term)))
@@ -64,9 +65,9 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
         *_MATCH, F.size(plan).alias("length"), F.explode(plan).alias("wanted")
     )
     matches = (
-        _intersect(wanted, _sieve(all_lists, candidates), slop)
+        _intersect(wanted, _sieve(all_lists, candidates), slop, "inner")
         .groupBy(*_MATCH, "length", "wanted.offset")
-        .agg(F.min(F.abs("shift")).alias("distance"))
+        .agg(F.min(F.abs(F.col("position") - F.col("expected"))).alias("distance"))
         .groupBy(*_MATCH, "length")
         .agg(F.count("*").alias("found"), F.max("distance").alias("distance"))
         .filter("found = length")
@@ -88,12 +89,24 @@ def _rarest_first(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     )
 
 
-def _intersect(candidates: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
-    """The candidates, once for each ``shift`` at which their ``wanted`` term has a posting."""
-    position = F.col("start") + F.col("wanted.offset") + F.col("shift")
-    probes = candidates.withColumn("shift", F.explode(F.lit(list(range(-slop, slop + 1)))))
-    probes = probes.withColumns({"position": position, "term": F.col("wanted.term")})
-    return null_safe_join(probes, lists, [*DOCUMENT_KEY, "position", "term"], "left_semi")
+def _intersect(candidates: DataFrame, lists: DataFrame, slop: int, how: str) -> DataFrame:
+    """Join candidates to the postings of their ``wanted`` term near where it is ``expected``.
+
+    The two meet in blocks of positions, so a word that fills a document is never paired with all of
+    its own occurrences. A posting also joins the next block if it is within ``slop`` of it.
+    """
+    position, expected = F.col("position"), F.col("start") + F.col("wanted.offset")
+    blocks = F.sequence(*(F.floor((position + shift) / _BLOCK_WORDS) for shift in (-slop, slop)))
+    listed = lists.select(*DOCUMENT_KEY, "term", "position", F.explode(blocks))
+    conditions = [
+        F.col("doc_id").eqNullSafe(F.col("listed_id")),
+        F.col("text_hash") == F.col("listed_hash"),
+        F.col("wanted.term") == F.col("term"),
+        F.floor(expected / _BLOCK_WORDS) == F.col("block"),
+        F.abs(position - expected) <= slop,
+    ]
+    listed = listed.toDF("listed_id", "listed_hash", "term", "position", "block")
+    return candidates.join(listed, conditions, how).withColumn("expected", expected)
 
 
 def _lists_of(postings: DataFrame, wanted_terms: DataFrame) -> DataFrame:
