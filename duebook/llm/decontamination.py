@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.corpus import DOCUMENT_KEY, read_corpus_table, restore, set_aside
-from duebook.llm.positional_index import build_postings, find_phrases, terms
+from duebook.llm.positional_index import TERM, build_postings, find_phrases, terms
 from duebook.llm.text import bind
 from duebook.operators.keyed import lookup, null_safe_join, stack
 from duebook.sources.workspace import materialize
@@ -12,8 +12,6 @@ from duebook.sources.workspace import materialize
 WINDOW = 13
 MIN_HIT_PERCENT = 5
 SLOP = 2
-# The index's words, before A to Z are lower-cased.
-_CASED_TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def find_contamination(
@@ -56,7 +54,7 @@ def drop_contaminated(
 
 
 def _word_count() -> Column:
-    return F.regexp_count("text", F.lit(_CASED_TERM)).cast("long")
+    return F.regexp_count("text", F.lit(TERM)).cast("long")
 
 
 def _is_contaminated(n_words: Column, min_hit_percent: int) -> Column:

@@ -2,7 +2,7 @@
 
 The index is partitioned by document, and each partition is sorted by term. So building it needs no
 shuffle, and the posting list of even the commonest word is spread over all partitions. A term is
-the 64-bit hash of a word.
+the 64-bit hash of a word with A to Z lower-cased.
 
 A search starts from the postings of each phrase's rarest term, moved back by that term's offset in
 the phrase. It intersects them with the list of the second rarest, and the few starts that survive
@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.corpus import DOCUMENT_KEY, set_aside
-from duebook.llm.text import ascii_lower, words
+from duebook.llm.text import ascii_lower, runs_without, words
 from duebook.operators.keyed import lookup
 from duebook.sources.workspace import materialize
 
-# Words are runs of a to z, digits and anything outside ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of letters, digits and anything outside ASCII.
+TERM = runs_without("".join(chr(code) for code in range(128) if not chr(code).isalnum()))
 MAX_BROADCAST_ROWS = 1 << 20
 _SIEVE_WORDS = 1 << 20
 _BLOCK_WORDS = 64
@@ -26,16 +26,20 @@ _MATCH = [*DOCUMENT_KEY, "phrase_id", "start"]
 
 
 def terms(text: Column) -> Column:
-    return F.transform(words(ascii_lower(text), TERM), lambda word: F.xxhash64(word))
+    return F.transform(words(text, TERM), _term)
+
+
+def _term(word: Column) -> Column:
+    return F.xxhash64(ascii_lower(word))
 
 
 def build_postings(docs: DataFrame) -> DataFrame:
     """One row per word: ``term``, the document key and ``position``. Store it to search it."""
-    split = F.posexplode(words(ascii_lower(F.col("text")), TERM)).alias("position", "word")
+    split = F.posexplode(words(F.col("text"), TERM)).alias("position", "word")
     return (
         set_aside(docs)
         .select(*DOCUMENT_KEY, split)
-        .select(F.xxhash64("word").alias("term"), *DOCUMENT_KEY, "position")
+        .select(_term(F.col("word")).alias("term"), *DOCUMENT_KEY, "position")
         .sortWithinPartitions("term")
     )
 
