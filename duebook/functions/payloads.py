@@ -7,19 +7,8 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 # How the parser spells the values that it may have changed: nested ones, fractions, and -0.
 _RESPELLED = r'\A(?:[\[{]|-?[0-9]+\.|0\z|"-?Infinity)'
-_SPELLING_DEPTH = 32
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-
-
-def _container(depth: int) -> str:
-    inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{inner})*+[\]}}]'
-
-
-# The next member of an object that is known to be valid, capturing its value unless it is a string.
-_NEXT_MEMBER = (
-    rf"\G\s*[{{,]\s*{_STRING}\s*:\s*(?:{_STRING}|({_container(_SPELLING_DEPTH)}|[-+.\w]++))"
-)
+# In valid JSON: a string, a bracket or separator, or all that lies between two of those.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^"\[\]{},:]++'
 
 
 def with_payload_fields(records: DataFrame) -> DataFrame:
@@ -38,19 +27,41 @@ def with_payload_fields(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", pair).withColumn("fields", F.explode(F.array(fields)))
 
 
-def _as_written(fields: Column, payload: Column) -> Column:
-    """Undo the parser's respelling of numbers and nested values, such as ``1.50`` to ``1.5``.
+def _written_values(payload: Column) -> Column:
+    """The text of each member's value in a valid object, however deeply it nests."""
 
-    From a value nested deeper than ``_SPELLING_DEPTH`` on, the parser's spelling stays.
-    """
-    written = F.regexp_extract_all(payload, F.lit(_NEXT_MEMBER), 1)
+    def read(state: Column, token: Column) -> Column:
+        end = state.end + F.octet_length(token)
+        is_mark = (state.depth == 1) & token.isin(":", ",", "}")
+        marks = F.when(is_mark, F.array_append(state.marks, end)).otherwise(state.marks)
+        nesting = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        return F.struct(
+            (state.depth + nesting).alias("depth"), end.alias("end"), marks.alias("marks")
+        )
+
+    def cut_out(state: Column) -> Column:
+        def value(colon: Column, member: Column) -> Column:
+            size = state.marks[2 * member + 1] - colon - 1
+            written = payload.cast("binary").substr(colon + 1, size).cast("string")
+            return F.btrim(written, F.lit(" \t\r\n"))
+
+        colons = F.filter(state.marks, lambda _, n: (n % 2 == 0) & (n + 1 < F.size(state.marks)))
+        return F.transform(colons, value)
+
+    start = F.expr("struct(0 AS depth, 0 AS end, cast(array() AS array<int>) AS marks)")
+    return F.aggregate(F.regexp_extract_all(payload, F.lit(_TOKEN), 0), start, read, cut_out)
+
+
+def _as_written(fields: Column, payload: Column) -> Column:
+    """Undo the parser's respelling of numbers and nested values, such as ``1.50`` to ``1.5``."""
 
     def restore(spellings: Column) -> Column:
         def spelling(name: Column, parsed: Column) -> Column:
             text = F.get(spellings, (F.array_position(F.map_keys(fields), name) - 1).cast("int"))
-            return F.when(parsed.isNotNull() & (text != ""), text).otherwise(parsed)
+            return F.when(parsed.isNotNull() & ~text.startswith('"'), text).otherwise(parsed)
 
         return F.transform_values(fields, spelling)
 
     is_respelled = F.exists(F.map_values(fields), lambda parsed: parsed.rlike(_RESPELLED))
-    return F.when(is_respelled, F.transform(F.array(written), restore)[0]).otherwise(fields)
+    restored = F.transform(F.array(_written_values(payload)), restore)[0]
+    return F.when(is_respelled, restored).otherwise(fields)

@@ -108,6 +108,8 @@ def test_payload_values_keep_the_spelling_they_came_with(spark):
         '{"n": "' + '\\"x' * 50_000 + '", "a": 0.10}': {"n": '"x' * 50_000, "a": "0.10"},
         "{}": {},
     }
+    note = '{"é": [' * 100 + "1.0" + "]}" * 100
+    expected[f'{{"n": {note}, "a": 3e9 , "b":\n1.50}}'] = {"n": note, "a": "3e9", "b": "1.50"}
     assert _fields_of(spark, expected) == expected
 
 
