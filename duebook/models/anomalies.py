@@ -17,7 +17,7 @@ from duebook.schema import DIM_VENDOR, FACT_INVOICE, PLATFORMS, REGIONS
 from duebook.sources.tables import read_tables
 from duebook.sources.workspace import materialize
 
-_CHOICES = {"platform": PLATFORMS, "region": REGIONS}
+_CHOICES = {"platform": PLATFORMS, "region": REGIONS, "sign": ("charge", "credit")}
 
 # The weight, in invoices, of what is assumed about a vendor before its own history.
 _PRIOR_INVOICES = 3
@@ -37,11 +37,13 @@ def _measures() -> dict[str, Column]:
 def invoice_anomaly_scores(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
     """Every invoice's surprises, their sum, the largest one's name, and its place in the review.
 
-    The aspects are the amount, the days granted, the days to pay, the platform and the region. An
-    unknown value is no surprise. Invoices without a vendor are compared with each other.
+    The aspects are the amount's size and sign, the days granted, the days to pay, the platform and
+    the region. An unknown value is no surprise. Invoices without a vendor are compared with each
+    other.
     """
-    measured = invoices.withColumns(_measures())
-    profiles = materialize(_vendor_profiles(measured, vendors))
+    sign = F.when(F.col("amount_usd") < 0, "credit").when(F.col("amount_usd") >= 0, "charge")
+    measured = invoices.withColumns(_measures() | {"sign": sign})
+    profiles = materialize(_vendor_profiles(measured, vendors.withColumn("sign", F.lit("charge"))))
     overall = profiles.agg(*(_pooled(name).alias(name) for name in _measures())).first()
 
     rows = lookup(measured, profiles, ["vendor_id"])

@@ -1,5 +1,7 @@
 """How many days of approval time each region, platform and approver level accounts for."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,10 @@ from duebook.operators.bounded import collect_at_most, from_rows
 from duebook.schema import FACT_SLO_LOG
 from duebook.sources.tables import read_table
 
-# The log's allowed values give at most 120 segments. This leaves ample room for new ones.
-MAX_SEGMENTS = 5000
+# Every combination of the values that the log allows, null included.
+_POSSIBLE_SEGMENTS = math.prod(
+    len(field.allowed) + 1 for field in FACT_SLO_LOG.fields if field.name in APPROVAL_SEGMENT
+)
 
 _SCHEMA = "factor string, factor_level string, process_count long, effect_days double"
 
@@ -28,9 +32,9 @@ def approval_delay_effects(log: DataFrame) -> DataFrame:
         .groupBy(*APPROVAL_SEGMENT)
         .agg(F.count("*").alias("approvals"), F.avg("days_to_approve").alias("mean_days"))
     )
-    segments = collect_at_most(per_segment, MAX_SEGMENTS)
+    segments = collect_at_most(per_segment, _POSSIBLE_SEGMENTS)
     if segments is None:
-        raise ValueError(f"the log has over {MAX_SEGMENTS} segments; check its allowed values")
+        raise ValueError("the log breaks its allowed values; audit_stored_tables shows where")
     return from_rows(log.sparkSession, _fit(segments) if segments else [], _SCHEMA)
 
 

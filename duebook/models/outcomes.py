@@ -1,79 +1,92 @@
 """How much of the open exposure will be paid, by an absorbing Markov chain per platform."""
 
-from collections import defaultdict
-from collections.abc import Mapping
-
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.analytics.lifecycle import state_changes
 from duebook.functions.nulls import known
 from duebook.functions.numbers import total
-from duebook.operators.bounded import collect_at_most, from_rows
-from duebook.operators.keyed import null_safe_join
+from duebook.operators.keyed import lookup, null_safe_join, stack
 from duebook.schema import FACT_INVOICE, INVOICE_CHANGES
 from duebook.sources.tables import read_tables
+from duebook.sources.workspace import materialize
 
 OPEN_STATES = ("Approved", "Pending", "Disputed")
 FINAL_STATES = ("Paid", "Rejected", "Deleted")
 
-# The allowed platforms and statuses give 108 kinds of move. The rest is room for misspellings.
-MAX_MOVE_KINDS = 10_000
-
 
 def open_invoice_outcomes(invoices: DataFrame, changes: DataFrame) -> DataFrame:
     """Per platform and open status: the exposure, and the part that is expected to end as paid.
 
     An invoice is taken to leave each state as the platform's invoices have in the change log.
     """
+    exposure = materialize(
+        invoices.filter(F.col("status").isin(*OPEN_STATES))
+        .groupBy("platform", "status")
+        .agg(F.count("*").alias("invoice_count"), total("amount_usd").alias("exposure_usd"))
+    )
     states, _ = state_changes(changes)
-    move_counts = (
-        states.filter(known("prior") & ~F.col("prior.state").isin(*FINAL_STATES))
-        .groupBy("prior.platform", "prior.state", "state")
-        .count()
+    observed = states.filter(known("prior") & ~F.col("prior.state").isin(*FINAL_STATES)).select(
+        "prior.platform", F.col("prior.state").alias("source"), F.col("state").alias("target")
     )
-    counted = collect_at_most(move_counts, MAX_MOVE_KINDS)
-    if counted is None:
-        raise ValueError(f"the log has over {MAX_MOVE_KINDS} kinds of move; check its statuses")
-    moves_on = defaultdict(dict)
-    for platform, source, destination, count in counted:
-        moves_on[platform][source, destination] = count
-    chances = from_rows(
-        invoices.sparkSession,
-        (
-            (platform, state, chance)
-            for platform, moves in moves_on.items()
-            for state, chance in _paid_probabilities(moves).items()
-        ),
-        "platform string, status string, paid_probability double",
+    observed = lookup(observed, exposure.select("platform").distinct(), ["platform"], "left_semi")
+    # A move with a status instead of a source follows that status's invoices through the chain.
+    entries = exposure.select("platform", "status", F.col("status").alias("target"))
+    moves = materialize(_combined(stack([observed, entries]).withColumn("weight", F.lit(1.0))))
+    while not moves.filter(known("source")).isEmpty():
+        moves = _bypass_some_states(moves)
+
+    paid = moves.filter(F.col("target") == "Paid").select(
+        "platform", "status", F.least("weight", F.lit(1.0)).alias("paid_probability")
     )
     return (
-        invoices.filter(F.col("status").isin(*OPEN_STATES))
-        .groupBy("platform", "status")
-        .agg(F.count("*").alias("invoice_count"), total("amount_usd").alias("exposure_usd"))
-        .transform(null_safe_join, chances, ["platform", "status"], "left")
+        lookup(exposure, paid, ["platform", "status"])
         .fillna({"paid_probability": 0.0})
         .withColumn("expected_payout_usd", F.col("exposure_usd") * F.col("paid_probability"))
     )
 
 
-def _paid_probabilities(moves: Mapping[tuple[str, str], int]) -> dict[str, float]:
-    """Solve the chain exactly for the states that can reach Paid, which excludes closed loops."""
-    leading = {"Paid"}
-    while more := {source for source, destination in moves if destination in leading} - leading:
-        leading |= more
-    index = {state: place for place, state in enumerate(sorted(leading - {"Paid"}))}
-    flow, into_paid = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for (source, destination), count in moves.items():
-        if source not in index:
-            continue
-        flow[index[source], index[source]] += count
-        if destination == "Paid":
-            into_paid[index[source]] += count
-        elif destination in index:
-            flow[index[source], index[destination]] -= count
-    return dict(zip(index, np.linalg.solve(flow, into_paid).clip(0, 1).tolist()))
+def _bypass_some_states(moves: DataFrame) -> DataFrame:
+    """One step of state elimination, which solves the chain exactly however many states it has.
+
+    A move into a state is replaced by moves to where that state leads. No two neighbours go in the
+    same step, and the open states, which most moves touch, go last.
+    """
+
+    def turn(name: str) -> Column:
+        state = F.col(name)
+        return F.struct(state.isin(*OPEN_STATES), F.xxhash64(state), state.alias("state"))
+
+    state = ["platform", "source"]
+    inner = moves.filter(known("source"))
+    leaving = inner.groupBy(*state).agg(F.sum("weight").alias("leaving"))
+    targets = leaving.select("platform", F.col("source").alias("target"))
+    waiting = lookup(inner, targets, ["platform", "target"], "left_semi").select(
+        "platform", F.greatest(turn("source"), turn("target")).state.alias("source")
+    )
+    chosen = materialize(lookup(leaving, waiting.distinct(), state, "left_anti"))
+    marked = lookup(moves, chosen, state)
+    exits = marked.filter(known("leaving")).select(
+        "platform",
+        F.col("source").alias("target"),
+        F.col("target").alias("onward"),
+        (F.col("weight") / F.col("leaving")).alias("share"),
+    )
+    rerouted = {
+        "target": F.coalesce("onward", "target"),
+        "weight": F.col("weight") * F.coalesce("share", F.lit(1.0)),
+    }
+    others = null_safe_join(marked.filter(~known("leaving")), exits, ["platform", "target"], "left")
+    return materialize(_combined(others.withColumns(rerouted)), superseding=[moves, chosen])
+
+
+def _combined(moves: DataFrame) -> DataFrame:
+    """Add up equal moves. Staying in a state only delays the outcome, so such moves are dropped."""
+    return (
+        moves.filter(~F.col("source").eqNullSafe(F.col("target")))
+        .groupBy("platform", "status", "source", "target")
+        .agg(F.sum("weight").alias("weight"))
+    )
 
 
 def run_open_invoice_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

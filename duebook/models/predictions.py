@@ -28,7 +28,7 @@ from duebook.sources.workspace import output_folder
 
 USUAL_TERMS_DAYS = 30
 
-# Day counts are held within this range for learning, so that a mistyped year cannot bend the fit.
+# Features are held within this range, so that a mistyped year gets no leverage. Labels are not.
 _PLAUSIBLE_DAYS = 180
 
 
@@ -37,14 +37,15 @@ def _plausible(days: Column) -> Column:
 
 
 def _credit_days() -> Column:
-    return _plausible(F.coalesce(days_granted(), F.lit(USUAL_TERMS_DAYS)))
+    return F.coalesce(days_granted(), F.lit(USUAL_TERMS_DAYS))
 
 
 def _invoice_predictor(
     vendors: DataFrame, label: Column, is_binary: bool, prior_weight: float
 ) -> Predictor:
     terms, enrolled = F.col("payment_terms_days"), F.col("is_discounting_eligible")
-    beyond_terms = _credit_days() - _plausible(terms)
+    credit_days = _plausible(_credit_days())
+    beyond_terms = credit_days - _plausible(terms)
     size_class = F.floor(F.log1p(F.abs("amount_usd")))
     return Predictor(
         label,
@@ -52,8 +53,8 @@ def _invoice_predictor(
         peers=["vendor_id"],
         prior_weight=prior_weight,
         numbers={
-            "credit_days": _credit_days(),
-            "discounted_credit_days": F.when(enrolled, _credit_days()),
+            "credit_days": credit_days,
+            "discounted_credit_days": F.when(enrolled, credit_days),
             "days_beyond_terms": beyond_terms,
             "assumed_days_beyond_terms": F.when(F.col("due_date").isNull(), beyond_terms),
         },
@@ -70,7 +71,7 @@ def late_payment_predictor(vendors: DataFrame) -> Predictor:
 
 def payment_delay_predictor(vendors: DataFrame) -> Predictor:
     """The days from the end of the credit period to the payment; negative if that comes first."""
-    delay = F.when(is_paid(), _plausible(days_to_pay() - _credit_days()))
+    delay = F.when(is_paid(), days_to_pay() - _credit_days())
     return _invoice_predictor(vendors, delay, is_binary=False, prior_weight=1)
 
 

@@ -21,7 +21,10 @@ from duebook.sources.workspace import materialize
 HASHED_FEATURES = 4096
 
 _SOLVER_SETTINGS = {"maxIter": 25, "regParam": 0.002, "tol": 1e-3, "weightCol": "weight"}
+_ROBUST_SETTINGS = {"loss": "huber", "solver": "l-bfgs", "maxIter": 60, "tol": 1e-6}
 _STEPS_PER_LOGIT = 8
+# A track record averages numbers on a scale that is linear up to about here, and then logarithmic.
+_LINEAR_RANGE = 15.0
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,8 @@ class Predictor:
 
     Rows that are alike in label and features are fitted as one weighted row. Keep ``numbers``
     coarse, and the solver iterates over a table that grows far more slowly than the data.
+
+    A number is fitted with the Huber loss, so wild labels need no cap to be harmless.
     """
 
     label: Column
@@ -51,7 +56,7 @@ class Predictor:
         records = materialize(
             examples.groupBy(*self.peers).agg(
                 F.count("*").alias("peer_count"),
-                F.sum("label").alias("peer_sum"),
+                F.sum(self._damped_label()).alias("peer_sum"),
                 F.min("label").alias("lowest"),
                 F.max("label").alias("highest"),
             )
@@ -75,7 +80,7 @@ class Predictor:
         version = saved.head()
         records, mean, fitted = saved.read(version), version.note["mean"], version.note["fitted"]
         if not fitted:
-            return rows.withColumn("estimate", F.lit(mean))
+            return rows.withColumn("estimate", self._undamped(F.lit(mean)))
         if self.is_binary:
             kind, estimate = LogisticRegressionModel, vector_to_array(F.col("probability"))[1]
         else:
@@ -99,14 +104,25 @@ class Predictor:
         weighted = materialize(weighted.select("label", "weight", "features"))
         if self.is_binary:
             return LogisticRegression(**_SOLVER_SETTINGS).fit(weighted)
-        return LinearRegression(solver="l-bfgs", **_SOLVER_SETTINGS).fit(weighted)
+        return LinearRegression(**_SOLVER_SETTINGS | _ROBUST_SETTINGS).fit(weighted)
+
+    def _damped_label(self) -> Column:
+        label = F.col("label")
+        if self.is_binary:
+            return label
+        # Multiples of a power of two add up exactly, in any order.
+        return F.rint(F.asinh(label / _LINEAR_RANGE) * 2**20) / 2**20
+
+    def _undamped(self, record: Column) -> Column:
+        return record if self.is_binary else F.rint(F.sinh(record) * _LINEAR_RANGE)
 
     def _features(self, mean: float, leave_out_own: bool = False) -> dict[str, Column]:
         count, label_sum = F.zeroifnull("peer_count"), F.zeroifnull("peer_sum")
         if leave_out_own:
             # A record that held the row's own label would look far more telling than it is.
-            count, label_sum = count - 1, label_sum - F.col("label")
-        record = (label_sum + self.prior_weight * mean) / (count + self.prior_weight)
+            count, label_sum = count - 1, label_sum - self._damped_label()
+        pulled = (label_sum + self.prior_weight * mean) / (count + self.prior_weight)
+        record = self._undamped(pulled)
         in_steps = F.log(record / (1 - record)) * _STEPS_PER_LOGIT if self.is_binary else record
         numbers = {
             name: F.zeroifnull(value.cast("double"))

@@ -75,6 +75,42 @@ def test_predicted_payment_days_beat_the_due_date(spark, books_dir):
     assert model_error <= 0.8 * due_date_error
 
 
+def test_long_terms_are_predicted_in_full_and_a_mistyped_year_does_no_harm(spark, tmp_path):
+    def invoice(number, vendor, granted, taken):
+        day = SCORING_START + timedelta(1 - number)
+        return {
+            "invoice_id": f"{vendor}{number}",
+            "vendor_id": vendor,
+            "status": "Paid",
+            "invoice_date": day,
+            "due_date": day + timedelta(granted),
+            "paid_date": day + timedelta(taken),
+        }
+
+    rows = [invoice(number, "long", 540, 540) for number in range(60)]
+    rows += [invoice(number, "usual", 30, 33 + number % 5) for number in range(200)]
+    rows += [invoice(200, "usual", 30, 36_500)]
+    data_dir = write_tables(tmp_path, {FACT_INVOICE: rows, DIM_VENDOR: []})
+    scored = predictions.run_days_to_pay_model(spark, data_dir).drop("actual_days")
+    expected = {"long0": 540, "long1": 540, "usual0": 35, "usual1": 35}
+    assert dict(scored.collect()) == pytest.approx(expected, abs=3)
+
+
+def test_junk_in_the_log_neither_stops_nor_bends_the_chain(spark):
+    def log(*paths):
+        return [
+            dict(change_id=9 * n + step, invoice_id=str(n), platform=platform, status=status)
+            for n, (platform, *statuses) in enumerate(paths)
+            for step, status in enumerate(statuses)
+        ]
+
+    real = [("Coupa", "Pending", "typo", "Paid"), ("Coupa", "Pending", "Pending", "Rejected")]
+    junk = [(f"junk {number}", "Pending", "Paid") for number in range(10_001)]
+    invoices = frame(spark, FACT_INVOICE, [{"platform": "Coupa", "status": "Pending"}])
+    outcome = open_invoice_outcomes(invoices, frame(spark, INVOICE_CHANGES, log(*real, *junk)))
+    assert as_text(outcome.select("platform", "paid_probability")) == ["Coupa 0.5"]
+
+
 @pytest.mark.parametrize("job", PREDICTION_JOBS)
 def test_later_outcomes_do_not_leak_into_predictions(spark, awkward_dir, tmp_path, job):
     def erased(table, dated_by, *outcome):
@@ -307,10 +343,11 @@ def test_planted_anomalies_lead_the_review_with_their_reason(spark):
         "payment": {"paid_date": day - timedelta(20)},
         "platform": {"platform": "Other"},
         "region": {"region": "APAC"},
+        "sign": {"amount_usd": -150},
     }
     rows += [rows[0] | {"invoice_id": reason} | change for reason, change in planted.items()]
     ranked = invoice_anomaly_scores(frame(spark, FACT_INVOICE, rows), frame(spark, DIM_VENDOR, []))
-    leading = ranked.filter("review_position <= 5").select("invoice_id", "main_reason")
+    leading = ranked.filter("review_position <= 6").select("invoice_id", "main_reason")
     assert dict(leading.collect()) == {reason: reason for reason in planted}
 
 
