@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from duebook.session import build_session
 from duebook.sources.formats import FORMATS
-from duebook.sources.versioned import store
+from duebook.sources.published import publish
 
 _AREAS = ("analytics", "drilldown", "models", "plans", "quality", "reports", "sources", "streaming")
 _PACKAGES = tuple(f"duebook.{area}" for area in _AREAS)
@@ -78,6 +78,6 @@ def main(argv: Sequence[str] | None = None, packages: Sequence[str] = _PACKAGES)
     job, path, file_format = (options.pop(name) for name in ("job", "save", "format"))
     result = job(build_session(), **options)
     if path:
-        store(result, path, file_format=file_format)
+        publish(result, path, file_format)
     else:
         result.show(truncate=False)

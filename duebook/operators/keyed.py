@@ -6,10 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.bounded import collect_at_most
 from duebook.session import shuffle_partitions, splits_skewed_joins
 
 # At most this many keys are salted, at most this many ways, which bounds the copied table rows.
 MAX_SALTS = 2048
+# More keys than this would fall into most pages of a file anyway.
+_MAX_PUSHED_KEYS = 1000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -40,6 +43,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return null_safe_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have a value in the one column of ``keys``.
+
+    A few keys are also handed to the scan, which then skips most of a file that is sorted by them.
+    """
+    (key,) = keys.schema
+    few = collect_at_most(keys.select(F.col(key.name).cast("string")), _MAX_PUSHED_KEYS)
+    if few is not None:
+        values = {value for (value,) in few}
+        listed = [F.lit(value).cast(key.dataType) for value in values - {None}]
+        column = F.col(key.name)
+        rows = rows.filter(column.isin(listed) | (column.isNull() & F.lit(None in values)))
+    return lookup(rows, keys.distinct(), [key.name], "left_semi")
+
+
 def last_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
     """Keep each key's last row in ``order``. Each task reduces its own rows before the shuffle."""
     others = [name for name in rows.columns if name != key]

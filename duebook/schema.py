@@ -156,6 +156,17 @@ BUDGET_LINES = Table(
     ),
 )
 
+CASH_LINES = Table(
+    "cash_lines",
+    (
+        Field("cash_line_id", LONG, required=True),
+        Field("cash_account", TEXT),
+        Field("region", TEXT),
+        Field("cash_date", DATE),
+        Field("available_usd", AMOUNT),
+    ),
+)
+
 # A record or a change may be delivered again; rows that share its id are identical.
 _DELIVERY = (Field("record_id", LONG), Field("batch_id", LONG), Field("received_at", INSTANT))
 _CHANGE = (
@@ -176,3 +187,4 @@ FEEDS = (VENDOR_FEED, INVOICE_FEED, SLO_FEED)
 
 INVOICE_CHANGES = Table("invoice_changes", _CHANGE + FACT_INVOICE.fields)
 VENDOR_CHANGES = Table("vendor_changes", _CHANGE + DIM_VENDOR.fields)
+CHANGE_LOGS = {DIM_VENDOR: VENDOR_CHANGES, FACT_INVOICE: INVOICE_CHANGES}

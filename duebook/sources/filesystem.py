@@ -20,6 +20,24 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in storage.listStatus(location)]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    storage, location = _open(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    storage, location = _open(spark, path)
+    if exists(spark, new_path) or not storage.rename(location, _open(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that one file's footer names. Asking Spark for them would start a job."""
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _open(spark, path)[1])
+    return [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder. Only for those that the caller has itself made, in this run."""
     storage, location = _open(spark, path)

@@ -1,36 +1,42 @@
-"""Tables with one row per key that take updates without being rewritten each time."""
+"""Tables with one row per key, on which an update costs in proportion to its own size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from duebook.operators.keyed import last_per_key, lookup
+from duebook.operators.keyed import last_per_key, matching, null_safe_join
 from duebook.sources.versioned import Version, VersionedTable
 
-MAX_PARTS = 16
-
 
 class MergedTable:
     """Keeps, of all rows ever merged in, each key's last in ``order``.
 
     A merge writes only its own rows, and reads settle between the writes. So merging the same rows
-    twice, or in another sequence, gives the same table. After ``MAX_PARTS`` writes they are folded
-    into one.
+    twice, or in another sequence, gives the same table. Files are sorted by ``found_by``, the key
+    unless given, so that reading a few of its values skips nearly all rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[Column | str]):
-        self.versions = VersionedTable(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        order: Sequence[Column | str],
+        found_by: str | None = None,
+    ):
+        self.versions = VersionedTable(spark, path, sorted_by=found_by or key)
         self.key = key
         self.order = order
 
-    def merge(self, rows: DataFrame) -> Version:
-        return self.merge_onto(self.versions.head(), rows)
+    def merge(self, rows: DataFrame, note: dict | None = None) -> Version:
+        return self.merge_onto(self.versions.head(), rows, note)
 
-    def merge_onto(self, base: Version | None, rows: DataFrame) -> Version:
+    def merge_onto(
+        self, base: Version | None, rows: DataFrame, note: dict | None = None
+    ) -> Version:
         """Commit ``base`` plus ``rows``, leaving out any version written since ``base``."""
-        if base and len(base.parts) >= MAX_PARTS:
-            base = self.versions.write(self.read(base))
-        return self.versions.write(last_per_key(rows, self.key, self.order), onto=base)
+        base = self.versions.compacted(base, self._settle)
+        return self.versions.write(self._settle(rows), onto=base, note=note)
 
     def added_by(self, version: Version) -> DataFrame:
         """The rows of the merge that made ``version``."""
@@ -41,13 +47,17 @@ class MergedTable:
         version = version or self.versions.head()
         rows = self.versions.read(version)
         if only is not None:
-            return last_per_key(lookup(rows, only, only.columns, "left_semi"), self.key, self.order)
+            return self._settle(matching(rows, only))
         first, *later = version.parts
         if not later:
             return rows
         # The first write holds most rows. Only those that later writes touch need to be settled.
         bulk, updates = (self.versions.read_parts(version, *parts) for parts in ([first], later))
-        touched = updates.select(self.key)
-        contested = bulk.join(touched, self.key, "left_semi").unionByName(updates)
-        settled = last_per_key(contested, self.key, self.order)
-        return bulk.join(touched, self.key, "left_anti").unionByName(settled).select(*rows.columns)
+        contested, untouched = (
+            null_safe_join(bulk, updates.select(self.key), [self.key], how)
+            for how in ("left_semi", "left_anti")
+        )
+        return untouched.union(self._settle(contested.union(updates)))
+
+    def _settle(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.key, self.order)

@@ -1,13 +1,18 @@
-"""The declared tables of a data folder. Schemas are always declared, never inferred."""
+"""The declared tables of a data folder. Types are always declared, never inferred."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import starmap
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from duebook.schema import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, Table
+from duebook.schema import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, TEXT, Table
 from duebook.sources import filesystem
 from duebook.sources.formats import FORMATS
+from duebook.sources.published import is_published
 from duebook.sources.versioned import VersionedTable, store
 from duebook.sources.workspace import output_folder
 
@@ -36,18 +41,47 @@ def _with_computed(rows: DataFrame, table: Table) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read the table that a job wrote to ``<data_dir>/<name>``, or else ``<name>.<format>``.
 
-    So one job's output folder can be the next job's data folder.
+    So one job's output folder can be the next job's data folder. A column that the files leave out
+    takes its default, as does a field that a JSON line leaves out; an explicit null stays null.
     """
     written = VersionedTable(spark, f"{data_dir}/{table.name}")
     if version := written.head():
         return written.read(version)
-    for name, file_format in FORMATS.items():
-        if filesystem.exists(spark, path := f"{data_dir}/{table.name}.{name}"):
-            rows = spark.read.load(path, name, table.source_schema, **file_format.read_options)
-            return _with_computed(rows, table)
+    if is_published(spark, written.path):
+        return _read_files(spark, written.path, "parquet", table)
+    for name in FORMATS:
+        if filesystem.exists(spark, path := f"{written.path}.{name}"):
+            return _read_files(spark, path, name, table)
     raise FileNotFoundError(f"{data_dir} has no table {table.name}")
 
 
+def _read_files(spark: SparkSession, path: str, file_format: str, table: Table) -> DataFrame:
+    options, schema = FORMATS[file_format].read_options, table.source_schema
+    defaults = {field.name: field.default for field in table.supplied if field.default is not None}
+    rows = spark.read.load(path, file_format, schema, **options)
+    if not defaults or not (files := rows._jdf.inputFiles()):
+        return _with_computed(rows, table)
+    if file_format == "parquet":
+        if set(defaults) <= set(filesystem.parquet_columns(spark, unquote(files[0]))):
+            return _with_computed(rows, table)
+
+    if file_format == "json":
+        lines = spark.read.text(path).filter(F.trim("value") != "")
+        parsed = F.inline(F.array(F.from_json("value", schema, options)))
+        rows = lines.select(parsed, F.json_object_keys("value").alias("_given"))
+        for name, default in defaults.items():
+            given = F.when(F.array_contains("_given", name), F.col(name))
+            rows = rows.withColumn(name, given.otherwise(default))
+        return conform(rows, table)
+
+    present = spark.read.load(path, file_format, mergeSchema=True, **options).columns
+    present = [name.lower() for name in present]
+    if missing := [f.name for f in table.supplied if f.required and f.name not in present]:
+        raise ValueError(f"{path} lacks the required columns {missing}")
+    found = [schema[name] if name in schema.names else StructField(name, TEXT) for name in present]
+    return conform(spark.read.load(path, file_format, StructType(found), **options), table)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return [read_table(spark, data_dir, table) for table in tables]
 
@@ -63,24 +97,17 @@ def write_table(
     return store(conform(rows, table), f"{output_dir}/{table.name}", partition_by)
 
 
-def extend_table(
-    stored: DataFrame, added: DataFrame, output_dir: str, table: Table, note: dict | None = None
-) -> None:
-    """Make the table in ``output_dir`` hold the stored and the added rows, in one commit.
-
-    If ``stored`` was read from that very table, only the added rows are written.
-    """
-    target = VersionedTable(stored.sparkSession, f"{output_dir}/{table.name}")
-    if (head := target.head()) and stored.sameSemantics(target.read(head)):
-        target.write(conform(added, table), onto=head, note=note)
-    else:
-        target.write(conform(stored, table).union(conform(added, table)), note=note)
+def fingerprints(*tables: DataFrame) -> list[str]:
+    """A checksum of each table's rows, in any order, by which a resumed job knows its input."""
 
+    def hashed(number: int, rows: DataFrame) -> DataFrame:
+        # The hash skips nulls, so it also has to be told where they are.
+        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        return rows.select(F.lit(number).alias("table"), row_hash.cast("decimal(20,0)").alias("n"))
 
-def fingerprint(rows: DataFrame) -> str:
-    """A checksum of the rows, in any order, by which a resumed job recognises its input."""
-    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
-    return "{}:{}".format(*rows.agg(F.count("*"), checksum).first())
+    hashes = reduce(DataFrame.union, starmap(hashed, enumerate(tables)))
+    sums = dict(hashes.groupBy("table").agg(F.sum("n")).collect())
+    return [str(sums.get(number, 0)) for number in range(len(tables))]
 
 
 def run_dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:

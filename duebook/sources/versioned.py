@@ -12,16 +12,20 @@ Nothing is ever deleted, and a table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from duebook.sources import filesystem
 from duebook.sources.formats import FORMATS
 
+MAX_PARTS = 16
+# Parquet skips sorted rows page by page, so small pages keep a search for a few keys cheap.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -36,9 +40,10 @@ class Version:
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None):
         self.spark = spark
         self.path = path
+        self.sorted_by = sorted_by
 
     def head(self) -> Version | None:
         """The newest version, or None if nothing was committed yet."""
@@ -79,19 +84,32 @@ class VersionedTable:
         *,
         onto: Version | None = None,
         partition_by: Sequence[str] = (),
+        split_by: Column | None = None,
         file_format: str = "parquet",
         note: dict | None = None,
     ) -> Version:
-        """Commit a version that holds just ``rows``, or adds them to ``onto`` in its layout."""
+        """Commit a version that holds just ``rows``, or adds them to ``onto`` in its layout.
+
+        Each value of ``split_by`` becomes a part of its own, which a later version can leave out.
+        """
         if onto:
             partition_by, file_format = onto.partition_by, onto.file_format
         head = self.head()
-        part = f"data-{uuid.uuid4().hex}"
-        writer = rows.write.format(file_format).options(**FORMATS[file_format].write_options)
-        writer.partitionBy(*partition_by).save(f"{self.path}/{part}")
+        folder = f"data-{uuid.uuid4().hex}"
+        writer = rows.write.partitionBy(*partition_by)
+        if split_by is not None:
+            split = rows.withColumn("part", split_by).hint("rebalance", "part")
+            writer = split.write.partitionBy("part")
+        elif self.sorted_by:
+            writer = rows.sortWithinPartitions(self.sorted_by).write.options(**_SMALL_PAGES)
+        writer.save(f"{self.path}/{folder}", file_format, **FORMATS[file_format].write_options)
+        parts = [folder]
+        if split_by is not None:
+            names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
+            parts = [f"{folder}/{name}" for name in names if name.startswith("part=")] or parts
         version = Version(
             number=head.number + 1 if head else 1,
-            parts=[*onto.parts, part] if onto else [part],
+            parts=[*onto.parts, *parts] if onto else parts,
             schema=rows.schema.jsonValue(),
             partition_by=list(partition_by),
             file_format=file_format,
@@ -101,6 +119,22 @@ class VersionedTable:
         filesystem.publish_text(self.spark, self._commit_file(version.number), commit)
         return version
 
+    def compacted(
+        self, version: Version | None, settle: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> Version | None:
+        """The version with its newest parts folded into one, once it has ``MAX_PARTS``.
+
+        An older part joins the fold only if the newer ones make up half its size, so small writes
+        never cause a large one.
+        """
+        if not version or len(version.parts) < MAX_PARTS:
+            return version
+        sizes = [filesystem.size(self.spark, f"{self.path}/{part}") for part in version.parts]
+        kept = next((n for n, size in enumerate(sizes) if size <= 2 * sum(sizes[n + 1 :])), -2)
+        folded = settle(self.read_parts(version, *version.parts[kept:]))
+        older = replace(version, parts=version.parts[:kept])
+        return self.write(folded, onto=older, note=version.note)
+
     def superseded_folders(self) -> list[str]:
         """The data folders that the newest version does not use, for a retention policy to expire.
 

@@ -104,6 +104,14 @@ class _Maker:
             "approver_type": self.pick(schema.APPROVERS[:2]),
         }
 
+    def cash_line(self, key: int) -> dict:
+        return {
+            "cash_line_id": key,
+            "region": self.pick(schema.REGIONS),
+            "cash_date": self.later(FEED_START.date(), -1, 0, 6, 7),
+            "available_usd": self.amount(),
+        }
+
     def budget_line(self, key: int) -> dict:
         return {
             "budget_line_id": key,
@@ -188,4 +196,5 @@ def awkward_books(seed: int) -> dict[schema.Table, list[dict]]:
         schema.SLO_FEED: make.feed(schema.SLO_FEED, make.approval, "P1"),
         schema.INVOICE_CHANGES: make.changes(make.invoice, changed_invoices, 600),
         schema.VENDOR_CHANGES: make.changes(make.vendor, [*make.vendor_ids, "V98", "V99"], 150),
+        schema.CASH_LINES: [make.cash_line(number) for number in range(60)],
     }

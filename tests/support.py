@@ -1,11 +1,13 @@
 """Building small tables and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 from unittest import mock
 
 import duckdb
@@ -24,6 +26,7 @@ INPUT_TABLES = (
     schema.FACT_INVOICE,
     schema.FACT_SLO_LOG,
     schema.BUDGET_LINES,
+    schema.CASH_LINES,
     *schema.FEEDS,
     schema.INVOICE_CHANGES,
     schema.VENDOR_CHANGES,
@@ -124,7 +127,7 @@ def stopped_before_commit(table_name: str) -> Iterator[None]:
     publish = filesystem.publish_text
 
     def publish_or_stop(spark, path, text):
-        if f"/{table_name}/_commits/" in path:
+        if f"/{table_name}/_commits/" in path or f"/_history/{table_name}/" in path:
             raise OSError("simulated stop")
         publish(spark, path, text)
 
@@ -133,6 +136,25 @@ def stopped_before_commit(table_name: str) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block, the Spark ``jobs`` that it ran, and their ``rows_read`` and written."""
+    context, group, cost = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield cost
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stage_ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in stage_ids if tracker.getStageInfo(stage)]
+    cost.jobs = len(jobs)
+    cost.rows_read = sum(stage.inputRecords() for stage in stages)
+    cost.rows_written = sum(stage.outputRecords() for stage in stages)
+
+
 def physical_plan(result: DataFrame) -> str:
     plan = result._jdf.queryExecution().executedPlan().toString()
     return plan.split("\n+- == Initial Plan ==")[0]

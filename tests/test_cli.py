@@ -4,7 +4,6 @@ from decimal import Decimal
 import pytest
 
 from duebook import cli
-from duebook.sources.versioned import VersionedTable
 from duebook.sql_text import load_sql
 from tests.support import assert_matches_sql
 
@@ -19,10 +18,11 @@ def _parse(*arguments):
 
 
 def test_a_result_is_saved_in_the_chosen_format(spark, awkward_dir, tmp_path):
-    options = ["--as-of", "2024-06-30", "--save", str(tmp_path), "--format", "csv"]
-    cli.main(["invoice_aging", "--data", awkward_dir, *options])
-    assert list(tmp_path.glob("data-*/*.csv"))
-    saved = VersionedTable(spark, str(tmp_path)).read()
+    options = ["--as-of", "2024-06-30", "--save", f"{tmp_path}/aging", "--format", "csv"]
+    for _ in range(2):
+        cli.main(["invoice_aging", "--data", awkward_dir, *options])
+    columns = cli.find_jobs()["invoice_aging"](spark, awkward_dir).schema
+    saved = spark.read.csv(f"{tmp_path}/aging", columns, header=True, recursiveFileLookup=True)
     assert_matches_sql(saved, awkward_dir, load_sql("invoice_aging"))
 
 

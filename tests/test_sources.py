@@ -5,12 +5,14 @@ from decimal import Decimal
 from itertools import product
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from duebook.operators.bounded import from_rows
 from duebook.schema import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG
-from duebook.sources import filesystem, merged
+from duebook.sources import filesystem, merged, versioned
 from duebook.sources.formats import FORMATS
+from duebook.sources.published import publish
 from duebook.sources.tables import conform, read_table, write_table
 from duebook.sources.versioned import VersionedTable, store
 from duebook.sources.workspace import SETTING, materialize, shared_folder
@@ -67,7 +69,7 @@ def test_a_commit_is_never_overwritten(spark, tmp_path):
 
 
 def test_merges_settle_by_order_and_are_folded_together(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merged, "MAX_PARTS", 2)
+    monkeypatch.setattr(versioned, "MAX_PARTS", 2)
     table = merged.MergedTable(spark, str(tmp_path), "k", ["at"])
     for rows in ([("a", 5), ("b", 1)], [("a", 2), ("b", 3)], [("c", 1), ("b", 3)], [("a", 4)]):
         assert len(table.merge(from_rows(spark, rows, "k string, at int")).parts) <= 2
@@ -85,6 +87,39 @@ def test_defaults_fill_absent_columns_but_not_explicit_nulls(spark):
     assert vendor.first().is_discounting_eligible is False
 
 
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_files_that_omit_a_column_are_read_with_its_default(spark, tmp_path, file_format):
+    def read(folder, table, row, columns):
+        path = f"{tmp_path}/{folder}/{table.name}.{file_format}"
+        options = FORMATS[file_format].write_options
+        from_rows(spark, [row], columns).write.save(path, file_format, **options)
+        return read_table(spark, f"{tmp_path}/{folder}", table).first()
+
+    given = "days_to_approve int, process_id string"
+    omitted = read("left out", FACT_SLO_LOG, (3, "P1"), given)
+    assert (omitted.slo_target_days, omitted.slo_met) == (7, True)
+    null = read("null", FACT_SLO_LOG, (3, "P1", None), f"{given}, slo_target_days int")
+    assert (null.slo_target_days, null.slo_met) == (None, False)
+    vendor = read("left out", DIM_VENDOR, ("V1", "Acme"), "vendor_id string, vendor_name string")
+    assert vendor.is_discounting_eligible is False
+
+
+def test_a_published_folder_holds_one_whole_edition(spark, tmp_path):
+    path = f"{tmp_path}/numbers"
+    publish(spark.range(2), path)
+    with stopped_before_commit("numbers"):
+        publish(spark.range(5), path)
+    assert len(pq.read_table(path)) == 2
+    publish(spark.range(3), path)
+    assert len(pq.read_table(path)) == spark.read.parquet(path).count() == 3
+
+
+def test_publishing_leaves_a_foreign_folder_alone(spark, tmp_path):
+    (tmp_path / "letter.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), str(tmp_path))
+
+
 def test_an_output_folder_is_a_data_folder(spark, awkward_dir, tmp_path):
     invoices = read_table(spark, awkward_dir, FACT_INVOICE)
     write_table(invoices, str(tmp_path), FACT_INVOICE, partition_by=["status"])
@@ -118,7 +153,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    on_one_machine = {"spark.sql.warehouse.dir": "file:/warehouse"}
     with pytest.raises(RuntimeError, match=SETTING):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(SimpleNamespace(conf=on_one_machine, sparkContext=context))
     named = SimpleNamespace(conf={SETTING: "hdfs:///shared"}, sparkContext=context)
     assert shared_folder(named) == "hdfs:///shared"
