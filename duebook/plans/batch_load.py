@@ -1,23 +1,16 @@
 """Loading invoice uploads as all-or-nothing inserts, as if they were tried one after another."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
-from itertools import count
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.bounded import collect_at_most, from_rows
 from duebook.operators.keyed import lookup, stack
-from duebook.quality.validation import accepted_rows, is_accepted, validate
+from duebook.plans.deliveries import Delivery
+from duebook.quality.validation import accepted_rows, is_accepted, rejected_records, validate
 from duebook.schema import DIM_VENDOR, FACT_INVOICE, INVOICE_FEED, Table
-from duebook.sources.tables import extend_table, read_by_table, read_table
-from duebook.sources.workspace import materialize, output_folder
-
-# A long chain of overlapping batches yields only two of them per pass. When conflicts outlast this
-# many passes and few enough claims are left, the rest of the chain is walked directly.
-PASSES_BEFORE_WALK = 4
-MAX_WALKED_CLAIMS = 200_000
+from duebook.sources.tables import read_by_table, read_table
+from duebook.sources.workspace import materialize, output_folder, scratch_scope
 
 
 def load_whole_batches(
@@ -27,16 +20,25 @@ def load_whole_batches(
 
     A batch commits if none of its records is bad and no earlier committed batch holds one of its
     invoice ids. A refused batch blocks nothing, so its mended resend can commit. All committed
-    batches are stored in a single version of the table.
+    batches are stored in a single version of the table, and the bad records in
+    ``invoice_batches_quarantine``. A delivery that the table holds already gets its saved report.
     """
-    verdicts = validate(records, INVOICE_FEED, stored, unique_within=["batch_id"])
-    with_bad_record = verdicts.filter(~is_accepted()).select("batch_id").distinct()
-    clean = lookup(verdicts, with_bad_record, ["batch_id"], "left_anti")
-    beaten = _beaten_batches(clean.select("batch_id", "key_value"))
-    refused = materialize(stack([with_bad_record, *beaten]))
-    committed = lookup(verdicts, refused, ["batch_id"], "left_anti")
-    extend_table(stored[FACT_INVOICE], accepted_rows(committed), output_dir, FACT_INVOICE)
+    delivery = Delivery(records, INVOICE_FEED, stored, output_dir, name="invoice_batches")
+    if (earlier := delivery.earlier_outcomes()) is not None:
+        return earlier
+    with scratch_scope():
+        verdicts = materialize(validate(records, INVOICE_FEED, stored, unique_within=["batch_id"]))
+        with_bad_record = verdicts.filter(~is_accepted()).select("batch_id").distinct()
+        clean = lookup(verdicts, with_bad_record, ["batch_id"], "left_anti")
+        beaten = _beaten_batches(clean.select("batch_id", "key_value"))
+        refused = materialize(stack([with_bad_record, beaten]))
+        committed = lookup(verdicts, refused, ["batch_id"], "left_anti")
+        report = delivery.save_outcomes(_report(verdicts, committed))
+        delivery.commit(accepted_rows(committed), rejected_records(verdicts))
+    return report
+
 
+def _report(verdicts: DataFrame, committed: DataFrame) -> DataFrame:
     holders = committed.select("key_value", F.col("batch_id").alias("holder"))
     return (
         lookup(verdicts, holders, ["key_value"])
@@ -50,43 +52,41 @@ def load_whole_batches(
     )
 
 
-def _beaten_batches(claims: DataFrame) -> list[DataFrame]:
-    """The batches that lose a key to an earlier committed batch, one DataFrame per pass.
+def _beaten_batches(claims: DataFrame) -> DataFrame:
+    """The batches that lose a key to an earlier committed batch.
 
     A batch that is first in line for all of its keys commits, and all batches behind it lose.
-    Without the losers' claims, further batches are first in line, until no key is contested.
+    Without the losers' claims, further batches are first in line, until no key is contested. A
+    chain of batches that each overlap the next takes one pass for every two of them.
     """
-    beaten = []
-    for passes_done in count():
-        lines = (
-            claims.groupBy("key_value")
-            .agg(F.min("batch_id").alias("first"), F.count("*").alias("claimants"))
-            .filter(F.col("claimants") > 1)
-        )
-        contested = materialize(lookup(claims, lines, ["key_value"], "inner"))
-        if contested.isEmpty():
-            return beaten
-        if passes_done >= PASSES_BEFORE_WALK:
-            if remaining := collect_at_most(contested, MAX_WALKED_CLAIMS):
-                return [*beaten, from_rows(claims.sparkSession, _walk(remaining), "batch_id long")]
+    beaten = claims.select("batch_id").limit(0)
+    contested = materialize(lookup(claims, _lines(claims), ["key_value"], "inner"))
+    while not contested.isEmpty():
         behind = contested.filter(F.col("batch_id") != F.col("first"))
         undecided = behind.select(F.col("batch_id").alias("first")).distinct()
         losers = lookup(behind, undecided, ["first"], "left_anti").select("batch_id").distinct()
-        beaten.append(losers)
-        claims = lookup(contested.select(*claims.columns), losers, ["batch_id"], "left_anti")
+        beaten = materialize(beaten.union(losers), superseding=[beaten])
+        claims = lookup(contested.drop("first"), beaten, ["batch_id"], "left_anti")
+        still_contested = lookup(claims, _lines(claims), ["key_value"], "inner")
+        contested = materialize(still_contested, superseding=[contested])
+    return beaten
 
 
-def _walk(claims: Iterable[Row]) -> list[tuple[int]]:
-    keys_of = defaultdict(set)
-    for claim in claims:
-        keys_of[claim.batch_id].add(claim.key_value)
-    held, losers = set(), []
-    for batch_id in sorted(keys_of):
-        if held.isdisjoint(keys_of[batch_id]):
-            held |= keys_of[batch_id]
-        else:
-            losers.append((batch_id,))
-    return losers
+def _lines(claims: DataFrame) -> DataFrame:
+    """Contested keys and who is ``first`` for them. One key stands for all with its claimants."""
+    checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "batch_id")) for seed in (0, 1)]
+    return (
+        claims.groupBy("key_value")
+        .agg(
+            F.min("batch_id").alias("first"),
+            F.max("batch_id").alias("last"),
+            F.struct(*checksums).alias("claimants"),
+        )
+        .filter(F.col("first") < F.col("last"))
+        .groupBy("first", "claimants")
+        .agg(F.min("key_value").alias("key_value"))
+        .drop("claimants")
+    )
 
 
 def run_load_invoice_batches_strict(

@@ -1,20 +1,20 @@
 """Loading feeds into the star schema: validate, quarantine, then write the table.
 
-A load commits the stored rows and the accepted ones as one new version of the table, so running it
-again stores no row twice. With the data folder as its output folder it works in place, and writes
-only the accepted rows.
+A load commits the stored rows and the accepted ones as one new version of the table. With the data
+folder as its output folder it works in place, and writes only the accepted rows. Running it again
+stores nothing, and returns the outcomes that the first run saved.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.changes import is_insert
 from duebook.functions.numbers import total
 from duebook.operators.keyed import stack
+from duebook.plans.deliveries import Delivery
 from duebook.quality.validation import accepted_rows, is_accepted, rejected_records, validate
 from duebook.schema import (
     AMOUNT,
@@ -33,9 +33,8 @@ from duebook.schema import (
     Table,
 )
 from duebook.session import run_together
-from duebook.sources.tables import conform, extend_table, fingerprint, read_by_table, read_table
-from duebook.sources.versioned import VersionedTable, store
-from duebook.sources.workspace import materialize, output_folder
+from duebook.sources.tables import conform, read_by_table, read_table
+from duebook.sources.workspace import materialize, output_folder, scratch_scope
 
 OnViolation = Literal["quarantine", "fail"]
 
@@ -54,43 +53,6 @@ class ConstraintViolation(ValueError):
     """A load that was to fail on bad records met one, and wrote nothing."""
 
 
-@dataclass(frozen=True)
-class Load:
-    """A validated feed that is ready to be written."""
-
-    feed: Feed
-    stored_rows: DataFrame
-    verdicts: DataFrame
-
-    def write(self, output_dir: str, note: dict | None = None) -> None:
-        """Store the quarantine and then the table, whose commit marks the load as done."""
-        store(rejected_records(self.verdicts), f"{output_dir}/{self.feed.name}_quarantine")
-        accepted = accepted_rows(self.verdicts)
-        extend_table(self.stored_rows, accepted, output_dir, self.feed.target, note)
-
-    def counts(self) -> dict[str, int]:
-        accepted, rejected = self.verdicts.agg(
-            F.count_if(is_accepted()), F.count_if(~is_accepted())
-        ).first()
-        before = self.stored_rows.count()
-        return {"rows_before": before, "accepted_count": accepted, "rejected_count": rejected}
-
-    def outcomes(self) -> DataFrame:
-        """Each record's violations, and the row that it became if it has none."""
-        values = [
-            F.when(is_accepted(), field.computed()).alias(field.name)
-            if field.computed
-            else field.name
-            for field in self.feed.target.fields
-        ]
-        shown = ("record_id", "violations")
-        return self.verdicts.select(*shown, "row.*").select(*shown, *values)
-
-
-def prepare_load(records: DataFrame, feed: Feed, stored: Mapping[Table, DataFrame]) -> Load:
-    return Load(feed, stored[feed.target], validate(records, feed, stored))
-
-
 def load_feed(
     records: DataFrame,
     feed: Feed,
@@ -101,33 +63,45 @@ def load_feed(
     """Add a feed's valid records to its table, and return what became of each record.
 
     ``stored`` holds the table and its parents as they are before the load. Rejected records go to
-    ``<feed>_quarantine`` with their raw values, unless they are to fail the whole load.
+    ``<feed>_quarantine`` with their raw values, unless they are to fail the whole load. If the
+    table holds this delivery already but its parents have changed, its rejects are judged again.
     """
     if on_violation not in ("quarantine", "fail"):
         raise ValueError(f"on_violation must be 'quarantine' or 'fail', not {on_violation!r}")
-    load = prepare_load(records, feed, stored)
-    if on_violation == "fail" and (example := rejected_records(load.verdicts).first()):
+    delivery = Delivery(records, feed, stored, output_dir)
+    settled = []
+    if (earlier := delivery.earlier_outcomes()) is not None:
+        if not delivery.parents_changed():
+            return _outcomes(_checked(earlier, feed, on_violation), feed.target)
+        records = rejected_records(earlier).drop("violations")
+        settled = [earlier.filter(is_accepted()).withColumn("is_new", F.lit(False))]
+    with scratch_scope():
+        judged = _checked(validate(records, feed, stored), feed, on_violation)
+        verdicts = stack([judged.withColumn("is_new", F.lit(True)), *settled])
+        verdicts = delivery.save_outcomes(verdicts)
+    delivery.commit(accepted_rows(verdicts.filter("is_new")), rejected_records(verdicts))
+    return _outcomes(verdicts, feed.target)
+
+
+def _checked(verdicts: DataFrame, feed: Feed, on_violation: OnViolation) -> DataFrame:
+    if on_violation == "fail" and (example := rejected_records(verdicts).first()):
         raise ConstraintViolation(f"{feed.name} breaks the rules of {feed.target.name}: {example}")
-    load.write(output_dir)
-    return load.outcomes()
+    return verdicts
 
 
-def load_once(
-    records: DataFrame, feed: Feed, stored: Mapping[Table, DataFrame], output_dir: str
-) -> DataFrame:
-    """Load a feed unless the table's last commit was its load, and return the reconciling row."""
-    table = VersionedTable(records.sparkSession, f"{output_dir}/{feed.target.name}")
-    delivery = fingerprint(records)
-    if not (head := table.head()) or head.note.get("delivery") != delivery:
-        load = prepare_load(records, feed, stored)
-        load.write(output_dir, note={"delivery": delivery, "counts": load.counts()})
-    counts = table.head().note["counts"]
-    return table.read().agg(
-        F.lit(feed.target.name).alias("table_name"),
-        *(F.lit(count).cast(LONG).alias(name) for name, count in counts.items()),
-        F.count("*").alias("rows_after"),
-        total(F.col(CONTROL_COLUMNS[feed.target]).cast(AMOUNT)).alias("control_total"),
-    )
+def _outcomes(verdicts: DataFrame, table: Table) -> DataFrame:
+    """Each record's violations, and the row that it became if it has none."""
+    values = [
+        F.when(is_accepted(), field.computed()).alias(field.name) if field.computed else field.name
+        for field in table.fields
+    ]
+    shown = ("record_id", "violations")
+    return verdicts.select(*shown, "row.*").select(*shown, *values)
+
+
+def control_total(table: Table) -> Column:
+    """Aggregate: the sum that ties a loaded table out."""
+    return total(F.col(CONTROL_COLUMNS[table]).cast(AMOUNT))
 
 
 def insert_rows(
@@ -203,15 +177,25 @@ def run_load_star_schema(
 ) -> DataFrame:
     """Load all three feeds, and return the counts that reconcile each table with its feed.
 
-    Vendors come first, so that invoices may name one that has just been accepted. A rerun skips
-    the feeds that are in already.
+    Vendors come first, so that invoices may name one that has just been accepted. A rerun skips a
+    feed that is in already, unless the stored table or the vendors have changed.
     """
     output_dir = output_folder(spark, output_dir)
 
     def load(feed: Feed) -> DataFrame:
         stored = read_by_table(spark, data_dir, feed.target)
         stored |= read_by_table(spark, output_dir, *feed.target.parents)
-        return load_once(read_table(spark, data_dir, feed), feed, stored, output_dir)
+        outcomes = load_feed(read_table(spark, data_dir, feed), feed, stored, output_dir)
+        counts = outcomes.agg(F.count_if(is_accepted()), F.count_if(~is_accepted())).first()
+        accepted, rejected = (F.lit(count).cast(LONG) for count in counts)
+        return read_table(spark, output_dir, feed.target).agg(
+            F.lit(feed.target.name).alias("table_name"),
+            (F.count("*") - accepted).alias("rows_before"),
+            accepted.alias("accepted_count"),
+            rejected.alias("rejected_count"),
+            F.count("*").alias("rows_after"),
+            control_total(feed.target).alias("control_total"),
+        )
 
     def vendors_then_invoices() -> DataFrame:
         return stack([load(VENDOR_FEED), load(INVOICE_FEED)])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.nulls import known
-from duebook.operators.keyed import lookup
+from duebook.operators.keyed import lookup, matching
 from duebook.quality.records import is_misfit, is_outside_domain, typed_value, with_offered_text
 from duebook.schema import Feed, Table
 from duebook.sources.workspace import materialize
@@ -28,16 +28,14 @@ def validate(
 
     A verdict has ``record_id``, the ``unique_within`` columns, the offered ``key_value``, and
     ``violations``: the broken rules, alphabetical and comma-joined. An accepted record has its
-    typed ``row``; a rejected one has its ``raw`` values instead.
+    typed ``row``; a rejected one has its ``raw`` values instead. Write the verdicts out before
+    reading them more than once.
     """
     table, scope = feed.target, unique_within or ()
     key = F.col(table.key).alias("key_value")
-    offered = with_offered_text(records.distinct(), feed).select("*", key)
-    if feed.is_json:
-        offered = keys = materialize(offered.drop("fields"))
-    else:
-        keys = records.select("record_id", *scope, key).distinct()
-    clashes = key_clashes(keys, stored[table].select(key), unique_within)
+    offered = materialize(with_offered_text(records.distinct(), feed).drop("fields"))
+    offered = offered.select("*", key)
+    clashes = key_clashes(offered, stored[table].select(key), unique_within)
     offered = lookup(offered, clashes, [*scope, "key_value"])
 
     rules = {
@@ -50,7 +48,7 @@ def validate(
     }
     broken = F.concat_ws(",", *(F.when(is_broken, rule) for rule, is_broken in rules.items()))
     row = F.struct(*(typed_value(field).alias(field.name) for field in table.supplied))
-    return materialize(
+    return (
         _with_orphan_flag(offered, table, stored)
         .withColumn("violations", F.when(F.col("malformed"), "malformed").otherwise(broken))
         .select(
@@ -72,16 +70,17 @@ def key_clashes(
     They are usually few. Written out, they can be joined back without shuffling the records.
     """
     keys = keys.filter(known("key_value"))
-    # Filtering the stored keys by the offered ones lets a small load skip shuffling the table.
-    taken = stored_keys.join(keys.select("key_value").distinct(), "key_value", "left_semi")
-    taken = taken.withColumn("is_stored", F.lit(True))
+    # Filtering the stored keys by the offered ones lets a small load skip most of the table.
+    taken = matching(stored_keys, keys.select("key_value")).withColumn("is_stored", F.lit(True))
     if within is None:
         return materialize(taken.withColumn("sharing_count", F.lit(1)))
+    taken = materialize(taken)
     return materialize(
         keys.groupBy(*within, "key_value")
         .agg(F.count("*").alias("sharing_count"))
         .transform(lookup, taken, ["key_value"])
-        .filter((F.col("sharing_count") > 1) | F.col("is_stored"))
+        .filter((F.col("sharing_count") > 1) | F.col("is_stored")),
+        superseding=[taken],
     )
 
 

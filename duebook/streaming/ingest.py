@@ -9,7 +9,7 @@ from duebook.quality.validation import accepted_rows, rejected_records, validate
 from duebook.schema import DIM_VENDOR, FACT_INVOICE, INVOICE_FEED, Table
 from duebook.sources.merged import MergedTable
 from duebook.sources.tables import read_by_table
-from duebook.sources.workspace import output_folder
+from duebook.sources.workspace import materialize, output_folder
 from duebook.streaming.runner import for_each_batch, no_rows_like, read_stream
 
 
@@ -28,7 +28,7 @@ class InvoiceInbox:
         )
 
     def take_in(self, records: DataFrame, stored: Mapping[Table, DataFrame]) -> None:
-        verdicts = validate(records, INVOICE_FEED, stored, unique_within=None)
+        verdicts = materialize(validate(records, INVOICE_FEED, stored, unique_within=None))
         self.quarantine.merge(rejected_records(verdicts))
         invoice_id, *values = FACT_INVOICE.columns
         self.accepted.merge(

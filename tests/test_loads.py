@@ -1,16 +1,26 @@
 """What the loads write, and that stopping or repeating them does no harm."""
 
+import json
 import math
 import shutil
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import product
 
 import pytest
 
 from duebook.operators.bounded import from_rows
 from duebook.plans import batch_load, loads
 from duebook.quality.repair import run_repair_domain_values
-from duebook.schema import DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, FEEDS, INVOICE_FEED, SLO_FEED
+from duebook.schema import (
+    DIM_VENDOR,
+    FACT_INVOICE,
+    FACT_SLO_LOG,
+    FEEDS,
+    INVOICE_FEED,
+    SLO_FEED,
+    VENDOR_FEED,
+)
 from duebook.sources.tables import read_table
 from duebook.sources.versioned import VersionedTable
 from duebook.sql_text import load_sql
@@ -123,6 +133,54 @@ def test_the_star_schema_load_resumes_after_a_stop(spark, awkward_dir, tmp_path)
         assert VersionedTable(spark, f"{tmp_path}/{table.name}").head().number == 1
 
 
+def _offer(folder, *invoices):
+    """Deliver ``(record_id, invoice_id, vendor_id)``, each record in a batch of its own."""
+    records = [
+        {"record_id": number, "batch_id": number, "invoice_id": key, "vendor_id": vendor}
+        for number, key, vendor in invoices
+    ]
+    return write_tables(folder, {INVOICE_FEED: records})
+
+
+def _invoice_ids(spark, path):
+    return sorted(as_text(VersionedTable(spark, path).read().select("invoice_id")))
+
+
+@pytest.mark.parametrize(("in_place", "expected"), [(False, ["I2"]), (True, ["I1", "I2"])])
+def test_a_changed_vendor_feed_has_the_invoices_judged_again(
+    spark, empty_dir, tmp_path, in_place, expected
+):
+    books = shutil.copytree(empty_dir, tmp_path / "books")
+    output_dir = str(books if in_place else tmp_path / "out")
+    _offer(books, (1, "I1", "V1"), (2, "I2", "V2"))
+    for vendor in ("V1", "V2"):
+        payload = json.dumps({"vendor_id": vendor, "vendor_name": "Acme"})
+        write_tables(books, {VENDOR_FEED: [{"record_id": 1, "payload": payload}]})
+        loads.run_load_star_schema(spark, str(books), output_dir)
+    assert _invoice_ids(spark, f"{output_dir}/fact_invoice") == expected
+    rejects = _invoice_ids(spark, f"{output_dir}/invoice_feed_quarantine")
+    assert rejects + expected == ["I1", "I2"]
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (loads.run_load_invoices, "invoice_feed"),
+        (batch_load.run_load_invoice_batches_strict, "invoice_batches"),
+    ],
+)
+def test_deliveries_in_place_keep_their_rejects_and_outcomes(spark, empty_dir, tmp_path, job, name):
+    books = shutil.copytree(empty_dir, tmp_path / "books")
+    first = [(1, "A", None), (2, "B", "UNKNOWN")]
+    outcomes = tuples(job(spark, _offer(books, *first), str(books)))
+    with stopped_before_commit("fact_invoice"):
+        job(spark, _offer(books, (3, "C", None), (4, "D", "UNKNOWN")), str(books))
+    job(spark, str(books), str(books))
+    assert_same_rows(tuples(job(spark, _offer(books, *first), str(books))), outcomes)
+    assert _invoice_ids(spark, f"{books}/fact_invoice") == ["A", "C"]
+    assert _invoice_ids(spark, f"{books}/{name}_quarantine") == ["B", "D"]
+
+
 def test_mended_records_form_a_feed_with_nothing_left_to_mend(spark, awkward_dir, tmp_path):
     mended = run_repair_domain_values(spark, awkward_dir, str(tmp_path))
     written = read_table(spark, str(tmp_path), INVOICE_FEED)
@@ -170,15 +228,14 @@ def test_whole_batches_resume_after_a_stop(spark, awkward_dir, tmp_path):
     _assert_loads_like_batch_by_batch(spark, awkward_dir, tmp_path)
 
 
-@pytest.mark.parametrize(("length", "walk_limit"), [(400, 1000), (13, 0)], ids=["walked", "passes"])
-def test_a_chain_of_overlapping_batches_commits_every_other_one(
-    spark, tmp_path, monkeypatch, length, walk_limit
-):
-    monkeypatch.setattr(batch_load, "MAX_WALKED_CLAIMS", walk_limit)
+def test_chains_of_overlapping_batches_commit_every_other_one(spark, tmp_path):
+    claims = [
+        (100 * chain + batch, f"N{chain}-{batch + step}-{twin}")
+        for chain, batch, step, twin in product(range(31), range(13), (0, 1), (0, 1))
+    ]
     records = [
-        {"record_id": 2 * batch + step, "batch_id": batch, "invoice_id": f"N{batch + step}"}
-        for batch in range(length)
-        for step in (0, 1)
+        {"record_id": number, "batch_id": batch, "invoice_id": key}
+        for number, (batch, key) in enumerate(claims)
     ]
     tables = {INVOICE_FEED: records} | {feed.target: [] for feed in FEEDS}
     data_dir = write_tables(tmp_path / "in", dict.fromkeys(FEEDS, []) | tables)
