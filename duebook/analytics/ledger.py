@@ -37,8 +37,10 @@ def vendor_ledger(invoices: DataFrame) -> DataFrame:
             F.when(is_payment, -amount).otherwise(amount).alias("entry_usd"),
         )
     )
+    # Counting a whole table reads none of its columns.
+    at_most = 2 * invoices.count()
     return (
-        OrderedScan(entries, ["entry_date", "entry_type", "invoice_id"], group=["vendor_id"])
+        OrderedScan(entries, ["entry_date", "entry_type", "invoice_id"], ["vendor_id"], at_most)
         .annotate(entries, entry_number=row_count(), balance_usd=RunningTotal(F.col("entry_usd")))
         .withColumn("balance_usd", F.col("balance_usd").cast(MONEY))
     )

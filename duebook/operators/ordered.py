@@ -6,17 +6,18 @@ runs the window inside each slice, and adds what the other slices carry over. A
 where the cuts fall, which affects the balance of the tasks but never the result.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType
 
 from duebook.functions.numbers import as_column
-from duebook.operators.keyed import lookup, null_safe_join
+from duebook.operators.keyed import null_safe_join
 from duebook.session import shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
@@ -76,11 +77,16 @@ class OrderedScan:
     """An ascending order within groups, nulls first, that is safe to scan however rows cluster.
 
     The order must tell the rows of a group apart; negate a number to sort it descending. Building
-    the scan reads the key columns of ``sample_from`` twice, so materialize costly input first.
+    the scan reads the key columns of ``sample_from`` twice, so materialize costly input first. A
+    rough ``row_count`` saves one of the two.
     """
 
     def __init__(
-        self, sample_from: DataFrame, order: Sequence[Column | str], group: Sequence[str] = ()
+        self,
+        sample_from: DataFrame,
+        order: Sequence[Column | str],
+        group: Sequence[str] = (),
+        row_count: int | None = None,
     ):
         self._group = list(group)
         self._order = [as_column(column) for column in order]
@@ -89,7 +95,7 @@ class OrderedScan:
         group_hash = F.xxhash64(*group) if group else F.lit(0)
 
         keys = sample_from.select(self._key.alias("key"), group_hash.alias("group_hash"))
-        cuts = _choose_cuts(keys)
+        cuts = _choose_cuts(keys, keys.count() if row_count is None else row_count)
         self.cut_count = len(cuts)
         self._is_cut = group_hash.isin(*{cut.group_hash for cut in cuts})
         self._search_levels = _search_levels([cut.key for cut in cuts], keys.schema["key"].dataType)
@@ -115,13 +121,7 @@ class OrderedScan:
         return joined.withColumns(combined).drop("_slice", "_carried")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``_slice`` by binary search, one generated-code step per level."""
-        node = F.col("_slice")
-        rows = rows.withColumns({"_key": F.when(self._is_cut, self._key), "_slice": F.lit(0)})
-        for level in self._search_levels:
-            is_beyond = F.get(level, node) <= F.col("_key")
-            rows = rows.withColumn("_slice", node * 2 + F.when(is_beyond, 1).otherwise(0))
-        return rows.drop("_key")
+        return _with_slice(rows, F.when(self._is_cut, self._key), self._search_levels)
 
     def _within(self, partition: list[str], measures: dict) -> dict[str, Column]:
         return {
@@ -147,10 +147,9 @@ class OrderedScan:
         )
 
 
-def _choose_cuts(keys: DataFrame) -> list[Row]:
+def _choose_cuts(keys: DataFrame, key_count: int) -> list[Row]:
     """Evenly spaced keys in ascending order, as JSON, from the groups that span several."""
     slices = shuffle_partitions(keys.sparkSession) * _SLICES_PER_PARTITION
-    key_count = keys.count()
     if not key_count:
         return []
     sample_size = min(key_count, slices * _SAMPLES_PER_SLICE)
@@ -169,8 +168,22 @@ def _choose_cuts(keys: DataFrame) -> list[Row]:
 def _search_levels(cuts: list[str], key_type: DataType) -> list[Column]:
     """The cuts as a balanced search tree: one constant array per level, from the root down."""
     strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
-    levels = [f"[{','.join(cuts[stride - 1 :: 2 * stride])}]" for stride in strides]
-    return [F.from_json(F.lit(level), ArrayType(key_type), _MICROSECONDS) for level in levels]
+    return [_constants(cuts[stride - 1 :: 2 * stride], key_type) for stride in strides]
+
+
+def _constants(values: Iterable[str], value_type: DataType) -> Column:
+    """A constant array of values that are given as JSON."""
+    return F.from_json(F.lit(f"[{','.join(values)}]"), ArrayType(value_type), _MICROSECONDS)
+
+
+def _with_slice(rows: DataFrame, key: Column, levels: list[Column]) -> DataFrame:
+    """Add ``_slice``, the number of cuts up to ``key``: one generated-code step per level."""
+    node = F.col("_slice")
+    rows = rows.withColumns({"_key": key, "_slice": F.lit(0)})
+    for level in levels:
+        is_beyond = F.get(level, node) <= F.col("_key")
+        rows = rows.withColumn("_slice", node * 2 + F.when(is_beyond, 1).otherwise(0))
+    return rows.drop("_key")
 
 
 def _leading_rows(
@@ -183,14 +196,41 @@ def _leading_rows(
     )
 
 
-def with_rank(rows: DataFrame, by: str, name: str) -> DataFrame:
-    """Add the rank by a number: 1 plus the count of rows with a larger one. Null ranks last.
+def with_rank(rows: DataFrame, by: str, name: str, total: str | None = None) -> DataFrame:
+    """Add the rank by a number, 1 plus the count of rows with a larger one, and sort by it.
 
-    Equal values are ranked once, so a tie of any size costs no more than a single row.
+    Null ranks last, and ties are sorted by the other columns. ``total`` names a column to hold the
+    sum of all the numbers. Rows are ranked within bands between quantiles. A value that is itself a
+    quantile, as any large tie is, has a band of its own whose rows need not meet to be ranked.
     """
-    ties = rows.groupBy(by).agg(F.count("*").alias("_ties"))
-    scan = OrderedScan(rows, [F.col(by).isNull(), -F.col(by)])
-    ranks = scan.annotate(ties, _through=RunningTotal(F.col("_ties"))).select(
-        by, (F.col("_through") - F.col("_ties") + 1).alias(name)
+    value, value_type = F.col(by), rows.schema[by].dataType
+    count = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
+    quantiles = rows.approxQuantile(by, [step / count for step in range(count)], 0.25 / count)
+    cuts = [json.dumps(cut) for cut in sorted(set(quantiles))]
+    all_cuts, *levels = (
+        level.try_cast(ArrayType(value_type))
+        for level in [_constants(cuts, DoubleType()), *_search_levels(cuts, DoubleType())]
+    )
+    is_tie = value.eqNullSafe(F.get(all_cuts, F.col("_slice") - 1))
+    others = [column for column in rows.columns if column != by]
+    banded = _with_slice(rows, value, levels).withColumns(
+        {
+            "_band": 2 * (len(cuts) - F.col("_slice")) + is_tie.cast("int"),
+            "_apart": F.when(is_tie, F.struct(*others, by)),
+        }
+    )
+
+    bands = banded.groupBy("_band").agg(F.count("*"), F.sum(by)).collect()
+    sizes = {band: size for band, size, _ in bands}
+    before = accumulate((sizes.get(band, 0) for band in range(2 * len(cuts) + 1)), initial=0)
+    within = F.rank().over(Window.partitionBy("_band", "_apart").orderBy(value.desc()))
+    added = {name: _constants(map(str, before), LongType())[F.col("_band")] + within}
+    if total:
+        sums = [band_sum for _, _, band_sum in bands if band_sum is not None]
+        added[total] = F.lit(sum(sums) if sums else None).cast(value_type)
+    return (
+        banded.repartitionByRange("_band", "_apart")
+        .withColumns(added)
+        .orderBy("_band", "_apart", value.desc(), *others)
+        .select(*rows.columns, *added)
     )
-    return lookup(rows, ranks, [by])

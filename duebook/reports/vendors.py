@@ -47,17 +47,11 @@ def vendor_spend_concentration(invoices: DataFrame, vendors: DataFrame) -> DataF
     The saving is shown whether or not the supplier is enrolled. Ties share a rank.
     """
     suppliers = materialize(paid_spend_by_supplier(invoices, vendors))
-    all_spend = suppliers.agg(F.sum("total_spend_usd")).scalar()
-    return (
-        with_rank(suppliers, "total_spend_usd", "spend_rank")
-        .withColumn("all_spend", all_spend)
-        .select(
-            *suppliers.columns,
-            percent("total_spend_usd", "all_spend", places=2).alias("spend_share_pct"),
-            "spend_rank",
-            at_rate("total_spend_usd", DISCOUNT_RATE).alias("potential_2pct_saving"),
-        )
-        .orderBy("spend_rank", *SUPPLIER)
+    return with_rank(suppliers, "total_spend_usd", "spend_rank", total="all_spend").select(
+        *suppliers.columns,
+        percent("total_spend_usd", "all_spend", places=2).alias("spend_share_pct"),
+        "spend_rank",
+        at_rate("total_spend_usd", DISCOUNT_RATE).alias("potential_2pct_saving"),
     )
 
 
