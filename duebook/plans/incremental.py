@@ -10,24 +10,25 @@ from duebook.functions.changes import CHANGE_ORDER, is_delete
 from duebook.functions.dates import date_literal, month_ends, month_start
 from duebook.functions.nulls import known
 from duebook.functions.numbers import tally, total
-from duebook.operators.keyed import stack
+from duebook.operators.keyed import matching, stack
 from duebook.policy import LAST_CLOSE, NEXT_CLOSE
 from duebook.schema import FACT_INVOICE, INVOICE_CHANGES
 from duebook.sources.merged import MergedTable
 from duebook.sources.tables import conform, read_tables
-from duebook.sources.versioned import Version, VersionedTable
-from duebook.sources.workspace import output_folder
+from duebook.sources.versioned import Version
+from duebook.sources.workspace import materialize, output_folder, scratch_scope
 
 INTERIM_MONTH_ENDS = tuple(month_ends(LAST_CLOSE, NEXT_CLOSE)[1:-1])
 
 
 class InvoiceTotals:
-    """A stored table of ``invoice_count`` and sums of ``amounts`` per ``group``.
+    """A stored table of ``invoice_count`` and sums of ``amounts`` per value of the one ``group``.
 
     ``counted`` selects the invoices that take part. ``invoices`` is read only once, to store each
     one's share of the opening totals. An increment then takes back the shares of the invoices it
-    touches and adds their new ones. Each version of the totals names the version of the shares
-    that it agrees with, so a stop between the two writes leaves the increment wholly unapplied.
+    touches, adds their new ones, and writes just the totals that they fall in. Each version of the
+    totals names the version of the shares that it agrees with, so a stop between the two writes
+    leaves the increment wholly unapplied.
     """
 
     def __init__(
@@ -39,31 +40,31 @@ class InvoiceTotals:
         counted: Column | None = None,
     ):
         spark = invoices.sparkSession
-        self._group, self._amounts = list(group), list(amounts)
-        self._totals = VersionedTable(spark, path)
+        (self._group,), self._amounts = group, list(amounts)
+        self._totals = MergedTable(spark, path, self._group, ["revision"])
         self._shares = MergedTable(spark, f"{path}_shares", "invoice_id", CHANGE_ORDER)
         share = F.struct(*(value.alias(name) for name, value in {**group, **amounts}.items()))
         takes_part = ~is_delete() if counted is None else ~is_delete() & counted
         share = F.when(takes_part, share).alias("share")
         self._share_columns = ["invoice_id", *CHANGE_ORDER, share]
-        if not self._totals.head():
+        if not self._totals.versions.head():
             self._open(invoices)
 
     def opening(self) -> DataFrame:
         """The totals before any change."""
-        return self._totals.read(self._totals.version(1))
+        return self._totals.read(self._totals.versions.version(1)).drop("revision")
 
     def current(self) -> DataFrame:
-        return self._totals.read()
+        return self._totals.read().filter(F.col("invoice_count") > 0).drop("revision")
 
     def apply(self, changes: DataFrame) -> None:
         """Apply any part of the log. Changes that are repeated or outdated have no effect."""
-        head = self._totals.head()
+        head = self._totals.versions.head()
         applied = self._shares.versions.version(head.note["shares"])
         merged = self._shares.merge_onto(applied, changes.select(*self._share_columns))
 
         incoming = self._shares.added_by(merged)
-        earlier = self._shares.versions.read(applied).join(incoming, "invoice_id", "left_semi")
+        earlier = matching(self._shares.versions.read(applied), incoming.select("invoice_id"))
         order = F.struct(*CHANGE_ORDER)
         before = F.max_by("share", F.when(F.col("is_earlier"), order))
         after = F.max_by("share", order)
@@ -73,30 +74,33 @@ class InvoiceTotals:
             .agg(F.array(_signed(before, -1), _signed(after, 1)).alias("corrections"))
             .select(F.inline("corrections"))
         )
-        self._commit(stack([self._totals.read(head), self._postings(corrections)]), merged)
+        with scratch_scope():
+            differences = materialize(self._summed(self._postings(corrections), merged))
+            touched = self._totals.read(head, only=differences.select(self._group))
+            revised = self._summed(stack([touched, differences]), merged)
+            self._totals.merge(revised, note={"shares": merged.number})
 
     def _open(self, invoices: DataFrame) -> None:
         shares = conform(invoices, INVOICE_CHANGES).select(*self._share_columns)
         version = self._shares.versions.write(shares.filter(known("share")))
         added = self._shares.read(version).withColumn("sign", F.lit(1))
-        self._commit(self._postings(added), version)
+        opening = self._summed(self._postings(added), version)
+        self._totals.versions.write(opening, note={"shares": version.number})
 
     def _postings(self, signed_shares: DataFrame) -> DataFrame:
         share, sign = F.col("share"), F.col("sign")
         return signed_shares.filter(known("share")).select(
-            *(share[name].alias(name) for name in self._group),
+            share[self._group].alias(self._group),
             sign.alias("invoice_count"),
             *((sign * share[name]).alias(name) for name in self._amounts),
         )
 
-    def _commit(self, postings: DataFrame, shares: Version) -> None:
-        sums = [total(name).alias(name) for name in self._amounts]
-        totals = (
-            postings.groupBy(*self._group)
-            .agg(tally("invoice_count").alias("invoice_count"), *sums)
-            .filter(F.col("invoice_count") > 0)
+    def _summed(self, postings: DataFrame, shares: Version) -> DataFrame:
+        return postings.groupBy(self._group).agg(
+            tally("invoice_count").alias("invoice_count"),
+            *(total(name).alias(name) for name in self._amounts),
+            F.lit(shares.number).alias("revision"),
         )
-        self._totals.write(totals, note={"shares": shares.number})
 
 
 def _signed(share: Column, sign: int) -> Column:

@@ -4,6 +4,7 @@ Of a key's changes, the one made last decides, whenever and however often it arr
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 from types import MappingProxyType
 
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from duebook.functions.approvals import met_target
 from duebook.functions.changes import CHANGE_ORDER, is_delete
-from duebook.functions.dates import date_literal
+from duebook.functions.dates import date_literal, month_number
 from duebook.functions.nulls import known
-from duebook.operators.keyed import last_per_key, lookup
+from duebook.operators.keyed import last_per_key, lookup, matching
 from duebook.schema import (
     DIM_VENDOR,
     FACT_INVOICE,
@@ -24,8 +25,8 @@ from duebook.schema import (
     Table,
 )
 from duebook.sources.merged import MergedTable
-from duebook.sources.tables import read_table, read_tables, write_table
-from duebook.sources.versioned import store
+from duebook.sources.tables import conform, read_table, read_tables, write_table
+from duebook.sources.versioned import VersionedTable, store
 from duebook.sources.workspace import materialize, output_folder
 
 # The approval targets, in days, that some regions agreed from the start of 2024.
@@ -43,12 +44,30 @@ def merge_invoice_changes(invoices: DataFrame, changes: DataFrame, output_dir: s
     """Merge any part of the change log into the invoice table in ``output_dir``, and return it.
 
     Each invoice's deciding change is remembered there, deletes included, so that an older change
-    arriving in a later run can neither undo a newer one nor revive a deleted invoice.
+    arriving in a later run can neither undo a newer one nor revive a deleted invoice. The first run
+    copies ``invoices``, split by invoice month. Later runs work on that copy: they find the parts
+    that hold a changed invoice from the key column alone, and rewrite only those.
     """
-    path = f"{output_dir}/deciding_invoice_changes"
-    deciding = MergedTable(invoices.sparkSession, path, FACT_INVOICE.key, CHANGE_ORDER)
-    merged = apply_changes(invoices, deciding.read(deciding.merge(changes)), FACT_INVOICE)
-    return write_table(merged, output_dir, FACT_INVOICE)
+    spark, key = invoices.sparkSession, FACT_INVOICE.key
+    table = VersionedTable(spark, f"{output_dir}/{FACT_INVOICE.name}")
+    log = MergedTable(spark, f"{output_dir}/deciding_invoice_changes", key, CHANGE_ORDER)
+    head, untouched = table.head(), None
+    if head and "deciding" in head.note:
+        merged = log.merge_onto(log.versions.version(head.note["deciding"]), changes)
+        changed = log.added_by(merged).select(key)
+        deciding = log.read(merged, only=changed)
+        keys = table.read(head).select(key, F.col("_metadata.file_path").alias("file"))
+        files = matching(keys, changed).select(F.regexp_replace("file", "[^/]*$", "")).distinct()
+        folders = "".join(folder for (folder,) in files.collect())
+        touched = [part for part in head.parts if f"/{part}/" in folders]
+        untouched = replace(head, parts=[part for part in head.parts if part not in touched])
+        invoices = table.read_parts(head, *touched) if touched else invoices.limit(0)
+    else:
+        merged = log.merge(changes)
+        deciding = log.read(merged)
+    rows = conform(apply_changes(invoices, deciding, FACT_INVOICE), FACT_INVOICE)
+    month, note = month_number("invoice_date"), {"deciding": merged.number}
+    return table.read(table.write(rows, onto=untouched, split_by=month, note=note))
 
 
 def merge_vendor_changes(

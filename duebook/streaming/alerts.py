@@ -12,7 +12,7 @@ from duebook.policy import DISCOUNT_DAYS, DISCOUNT_RATE
 from duebook.schema import AMOUNT, DIM_VENDOR, INVOICE_CHANGES
 from duebook.sources.tables import read_table
 from duebook.sources.versioned import VersionedTable
-from duebook.sources.workspace import materialize, output_folder
+from duebook.sources.workspace import materialize, output_folder, release
 from duebook.streaming.runner import catch_up, first_deliveries, no_rows_like, read_stream
 
 
@@ -56,7 +56,8 @@ def run_stream_discount_alerts(
         approved = materialize(batch)
         if not (head := table.head()) or head.note["batch"] < batch_id:
             alerts = lookup(approved, enrolled, ["vendor_id"], "inner")
-            table.write(alerts, onto=head, note={"batch": batch_id})
+            table.write(alerts, onto=table.compacted(head), note={"batch": batch_id})
+        release(approved)
 
     approvals = timely_approvals(read_stream(spark, data_dir, INVOICE_CHANGES), rate, within_days)
     catch_up(spark, approvals.writeStream.foreachBatch(append), f"{path}_progress")

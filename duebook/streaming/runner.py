@@ -12,6 +12,7 @@ from duebook.operators.bounded import from_rows
 from duebook.schema import Table
 from duebook.sources import filesystem
 from duebook.sources.versioned import VersionedTable
+from duebook.sources.workspace import scratch_scope
 
 # A backlog is worked off in micro-batches of at most this much input.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
@@ -78,7 +79,12 @@ def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame], object], progress_dir: str, mode: str = "append"
 ) -> None:
     """Hand each micro-batch to ``apply``, which must be safe to repeat after a stop."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch))
+
+    def apply_and_tidy(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            apply(batch)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_and_tidy)
     catch_up(stream.sparkSession, writer, progress_dir)
 
 

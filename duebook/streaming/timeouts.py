@@ -1,15 +1,13 @@
 """Newly entered invoices that get no decision within the approval target."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.changes import CHANGE_ORDER, is_delete, is_insert
-from duebook.operators.keyed import lookup, stack
 from duebook.operators.ordered import Following, OrderedScan
 from duebook.policy import APPROVAL_TARGET_DAYS
 from duebook.schema import INSTANT, INVOICE_CHANGES
 from duebook.sources.merged import MergedTable
-from duebook.sources.versioned import VersionedTable
 from duebook.sources.workspace import materialize, output_folder
 from duebook.streaming.runner import for_each_batch, no_rows_like, read_stream
 
@@ -23,52 +21,52 @@ def approval_events(changes: DataFrame) -> DataFrame:
     )
 
 
-def uncleared_submissions(events: DataFrame) -> DataFrame:
-    """The submissions among distinct events whose next decision, if any, missed the deadline."""
+def submissions(events: DataFrame) -> DataFrame:
+    """The submissions among distinct events, each with its deadline and its next decision."""
     deadline = F.col("changed_at") + F.make_dt_interval(F.lit(APPROVAL_TARGET_DAYS))
-    decided_at = F.col("decided_at")
     return (
         OrderedScan(events, CHANGE_ORDER, group=["invoice_id"])
         .annotate(events, decided_at=Following(F.when(F.col("is_decision"), F.col("changed_at"))))
-        .filter(~F.col("is_decision") & (decided_at.isNull() | (decided_at > deadline)))
-        .select("change_id", "invoice_id", deadline.alias("deadline"), decided_at)
+        .filter(~F.col("is_decision"))
+        .select("change_id", "invoice_id", deadline.alias("deadline"), "decided_at")
     )
 
 
 class ApprovalWatch:
-    """A stored list of the submissions that are still waiting or have timed out.
+    """A stored list of submissions with their deadlines, whose commits note the clock.
 
     The clock is the latest change seen on any invoice, so a submission times out even if nothing
     more arrives for it. A late change can clear a submission or add an earlier one; so the events
-    are kept, and the invoices that a batch touches are judged afresh from theirs.
+    are kept, and only the invoices that a batch touches are judged afresh and written again.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         events_path = f"{output_dir}/approval_events"
-        self._events = MergedTable(spark, events_path, "change_id", CHANGE_ORDER)
-        self._watched = VersionedTable(spark, f"{output_dir}/approval_timeouts")
+        self._events = MergedTable(spark, events_path, "change_id", CHANGE_ORDER, "invoice_id")
+        watched_path = f"{output_dir}/approval_timeouts"
+        self._watched = MergedTable(spark, watched_path, "change_id", ["revision"])
 
     def has_started(self) -> bool:
-        return self._watched.head() is not None
+        return self._watched.versions.head() is not None
 
     def apply(self, changes: DataFrame) -> None:
-        head = self._watched.head()
-        clock_before = F.lit(head.note["clock"] if head else None).cast(INSTANT)
-        clock = changes.agg(F.greatest(F.max("changed_at"), clock_before).cast("string")).first()[0]
+        latest = F.greatest(F.max("changed_at"), self._clock())
+        clock = changes.agg(latest.cast("string")).first()[0]
 
         merged = self._events.merge(approval_events(changes))
-        if head:
-            touched = self._events.added_by(merged).select("invoice_id").distinct()
-            events = materialize(self._events.read(merged, only=touched))
-            untouched = lookup(self._watched.read(head), touched, ["invoice_id"], "left_anti")
-            watched = stack([untouched, uncleared_submissions(events)])
-        else:
-            watched = uncleared_submissions(self._events.read(merged))
-        timed_out = F.col("deadline") < F.lit(clock).cast(INSTANT)
-        self._watched.write(watched.withColumn("timed_out", timed_out), note={"clock": clock})
+        events = self._events.added_by(merged)
+        if len(merged.parts) > 1:
+            events = materialize(self._events.read(merged, only=events.select("invoice_id")))
+        judged = submissions(events).withColumn("revision", F.lit(merged.number))
+        self._watched.merge(judged, note={"clock": clock})
 
     def timed_out(self) -> DataFrame:
-        return self._watched.read().filter("timed_out").drop("timed_out")
+        waited_until = F.coalesce("decided_at", self._clock())
+        return self._watched.read().filter(waited_until > F.col("deadline")).drop("revision")
+
+    def _clock(self) -> Column:
+        head = self._watched.versions.head()
+        return F.lit(head.note["clock"] if head else None).cast(INSTANT)
 
 
 def run_stream_approval_timeouts(
