@@ -5,19 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import as_of_date, quarter_start
+from duebook.functions.dates import as_of_date, week_start
 from duebook.functions.invoices import is_open
 from duebook.functions.nulls import known
-from duebook.functions.numbers import MONEY, at_rate, rounded_ratio, total
+from duebook.functions.numbers import MONEY, at_rate, total
 from duebook.operators.keyed import lookup
 from duebook.operators.ordered import Following, OrderedScan, Previous, RunningTotal, row_count
 from duebook.policy import DISCOUNT_DAYS, DISCOUNT_RATE, LAST_CLOSE
-from duebook.schema import AMOUNT, BUDGET_LINES, DIM_VENDOR, FACT_INVOICE
+from duebook.schema import AMOUNT, CASH_LINES, DIM_VENDOR, FACT_INVOICE
 from duebook.sources.tables import read_table, read_tables
 from duebook.sources.workspace import materialize
 
 DAYS_BETWEEN_RUNS = 7
-RUNS_PER_QUARTER = 13
 
 
 def credit_note_allocation(invoices: DataFrame) -> DataFrame:
@@ -55,23 +54,25 @@ def credit_note_allocation(invoices: DataFrame) -> DataFrame:
 
 
 def payment_run_proposal(
-    invoices: DataFrame, vendors: DataFrame, budget_lines: DataFrame, as_of: date | None = None
+    invoices: DataFrame, vendors: DataFrame, cash_lines: DataFrame, as_of: date | None = None
 ) -> DataFrame:
     """The approved invoices for the weekly payment run on the day after ``as_of``, by priority.
 
     Invoices whose discount can still be taken come first, then those that fall due before the next
-    run, earliest first. An invoice ``is_funded`` while the running total stays within its region's
-    cash for the week, which is a thirteenth of that quarter's budget.
+    run, earliest first. One without a due date is due at once, and only one that is known to be
+    post-dated is held back. An invoice ``is_funded`` while the running total stays within the cash
+    that its region has set aside for the week of the run.
     """
     run_day = F.date_add(as_of_date(as_of), 1)
     in_period = F.col("invoice_date") >= F.date_sub(run_day, DISCOUNT_DAYS)
     discounted = F.coalesce(F.col("is_discounting_eligible") & in_period, F.lit(False))
     discount = F.when(discounted, at_rate("amount_usd", DISCOUNT_RATE)).otherwise(0).cast(AMOUNT)
+    is_due = F.coalesce("due_date", run_day) < F.date_add(run_day, DAYS_BETWEEN_RUNS)
     candidates = materialize(
         invoices.filter((F.col("status") == "Approved") & (F.col("amount_usd") > 0))
-        .filter(known("vendor_id") & (F.col("invoice_date") <= run_day))
+        .filter(known("vendor_id") & (F.coalesce("invoice_date", run_day) <= run_day))
         .transform(lookup, vendors.select("vendor_id", "is_discounting_eligible"), ["vendor_id"])
-        .filter(discounted | (F.col("due_date") < F.date_add(run_day, DAYS_BETWEEN_RUNS)))
+        .filter(discounted | is_due)
         .select(
             "region",
             "invoice_id",
@@ -81,11 +82,10 @@ def payment_run_proposal(
             (F.col("amount_usd") - discount).cast(AMOUNT).alias("pay_usd"),
         )
     )
-    weekly_cash = rounded_ratio(total("budget_usd"), F.lit(RUNS_PER_QUARTER), places=2)
     cash = (
-        budget_lines.filter(quarter_start("budget_date") == quarter_start(run_day))
+        cash_lines.filter(week_start("cash_date") == week_start(run_day))
         .groupBy("region")
-        .agg(weekly_cash.alias("cash"))
+        .agg(total("available_usd").alias("cash"))
     )
     priority = [F.col("discount_usd") == 0, "due_date", "invoice_id"]
     return (
@@ -107,5 +107,5 @@ def run_payment_run_proposal(
     spark: SparkSession, data_dir: str, as_of: date | None = LAST_CLOSE
 ) -> DataFrame:
     """Propose next week's payments per region, discounts first, within the week's cash."""
-    tables = read_tables(spark, data_dir, FACT_INVOICE, DIM_VENDOR, BUDGET_LINES)
+    tables = read_tables(spark, data_dir, FACT_INVOICE, DIM_VENDOR, CASH_LINES)
     return payment_run_proposal(*tables, as_of)

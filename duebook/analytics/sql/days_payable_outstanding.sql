@@ -12,9 +12,9 @@ WITH taken AS (
     SELECT region, start::DATE AS month, sum(billed)::DECIMAL(25, 2) AS billed_usd,
            sum(paid)::DECIMAL(25, 2) AS paid_usd
     FROM (
-        SELECT * FROM entries
+        SELECT * FROM entries WHERE start <= DATE '2024-06-01'
         UNION ALL
-        SELECT region, unnest(generate_series(min(start), max(start), INTERVAL 1 MONTH)), 0, 0
+        SELECT region, unnest(generate_series(min(start), DATE '2024-06-01', INTERVAL 1 MONTH)), 0, 0
         FROM entries
         GROUP BY region
     )

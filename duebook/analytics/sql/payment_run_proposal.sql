@@ -4,8 +4,8 @@ WITH candidates AS (
            if(discounted, round(amount_usd * 0.02, 2), 0)::DECIMAL(15, 2) AS discount_usd,
            (amount_usd - discount_usd)::DECIMAL(15, 2) AS pay_usd
     FROM fact_invoice JOIN dim_vendor USING (vendor_id)
-    WHERE status = 'Approved' AND amount_usd > 0 AND invoice_date <= DATE '2024-07-01'
-      AND (discounted OR due_date <= DATE '2024-07-07')
+    WHERE status = 'Approved' AND amount_usd > 0 AND (invoice_date > DATE '2024-07-01') IS NOT TRUE
+      AND (discounted OR due_date IS NULL OR due_date <= DATE '2024-07-07')
 ), ordered AS (
     SELECT * EXCLUDE (discounted), row_number() OVER priority AS run_position,
            (sum(pay_usd) OVER priority)::DECIMAL(25, 2) AS running_usd
@@ -15,9 +15,9 @@ WITH candidates AS (
     )
 )
 SELECT *, (running_usd <= (
-    SELECT (sum(budget_usd) / 13)::DECIMAL(25, 2)
-    FROM budget_lines
-    WHERE budget_lines.region IS NOT DISTINCT FROM ordered.region
-      AND budget_date BETWEEN DATE '2024-07-01' AND DATE '2024-09-30'
+    SELECT sum(available_usd)
+    FROM cash_lines
+    WHERE cash_lines.region IS NOT DISTINCT FROM ordered.region
+      AND cash_date BETWEEN DATE '2024-07-01' AND DATE '2024-07-07'
 )) IS TRUE AS is_funded
 FROM ordered

@@ -18,12 +18,14 @@ from duebook.sources.tables import read_table
 TRAILING_MONTHS = 3
 
 
-def days_payable_outstanding(invoices: DataFrame) -> DataFrame:
+def days_payable_outstanding(invoices: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each region's payables at every month end, and how many days of purchases they equal.
 
     Purchases are averaged over the trailing three months. As in the vendor ledger, rejected
-    invoices are left out, and a payment without a date falls on its invoice's day.
+    invoices are left out, and a payment without a date falls on its invoice's day. Every region's
+    series ends with the month of ``as_of``, and nothing booked after that day counts.
     """
+    as_of = as_of or date.today()
     is_payment, month = F.col("is_payment"), F.col("month")
     booked_on = F.coalesce(F.when(is_payment, F.col("paid_date")), "invoice_date")
     so_far = Window.partitionBy("region").orderBy(month)
@@ -34,13 +36,13 @@ def days_payable_outstanding(invoices: DataFrame) -> DataFrame:
     return (
         invoices.filter(known("invoice_date") & (F.col("status") != "Rejected"))
         .transform(both_ways, "is_payment")
-        .filter(~is_payment | is_paid())
+        .filter((~is_payment | is_paid()) & (booked_on <= as_of_date(as_of)))
         .groupBy("region", month_start(booked_on).alias("month"))
         .agg(
             total("amount_usd", ~is_payment).alias("billed_usd"),
             total("amount_usd", is_payment).alias("paid_usd"),
         )
-        .transform(fill_gaps, "month", step="month", group=["region"])
+        .transform(fill_gaps, "month", step="month", group=["region"], until=as_of)
         .withColumns({"balance_usd": balance, "purchases": purchases})
         .withColumn("days_payable", F.when(F.col("purchases") > 0, days_payable).cast("double"))
         .drop("purchases")
@@ -95,9 +97,11 @@ def recurring_invoice_accruals(invoices: DataFrame, as_of: date | None = None) -
     )
 
 
-def run_days_payable_outstanding(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_days_payable_outstanding(
+    spark: SparkSession, data_dir: str, as_of: date | None = LAST_CLOSE
+) -> DataFrame:
     """Each region's month-end payables balance, in dollars and in days of purchases."""
-    return days_payable_outstanding(read_table(spark, data_dir, FACT_INVOICE))
+    return days_payable_outstanding(read_table(spark, data_dir, FACT_INVOICE), as_of)
 
 
 def run_payment_survival(

@@ -1,4 +1,3 @@
-SELECT approver_type,
-       round(10 * sum(days_to_approve) / count(days_to_approve)) / 10 + 0 AS avg_days_to_approve
+SELECT approver_type, avg(days_to_approve) AS avg_days_to_approve
 FROM fact_slo_log
 GROUP BY approver_type

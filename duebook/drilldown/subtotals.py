@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions.approvals import APPROVAL_SEGMENT
 from duebook.functions.dates import as_of_date, month_start
 from duebook.functions.invoices import aging_buckets, is_exception, is_open, is_paid
-from duebook.functions.numbers import percent, rounded_mean, total
+from duebook.functions.numbers import percent, total
 from duebook.operators.ordered import with_rank
 from duebook.policy import LAST_CLOSE
 from duebook.schema import FACT_INVOICE, FACT_SLO_LOG
@@ -112,8 +112,8 @@ def run_approval_volume_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_mean_days_by_approver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean approval time of each approver level."""
-    mean_days = rounded_mean("days_to_approve").alias("avg_days_to_approve")
+    """The mean approval time of each approver level, unrounded."""
+    mean_days = F.avg("days_to_approve").alias("avg_days_to_approve")
     return read_table(spark, data_dir, FACT_SLO_LOG).groupBy("approver_type").agg(mean_days)
 
 

@@ -17,7 +17,7 @@ from duebook.functions.invoices import (
 )
 from duebook.functions.numbers import at_rate, percent
 from duebook.policy import DISCOUNT_RATE, LAST_CLOSE
-from duebook.schema import FACT_INVOICE, FACT_SLO_LOG
+from duebook.schema import FACT_INVOICE, FACT_SLO_LOG, INVOICE_CHANGES
 from duebook.sources.tables import read_table
 
 
@@ -97,10 +97,14 @@ def run_breach_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_approval_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each approval as plain numbers, for dashboards that cannot average flags or integers."""
-    return read_table(spark, data_dir, FACT_SLO_LOG).select(
-        "process_id",
-        F.col("days_to_approve").cast("double").alias("days"),
-        F.col("slo_met").cast("int").alias("met"),
-    )
+def run_change_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each invoice change arrived, and whether it was made on another."""
+    received_on = F.col("received_at").cast("date")
+    days_in_transit = F.datediff(received_on, F.col("changed_at").cast("date"))
+    changes = read_table(spark, data_dir, INVOICE_CHANGES)
+    return changes.select(
+        "change_id",
+        received_on.alias("received_on"),
+        days_in_transit.cast("double").alias("days_in_transit"),
+        days_in_transit.cast("boolean").alias("crossed_days"),
+    ).distinct()
