@@ -1,25 +1,33 @@
 """The calendar dimension."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.dates import date_literal
 from duebook.operators.keyed import stack
 from duebook.schema import DATE, DIM_DATE, FACT_INVOICE, FACT_SLO_LOG
-from duebook.sources.tables import read_tables, write_table
+from duebook.sources.published import publish
+from duebook.sources.tables import read_table, read_tables
 from duebook.sources.workspace import output_folder
 
 
-def calendar_for(*facts: DataFrame) -> DataFrame:
-    """One row per day of the whole years that the date columns of ``facts`` span.
+def calendar_between(spark: SparkSession, start: date, end: date) -> DataFrame:
+    """One row per day from ``start`` to ``end``, both included."""
+    day = F.date_add(date_literal(start), F.col("id").cast("int"))
+    offsets = spark.range((end - start).days + 1, numPartitions=1)
+    return _with_attributes(offsets.select(day.alias("date_key")))
 
-    Weeks are ISO 8601 weeks, so the first days of January can lie in week 52 or 53.
-    """
+
+def calendar_for(*facts: DataFrame) -> DataFrame:
+    """One row per day of the whole years that the date columns of ``facts`` span."""
 
     def span(fact: DataFrame) -> DataFrame:
         days = F.array(*(field.name for field in fact.schema if field.dataType == DATE))
         return fact.select(F.array_min(days).alias("first"), F.array_max(days).alias("last"))
 
-    year, day = F.col("year"), F.col("date_key")
+    year = F.col("year")
     new_year = F.make_date(year, F.lit(1), F.lit(1))
     days_in_year = F.dayofyear(F.make_date(year, F.lit(12), F.lit(31)))
     return (
@@ -28,18 +36,32 @@ def calendar_for(*facts: DataFrame) -> DataFrame:
         .select(F.explode("years").alias("year"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), days_in_year - 1)))
         .withColumn("date_key", F.date_add(new_year, F.col("offset")))
-        .select(
-            day,
-            year,
-            F.quarter(day).alias("quarter"),
-            F.month(day).alias("month"),
-            F.date_format(day.cast("timestamp_ntz"), "MMMM").alias("month_name"),
-            F.weekofyear(day).alias("week_of_year"),
-            (day == F.last_day(day)).alias("is_month_end"),
-        )
+        .transform(_with_attributes)
     )
 
 
+def _with_attributes(days: DataFrame) -> DataFrame:
+    """Weeks are ISO 8601 weeks, so the first days of January can lie in week 52 or 53."""
+    day = F.col("date_key")
+    return days.select(
+        day,
+        F.year(day).alias("year"),
+        F.quarter(day).alias("quarter"),
+        F.month(day).alias("month"),
+        F.date_format(day.cast("timestamp_ntz"), "MMMM").alias("month_name"),
+        F.weekofyear(day).alias("week_of_year"),
+        (day == F.last_day(day)).alias("is_month_end"),
+    )
+
+
+def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's stored calendar or, if it has none, the one that its facts span."""
+    try:
+        return read_table(spark, data_dir, DIM_DATE)
+    except FileNotFoundError:
+        return run_dim_date(spark, data_dir)
+
+
 def run_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar of all years that invoices and approvals touch."""
     return calendar_for(*read_tables(spark, data_dir, FACT_INVOICE, FACT_SLO_LOG))
@@ -49,4 +71,5 @@ def run_build_dim_date(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the calendar as the table ``dim_date``, replacing any earlier one."""
-    return write_table(run_dim_date(spark, data_dir), output_folder(spark, output_dir), DIM_DATE)
+    path = f"{output_folder(spark, output_dir)}/{DIM_DATE.name}"
+    return publish(run_dim_date(spark, data_dir), path)

@@ -1,19 +1,21 @@
 """Handing the books to SQL users and dashboards."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import quarter_start
+from duebook.functions.dates import quarter_start, week_start
 from duebook.functions.invoices import is_open, is_paid
 from duebook.functions.numbers import MONEY, tally, total
 from duebook.operators.keyed import lookup, stack
-from duebook.plans.date_dimension import run_dim_date
+from duebook.plans.date_dimension import calendar_between, read_calendar
 from duebook.schema import DIM_DATE, DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, Table
 from duebook.session import run_together
+from duebook.sources.published import publish
 from duebook.sources.tables import read_table, read_tables, write_table
-from duebook.sources.versioned import VersionedTable, store
+from duebook.sources.versioned import VersionedTable
 from duebook.sources.workspace import output_folder
 
 # Per table: the column that its files are split by, since reports filter on it, and the column
@@ -24,6 +26,8 @@ PUBLISHED = {
     FACT_SLO_LOG: ("slo_met", "days_to_approve"),
 }
 EXCHANGE_FORMATS = ("csv", "json")
+CALENDAR_START = date(2020, 1, 1)
+CALENDAR_END = date(2024, 12, 31)
 
 
 def invoice_extract(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -76,27 +80,73 @@ def spend_cube(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
     )
 
 
+def weekly_activity(calendar: DataFrame, invoices: DataFrame, log: DataFrame) -> DataFrame:
+    """Both facts by each of their dates, for every week of the calendar, busy or not.
+
+    One more row, without a week, takes the dates that are null or outside the calendar.
+    """
+    dated_by = {"invoiced": "invoice_date", "due": "due_date", "paid": "paid_date"}
+    logged_by = {"submitted": "submitted_date", "approved": "approved_date"}
+
+    def events(fact: DataFrame, days: dict[str, str]) -> DataFrame:
+        pairs = [F.struct(F.lit(event), F.col(day).alias("day")) for event, day in days.items()]
+        return fact.select("*", F.inline(F.array(*pairs)).alias("event", "date_key"))
+
+    event = F.col("event")
+    billing = events(invoices, dated_by).filter((event != "paid") | is_paid())
+    per_day = (
+        stack([billing, events(log, logged_by)])
+        .groupBy("date_key", "event")
+        .agg(F.count("*").alias("events"), total("amount_usd").alias("usd"))
+    )
+    days = calendar.withColumn("week_start", week_start("date_key"))
+    outside = calendar.sparkSession.range(1).select(F.lit(None).cast("date").alias("week_start"))
+    figures = []
+    for name in (*dated_by, *logged_by):
+        figures.append(tally("events", event == name).alias(f"{name}_count"))
+        if name in dated_by:
+            figures.append(total("usd", event == name).alias(f"{name}_usd"))
+    return (
+        stack([days, outside, lookup(per_day, days.select("date_key", "week_start"), ["date_key"])])
+        .groupBy("week_start")
+        .agg(
+            F.max("week_of_year").alias("week_of_year"),
+            F.count("week_of_year").cast("int").alias("day_count"),
+            F.bool_or("is_month_end").alias("has_month_end"),
+            *figures,
+        )
+    )
+
+
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make the four tables of the star schema queryable by name in this session's SQL."""
     for table in PUBLISHED:
         read_table(spark, data_dir, table).createOrReplaceTempView(table.name)
-    run_dim_date(spark, data_dir).createOrReplaceTempView(DIM_DATE.name)
+    read_calendar(spark, data_dir).createOrReplaceTempView(DIM_DATE.name)
 
 
-def _add_to_catalog(spark: SparkSession, database: str, output_dir: str, table: Table) -> None:
-    """Point a permanent view at the table's newest version; its users switch over in one step."""
-    written = VersionedTable(spark, f"{output_dir}/{table.name}")
-    (part,) = written.head().parts
+def _open_to_sql(rows: DataFrame, table: Table, folder: str, database: str) -> None:
+    """Name the rows in this session, and switch a view in ``database`` to their folder."""
+    rows.createOrReplaceTempView(table.name)
+    if not database:
+        return
     columns = ", ".join(
         f"CAST({field.name} AS {field.type.simpleString()}) AS {field.name}"
         for field in table.fields
     )
-    spark.sql(
+    rows.sparkSession.sql(
         f"CREATE OR REPLACE VIEW {database}.{table.name} AS"
-        f" SELECT {columns} FROM parquet.`{written.path}/{part}`"
+        f" SELECT {columns} FROM parquet.`{folder}`"
     )
 
 
+def _publish_calendar(calendar: DataFrame, output_dir: str, database: str) -> DataFrame:
+    folder = f"{output_dir}/{DIM_DATE.name}"
+    stored = publish(calendar, folder)
+    _open_to_sql(stored, DIM_DATE, folder, database)
+    return stored
+
+
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     """Answer an ad hoc question about the star schema in Spark SQL."""
     register_views(spark, data_dir)
@@ -109,15 +159,15 @@ def run_publish_star_schema(
     """Store the three tables, open them to SQL by name, and describe them as read back.
 
     The names hold in this session, and for all users of the catalog if a ``database`` is given.
+    The calendar is published with them.
     """
     output_dir = output_folder(spark, output_dir)
 
-    def publish(table: Table) -> DataFrame:
+    def publish_table(table: Table) -> DataFrame:
         split_by, value = PUBLISHED[table]
         published = write_table(read_table(spark, data_dir, table), output_dir, table, [split_by])
-        published.createOrReplaceTempView(table.name)
-        if database:
-            _add_to_catalog(spark, database, output_dir, table)
+        written = VersionedTable(spark, f"{output_dir}/{table.name}")
+        _open_to_sql(published, table, f"{written.path}/{written.head().parts[0]}", database)
         slice_name = F.col(split_by).cast("string").alias("slice")
         return published.groupBy(F.lit(table.name).alias("table_name"), slice_name).agg(
             F.count("*").alias("row_count"),
@@ -126,7 +176,26 @@ def run_publish_star_schema(
             F.sum(value).cast(MONEY).alias("value_total"),
         )
 
-    return stack(run_together(spark, [partial(publish, table) for table in PUBLISHED]))
+    calendar = partial(_publish_calendar, read_calendar(spark, data_dir), output_dir, database)
+    tables = [partial(publish_table, table) for table in PUBLISHED]
+    return stack(run_together(spark, [calendar, *tables])[1:])
+
+
+def run_publish_calendar_activity(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = CALENDAR_START,
+    end: date = CALENDAR_END,
+    database: str = "",
+) -> DataFrame:
+    """Publish a period's calendar to SQL beside the facts, and report their weekly activity."""
+    output_dir = output_folder(spark, output_dir)
+    calendar = _publish_calendar(calendar_between(spark, start, end), output_dir, database)
+    invoices, log = read_tables(spark, data_dir, FACT_INVOICE, FACT_SLO_LOG)
+    invoices.createOrReplaceTempView(FACT_INVOICE.name)
+    log.createOrReplaceTempView(FACT_SLO_LOG.name)
+    return weekly_activity(calendar, invoices, log)
 
 
 def run_invoice_file_exchange(
@@ -138,7 +207,7 @@ def run_invoice_file_exchange(
 
     def exchange(file_format: str) -> DataFrame:
         path = f"{output_dir}/invoice_extract_{file_format}"
-        read_back = store(extract, path, file_format=file_format)
+        read_back = publish(extract, path, file_format)
         return read_back.select(F.lit(file_format).alias("file_format"), "*")
 
     return stack(run_together(spark, [partial(exchange, name) for name in EXCHANGE_FORMATS]))
@@ -147,4 +216,4 @@ def run_invoice_file_exchange(
 def run_spend_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store invoice totals for every mix of quarter, region, platform and vendor category."""
     cube = spend_cube(*read_tables(spark, data_dir, FACT_INVOICE, DIM_VENDOR))
-    return store(cube, f"{output_folder(spark, output_dir)}/spend_cube")
+    return publish(cube, f"{output_folder(spark, output_dir)}/spend_cube")

@@ -154,12 +154,25 @@ def test_a_rebuilt_calendar_holds_each_day_once(spark, awkward_dir, tmp_path):
         run_build_dim_date(spark, awkward_dir, str(tmp_path))
     written = read_table(spark, str(tmp_path), DIM_DATE)
     assert_matches_sql(written, awkward_dir, load_sql("dim_date"))
+    assert spark.read.parquet(f"{tmp_path}/dim_date").count() == written.count()
+
+
+def test_a_calendar_of_any_period_is_open_to_sql_and_keeps_quiet_weeks(spark, empty_dir, tmp_path):
+    weeks = publishing.run_publish_calendar_activity(
+        spark, empty_dir, str(tmp_path), date(2020, 12, 31), date(2021, 1, 4), "default"
+    )
+    assert as_text(weeks.select(weeks.columns[:5]).orderBy("week_start")) == [
+        "- - 0 - 0",
+        "2020-12-28 53 4 True 0",
+        "2021-01-04 1 1 False 0",
+    ]
+    assert spark.newSession().table("dim_date").count() == 5
 
 
 def test_published_tables_are_replaced_and_open_to_sql(spark, awkward_dir, empty_dir, tmp_path):
     publishing.run_publish_star_schema(spark, awkward_dir, str(tmp_path), database="default")
     for session in (spark, spark.newSession()):
-        for table in publishing.PUBLISHED:
+        for table in (*publishing.PUBLISHED, DIM_DATE):
             assert_matches_sql(session.table(table.name), awkward_dir, load_sql(table.name))
     assert len(list(tmp_path.glob("fact_invoice/*/status=*"))) == 6
 
@@ -179,10 +192,10 @@ def test_exported_files_can_be_read_by_other_tools(spark, awkward_dir, tmp_path)
     exchanged = publishing.run_invoice_file_exchange(spark, awkward_dir, str(tmp_path))
     names = dict(exchanged.select("invoice_id", "vendor_name").collect())
     from_csv, from_json = {}, {}
-    for path in tmp_path.glob("*/*/*.csv"):
+    for path in tmp_path.glob("invoice_extract_csv/*.csv"):
         with path.open(newline="", encoding="utf-8") as lines:
             from_csv |= {row["invoice_id"]: row["vendor_name"] for row in csv.DictReader(lines)}
-    for path in tmp_path.glob("*/data-*/*.json"):
+    for path in tmp_path.glob("invoice_extract_json/*.json"):
         with path.open(encoding="utf-8") as lines:
             from_json |= {row["invoice_id"]: row["vendor_name"] for row in map(json.loads, lines)}
     assert from_json == names
