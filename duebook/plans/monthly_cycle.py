@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook import reports
@@ -30,6 +30,26 @@ CONTROL_COLUMNS = {
 }
 
 
+def report_builders(
+    invoices: DataFrame, vendors: DataFrame, log: DataFrame, as_of: date
+) -> dict[str, Callable[[], DataFrame]]:
+    return {
+        "invoice_aging": lambda: reports.invoice_aging(invoices, as_of),
+        "slo_compliance": lambda: reports.slo_compliance(log),
+        "monthly_volume_change": lambda: reports.monthly_volume_change(invoices),
+        "vendor_spend_concentration": lambda: reports.vendor_spend_concentration(invoices, vendors),
+        "platform_exception_rate": lambda: reports.platform_exception_rate(invoices, as_of),
+        "slo_breach_breakdown": lambda: reports.slo_breach_breakdown(log),
+        "cumulative_spend": lambda: reports.cumulative_spend(invoices),
+        "payment_behaviour": lambda: reports.payment_behaviour(invoices, vendors),
+    }
+
+
+def control_total(report: str) -> Column:
+    """Aggregate: the sum that ties a report out."""
+    return F.coalesce(F.sum(CONTROL_COLUMNS[report]), F.lit(0)).cast(WIDE_MONEY)
+
+
 def run_monthly_reports(
     spark: SparkSession,
     data_dir: str,
@@ -44,24 +64,14 @@ def run_monthly_reports(
     as_of = as_of or date.today()
     folder = f"{output_folder(spark, output_dir)}/{as_of}"
     invoices, vendors, log = read_tables(spark, data_dir, FACT_INVOICE, DIM_VENDOR, FACT_SLO_LOG)
-    builders = {
-        "invoice_aging": lambda: reports.invoice_aging(invoices, as_of),
-        "slo_compliance": lambda: reports.slo_compliance(log),
-        "monthly_volume_change": lambda: reports.monthly_volume_change(invoices),
-        "vendor_spend_concentration": lambda: reports.vendor_spend_concentration(invoices, vendors),
-        "platform_exception_rate": lambda: reports.platform_exception_rate(invoices, as_of),
-        "slo_breach_breakdown": lambda: reports.slo_breach_breakdown(log),
-        "cumulative_spend": lambda: reports.cumulative_spend(invoices),
-        "payment_behaviour": lambda: reports.payment_behaviour(invoices, vendors),
-    }
+    builders = report_builders(invoices, vendors, log, as_of)
 
     def finish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = VersionedTable(spark, f"{folder}/{name}")
-        control_total = F.coalesce(F.sum(CONTROL_COLUMNS[name]), F.lit(0)).cast(WIDE_MONEY)
         return table.read(table.head() or table.write(build())).agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            control_total.alias("control_total"),
+            control_total(name).alias("control_total"),
         )
 
     return stack(run_together(spark, [partial(finish, *report) for report in builders.items()]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.payloads import with_payload_fields
 from duebook.functions.text import read_as
-from duebook.schema import TEXT, Feed, Field
+from duebook.schema import TEXT, Feed, Field, Table
 
 
 def with_offered_text(records: DataFrame, feed: Feed) -> DataFrame:
@@ -50,3 +50,16 @@ def is_misfit(field: Field) -> Column:
     if field.type != TEXT:
         return text.isNotNull() & typed_value(field).isNull()
     return F.length(text) > field.length if field.length else F.lit(False)
+
+
+def broken_value_rules(table: Table) -> dict[tuple[str, str], Column]:
+    """For a typed row of the table, by column and rule: whether the value breaks that rule."""
+    rules = {}
+    for field in table.supplied:
+        if field.required:
+            rules[field.name, "not_null"] = F.col(field.name).isNull()
+        if field.allowed:
+            rules[field.name, "domain"] = is_outside_domain(field)
+        if field.length:
+            rules[field.name, "too_long"] = is_misfit(field)
+    return rules
