@@ -226,8 +226,10 @@ def _terms(all_words: Column) -> Column:
 
 def _term_numbers(all_words: Column, terms: list[str]) -> Column:
     """The positions in ``terms`` of those that occur among the words."""
-    listed = F.split(F.lit("\n".join(terms)), "\n")
-    known = F.array_distinct(F.filter(_terms(all_words), lambda term: term.isin(terms)))
+    # One statement for all the terms saves a call into Spark for each. Hex needs no escaping.
+    literals = ", ".join(f"string(X'{term.encode().hex()}')" for term in [*terms, ""])
+    listed, is_listed = F.expr(f"array({literals})"), F.expr(f"term -> term IN ({literals})")
+    known = F.array_distinct(F.call_function("filter", _terms(all_words), is_listed))
     return F.transform(known, lambda term: (F.array_position(listed, term) - 1).cast("int"))
 
 
