@@ -13,7 +13,6 @@ from duebook.operators.ordered import with_rank
 from duebook.policy import LAST_CLOSE
 from duebook.schema import FACT_INVOICE, FACT_SLO_LOG
 from duebook.sources.tables import read_table
-from duebook.sources.workspace import materialize
 
 
 def run_invoices_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def run_exposure_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_exposure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors ranked by the amount that is open. Ties share a rank."""
-    exposure = materialize(run_exposure_by_vendor(spark, data_dir))
+    exposure = run_exposure_by_vendor(spark, data_dir)
     return with_rank(exposure, "exposure_usd", "exposure_rank")
 
 

@@ -12,13 +12,14 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType
 
 from duebook.functions.numbers import as_column
 from duebook.operators.keyed import null_safe_join
 from duebook.session import shuffle_partitions
+from duebook.sources.workspace import materialize
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
@@ -200,13 +201,16 @@ def with_rank(rows: DataFrame, by: str, name: str, total: str | None = None) ->
     """Add the rank by a number, 1 plus the count of rows with a larger one, and sort by it.
 
     Null ranks last, and ties are sorted by the other columns. ``total`` names a column to hold the
-    sum of all the numbers. Rows are ranked within bands between quantiles. A value that is itself a
-    quantile, as any large tie is, has a band of its own whose rows need not meet to be ranked.
+    sum of all the numbers. The rows are written out once, which also yields their quantiles, and
+    ranked within the bands between those. A value that is itself a quantile, as any large tie is,
+    has a band of its own whose rows need not meet to be ranked.
     """
     value, value_type = F.col(by), rows.schema[by].dataType
     count = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
-    quantiles = rows.approxQuantile(by, [step / count for step in range(count)], 0.25 / count)
-    cuts = [json.dumps(cut) for cut in sorted(set(quantiles))]
+    shares = _constants((str(step / count) for step in range(count)), DoubleType())
+    quantiles, seen = F.percentile_approx(value.cast("double"), shares, 4 * count), Observation()
+    rows = materialize(rows.observe(seen, quantiles.alias("quantiles")))
+    cuts = [json.dumps(cut) for cut in sorted(set(seen.get["quantiles"] or []))]
     all_cuts, *levels = (
         level.try_cast(ArrayType(value_type))
         for level in [_constants(cuts, DoubleType()), *_search_levels(cuts, DoubleType())]

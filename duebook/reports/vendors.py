@@ -13,7 +13,6 @@ from duebook.operators.ordered import with_rank
 from duebook.policy import DISCOUNT_RATE
 from duebook.schema import DIM_VENDOR, FACT_INVOICE
 from duebook.sources.tables import read_tables
-from duebook.sources.workspace import materialize
 
 VENDOR_SEGMENT = ("category", "region", "is_discounting_eligible")
 SUPPLIER = ("vendor_name", *VENDOR_SEGMENT, "payment_terms_days")
@@ -46,7 +45,7 @@ def vendor_spend_concentration(invoices: DataFrame, vendors: DataFrame) -> DataF
 
     The saving is shown whether or not the supplier is enrolled. Ties share a rank.
     """
-    suppliers = materialize(paid_spend_by_supplier(invoices, vendors))
+    suppliers = paid_spend_by_supplier(invoices, vendors)
     return with_rank(suppliers, "total_spend_usd", "spend_rank", total="all_spend").select(
         *suppliers.columns,
         percent("total_spend_usd", "all_spend", places=2).alias("spend_share_pct"),
