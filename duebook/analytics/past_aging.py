@@ -9,29 +9,34 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import date_literal, is_one_of, month_ends, month_number
 from duebook.functions.invoices import aging_bucket, aging_buckets, is_open, is_paid
 from duebook.functions.nulls import known
-from duebook.functions.numbers import percent, total
+from duebook.functions.numbers import percent, tally, total
 from duebook.policy import HISTORY_START, LAST_CLOSE
 from duebook.schema import FACT_INVOICE
 from duebook.sources.tables import read_table
 
 
-def outstanding_at(invoices: DataFrame, ends: Sequence[date]) -> DataFrame:
-    """Each invoice once per ``month_end`` at which it was outstanding, in a single scan.
+def outstanding_at(invoices: DataFrame, ends: Sequence[date], by: Sequence[str] = ()) -> DataFrame:
+    """The ``invoice_count`` and ``amount_usd`` outstanding at each ``month_end``, in a single scan.
 
-    An invoice is outstanding from its date until it is paid, which spans one or two month ends,
-    or for good if it is still open.
+    An invoice is outstanding from its date until it is paid, or for good if it is still open.
+    Invoices that agree in ``by``, ``due_date``, their month and the month end that they are
+    ``paid_by`` are added up before they are spread over the month ends.
     """
     earliest, latest = date_literal(min(ends)), date_literal(max(ends))
     first = F.greatest(month_number("invoice_date"), month_number(earliest))
     until = F.when(is_open(), month_number(latest)).otherwise(month_number("paid_date") - 1)
     last = F.least(until, month_number(latest))
+    paid_by = F.when(is_paid(), F.last_day("paid_date")).alias("paid_by")
     month_end = F.last_day(F.add_months(earliest, F.col("month") - month_number(earliest)))
     return (
         invoices.filter(known("invoice_date") & (is_open() | (is_paid() & known("paid_date"))))
-        .withColumn("month", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .filter(first <= last)
+        .groupBy(*by, "due_date", paid_by, first.alias("first"), last.alias("last"))
+        .agg(F.count("*").alias("invoice_count"), total("amount_usd").alias("amount_usd"))
+        .withColumn("month", F.explode(F.sequence("first", "last")))
         .withColumn("month_end", month_end)
         .filter(is_one_of("month_end", ends))
-        .drop("month")
+        .drop("month", "first", "last")
     )
 
 
@@ -39,10 +44,10 @@ def aging_at_month_ends(invoices: DataFrame, ends: Sequence[date]) -> DataFrame:
     """Exposure and aging per vendor at each of the given month ends."""
     buckets = aging_buckets(F.col("month_end"))
     return (
-        outstanding_at(invoices, ends)
+        outstanding_at(invoices, ends, by=["vendor_id"])
         .groupBy("month_end", "vendor_id")
         .agg(
-            F.count("*").alias("invoice_count"),
+            tally("invoice_count").alias("invoice_count"),
             total("amount_usd").alias("total_exposure_usd"),
             *(total("amount_usd", inside).alias(name) for name, inside in buckets.items()),
         )
@@ -58,7 +63,7 @@ def aging_roll_rates(invoices: DataFrame, ends: Sequence[date]) -> DataFrame:
     """
     month_end = F.col("month_end")
     next_end = F.last_day(F.date_add(month_end, 1))
-    was_paid = is_paid() & (F.col("paid_date") <= next_end)
+    was_paid = F.col("paid_by") <= next_end
     in_bucket = F.sum("invoice_count").over(Window.partitionBy(month_end, "from_bucket"))
     return (
         outstanding_at(invoices, ends)
@@ -68,7 +73,7 @@ def aging_roll_rates(invoices: DataFrame, ends: Sequence[date]) -> DataFrame:
             aging_bucket(month_end).alias("from_bucket"),
             F.when(was_paid, "paid").otherwise(aging_bucket(next_end)).alias("to_bucket"),
         )
-        .agg(F.count("*").alias("invoice_count"), total("amount_usd").alias("amount_usd"))
+        .agg(tally("invoice_count").alias("invoice_count"), total("amount_usd").alias("amount_usd"))
         .withColumn("roll_pct", percent("invoice_count", in_bucket))
     )
 
