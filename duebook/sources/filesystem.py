@@ -1,6 +1,7 @@
 """The few file operations that tables need, through Hadoop so that any storage scheme works."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -38,10 +39,13 @@ def parquet_columns(spark: SparkSession, path: str) -> list[str]:
     return [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder. Only for those that the caller has itself made, in this run."""
+def remover(spark: SparkSession, path: str) -> Callable[[], bool]:
+    """A call that removes a folder, even after the session has stopped.
+
+    Only for a folder that the caller has itself made, in this run.
+    """
     storage, location = _open(spark, path)
-    storage.delete(location, True)
+    return lambda: storage.delete(location, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

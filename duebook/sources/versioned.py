@@ -142,7 +142,8 @@ class VersionedTable:
         """
         if not (head := self.head()):
             return []
-        names = set(filesystem.list_names(self.spark, self.path)) - set(head.parts)
+        in_use = {part.partition("/")[0] for part in head.parts}
+        names = set(filesystem.list_names(self.spark, self.path)) - in_use
         return [f"{self.path}/{name}" for name in sorted(names) if name.startswith("data-")]
 
     def _commit_file(self, number: int) -> str:

@@ -1,14 +1,17 @@
 """The shared folder for intermediate results, which outlive any executor.
 
-Only folders that ``materialize`` made in this process are ever removed.
+Only folders that ``materialize`` made in this process are ever removed: when they are released, or
+else when the process ends.
 """
 
+import atexit
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources import filesystem
@@ -17,6 +20,7 @@ SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_removers: dict[str, Callable[[], bool]] = {}
 _in_scope: ContextVar[list[DataFrame]] = ContextVar("tables of the current scratch scope")
 
 
@@ -52,6 +56,7 @@ def materialize(rows: DataFrame, superseding: Iterable[DataFrame] = ()) -> DataF
     spark = rows.sparkSession
     path = _new_folder(spark, "step")
     rows.write.parquet(path)
+    _removers[path] = filesystem.remover(spark, path)
     release(*superseding)
     table = spark.read.schema(rows.schema).parquet(path)
     _folder_of[table] = path
@@ -63,7 +68,14 @@ def release(*tables: DataFrame) -> None:
     """Remove materialized tables that nothing will read again. Other DataFrames are ignored."""
     for table in tables:
         if path := _folder_of.pop(table, None):
-            filesystem.remove(table.sparkSession, path)
+            _removers.pop(path)()
+
+
+@atexit.register
+def _release_all() -> None:
+    with suppress(Py4JError, OSError):
+        while _removers:
+            _removers.popitem()[1]()
 
 
 @contextmanager
