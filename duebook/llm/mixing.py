@@ -2,8 +2,8 @@
 
 A source that would have to repeat more than ``max_epochs`` times is clamped there, and the others
 share its excess by weight, until no source is above its cap. A source at 2.4 epochs then gives
-every document twice, and a third time those that make up the first 40% of its words in a seeded
-order. Sources stay in a table throughout, so there may be any number of them.
+every document twice, and a third time those that fill 40% of its words, drawn in a seeded order.
+Sources stay in a table throughout, so there may be any number of them.
 """
 
 from collections.abc import Callable, Mapping
@@ -16,9 +16,12 @@ from duebook.llm.text import words
 from duebook.operators.bounded import from_rows
 from duebook.operators.keyed import lookup
 from duebook.operators.ordered import OrderedScan, RunningTotal, row_count
-from duebook.sources.workspace import materialize
+from duebook.sources.workspace import materialize, release
 
 MAX_EPOCHS = 3
+# A fraction of an epoch is filled up to the first document that does not fit, then once more with
+# shorter ones, and last with those of which at least half fits.
+_FILLS = (1.0, 1.0, 0.5)
 
 Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
@@ -94,19 +97,43 @@ def _planned(
     outline = materialize(rows.select("source", "size", "draw"))
     sizes = materialize(outline.groupBy("source").agg(F.sum("size").alias("source_size")))
     weighted = materialize(_weigh(sizes, weights), superseding=[sizes])
-    sources = water_fill(weighted, budget_share, max_epochs)
-
-    remainder = F.col("target") - _whole_epochs() * F.col("source_size")
+    plan = water_fill(weighted, budget_share, max_epochs).withColumns(
+        {
+            "gap": F.col("target") - _whole_epochs() * F.col("source_size"),
+            "drawn": F.array().cast("array<struct<up_to: long, max_size: long>>"),
+        }
+    )
     scan = OrderedScan(outline, ["draw"], ["source"])
-    last_drawn = (
-        lookup(scan.annotate(outline, through=RunningTotal(F.col("size"))), sources, ["source"])
-        .filter(F.col("through") - F.col("size") / 2 < remainder)
+    for must_fit in _FILLS:
+        plan = materialize(_fill_gaps(plan, outline, scan, must_fit), superseding=[plan])
+    release(outline, weighted)
+    repeats = _whole_epochs() + _is_drawn().cast("int")
+    return lookup(rows, plan, ["source"]).withColumn("repeats", repeats.cast("int"))
+
+
+def _fill_gaps(
+    plan: DataFrame, outline: DataFrame, scan: OrderedScan, must_fit: float
+) -> DataFrame:
+    """Draw further documents in seeded order, while ``must_fit`` of each fits its source's gap."""
+    size, gap = F.col("size"), F.col("gap")
+    eligible = lookup(outline, plan, ["source"]).filter(~_is_drawn() & (size * must_fit < gap))
+    filled = (
+        scan.annotate(eligible, through=RunningTotal(size))
+        .filter(F.col("through") - size * (1 - must_fit) < gap)
         .groupBy("source")
-        .agg(F.max("draw").alias("last_drawn"))
+        .agg(
+            F.max("through").alias("filled"),
+            F.struct(F.max("draw").alias("up_to"), F.max(size).alias("max_size")).alias("newly"),
+        )
     )
-    plan = materialize(lookup(sources, last_drawn, ["source"]), superseding=[outline, weighted])
-    repeats = _whole_epochs() + F.when(F.col("draw") <= F.col("last_drawn"), 1).otherwise(0)
-    return lookup(rows, plan, ["source"]).withColumn("repeats", repeats.cast("int"))
+    drawn = F.array_compact(F.array_append("drawn", F.col("newly")))
+    updated = {"gap": gap - F.zeroifnull("filled"), "drawn": drawn}
+    return lookup(plan, filled, ["source"]).withColumns(updated).select(*plan.columns)
+
+
+def _is_drawn() -> Column:
+    draw, size = F.col("draw"), F.col("size")
+    return F.exists("drawn", lambda drawn: (draw <= drawn.up_to) & (size <= drawn.max_size))
 
 
 def _weigh(sources: DataFrame, weights: Weights) -> DataFrame:
