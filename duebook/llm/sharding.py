@@ -21,8 +21,6 @@ from duebook.sources.workspace import materialize, release
 
 DIMENSIONS = ("lang", "source", "n_chars")
 SHARDS = 8
-# A cut may run through the copies of one text only if they outweigh this share of a shard.
-_INDIVISIBLE_SHARE = 0.02
 
 
 def assign_shards(
@@ -30,13 +28,15 @@ def assign_shards(
     dimensions: Sequence[str] = DIMENSIONS,
     target_bytes: int | None = None,
     n_shards: int | None = None,
+    max_group_share: float = 0.2,
 ) -> DataFrame:
     """Add ``size`` (UTF-8 bytes plus one), ``shard`` and ``slot``, which counts from 0 per shard.
 
     Give the ``target_bytes`` of a shard, or ``n_shards`` to derive it. Dimensions that are not
     numbers are placed by their hash; null and non-finite values come first. Equal texts share a
-    shard, unless they are too heavy to move as one. Every row gets its own slot, repeated or not,
-    in order of ``doc_id``. With fewer texts than shards, some shards stay empty.
+    shard unless they outweigh ``max_group_share`` of one, and a cut misses its mark by at most half
+    such a group. Every row gets its own slot, repeated or not, in order of ``doc_id``. With fewer
+    texts than shards, some shards stay empty.
     """
     if (target_bytes is None) == (n_shards is None):
         raise ValueError("give either target_bytes or n_shards")
@@ -47,7 +47,7 @@ def assign_shards(
     count, total, extents = outline.agg(*summary).first()
     leaves = n_shards or math.ceil((total or 1) / target_bytes)
 
-    is_heavy = F.sum("size") > _INDIVISIBLE_SHARE * (total or 0) / leaves
+    is_heavy = F.sum("size") > max_group_share * (total or 0) / leaves
     copies = materialize(
         outline.groupBy("text_hash")
         .agg(F.min("point").alias("shared"), is_heavy.alias("is_heavy"), F.count("*").alias("n"))
