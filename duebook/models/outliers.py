@@ -12,7 +12,7 @@ from duebook.functions.numbers import tally
 from duebook.operators.keyed import lookup, stack
 from duebook.schema import FACT_INVOICE
 from duebook.sources.tables import read_table
-from duebook.sources.workspace import materialize
+from duebook.sources.workspace import materialize, release
 
 MAX_DEVIATIONS = 3
 
@@ -66,17 +66,19 @@ def _clipping_passes(pool: DataFrame) -> Iterator[DataFrame]:
     nothing, while a huge vendor that needs many passes is just scanned in each.
     """
     remaining = pool.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
-    pool_size = math.inf
+    pool_size, written = math.inf, []
     for number in count(1):
         ranges = materialize(_narrowed_ranges(remaining))
         yield ranges.withColumn("number", F.lit(number))
         unsettled_invoices = ranges.agg(tally("invoices")).first()[0]
         if not unsettled_invoices:
+            release(*written)
             return
         remaining = lookup(pool, ranges.select("vendor_id", "low", "high"), ["vendor_id"], "inner")
         remaining = remaining.filter(_in_range(F.col("size")))
         if unsettled_invoices <= pool_size / 2:
-            remaining = materialize(remaining)
+            remaining = materialize(remaining, superseding=written)
+            written = [remaining]
             pool, pool_size = remaining.select(*pool.columns), unsettled_invoices
 
 
