@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from duebook.operators.bounded import collect_at_most
 from duebook.session import shuffle_partitions, splits_skewed_joins
@@ -46,16 +47,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have a value in the one column of ``keys``.
 
-    A few keys are also handed to the scan, which then skips most of a file that is sorted by them.
+    A few keys become a filter, with which the scan skips most of a file that is sorted by them.
+    More are joined, in a struct so that nulls match and no lookup shares the join's shuffle.
     """
     (key,) = keys.schema
-    few = collect_at_most(keys.select(F.col(key.name).cast("string")), _MAX_PUSHED_KEYS)
-    if few is not None:
-        values = {value for (value,) in few}
-        listed = [F.lit(value).cast(key.dataType) for value in values - {None}]
-        column = F.col(key.name)
-        rows = rows.filter(column.isin(listed) | (column.isNull() & F.lit(None in values)))
-    return lookup(rows, keys.distinct(), [key.name], "left_semi")
+    column = F.col(key.name)
+    few = collect_at_most(keys.select(column.cast("string")), _MAX_PUSHED_KEYS)
+    if few is None:
+        wanted = keys.distinct().select(F.struct(column).alias("_wanted"))
+        return rows.join(wanted, F.struct(column) == F.col("_wanted"), "left_semi")
+    values = {value for (value,) in few}
+    listed = list(values - {None})
+    if key.dataType != StringType():
+        listed = [F.lit(value).cast(key.dataType) for value in listed]
+    return rows.filter(column.isin(listed) | (column.isNull() & F.lit(None in values)))
 
 
 def last_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:

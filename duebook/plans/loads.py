@@ -114,7 +114,8 @@ def insert_rows(
     """Insert any DataFrame, typed or text, under the table's defaults and constraints.
 
     Like an SQL ``INSERT``, this stores all rows or none unless told to quarantine. Rows that share
-    a ``record_id`` are copies of one record; without that column each row is a record.
+    a ``record_id`` are copies of one record; without that column each row is a record. Inserting
+    the very same rows again counts as a repeated delivery, and changes nothing.
     """
     if "record_id" not in rows.columns:
         rows = materialize(rows.withColumn("record_id", F.monotonically_increasing_id()))

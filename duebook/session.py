@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Loops and micro-batches repeat their plans; the default cache would recompile them each time.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # A table split by month has too few folders to be worth listing in a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from duebook.operators.keyed import matching
 from duebook.plans.merges import merge_invoice_changes
 from duebook.policy import NEXT_CLOSE
 from duebook.reports.vendors import run_vendor_spend_concentration
@@ -46,6 +47,15 @@ def entries(spark):
     return conform(entered, INVOICE_CHANGES)
 
 
+@pytest.mark.parametrize("count", [0, 3, 3000])
+@pytest.mark.parametrize("key_type", ["string", "date"])
+def test_few_keys_and_many_select_the_same_rows(spark, count, key_type):
+    day = F.date_add(F.lit("2021-01-01"), F.nullifzero("id").cast("int")).cast(key_type)
+    keys = spark.range(count).select(day.alias("day"))
+    found = matching(spark.range(4000).withColumn("day", day), keys.union(keys))
+    assert sorted(row.id for row in found.collect()) == list(range(count))
+
+
 def test_a_merge_rewrites_only_the_month_that_it_touches(spark, entries, tmp_path):
     invoices = conform(entries, FACT_INVOICE)
     merge_invoice_changes(invoices, entries.limit(0), str(tmp_path))
