@@ -125,9 +125,18 @@ class AttentionModel:
         total = _times(odds, self.class_frequency[:, None])
         log_probabilities -= np.log(total[..., 0])
         return {
-            **{"rows": rows, "inputs": inputs, "query": query, "key": key, "value": value},
-            **{"attention": attention, "attended": attended, "hidden": hidden, "odds": odds},
-            **{"targets": targets, "total": total, "log_probabilities": log_probabilities},
+            "rows": rows,
+            "inputs": inputs,
+            "query": query,
+            "key": key,
+            "value": value,
+            "attention": attention,
+            "attended": attended,
+            "hidden": hidden,
+            "odds": odds,
+            "targets": targets,
+            "total": total,
+            "log_probabilities": log_probabilities,
         }
 
     def gradient(self, windows: np.ndarray, is_scored: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ A word unigram model, from exact counts, is scored beside it as a baseline.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -113,7 +113,7 @@ def score_documents(
     )
 
 
-def _summed(rows: DataFrame, vector_of, size: int) -> np.ndarray:
+def _summed(rows: DataFrame, vector_of: Callable[..., np.ndarray], size: int) -> np.ndarray:
     """The sum of the vectors that ``vector_of`` makes of each task's batches, added up by Spark."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
