@@ -79,7 +79,7 @@ class OrderedScan:
 
     The order must tell the rows of a group apart; negate a number to sort it descending. Building
     the scan reads the key columns of ``sample_from`` twice, so materialize costly input first. A
-    rough ``row_count`` saves one of the two.
+    rough number of rows, ``at_most``, saves one of the two.
     """
 
     def __init__(
@@ -87,7 +87,7 @@ class OrderedScan:
         sample_from: DataFrame,
         order: Sequence[Column | str],
         group: Sequence[str] = (),
-        row_count: int | None = None,
+        at_most: int | None = None,
     ):
         self._group = list(group)
         self._order = [as_column(column) for column in order]
@@ -96,7 +96,7 @@ class OrderedScan:
         group_hash = F.xxhash64(*group) if group else F.lit(0)
 
         keys = sample_from.select(self._key.alias("key"), group_hash.alias("group_hash"))
-        cuts = _choose_cuts(keys, keys.count() if row_count is None else row_count)
+        cuts = _choose_cuts(keys, keys.count() if at_most is None else at_most)
         self.cut_count = len(cuts)
         self._is_cut = group_hash.isin(*{cut.group_hash for cut in cuts})
         self._search_levels = _search_levels([cut.key for cut in cuts], keys.schema["key"].dataType)
