@@ -58,10 +58,10 @@ def assign_shards(
         F.sum("size").alias("size")
     )
     level = points
-    for _ in range((leaves - 1).bit_length()):
+    for depth in range((leaves - 1).bit_length()):
         level = materialize(points.filter("leaves > 1"), superseding=[level])
         cuts = _weighted_medians(level, count, extents)
-        rows, outline, points = (_descend(frame, cuts) for frame in (rows, outline, level))
+        rows, outline, points = (_descend(frame, cuts, depth) for frame in (rows, outline, level))
     release(level)
 
     scan = OrderedScan(outline, DOCUMENT_KEY, ["shard"], count)
@@ -132,13 +132,18 @@ def _weighted_medians(
     )
 
 
-def _descend(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+def _descend(rows: DataFrame, cuts: DataFrame, depth: int) -> DataFrame:
+    """Move each row to a child of its node. The root has a single cut, which needs no join."""
+    if depth:
+        rows = lookup(rows, cuts, ["shard"])
+    else:
+        rows = rows.withColumns({name: cuts.select(name).scalar() for name in ("axis", "cut")})
     is_upper, lower = _position() > F.col("cut"), _lower_leaves()
     child = {
         "shard": F.col("shard") + F.when(is_upper, lower).otherwise(0),
         "leaves": F.when(is_upper, F.col("leaves") - lower).otherwise(lower),
     }
-    return lookup(rows, cuts, ["shard"]).withColumns(child).drop("axis", "cut")
+    return rows.withColumns(child).drop("axis", "cut")
 
 
 def shard_manifest(docs: DataFrame, n_shards: int = SHARDS) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.sharding import assign_shards, write_shards
 from tests.llm.support import corpus, odd_rows, prose, results
+from tests.support import final_plan
 
 ADDED = ("size", "shard", "slot")
 
@@ -60,6 +61,12 @@ def test_a_very_long_text_and_unusable_coordinates(spark):
     assert set(by_shard(results(assign_shards(docs, n_shards=2), rows, *ADDED))) <= {0, 1}
 
 
+def test_every_join_has_a_key(spark):
+    docs = corpus(spark, [(n, prose(n, 5)) for n in range(12)])
+    plan = final_plan(assign_shards(docs, n_shards=4))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_an_empty_table(spark):
     assert not results(assign_shards(corpus(spark, []), n_shards=2), [], *ADDED)
 
