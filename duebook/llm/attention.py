@@ -42,9 +42,11 @@ class Architecture:
 
     def unpack(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """Views of one flat vector, by the name of the matrix."""
-        shapes = self.shapes()
-        parts = np.split(flat, np.cumsum([rows * columns for rows, columns in shapes.values()]))
-        return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
+        matrices = {}
+        for name, (rows, columns) in self.shapes().items():
+            matrices[name] = flat[: rows * columns].reshape(rows, columns)
+            flat = flat[rows * columns :]
+        return matrices
 
 
 @dataclass(frozen=True)
@@ -88,8 +90,9 @@ class AttentionModel:
         """The natural log of the probability of each text. They lie end to end in ``ids``."""
         totals = np.zeros(len(lengths))
         for texts, windows, is_scored in self._windows(ids, lengths, self.architecture.stride):
-            log_probabilities = self.forward(windows)["log_probabilities"]
-            np.add.at(totals, texts, (log_probabilities * is_scored).sum(axis=1, dtype=np.float64))
+            skip = is_scored.any(axis=0).argmax()
+            scores = self.forward(windows, skip)["log_probabilities"] * is_scored[:, skip:]
+            np.add.at(totals, texts, scores.sum(axis=1, dtype=np.float64))
         return totals
 
     def learn(self, ids: np.ndarray, lengths: np.ndarray, random: np.random.Generator) -> None:
@@ -100,27 +103,34 @@ class AttentionModel:
             squares += gradient * gradient
             weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
 
-    def forward(self, windows: np.ndarray) -> dict[str, np.ndarray]:
-        """The ``log_probabilities`` of all but the first id of each window, and the activations."""
+    def forward(self, windows: np.ndarray, skip: int = 0) -> dict[str, np.ndarray]:
+        """The ``log_probabilities`` of all but the first id of each window, and the activations.
+
+        The first ``skip`` predictions are left out; their ids serve only as context.
+        """
         weights = self.architecture.unpack(self.state[0])
         context = self.architecture.context
         rows = self.embedding_of.take(windows[:, :-1])
         inputs = weights["embedding"].take(rows, axis=0)
         inputs += weights["position"]
-        query, key, value = (_times(inputs, weights[name]) for name in ("query", "key", "value"))
+        asking = np.ascontiguousarray(inputs[:, skip:])
+        # With the key matrix folded into the queries, the inputs are their own keys.
+        query = _times(asking, weights["query"] @ weights["key"].T)
+        value = _times(inputs, weights["value"])
 
-        attention = query @ _transposed(key)
+        attention = query @ _transposed(inputs)
         np.clip(attention, -_MAX_ATTENTION_SCORE, _MAX_ATTENTION_SCORE, out=attention)
         np.exp(attention, out=attention)
-        attention *= np.tri(context, dtype=attention.dtype)
+        attention *= np.tri(context - skip, context, skip, attention.dtype)
         attention /= _times(attention, np.ones((context, 1), attention.dtype))
         attended = attention @ value
-        hidden = np.tanh(inputs + attended)
+        hidden = np.tanh(asking + attended)
 
         odds = _times(hidden, weights["output"])
-        classes = self.class_of.take(windows[:, 1:])
+        predicted = windows[:, skip + 1 :]
+        classes = self.class_of.take(predicted)
         targets = classes + np.arange(0, odds.size, odds.shape[-1]).reshape(classes.shape)
-        log_probabilities = self.log_frequency.take(windows[:, 1:]) + odds.take(targets)
+        log_probabilities = self.log_frequency.take(predicted) + odds.take(targets)
         np.exp(odds, out=odds)
         total = _times(odds, self.class_frequency[:, None])
         log_probabilities -= np.log(total[..., 0])
@@ -128,7 +138,6 @@ class AttentionModel:
             "rows": rows,
             "inputs": inputs,
             "query": query,
-            "key": key,
             "value": value,
             "attention": attention,
             "attended": attended,
@@ -157,14 +166,14 @@ class AttentionModel:
         by_score = by_input @ _transposed(seen["value"])
         by_score -= _times(by_input * seen["attended"], np.ones((width, 1), flat.dtype))
         by_score *= seen["attention"]
-        by_projection = {
-            "query": by_score @ seen["key"],
-            "key": by_score.mT @ seen["query"],
-            "value": seen["attention"].mT @ by_input,
-        }
-        for name, by_result in by_projection.items():
-            gradient[name][:] = _outer(seen["inputs"], by_result)
-            by_input += _times(by_result, weights[name].T)
+        by_query, by_value = by_score @ seen["inputs"], seen["attention"].mT @ by_input
+        by_folded = _outer(seen["inputs"], by_query)
+        gradient["query"][:] = by_folded @ weights["key"]
+        gradient["key"][:] = by_folded.T @ weights["query"]
+        gradient["value"][:] = _outer(seen["inputs"], by_value)
+        by_input += _times(by_query, weights["key"] @ weights["query"].T)
+        by_input += by_score.mT @ seen["query"]
+        by_input += _times(by_value, weights["value"].T)
         gradient["position"][:] = by_input.sum(axis=0)
         cells = seen["rows"][..., None] * width + np.arange(width)
         np.add.at(gradient["embedding"].reshape(-1), cells.reshape(-1), by_input.reshape(-1))
@@ -189,7 +198,8 @@ class AttentionModel:
         starts = starts_of(lengths)[texts] + offsets
         padded = np.pad(ids, (1, context), constant_values=len(self.class_of) - 1)
         all_windows = sliding_window_view(padded, context + 1)
-        order = shuffle.permutation(len(texts)) if shuffle else np.arange(len(texts))
+        # Only a text's first window scores from its start, so those are batched together.
+        order = shuffle.permutation(len(texts)) if shuffle else np.argsort(offsets > 0, stable=True)
         for chosen in np.array_split(order, -(-len(order) * context // _TOKENS_PER_STEP)):
             offset, text = offsets[chosen, None], texts[chosen]
             is_scored = (place >= overlap * (offset > 0)) & (place < lengths[text, None] - offset)

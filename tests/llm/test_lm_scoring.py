@@ -42,6 +42,13 @@ def test_predictions_are_distributions_that_ignore_later_tokens(network):
     assert np.ptp(scores[:, :2], axis=0) == pytest.approx(0)
 
 
+@pytest.mark.parametrize("skip", range(TINY.context))
+def test_skipping_predictions_leaves_the_others_unchanged(network, skip):
+    windows = np.random.default_rng(3).integers(IDS, size=(4, TINY.context + 1))
+    in_full = network.forward(windows)["log_probabilities"]
+    assert network.forward(windows, skip)["log_probabilities"] == pytest.approx(in_full[:, skip:])
+
+
 def test_the_gradient_matches_finite_differences(network):
     random = np.random.default_rng(1)
     windows, is_scored = random.integers(IDS, size=(3, 6)), random.random((3, 5)) < 0.8
@@ -56,7 +63,7 @@ def test_the_gradient_matches_finite_differences(network):
 
 def test_overlapping_windows_score_each_token_once(network):
     random = np.random.default_rng(2)
-    texts = [[*random.integers(IDS - 1, size=length), IDS - 1] for length in range(14)]
+    texts = [[*random.integers(IDS - 1, size=length), IDS - 1] for length in (*range(14), 3000)]
 
     def one_token(text, place):
         start = max(0, math.ceil((place + 1 - TINY.context) / TINY.stride)) * TINY.stride
