@@ -5,6 +5,7 @@ classes of similarly spelled subwords, and a class shares its probability by fre
 full distribution over the vocabulary, for the price of a softmax over the classes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,8 +15,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from duebook.llm.batches import ranges, starts_of
 
 _TOKENS_PER_STEP = 4096
+_TOKENS_SCORED_AT_ONCE = 8192
 _LEARNING_RATE = 0.1
-_MAX_ATTENTION_SCORE = 30.0
+_MAX_LOGIT = 30.0
+# The layout of a single-precision number.
+_FRACTION_BITS = 23
+_EXPONENT_BIAS = 127
 
 
 @dataclass(frozen=True)
@@ -118,22 +123,20 @@ class AttentionModel:
         query = _times(asking, weights["query"] @ weights["key"].T)
         value = _times(inputs, weights["value"])
 
-        attention = query @ _transposed(inputs)
-        np.clip(attention, -_MAX_ATTENTION_SCORE, _MAX_ATTENTION_SCORE, out=attention)
-        np.exp(attention, out=attention)
+        attention = _exponentials(query @ _transposed(inputs))
         attention *= np.tri(context - skip, context, skip, attention.dtype)
-        attention /= _times(attention, np.ones((context, 1), attention.dtype))
+        attention *= 1 / _times(attention, np.ones((context, 1), attention.dtype))
         attended = attention @ value
-        hidden = np.tanh(asking + attended)
+        hidden = asking + attended
+        hidden /= 1 + np.abs(hidden)
 
-        odds = _times(hidden, weights["output"])
+        odds = _exponentials(_times(hidden, weights["output"]))
         predicted = windows[:, skip + 1 :]
         classes = self.class_of.take(predicted)
         targets = classes + np.arange(0, odds.size, odds.shape[-1]).reshape(classes.shape)
-        log_probabilities = self.log_frequency.take(predicted) + odds.take(targets)
-        np.exp(odds, out=odds)
         total = _times(odds, self.class_frequency[:, None])
-        log_probabilities -= np.log(total[..., 0])
+        lift = odds.take(targets) / total[..., 0]
+        log_probabilities = self.log_frequency.take(predicted) + np.log(lift)
         return {
             "rows": rows,
             "inputs": inputs,
@@ -161,7 +164,7 @@ class AttentionModel:
         scale = is_scored[..., None] / seen["total"]
         gradient["output"][:] = _outer(seen["hidden"] * scale, by_logit)
         by_input = _times(by_logit, weights["output"].T)
-        by_input *= (1 - seen["hidden"] ** 2) * scale
+        by_input *= (1 - np.abs(seen["hidden"])) ** 2 * scale
 
         by_score = by_input @ _transposed(seen["value"])
         by_score -= _times(by_input * seen["attended"], np.ones((width, 1), flat.dtype))
@@ -175,7 +178,7 @@ class AttentionModel:
         by_input += by_score.mT @ seen["query"]
         by_input += _times(by_value, weights["value"].T)
         gradient["position"][:] = by_input.sum(axis=0)
-        cells = seen["rows"][..., None] * width + np.arange(width)
+        cells = np.arange(gradient["embedding"].size).reshape(-1, width).take(seen["rows"], axis=0)
         np.add.at(gradient["embedding"].reshape(-1), cells.reshape(-1), by_input.reshape(-1))
         return flat
 
@@ -200,12 +203,29 @@ class AttentionModel:
         all_windows = sliding_window_view(padded, context + 1)
         # Only a text's first window scores from its start, so those are batched together.
         order = shuffle.permutation(len(texts)) if shuffle else np.argsort(offsets > 0, stable=True)
-        for chosen in np.array_split(order, -(-len(order) * context // _TOKENS_PER_STEP)):
+        tokens = _TOKENS_PER_STEP if shuffle else _TOKENS_SCORED_AT_ONCE
+        for chosen in np.array_split(order, -(-len(order) * context // tokens)):
             offset, text = offsets[chosen, None], texts[chosen]
             is_scored = (place >= overlap * (offset > 0)) & (place < lengths[text, None] - offset)
             yield text, all_windows[starts[chosen]], is_scored
 
 
+def _exponentials(logits: np.ndarray) -> np.ndarray:
+    """The terms of a softmax. ``logits`` is overwritten.
+
+    On some processors numpy's ``exp`` is not vectorised, and takes half of the forward pass. So in
+    single precision the logit is written straight into the bits of the result (Schraudolph, 1999),
+    which interpolates between powers of two and is at most 6.2% high. A softmax divides by the sum
+    of the same terms, so its probabilities still add up to one.
+    """
+    np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    if logits.dtype != np.float32:
+        return np.exp(logits, out=logits)
+    logits *= (1 << _FRACTION_BITS) / math.log(2)
+    logits += _EXPONENT_BIAS << _FRACTION_BITS
+    return logits.astype(np.int32).view(np.float32)
+
+
 def _times(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """Every token's vector times the matrix, as one product."""
     return (vectors.reshape(-1, len(matrix)) @ matrix).reshape(*vectors.shape[:-1], -1)

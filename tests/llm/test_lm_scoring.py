@@ -61,6 +61,27 @@ def test_the_gradient_matches_finite_differences(network):
     assert network.gradient(windows, is_scored) == pytest.approx(np.array(slopes), abs=1e-6)
 
 
+@pytest.mark.parametrize("scale", [1, 1000])
+def test_single_precision_predictions_are_distributions_at_any_scale(network, scale):
+    single = replace(network, state=(scale * network.state).astype(np.float32))
+    windows = np.array([[8, 3, 1, guess, guess, 7 - guess % 8] for guess in range(IDS)])
+    scores = single.forward(windows)["log_probabilities"]
+    assert scores.dtype == np.float32 and np.isfinite(scores).all()
+    assert np.exp(scores[:, 2]).sum() == pytest.approx(1, abs=1e-5)
+    assert np.ptp(scores[:, :2], axis=0) == pytest.approx(0, abs=1e-5)
+
+
+def test_single_precision_follows_the_exact_scores_and_gradient(network):
+    single = replace(network, state=network.state.astype(np.float32))
+    windows = np.random.default_rng(4).integers(IDS, size=(200, TINY.context + 1))
+    is_scored = np.ones((200, TINY.context), bool)
+    quick, exact = (model.forward(windows)["log_probabilities"] for model in (single, network))
+    assert quick == pytest.approx(exact, abs=0.1)
+    assert quick.sum() == pytest.approx(exact.sum(), rel=0.002)
+    quick, exact = (model.gradient(windows, is_scored) for model in (single, network))
+    assert np.linalg.norm(quick - exact) < 0.02 * np.linalg.norm(exact)
+
+
 def test_overlapping_windows_score_each_token_once(network):
     random = np.random.default_rng(2)
     texts = [[*random.integers(IDS - 1, size=length), IDS - 1] for length in (*range(14), 3000)]
