@@ -179,7 +179,9 @@ class AttentionModel:
         by_input += _times(by_value, weights["value"].T)
         gradient["position"][:] = by_input.sum(axis=0)
         cells = np.arange(gradient["embedding"].size).reshape(-1, width).take(seen["rows"], axis=0)
-        np.add.at(gradient["embedding"].reshape(-1), cells.reshape(-1), by_input.reshape(-1))
+        # np.add.at would be far slower here on weights that were pickled to reach a task.
+        by_cell = np.bincount(cells.reshape(-1), by_input.reshape(-1), gradient["embedding"].size)
+        gradient["embedding"][:] = by_cell.reshape(-1, width)
         return flat
 
     def _windows(
