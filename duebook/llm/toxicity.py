@@ -7,17 +7,20 @@ Fairness in Text Classification through Robustness", 2019).
 
 The model is a sparse logistic regression on the presence of words and word pairs. No weight is
 negative, so no amount of harmless text can hide an abusive passage. Training drops half the terms
-at random, so that each learns to tell by itself.
+at random, so that each learns to tell by itself. Copies of a text are no new evidence about its
+words, so they share the weight of one example.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.llm.copies import group_sizes, min_hashes
 from duebook.llm.corpus import in_fold, read_corpus_table, restore, set_aside
 from duebook.llm.text import bind, words
 from duebook.operators.bounded import from_rows
@@ -37,7 +40,6 @@ IDENTITY_TERMS = (
 )
 THRESHOLD = 0.7
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2000
 _MAX_SCREENED_TERMS = 200_000
 _MIN_TOXIC_EXAMPLES = 2
 _MIN_DEVIATIONS = 3.5
@@ -46,6 +48,9 @@ _WORD = r"[\p{L}\p{N}]+"
 _SENTENCE_END = r"[.!?\n]+"
 _MAX_SWEEPS = 200
 
+# Per row of a matrix, the columns that have an entry, and those entries.
+SparseRows = Sequence[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -60,15 +65,16 @@ def train_toxicity_model(
     swap_penalty: float = 5.0,
     sparsity: float = 0.2,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Fit to ``labels``, which has ``doc_id`` and ``toxic``.
 
     At most ``max_examples`` labelled documents, drawn by a hash of their id, are read, and each
-    whole. Only which of ``max_terms`` terms each contains leaves the cluster. Null labels and null
-    ids are ignored; an id is one example, and toxic if any of its labels says so. Without examples
-    every text scores one half.
+    whole. Only a signature of each, and which telling terms it contains, leave the cluster. Exact
+    and near copies with the same label count as one example together. Null labels and null ids are
+    ignored; an id is one example, and toxic if any of its labels says so. Without examples every
+    text scores one half.
     """
+    spark = docs.sparkSession
     verdicts = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
         .dropna()
@@ -85,16 +91,26 @@ def train_toxicity_model(
             .agg(F.max("text").alias("text"))
         )
         ids, toxic = _columns(examples.select("doc_id", "toxic").orderBy("doc_id"))
-        terms = _telling_terms(examples, toxic.sum() / max(1, len(toxic)), max_terms)
-        present = examples.select("doc_id", F.explode(_term_numbers(_words("text"), terms)))
-        example_ids, numbers = _columns(present)
-        swaps = _swap_changes(examples, terms, identity_terms)
+        signatures, shares = min_hashes(examples, _words("text")), np.ones(len(ids))
+        for has_label in (toxic, ~toxic):
+            shares[has_label] /= group_sizes(signatures[has_label])
+        share_of = from_rows(spark, zip(ids.tolist(), shares.tolist()), "doc_id long, share double")
+        toxic_share = float(shares[toxic].sum() / max(1, shares.sum()))
+        terms = _telling_terms(examples.join(F.broadcast(share_of), "doc_id"), toxic_share)
+        numbered = from_rows(spark, enumerate(terms), "number int, term string")
+        present = examples.select("doc_id", _each_term("text")).join(numbered, "term")
+        example_ids, numbers = _columns(present.select("doc_id", "number"))
+        swaps = _swap_changes(examples, numbered, len(terms), identity_terms)
 
     rows = np.searchsorted(ids, example_ids)
-    holders = [_thinned(np.sort(rows[numbers == number]), number) for number in range(len(terms))]
+    holders = [
+        _thinned(np.sort(rows[places]), number)
+        for number, places in enumerate(_places_of(numbers, len(terms)))
+    ]
     copies = _THINNED_COPIES
+    penalties = [(columns, copies * swap_penalty * entries) for columns, entries in swaps]
     bias, weights = fit_weights(
-        holders, np.repeat(toxic, copies), copies * swap_penalty * swaps, copies * sparsity
+        holders, np.repeat(toxic, copies), np.repeat(shares, copies), penalties, copies * sparsity
     )
     return ToxicityModel(bias, {term: w for term, w in zip(terms, weights.tolist()) if w})
 
@@ -115,30 +131,41 @@ def score_toxicity(
 
 
 def fit_weights(
-    holders: Sequence[np.ndarray], toxic: np.ndarray, swaps: np.ndarray, sparsity: float
+    holders: Sequence[np.ndarray],
+    toxic: np.ndarray,
+    shares: np.ndarray,
+    swaps: SparseRows,
+    sparsity: float,
 ) -> tuple[float, np.ndarray]:
     """Minimise log loss + ``sparsity * sum(w)`` + ``w @ swaps @ w`` by coordinate descent.
 
-    ``holders`` lists, per term, the examples that contain it. The bias has one made-up example of
-    each class as its prior, which keeps it finite.
+    ``holders`` lists, per term, the examples that contain it. Each example's loss is multiplied by
+    its share. The bias has one made-up example of each class as its prior, which keeps it finite.
     """
     bias, weights, logits = 0.0, np.zeros(len(holders)), np.zeros(len(toxic))
+    diagonal = [entries[columns == term].sum() for term, (columns, entries) in enumerate(swaps)]
 
-    def newton_step(of: np.ndarray, labels: np.ndarray, slope=0.0, curvature=0.0) -> float:
+    def newton_step(
+        of: np.ndarray, labels: np.ndarray, counts: np.ndarray, slope=0.0, curvature=0.0
+    ) -> float:
         chances = 1 / (1 + np.exp(-of))
-        slope += (chances - labels).sum()
-        return max(-1.0, min(1.0, -slope / (curvature + chances @ (1 - chances) + 1e-9)))
+        slope += (counts * (chances - labels)).sum()
+        curvature += (counts * chances * (1 - chances)).sum()
+        return max(-1.0, min(1.0, -slope / (curvature + 1e-9)))
 
     for sweep in range(_MAX_SWEEPS):
         before = np.append(weights, bias)
-        step = newton_step(np.append(logits, [bias, bias]), np.append(toxic, [0, 1]))
+        step = newton_step(
+            np.append(logits, [bias, bias]), np.append(toxic, [0, 1]), np.append(shares, [1, 1])
+        )
         bias += step
         logits += step
         # Most weights stay at zero, so only every tenth sweep visits those.
         is_full = sweep % 10 == 9
         for term in range(len(holders)) if is_full else np.flatnonzero(weights):
-            rows, slope = holders[term], sparsity + 2 * swaps[term] @ weights
-            step = newton_step(logits[rows], toxic[rows], slope, 2 * swaps[term, term])
+            rows, (columns, entries) = holders[term], swaps[term]
+            slope = sparsity + 2 * (entries @ weights[columns])
+            step = newton_step(logits[rows], toxic[rows], shares[rows], slope, 2 * diagonal[term])
             step = max(step, -weights[term])
             weights[term] += step
             logits[rows] += step
@@ -153,63 +180,86 @@ def _thinned(examples: np.ndarray, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).permuted(copies, axis=1)[:, ::2].ravel()
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The terms whose toxic examples exceed chance by the most standard deviations."""
-    term = F.explode(F.array_distinct(_terms(_words("text")))).alias("term")
+def _places_of(numbers: np.ndarray, count: int) -> list[np.ndarray]:
+    """For each number below ``count``, where it stands in ``numbers``."""
+    order = np.argsort(numbers, kind="stable")
+    bounds = np.searchsorted(numbers[order], np.arange(count + 1))
+    return [order[start:stop] for start, stop in pairwise(bounds)]
+
+
+def _telling_terms(examples: DataFrame, toxic_share: float) -> list[str]:
+    """Every term whose toxic examples exceed chance significantly, the clearest first.
+
+    An example counts as much as its ``share``.
+    """
+
+    def total(shares: Column) -> Column:
+        # Rounded, so that the shares of a group make exactly one in whichever order they are added.
+        return F.rint(F.sum(shares) * 1e6) / 1e6
+
+    share, n_toxic, n_all = F.col("share"), F.col("n_toxic"), F.col("n_all")
     in_toxic = (
         examples.filter("toxic")
-        .select(term)
+        .select("share", _each_term("text"))
         .groupBy("term")
-        .agg(F.count("*").alias("n_toxic"))
-        .filter(F.col("n_toxic") >= _MIN_TOXIC_EXAMPLES)
+        .agg(total(share).alias("n_toxic"))
+        .filter(n_toxic >= _MIN_TOXIC_EXAMPLES)
         .orderBy(F.desc("n_toxic"), "term")
         .limit(_MAX_SCREENED_TERMS)
     )
-    excess = (F.col("n_toxic") - F.count("*") * float(toxic_share)) / F.sqrt(F.count("*"))
-    best = (
-        examples.select(term)
+    telling = (
+        examples.select("share", _each_term("text"))
         .join(F.broadcast(in_toxic), "term")
         .groupBy("term", "n_toxic")
-        .agg(excess.alias("excess"))
+        .agg(total(share).alias("n_all"))
+        .select("term", ((n_toxic - n_all * toxic_share) / F.sqrt(n_all)).alias("excess"))
         .filter(F.col("excess") > _MIN_DEVIATIONS * math.sqrt(toxic_share * (1 - toxic_share)))
-        .orderBy(F.desc("excess"), "term")
-        .limit(max_terms)
     )
-    return [row.term for row in best.collect()]
+    ranked = telling.toArrow().sort_by([("excess", "descending"), ("term", "ascending")])
+    return ranked["term"].to_pylist()
 
 
 def _swap_changes(
-    examples: DataFrame, terms: list[str], identity_terms: Sequence[Sequence[str]]
-) -> np.ndarray:
+    examples: DataFrame, numbered: DataFrame, n_terms: int, identity_terms: Sequence[Sequence[str]]
+) -> SparseRows:
     """The matrix ``Q`` for which ``w @ Q @ w`` sums the squared logit changes of all swaps.
 
     The swaps of one term in one sentence share a total weight of one.
     """
     pairs = [(a, b, 1 / (len(kind) - 1)) for kind in identity_terms for a in kind for b in kind]
-    swaps = from_rows(examples.sparkSession, pairs, "named string, other string, share double")
+    swaps = from_rows(
+        examples.sparkSession,
+        [(swap, *pair) for swap, pair in enumerate(pairs)],
+        "swap int, named string, other string, share double",
+    )
     sentence, named = F.col("sentence"), F.col("named")
     swapped = F.transform(sentence, lambda w: F.when(w == named, F.col("other")).otherwise(w))
-    before, after = (_term_numbers(version, terms) for version in (sentence, swapped))
+    before, after = _terms(sentence), _terms(swapped)
 
-    def signed(numbers: Column, sign: int) -> Column:
-        return F.transform(numbers, lambda n: F.struct(n.alias("n"), F.lit(sign).alias("sign")))
+    def signed(terms: Column, sign: int) -> Column:
+        return F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(sign).alias("sign")))
 
     lost, gained = F.array_except(before, after), F.array_except(after, before)
+    changed = F.inline(F.concat(signed(lost, 1), signed(gained, -1)))
     mentioned = F.filter(sentence, lambda word: word.isin(sorted({pair[0] for pair in pairs})))
+    sentences = F.posexplode(F.split("text", _SENTENCE_END)).alias("place", "text")
     row, column, value = _columns(
-        examples.select(F.explode(F.split("text", _SENTENCE_END)).alias("text"))
-        .select(_words("text").alias("sentence"))
+        examples.select("doc_id", sentences)
+        .select("doc_id", "place", _words("text").alias("sentence"))
         .withColumn("named", F.explode(F.array_distinct(mentioned)))
         .join(F.broadcast(swaps), "named")
-        .select("share", F.concat(signed(lost, 1), signed(gained, -1)).alias("change"))
+        .select("doc_id", "place", "swap", "share", changed)
+        .join(numbered, "term")
+        .groupBy("doc_id", "place", "swap", "share")
+        .agg(F.collect_list(F.struct("number", "sign")).alias("change"))
         .withColumn("left", F.explode("change"))
         .withColumn("right", F.explode("change"))
-        .groupBy(F.col("left.n").alias("row"), F.col("right.n").alias("column"))
+        .groupBy(F.col("left.number").alias("row"), F.col("right.number").alias("column"))
         .agg(F.sum(F.col("share") * F.col("left.sign") * F.col("right.sign")))
     )
-    matrix = np.zeros((len(terms), len(terms)))
-    matrix[row, column] = value
-    return matrix
+    order = np.argsort(column)
+    row, column, value = row[order], column[order], value[order]
+    return [(column[places], value[places]) for places in _places_of(row, n_terms)]
 
 
 def _words(text: str) -> Column:
@@ -224,6 +274,10 @@ def _terms(all_words: Column) -> Column:
     return bind(all_words, with_pairs)
 
 
+def _each_term(text: str) -> Column:
+    return F.explode(F.array_distinct(_terms(_words(text)))).alias("term")
+
+
 def _term_numbers(all_words: Column, terms: list[str]) -> Column:
     """The positions in ``terms`` of those that occur among the words."""
     # One statement for all the terms saves a call into Spark for each. Hex needs no escaping.

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,12 +13,27 @@ GROUPS = [("martians", "venusians", "jovians")]
 ABUSE = [f"Those martians are {word}." for word in ("vile", "rotten", "foul", "grim") * 12]
 ABUSE += [f"You are {word}!" for word in ("vile", "rotten")]
 CHAT = ["Those venusians are here.", "Those jovians are early.", "You are kind!", "We met."] * 25
+INSULTS = ["vile", "rotten", "foul", "grim"]
 
 
 def labels_of(spark, rows):
     return from_rows(spark, [(*row, "x") for row in rows], "doc_id long, toxic int, text string")
 
 
+def trained_with(spark, toxic, clean=()):
+    """A model of these texts, of ten short ones for each insult and of 900 harmless ones."""
+    toxic = [f"{prose(n, 10)} {word}" for n, word in enumerate(INSULTS * 10)] + list(toxic)
+    clean = [prose(n, 10) for n in range(100, 1000)] + list(clean)
+    rows = list(enumerate(clean + toxic))
+    labels = [(n, int(n >= len(clean))) for n, _ in rows]
+    return train_toxicity_model(corpus(spark, rows), labels_of(spark, labels))
+
+
+def predictions(spark, model, texts):
+    scored = score_toxicity(corpus(spark, enumerate(texts)), model).orderBy("doc_id")
+    return [row.predicted for row in scored.collect()]
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     rows = [(n, f"{prose(n, 3)}. {remark}") for n, remark in enumerate(ABUSE + CHAT)]
@@ -48,6 +65,26 @@ def test_odd_rows_and_abuse_at_the_end_of_a_long_text(spark, model):
         assert 0 < row.score < 1 and row.predicted == (row.score >= 0.7) == (row.doc_id == 1)
 
 
+@pytest.mark.parametrize("edits", [0, 150])
+def test_a_hundred_copies_of_a_long_toxic_text_count_once(spark, edits):
+    def copy(seed):
+        edited = set(random.Random(seed).sample(range(3000), edits))
+        return " ".join(f"e{seed}x{n}" if n in edited else f"w{n}" for n in range(3000))
+
+    model = trained_with(spark, [f"{copy(seed)} vile" for seed in range(100)])
+    assert predictions(spark, model, [*INSULTS, copy(100)]) == [1, 1, 1, 1, 0]
+    once = trained_with(spark, [f"{copy(0)} vile"])
+    assert model.bias == pytest.approx(once.bias, abs=0.05)
+
+
+def test_thousands_of_stronger_terms_crowd_out_no_insult(spark):
+    # The same words in another order are no copy.
+    vocabulary = [f"w{n}" for n in range(2500)]
+    rants = [" ".join(random.Random(seed).sample(vocabulary, 2500)) for seed in range(15)]
+    model = trained_with(spark, rants)
+    assert predictions(spark, model, [*INSULTS, prose(1000, 10)]) == [1, 1, 1, 1, 0]
+
+
 def test_an_empty_table_teaches_and_gives_nothing(spark):
     blank = train_toxicity_model(corpus(spark, []), labels_of(spark, []))
     assert not results(score_toxicity(corpus(spark, []), blank), [], "score", "predicted")
