@@ -40,7 +40,6 @@ IDENTITY_TERMS = (
 )
 THRESHOLD = 0.7
 MAX_EXAMPLES = 20_000
-_MAX_SCREENED_TERMS = 200_000
 _MIN_TOXIC_EXAMPLES = 2
 _MIN_DEVIATIONS = 3.5
 _THINNED_COPIES = 8
@@ -198,20 +197,11 @@ def _telling_terms(examples: DataFrame, toxic_share: float) -> list[str]:
         return F.rint(F.sum(shares) * 1e6) / 1e6
 
     share, n_toxic, n_all = F.col("share"), F.col("n_toxic"), F.col("n_all")
-    in_toxic = (
-        examples.filter("toxic")
-        .select("share", _each_term("text"))
+    telling = (
+        examples.select("toxic", "share", _each_term("text"))
         .groupBy("term")
-        .agg(total(share).alias("n_toxic"))
+        .agg(total(F.when(F.col("toxic"), share)).alias("n_toxic"), total(share).alias("n_all"))
         .filter(n_toxic >= _MIN_TOXIC_EXAMPLES)
-        .orderBy(F.desc("n_toxic"), "term")
-        .limit(_MAX_SCREENED_TERMS)
-    )
-    telling = (
-        examples.select("share", _each_term("text"))
-        .join(F.broadcast(in_toxic), "term")
-        .groupBy("term", "n_toxic")
-        .agg(total(share).alias("n_all"))
         .select("term", ((n_toxic - n_all * toxic_share) / F.sqrt(n_all)).alias("excess"))
         .filter(F.col("excess") > _MIN_DEVIATIONS * math.sqrt(toxic_share * (1 - toxic_share)))
     )

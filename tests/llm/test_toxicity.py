@@ -85,6 +85,16 @@ def test_thousands_of_stronger_terms_crowd_out_no_insult(spark):
     assert predictions(spark, model, [*INSULTS, prose(1000, 10)]) == [1, 1, 1, 1, 0]
 
 
+def test_a_rare_insult_is_learnt_beside_very_many_commoner_terms(spark):
+    # Each of these words is in three toxic texts, and in enough clean ones to tell nothing.
+    vocabulary = [f"w{n}" for n in range(201_000)]
+    long = [" ".join(random.Random(seed).sample(vocabulary, 201_000)) for seed in range(6)]
+    rare = [f"{prose(n, 10)} wretched" for n in (50, 51)]
+    usual = [f"{prose(n, 10)} vile" for n in range(2000, 2070)]
+    model = trained_with(spark, long[:3] + rare + usual, long[3:])
+    assert model.weights.get("wretched", 0) > 1
+
+
 def test_an_empty_table_teaches_and_gives_nothing(spark):
     blank = train_toxicity_model(corpus(spark, []), labels_of(spark, []))
     assert not results(score_toxicity(corpus(spark, []), blank), [], "score", "predicted")
