@@ -1,6 +1,8 @@
 """Auditing the stored tables, which updates can leave in breach of their own rules."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +10,15 @@ from pyspark.sql import functions as F
 from duebook.functions.changes import CHANGE_ORDER
 from duebook.functions.nulls import known
 from duebook.operators.keyed import last_per_key, lookup, stack
+from duebook.operators.sieve import KeySieve
+from duebook.operators.sized import aggregate_by
 from duebook.plans.date_dimension import read_calendar
 from duebook.plans.merges import apply_changes
 from duebook.quality.records import broken_value_rules
 from duebook.schema import CHANGE_LOGS, DIM_DATE, DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, Table
 from duebook.sources.published import publish
 from duebook.sources.tables import read_by_table, read_table
-from duebook.sources.workspace import output_folder
+from duebook.sources.workspace import materialize, output_folder, scratch_scope
 
 
 def audit_tables(tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -39,20 +43,28 @@ def _findings(table: Table, tables: Mapping[Table, DataFrame]) -> DataFrame:
             F.col(column).cast("string").alias("bad_value"),
         )
 
-    rows = tables[table]
-    in_row = [F.when(broken, finding(*rule)) for rule, broken in broken_value_rules(table).items()]
-    repeated = rows.filter(known(table.key)).groupBy(table.key).count().filter("count > 1")
+    rows, rules = tables[table], broken_value_rules(table)
+    in_row = [F.when(broken, finding(*rule)) for rule, broken in rules.items()]
+    faulty = rows.filter(reduce(operator.or_, rules.values(), F.lit(False)))
+    keys = aggregate_by(rows.filter(known(table.key)), [table.key], F.count("*").alias("count"))
     found = [
-        rows.select(F.explode(F.array_compact(F.array(*in_row)))),
-        repeated.select(finding(table.key, "duplicate_key")),
+        faulty.select(F.explode(F.array_compact(F.array(*in_row)))),
+        keys.filter("count > 1").select(finding(table.key, "duplicate_key")),
     ]
     for field in (field for field in table.fields if field.parent):
         parents = tables[field.parent].select(F.col(field.parent.key).alias(field.name))
-        orphans = lookup(rows.filter(known(field.name)), parents, [field.name], "left_anti")
-        found.append(orphans.select(finding(field.name, "foreign_key")))
+        found.append(_orphans(rows, parents).select(finding(field.name, "foreign_key")))
     return stack(part.toDF("finding") for part in found).select("finding.*")
 
 
+def _orphans(rows: DataFrame, parents: DataFrame) -> DataFrame:
+    """The rows that name no parent. Each value is looked up once, however many rows have it."""
+    (name,) = parents.columns
+    rows = rows.filter(known(name))
+    missing = materialize(lookup(rows.select(name).distinct(), parents, [name], "left_anti"))
+    return lookup(KeySieve(missing).candidates(rows), missing, [name], "left_semi")
+
+
 def run_audit_stored_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_stored: bool = False
 ) -> DataFrame:
@@ -62,9 +74,13 @@ def run_audit_stored_tables(
     are never altered, and the findings are published as ``audit_findings``.
     """
     tables = read_by_table(spark, data_dir, DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG)
-    tables[DIM_DATE] = read_calendar(spark, data_dir)
-    if not as_stored:
-        for table, log in CHANGE_LOGS.items():
-            deciding = last_per_key(read_table(spark, data_dir, log), table.key, CHANGE_ORDER)
-            tables[table] = apply_changes(tables[table], deciding, table)
-    return publish(audit_tables(tables), f"{output_folder(spark, output_dir)}/audit_findings")
+    with scratch_scope():
+        tables[DIM_DATE] = materialize(read_calendar(spark, data_dir))
+        if not as_stored:
+            for table, log in CHANGE_LOGS.items():
+                changes = read_table(spark, data_dir, log)
+                changed = KeySieve(changes.select(table.key))
+                deciding = last_per_key(changes, table.key, CHANGE_ORDER)
+                merged = apply_changes(changed.candidates(tables[table]), deciding, table)
+                tables[table] = stack([changed.others(tables[table]), materialize(merged)])
+        return publish(audit_tables(tables), f"{output_folder(spark, output_dir)}/audit_findings")

@@ -153,6 +153,25 @@ def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
     cost.jobs = len(jobs)
     cost.rows_read = sum(stage.inputRecords() for stage in stages)
     cost.rows_written = sum(stage.outputRecords() for stage in stages)
+    cost.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    cost.stages = stages
+
+
+def task_megabytes(spark: SparkSession, cost: SimpleNamespace) -> float:
+    """The most memory that one task of a ``measured`` block held for sorts, joins and groups."""
+    store, peak = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in cost.stages:
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        for metrics in (tasks.apply(index).taskMetrics() for index in range(tasks.size())):
+            if metrics.isDefined():
+                peak = max(peak, metrics.get().peakExecutionMemory())
+    return peak / 1e6
+
+
+def many_rows(spark: SparkSession, table: schema.Table, count: int, **values: str) -> DataFrame:
+    """Rows in one partition, keyed by their number ``id``. Other ``values`` are SQL over that."""
+    columns = (f"{value} AS {name}" for name, value in ({table.key: "id"} | values).items())
+    return conform(spark.range(count, numPartitions=1).selectExpr(*columns), table)
 
 
 def physical_plan(result: DataFrame) -> str:
