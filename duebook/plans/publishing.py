@@ -13,10 +13,11 @@ from duebook.operators.keyed import lookup, stack
 from duebook.plans.date_dimension import calendar_between, read_calendar
 from duebook.schema import DIM_DATE, DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, Table
 from duebook.session import run_together
+from duebook.sources.formats import COMPRESSIONS
 from duebook.sources.published import publish
 from duebook.sources.tables import read_table, read_tables, write_table
 from duebook.sources.versioned import VersionedTable
-from duebook.sources.workspace import output_folder
+from duebook.sources.workspace import materialize, output_folder, scratch_scope
 
 # Per table: the column that its files are split by, since reports filter on it, and the column
 # that is summed to verify the copy.
@@ -26,6 +27,8 @@ PUBLISHED = {
     FACT_SLO_LOG: ("slo_met", "days_to_approve"),
 }
 EXCHANGE_FORMATS = ("csv", "json")
+# About as many rows as a spreadsheet opens. Larger exports go to tools that read gzip.
+MAX_PLAIN_INVOICES = 1_000_000
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2024, 12, 31)
 
@@ -199,18 +202,29 @@ def run_publish_calendar_activity(
 
 
 def run_invoice_file_exchange(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compression: str = "auto"
 ) -> DataFrame:
-    """Export invoices with vendor attributes as CSV and as JSON lines, and read both back."""
+    """Export invoices with vendor attributes as CSV and as JSON lines, and read both back.
+
+    ``compression`` is ``none`` for plain files, ``gzip`` for ``.csv.gz`` and ``.json.gz``, or
+    ``auto``, which compresses exports of more than a million invoices.
+    """
+    if compression not in ("auto", *COMPRESSIONS):
+        raise ValueError(f"compression must be 'auto', 'none' or 'gzip', not {compression!r}")
     output_dir = output_folder(spark, output_dir)
-    extract = invoice_extract(*read_tables(spark, data_dir, FACT_INVOICE, DIM_VENDOR))
+    invoices, vendors = read_tables(spark, data_dir, FACT_INVOICE, DIM_VENDOR)
+    if compression == "auto":
+        compression = "gzip" if invoices.count() > MAX_PLAIN_INVOICES else "none"
 
-    def exchange(file_format: str) -> DataFrame:
+    def exchange(extract: DataFrame, file_format: str) -> DataFrame:
         path = f"{output_dir}/invoice_extract_{file_format}"
-        read_back = publish(extract, path, file_format)
+        read_back = publish(extract, path, file_format, compression)
         return read_back.select(F.lit(file_format).alias("file_format"), "*")
 
-    return stack(run_together(spark, [partial(exchange, name) for name in EXCHANGE_FORMATS]))
+    with scratch_scope():
+        extract = materialize(invoice_extract(invoices, vendors))
+        exchanges = [partial(exchange, extract, name) for name in EXCHANGE_FORMATS]
+        return stack(run_together(spark, exchanges))
 
 
 def run_spend_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,16 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Write options for CSV and JSON. Tasks cannot share a gzip file, so files are kept small.
+COMPRESSIONS = {
+    "none": {},
+    "gzip": {
+        "compression": "gzip",
+        "zlib.compress.level": "BEST_SPEED",
+        "maxRecordsPerFile": "1000000",
+    },
+}
+
 FORMATS = {
     "parquet": FileFormat(),
     "orc": FileFormat(),

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources import filesystem
-from duebook.sources.formats import FORMATS
+from duebook.sources.formats import COMPRESSIONS, FORMATS
 
 _MARKER = "_PUBLISHED"
 
@@ -38,9 +38,11 @@ def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
     filesystem.rename(spark, draft, path)
 
 
-def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+def publish(
+    rows: DataFrame, path: str, file_format: str = "parquet", compression: str = "none"
+) -> DataFrame:
     """Make ``path`` a folder that holds just ``rows``, and return them as read back."""
     spark, options = rows.sparkSession, FORMATS[file_format]
     with new_edition(spark, path) as draft:
-        rows.write.save(draft, file_format, **options.write_options)
+        rows.write.save(draft, file_format, **(options.write_options | COMPRESSIONS[compression]))
     return spark.read.load(path, file_format, rows.schema, **options.read_options)
