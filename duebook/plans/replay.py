@@ -4,7 +4,8 @@ Almost everything follows from running scans in time order: whether a vendor or
 a moment is told by the last change that left no doubt about it. The one circle is a vendor's
 delete. It is refused if invoices name the vendor, and those could be written only if no earlier
 delete went through. So the refusals are guessed, all else is derived, and the guess is corrected
-until it confirms itself. Every pass settles at least the earliest wrong guess.
+until it confirms itself. Every pass settles at least the earliest wrong guess. The passes read only
+the changes that can bear on a delete; the whole logs are judged once, at the end.
 """
 
 import operator
@@ -18,13 +19,14 @@ from duebook.functions.changes import CHANGE_ORDER, is_delete, is_insert
 from duebook.functions.nulls import known
 from duebook.operators.keyed import last_per_key, lookup, stack
 from duebook.operators.ordered import OrderedScan, Previous, RunningTotal
+from duebook.operators.sieve import KeySieve
 from duebook.plans.merges import apply_changes
 from duebook.quality.records import broken_value_rules
 from duebook.schema import CHANGE_LOGS, DIM_VENDOR, FACT_INVOICE, Table
 from duebook.session import run_together
 from duebook.sources.published import new_edition
 from duebook.sources.tables import read_by_table, read_table
-from duebook.sources.workspace import materialize, output_folder, release
+from duebook.sources.workspace import materialize, output_folder, release, scratch_scope
 
 APPLIED = "applied"
 _MOMENT = ["changed_at", "is_invoice", "change_id"]
@@ -39,35 +41,46 @@ def judge_changes(stored: Tables, logs: Tables) -> DataFrame:
     Changes are tried by time, vendors first, then by id. The outcome is the first that holds of
     ``duplicate_key``, ``no_row``, ``invalid`` and ``foreign_key``, and otherwise ``applied``.
     """
-    events = materialize(_events(stored, logs))
+    events = _events(stored, logs)
     count = events.count()
     by_vendor = OrderedScan(events, _MOMENT, ["vendor_id"], count)
     by_row = OrderedScan(events, CHANGE_ORDER, ["is_invoice", "key_value"], count)
-    deletes = events.filter(~F.col("is_invoice") & is_delete())
+    relevant = _bearing_on_deletes(events)
+    deletes = relevant.filter(_is_vendor_delete())
     guess = deletes.withColumn("is_named", F.col("stored_invoices") > 0)
-    judged = None
     while True:
-        guessed = lookup(events, guess.select(*_CHANGE, "is_named"), _CHANGE)
-        earlier = [] if judged is None else [judged]
-        judged = materialize(_judge(guessed, by_vendor, by_row), superseding=[guess, *earlier])
+        judged = materialize(_judge(relevant, guess, by_vendor, by_row), superseding=[guess])
         guess = _check_deletes(judged, by_vendor, by_row)
+        release(judged)
         if guess.filter(F.col("is_named") != F.col("guessed")).isEmpty():
             break
-    release(events, guess)
     table_name = F.when(F.col("is_invoice"), FACT_INVOICE.name).otherwise(DIM_VENDOR.name)
-    return judged.select(table_name.alias("table_name"), "change_id", "key_value", "outcome")
+    outcomes = _judge(events, guess, by_vendor, by_row).select(
+        table_name.alias("table_name"), "change_id", "key_value", "outcome"
+    )
+    return materialize(outcomes, superseding=[events, relevant, guess])
 
 
 def write_replayed(stored: Tables, logs: Tables, outcomes: DataFrame, folder: str) -> None:
-    """Write both tables as the applied changes leave them, and each log's unapplied changes."""
+    """Write both tables as the applied changes leave them, and each log's unapplied changes.
+
+    Only changes that may be unapplied, and stored rows that may be changed, go through a join.
+    """
+    is_applied = F.col("outcome") == APPLIED
 
+    @scratch_scope()
     def write(table: Table) -> None:
+        log, rows = logs[table], stored[table]
         own = outcomes.filter(F.col("table_name") == table.name).select("change_id", "outcome")
-        judged = lookup(logs[table], own, ["change_id"])
-        deciding = last_per_key(judged.filter(F.col("outcome") == APPLIED), table.key, CHANGE_ORDER)
-        replayed = apply_changes(stored[table], deciding, table)
-        replayed.write.parquet(f"{folder}/{table.name}.parquet")
-        unapplied = judged.filter(F.col("outcome") != APPLIED).distinct()
+        refused = KeySieve(own.filter(~is_applied).select("change_id"))
+        judged = materialize(lookup(*map(refused.candidates, (log, own)), ["change_id"]))
+        applied = stack([refused.others(log), judged.filter(is_applied)])
+        applied = applied.select("op", *CHANGE_ORDER, *table.columns)
+        changed = KeySieve(log.select(table.key))
+        deciding = last_per_key(applied, table.key, CHANGE_ORDER)
+        replayed = [changed.others(rows), apply_changes(changed.candidates(rows), deciding, table)]
+        stack(replayed).write.parquet(f"{folder}/{table.name}.parquet")
+        unapplied = judged.filter(~is_applied).distinct()
         unapplied.write.parquet(f"{folder}/{CHANGE_LOGS[table].name}_unapplied.parquet")
 
     run_together(outcomes.sparkSession, [partial(write, table) for table in logs])
@@ -100,14 +113,46 @@ def _events(stored: Tables, logs: Tables) -> DataFrame:
     rows = invoices.select(
         F.col("invoice_id").alias("key_value"), F.struct("vendor_id").alias("stored_row")
     )
-    changes = stack(map(described, logs)).distinct()
-    return lookup(lookup(changes, vendors, ["vendor_id"]), rows, ["key_value"]).fillna(
-        {"vendor_stored": False, "stored_invoices": 0}
+    changes = stack(map(described, logs))
+    changed = KeySieve(changes.select("key_value"))
+    events = lookup(changes.distinct(), vendors, ["vendor_id"])
+    events = lookup(events, changed.candidates(rows), ["key_value"])
+    events = events.fillna({"vendor_stored": False, "stored_invoices": 0})
+    return materialize(events, superseding=[changed.words])
+
+
+def _is_vendor_delete() -> Column:
+    return ~F.col("is_invoice") & is_delete()
+
+
+def _bearing_on_deletes(events: DataFrame) -> DataFrame:
+    """The vendors' changes, and all those of any invoice that can decide a vendor's delete.
+
+    A vendor with more stored invoices than there are changes to them is named throughout, so its
+    deletes are not in doubt. The few other invoices that pass the sieves alter no outcome.
+    """
+    invoices, first_vendor = events.filter("is_invoice"), F.col("stored_row.vendor_id")
+    touched = invoices.groupBy(first_vendor.alias("vendor_id")).count()
+    in_doubt = materialize(
+        lookup(events.filter(_is_vendor_delete()), touched, ["vendor_id"])
+        .filter(F.col("stored_invoices") <= F.zeroifnull("count"))
+        .select("vendor_id")
     )
+    vendors = KeySieve(in_doubt)
+    named = F.array(first_vendor, F.when(~is_delete(), F.col("vendor_id")))
+    mentions = invoices.select("key_value", F.explode(named).alias("vendor_id"))
+    keys = KeySieve(vendors.candidates(mentions).select("key_value"))
+    relevant = stack([events.filter(~F.col("is_invoice")), keys.candidates(invoices)])
+    return materialize(relevant, superseding=[in_doubt, vendors.words, keys.words])
 
 
-def _judge(events: DataFrame, by_vendor: OrderedScan, by_row: OrderedScan) -> DataFrame:
-    """Every outcome, if ``is_named`` is right about which vendor deletes meet an invoice."""
+def _judge(
+    events: DataFrame, guess: DataFrame, by_vendor: OrderedScan, by_row: OrderedScan
+) -> DataFrame:
+    """Every outcome, if the guess ``is_named`` is right about which deletes meet an invoice."""
+    guess = guess.select(*_CHANGE, "is_named")
+    deletes = lookup(events.filter(_is_vendor_delete()), guess, _CHANGE)
+    events = stack([deletes, events.filter(~_is_vendor_delete())])
     is_invoice, is_invalid = F.col("is_invoice"), F.col("is_invalid")
 
     def exists_after(is_refused: Column) -> Column:
