@@ -10,6 +10,7 @@ from duebook.functions.dates import date_literal, is_one_of, month_ends, month_n
 from duebook.functions.invoices import aging_bucket, aging_buckets, is_open, is_paid
 from duebook.functions.nulls import known
 from duebook.functions.numbers import percent, tally, total
+from duebook.operators.sized import aggregate_by
 from duebook.policy import HISTORY_START, LAST_CLOSE
 from duebook.schema import FACT_INVOICE
 from duebook.sources.tables import read_table
@@ -19,8 +20,9 @@ def outstanding_at(invoices: DataFrame, ends: Sequence[date], by: Sequence[str]
     """The ``invoice_count`` and ``amount_usd`` outstanding at each ``month_end``, in a single scan.
 
     An invoice is outstanding from its date until it is paid, or for good if it is still open.
-    Invoices that agree in ``by``, ``due_date``, their month and the month end that they are
-    ``paid_by`` are added up before they are spread over the month ends.
+    Invoices that agree in ``due_date``, their month and the month end that they are ``paid_by`` are
+    added up before they are spread over the month ends. With ``by``, the calendar no longer bounds
+    those groups, so each invoice keeps its own rows.
     """
     earliest, latest = date_literal(min(ends)), date_literal(max(ends))
     first = F.greatest(month_number("invoice_date"), month_number(earliest))
@@ -28,12 +30,18 @@ def outstanding_at(invoices: DataFrame, ends: Sequence[date], by: Sequence[str]
     last = F.least(until, month_number(latest))
     paid_by = F.when(is_paid(), F.last_day("paid_date")).alias("paid_by")
     month_end = F.last_day(F.add_months(earliest, F.col("month") - month_number(earliest)))
-    return (
+    spans = (
         invoices.filter(known("invoice_date") & (is_open() | (is_paid() & known("paid_date"))))
         .filter(first <= last)
-        .groupBy(*by, "due_date", paid_by, first.alias("first"), last.alias("last"))
-        .agg(F.count("*").alias("invoice_count"), total("amount_usd").alias("amount_usd"))
-        .withColumn("month", F.explode(F.sequence("first", "last")))
+        .select(*by, "due_date", paid_by, first.alias("first"), last.alias("last"), "amount_usd")
+        .withColumn("invoice_count", F.lit(1).cast("long"))
+    )
+    if not by:
+        spans = spans.groupBy("due_date", "paid_by", "first", "last").agg(
+            F.count("*").alias("invoice_count"), total("amount_usd").alias("amount_usd")
+        )
+    return (
+        spans.withColumn("month", F.explode(F.sequence("first", "last")))
         .withColumn("month_end", month_end)
         .filter(is_one_of("month_end", ends))
         .drop("month", "first", "last")
@@ -43,14 +51,12 @@ def outstanding_at(invoices: DataFrame, ends: Sequence[date], by: Sequence[str]
 def aging_at_month_ends(invoices: DataFrame, ends: Sequence[date]) -> DataFrame:
     """Exposure and aging per vendor at each of the given month ends."""
     buckets = aging_buckets(F.col("month_end"))
-    return (
-        outstanding_at(invoices, ends, by=["vendor_id"])
-        .groupBy("month_end", "vendor_id")
-        .agg(
-            tally("invoice_count").alias("invoice_count"),
-            total("amount_usd").alias("total_exposure_usd"),
-            *(total("amount_usd", inside).alias(name) for name, inside in buckets.items()),
-        )
+    return aggregate_by(
+        outstanding_at(invoices, ends, by=["vendor_id"]),
+        ["month_end", "vendor_id"],
+        tally("invoice_count").alias("invoice_count"),
+        total("amount_usd").alias("total_exposure_usd"),
+        *(total("amount_usd", inside).alias(name) for name, inside in buckets.items()),
     )
 
 
