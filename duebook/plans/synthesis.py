@@ -7,14 +7,15 @@ records, but it is no formal guarantee of privacy: a rare value still appears.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.operators.keyed import lookup, stack
-from duebook.operators.ordered import OrderedScan, row_count
+from duebook.operators.ordered import OrderedScan, RunningTotal
+from duebook.operators.sized import spread
 from duebook.plans.loads import ConstraintViolation
 from duebook.quality.stored import audit_tables
 from duebook.schema import AMOUNT, DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, Table
@@ -43,6 +44,8 @@ _RECIPES = {
     ),
 }
 _AMOUNT_NOISE = 0.01
+_ROWS_PER_PILE = 10_000
+_PILE = ["band", "stratum"]
 
 
 def synthesize(given: Mapping[Table, DataFrame], seed: int) -> dict[Table, DataFrame]:
@@ -73,25 +76,46 @@ def _unused_initial(given: Mapping[Table, DataFrame]) -> str:
 
 
 def _dealt(rows: DataFrame, table: Table, seed: int, prefix: str) -> DataFrame:
-    """Number each block's values in a seeded order, and make a row of those with one number."""
-    strata, blocks = _RECIPES[table]
-    block = F.col("block")
-
-    def only_in(number: int, names: Sequence[str]) -> list:
-        return [F.when(block == number, F.col(name)).alias(name) for name in names]
+    """Number each block's values in a seeded order, and make a row of those with one number.
 
-    cards = rows.withColumn("block", F.explode(F.lit(list(range(len(blocks)))))).select(
-        block,
-        *strata,
-        F.struct(F.xxhash64(F.lit(seed), block, table.key), table.key).alias("draw"),
-        *(value for number, names in enumerate(blocks) for value in only_in(number, names)),
+    The order is by stratum, then by a hash of the key. Hashes are spread evenly, so equal bands of
+    them cut any stratum into small piles. Each pile numbers on from where those before it end.
+    """
+    strata, blocks = _RECIPES[table]
+    row_count, block = rows.count(), F.col("block")
+    sizes = rows.groupBy(*strata).agg(F.ceil(F.count("*") / _ROWS_PER_PILE).alias("bands"))
+    sizes = materialize(sizes.withColumn("stratum", F.monotonically_increasing_id()))
+    placed = lookup(rows, sizes, strata)
+
+    def drawn(cards: DataFrame) -> DataFrame:
+        band = F.shiftright(F.shiftright("draw", 32) * F.col("bands"), 32)
+        draw = F.xxhash64(F.lit(seed), block, table.key)
+        return cards.withColumn("draw", draw).withColumn("band", band)
+
+    every_card = drawn(placed.withColumn("block", F.explode(F.lit(list(range(len(blocks)))))))
+    piles = materialize(every_card.groupBy("block", *_PILE).count().join(sizes, "stratum"))
+    starts = materialize(
+        OrderedScan(piles, [*strata, "band"], ["block"])
+        .annotate(piles, end=RunningTotal(F.col("count")))
+        .select("block", *_PILE, (F.col("end") - F.col("count")).alias("start")),
+        superseding=[piles],
     )
+
+    def numbered(number: int, names: Sequence[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*_PILE).orderBy("draw", table.key))
+        return (
+            spread(drawn(placed.withColumn("block", F.lit(number))), _PILE, row_count)
+            .withColumn("place", place)
+            .join(starts.filter(block == number).drop("block"), _PILE)
+            .select((F.col("start") + F.col("place")).alias("number"), *names)
+            .transform(spread, ["number"], row_count)
+        )
+
+    hands = map(numbered, count(), [["stratum", *blocks[0]], *blocks[1:]])
+    joined = reduce(lambda left, right: left.join(right, "number"), hands)
     new_key = F.concat(F.lit(prefix), F.conv(F.col("number").cast("string"), 10, 36))
-    return (
-        OrderedScan(cards, [*strata, "draw"], ["block"], len(blocks) * rows.count())
-        .annotate(cards, number=row_count())
-        .groupBy(new_key.alias("new_key"), *strata)
-        .agg(*(F.max(name).alias(name) for names in blocks for name in names))
+    return lookup(joined, sizes, ["stratum"]).select(
+        new_key.alias("new_key"), *strata, *(name for names in blocks for name in names)
     )
 
 
