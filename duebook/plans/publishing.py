@@ -3,13 +3,15 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import quarter_start, week_start
 from duebook.functions.invoices import is_open, is_paid
+from duebook.functions.nulls import known
 from duebook.functions.numbers import MONEY, tally, total
 from duebook.operators.keyed import lookup, stack
+from duebook.operators.sized import aggregate_by, spread
 from duebook.plans.date_dimension import calendar_between, read_calendar
 from duebook.schema import DIM_DATE, DIM_VENDOR, FACT_INVOICE, FACT_SLO_LOG, Table
 from duebook.session import run_together
@@ -31,6 +33,10 @@ EXCHANGE_FORMATS = ("csv", "json")
 MAX_PLAIN_INVOICES = 1_000_000
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2024, 12, 31)
+# The cube's dimensions in which one vendor's invoices can differ, each with its bit of a mask.
+_PLACE = {"quarter": 4, "region": 2, "platform": 1}
+# Every subset of them is the start of one of these orders.
+_PLACE_ORDERS = (("quarter", "region", "platform"), ("region", "platform"), ("platform", "quarter"))
 
 
 def invoice_extract(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -43,46 +49,58 @@ def spend_cube(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
     """Totals and exact vendor counts for every subset of quarter, region, platform and category.
 
     ``rollup_mask`` tells totals from real nulls: it adds 8, 4, 2 and 1 for each of the four that
-    is totalled over. A vendor has one category, so vendor counts add up across categories. Only
-    the other three are therefore expanded at vendor level, which halves that work.
+    is totalled over. One row of each vendor is marked in every cell that the vendor appears in, so
+    vendors add up like amounts, and only the finest cells are expanded into the 16 subsets.
     """
     amounts = ("total_usd", "paid_usd", "open_usd")
     sums = [tally("invoice_count").alias("invoice_count"), *(total(a).alias(a) for a in amounts)]
-    place = ["quarter", "region", "platform"]
-    per_vendor = invoices.groupBy(
-        "vendor_id", quarter_start("invoice_date").alias("quarter"), "region", "platform"
-    ).agg(
+    per_vendor = aggregate_by(
+        invoices.withColumn("quarter", quarter_start("invoice_date")),
+        ["vendor_id", *_PLACE],
         F.count("*").alias("invoice_count"),
         total("amount_usd").alias("total_usd"),
         total("amount_usd", is_paid()).alias("paid_usd"),
         total("amount_usd", is_open()).alias("open_usd"),
     )
-    subsets = [[name for bit, name in enumerate(place) if mask >> bit & 1] for mask in range(8)]
-    vendor = ["vendor_id", "category"]
-    cell = ["place_mask", *place]
+    marks = {f"vendors_{mask}": mark for mask, mark in sorted(_vendor_marks().items())}
     return (
-        per_vendor.join(vendors.select(*vendor), "vendor_id", "left")
-        .groupingSets([vendor + subset for subset in subsets], *vendor, *place)
-        .agg(F.grouping_id().alias("place_mask"), *sums)
-        .groupBy(*cell, "category")
-        .agg(F.count("vendor_id").alias("vendor_count"), *sums)
-        .groupingSets([[*cell, "category"], cell], *cell, "category")
+        spread(per_vendor, ["vendor_id"], invoices.count() + vendors.count())
+        .join(vendors.select("vendor_id", "category"), "vendor_id", "left")
+        .withColumns(marks)
+        .groupBy(*_PLACE, "category")
+        .agg(*sums, *(F.count_if(name).alias(name) for name in marks))
+        .cube(*_PLACE, "category")
         .agg(
-            F.grouping("category").alias("category_mask"),
-            tally("vendor_count").alias("vendor_count"),
+            F.grouping_id().cast("int").alias("rollup_mask"),
+            F.array(*map(tally, marks)).alias("vendor_counts"),
             *sums,
         )
         .select(
-            (F.col("place_mask") * 2 + F.col("category_mask")).cast("int").alias("rollup_mask"),
-            *place,
+            "rollup_mask",
+            *_PLACE,
             "category",
             "invoice_count",
-            "vendor_count",
+            # A vendor has one category, so that bit of the mask makes no difference.
+            F.col("vendor_counts")[F.shiftright("rollup_mask", 1)].alias("vendor_count"),
             *amounts,
         )
     )
 
 
+def _vendor_marks() -> dict[int, Column]:
+    """By the mask of what is totalled over: whether a row is its vendor's first in its cell."""
+    marks = {}
+    for order in _PLACE_ORDERS:
+        in_order = Window.partitionBy("vendor_id", "category").orderBy(*order)
+        mask, is_first = sum(_PLACE.values()), F.row_number().over(in_order) == 1
+        marks.setdefault(mask, is_first)
+        for name in order:
+            mask -= _PLACE[name]
+            is_first |= ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+            marks[mask] = is_first
+    return {mask: known("vendor_id") & is_first for mask, is_first in marks.items()}
+
+
 def weekly_activity(calendar: DataFrame, invoices: DataFrame, log: DataFrame) -> DataFrame:
     """Both facts by each of their dates, for every week of the calendar, busy or not.
 
