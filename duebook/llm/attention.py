@@ -15,7 +15,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from duebook.llm.batches import ranges, starts_of
 
 _TOKENS_PER_STEP = 4096
-_TOKENS_SCORED_AT_ONCE = 8192
+# These two only keep the work within the processor's caches; no score depends on them.
+_TOKENS_SCORED_AT_ONCE = 4096
+_TOKENS_PER_PRODUCT = 256
 _LEARNING_RATE = 0.1
 _MAX_LOGIT = 30.0
 # The layout of a single-precision number.
@@ -128,7 +130,9 @@ class AttentionModel:
         attention *= 1 / _times(attention, np.ones((context, 1), attention.dtype))
         attended = attention @ value
         hidden = asking + attended
-        hidden /= 1 + np.abs(hidden)
+        damping = np.abs(hidden)
+        damping += 1
+        hidden /= damping
 
         odds = _exponentials(_times(hidden, weights["output"]))
         predicted = windows[:, skip + 1 :]
@@ -159,9 +163,9 @@ class AttentionModel:
 
         # The gradient of the logits, times ``total``: that is divided out where rows are narrow.
         by_logit = seen["odds"]
-        by_logit *= self.class_frequency
+        by_logit *= np.tile(self.class_frequency, (self.architecture.context, 1))
         by_logit.reshape(-1)[seen["targets"]] -= seen["total"][..., 0]
-        scale = is_scored[..., None] / seen["total"]
+        scale = np.repeat(is_scored[..., None] / seen["total"], width, axis=-1)
         gradient["output"][:] = _outer(seen["hidden"] * scale, by_logit)
         by_input = _times(by_logit, weights["output"].T)
         by_input *= (1 - np.abs(seen["hidden"])) ** 2 * scale
@@ -220,17 +224,29 @@ def _exponentials(logits: np.ndarray) -> np.ndarray:
     which interpolates between powers of two and is at most 6.2% high. A softmax divides by the sum
     of the same terms, so its probabilities still add up to one.
     """
-    np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    # Looking costs less than clipping, which is seldom needed.
+    if logits.max() > _MAX_LOGIT or logits.min() < -_MAX_LOGIT:
+        np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
     if logits.dtype != np.float32:
         return np.exp(logits, out=logits)
-    logits *= (1 << _FRACTION_BITS) / math.log(2)
-    logits += _EXPONENT_BIAS << _FRACTION_BITS
-    return logits.astype(np.int32).view(np.float32)
+    flat = logits.reshape(-1)
+    flat *= (1 << _FRACTION_BITS) / math.log(2)
+    flat += _EXPONENT_BIAS << _FRACTION_BITS
+    np.copyto(flat.view(np.int32), flat, casting="unsafe")
+    return flat.reshape(logits.shape)
 
 
 def _times(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """Every token's vector times the matrix, as one product."""
-    return (vectors.reshape(-1, len(matrix)) @ matrix).reshape(*vectors.shape[:-1], -1)
+    """Every token's vector times the matrix. Short products are faster than one tall one."""
+    rows, (inner, outer) = vectors.reshape(-1, len(matrix)), matrix.shape
+    product = np.empty((len(rows), outer), np.result_type(rows, matrix))
+    blocks = len(rows) // _TOKENS_PER_PRODUCT if outer > 1 else 0
+    cut, matrix = blocks * _TOKENS_PER_PRODUCT, np.ascontiguousarray(matrix)
+    if blocks:
+        in_blocks = product[:cut].reshape(blocks, -1, outer)
+        np.matmul(rows[:cut].reshape(blocks, -1, inner), matrix, out=in_blocks)
+    np.matmul(rows[cut:], matrix, out=product[cut:])
+    return product.reshape(*vectors.shape[:-1], outer)
 
 
 def _outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:

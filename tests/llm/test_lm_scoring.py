@@ -1,5 +1,6 @@
 import base64
 import math
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -96,6 +97,23 @@ def test_overlapping_windows_score_each_token_once(network):
     assert scores == pytest.approx(np.array(expected))
 
 
+def test_scoring_works_in_little_memory_and_batching_changes_no_score():
+    random, spellings = np.random.default_rng(5), [bytes([code]) for code in range(256)]
+    model = AttentionModel.untrained(Architecture(), spellings, np.ones(256))
+    model.state[0] = random.normal(0, 0.3, model.state.shape[1])
+    texts = [np.append(random.integers(255, size=99), 255) for _ in range(300)]
+    ids, lengths = np.concatenate(texts), np.full(len(texts), 100)
+    alone = np.concatenate([model.score(text, lengths[:1]) for text in texts])
+    tracemalloc.start()
+    try:
+        together = model.score(ids, lengths)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert together == pytest.approx(alone)
+    assert peak < 4_500_000
+
+
 def test_subwords_spell_the_lower_cased_words(vocabulary_path):
     vocabulary = read_vocabulary(vocabulary_path)
     texts = [text or "" for _, text in odd_rows(100)] + ["x" * 1000]
