Decontamination (op5): write postings without sorting them

Symptom: Building the positional index spilled about twice the corpus's size to disk.
Evidence: On 0.51 GB of documents, all 1,062 MB of spill came from the stage that sorted 133 million postings by term, with up to 336 MB in a task. Searches fetch postings by joining on the term and never use that order.
Fix: Each task writes its postings as it makes them. Every posting is still stored, and the search is unchanged.
Effect: at 0.6 GB of input CPU 799 -> 617 s, shuffle 0.35 -> 0.35 GB, spill 1.63 -> 0.00 GB, read 3.92 -> 5.05 GB, longest task 45 -> 25 s, peak JVM execution memory of a task 671 -> 122 MB; at 6 GB of input CPU 4487 -> 2992 s, shuffle 4.00 -> 3.99 GB, spill 19.38 -> 0.00 GB, read 41.12 -> 50.82 GB, longest task 98 -> 49 s, peak JVM execution memory of a task 940 -> 470 MB; with hot keys, at 0.6 GB of input CPU 494 -> 420 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.34 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 503 -> 115 MB.

@@ -1,8 +1,9 @@
 """A positional inverted index with phrase and proximity search, in Spark's built-in functions.
 
-The index is partitioned by document, and each partition is sorted by term. So building it needs no
-shuffle, and the posting list of even the commonest word is spread over all partitions. A term is
-the 64-bit hash of a word with A to Z lower-cased.
+The index is partitioned by document. So building it needs no shuffle, and the posting list of even
+the commonest word is spread over all partitions. Lists are fetched by joining on their term, which
+needs no order, so a task writes its postings as it makes them and never holds them for a sort. A
+term is the 64-bit hash of a word with A to Z lower-cased.
 
 A search starts from the postings of each phrase's rarest term, moved back by that term's offset in
 the phrase. It intersects them with the list of the second rarest, and the few starts that survive
@@ -40,7 +41,6 @@ def build_postings(docs: DataFrame) -> DataFrame:
         set_aside(docs)
         .select(*DOCUMENT_KEY, split)
         .select(_term(F.col("word")).alias("term"), *DOCUMENT_KEY, "position")
-        .sortWithinPartitions("term")
     )
 
 

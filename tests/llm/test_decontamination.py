@@ -1,9 +1,11 @@
 import re
+from collections import Counter
 
 from duebook.llm.decontamination import drop_contaminated, find_contamination
 from duebook.llm.positional_index import build_postings, find_phrases, terms
 from duebook.operators.bounded import from_rows
 from tests.llm.support import corpus, lower, odd_rows, prose, results
+from tests.support import measured, task_megabytes, tuples
 
 ADDED = ("n_words", "n_hit", "items", "near_items", "contaminated")
 QUESTION, ANSWER = prose(1, 30), prose(2, 13)
@@ -63,6 +65,25 @@ def test_hits_match_brute_force(spark):
     results(drop_contaminated(docs, benchmark(spark)), clean)
 
 
+def test_a_task_does_not_hold_the_postings_that_it_writes(spark, tmp_path):
+    text = "repeat(concat('one two three w', id, ' '), 250) AS text"
+    docs = spark.range(500, numPartitions=1).selectExpr("id AS doc_id", text)
+    with measured(spark) as cost:
+        build_postings(docs).write.parquet(f"{tmp_path}/postings")
+    assert cost.rows_written == 500_000
+    assert cost.rows_shuffled == 0
+    assert task_megabytes(spark, cost) < 5
+
+
+def test_every_word_of_every_row_has_a_posting(spark):
+    rows = odd_rows(long_words=300)
+    placed = [(doc_id, *word) for doc_id, text in rows for word in enumerate(words_of(text))]
+    expected = from_rows(spark, placed, "doc_id long, position int, word string")
+    expected = expected.select("doc_id", "position", terms(expected.word)[0])
+    postings = build_postings(corpus(spark, rows)).select("doc_id", "position", "term")
+    assert Counter(tuples(postings)) == Counter(tuples(expected))
+
+
 def test_proximity_matches_carry_their_distance(spark):
     texts = ["a b c d", "a b x c d", "a b x x c d", "a b x x x c d", "b a c d", "a b c", "b c d d"]
     postings = build_postings(corpus(spark, enumerate(texts)))
