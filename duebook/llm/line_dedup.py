@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from duebook.llm.corpus import DOCUMENT_KEY, read_corpus_table, restore, set_aside
 from duebook.llm.perfect_hash import PerfectHash
 from duebook.llm.text import WHITE_SPACE, ascii_lower, bind
-from duebook.operators.keyed import lookup
+from duebook.operators.keyed import lookup, stack
+from duebook.operators.sieve import MAX_WORDS, KeySieve
 from duebook.session import shuffle_partitions
 from duebook.sources.workspace import materialize
 
 LINES_PER_SHARD = 1_000_000
 _SHARDS_PER_PARTITION = 2
+# A shuffled text is written, sent and read, so a second scan pays if it spares a third of them.
+_MAX_SIFTED_SHARE = 2 / 3
+# With this many keys, a sieve lets about half of the other rows through.
+_MAX_SIFTED_KEYS = 32 * MAX_WORDS
 _INDEX_SCHEMA = (
     "shard long, level_sizes array<long>, bits binary, fingerprints binary, counts binary"
 )
@@ -37,7 +42,8 @@ def remove_common_lines(
     ``kept_text``. A null or empty text is one empty line, and repeated rows count as one document.
     """
     lines = materialize(hash_lines(docs, min_length))
-    line_count = lines.count()
+    documents = F.approx_count_distinct(F.xxhash64(*DOCUMENT_KEY))
+    line_count, document_count = lines.agg(F.count("*"), documents).first()
     shards = max(
         math.ceil(line_count / LINES_PER_SHARD),
         _SHARDS_PER_PARTITION * shuffle_partitions(docs.sparkSession),
@@ -59,7 +65,7 @@ def remove_common_lines(
         return F.array_join(F.transform(numbers, lambda number: all_lines[number]), "\n")
 
     return restore(
-        lookup(set_aside(docs), doomed, DOCUMENT_KEY),
+        _with_doomed(set_aside(docs), doomed, document_count),
         docs,
         n_lines=F.size(split).cast("long"),
         n_dropped=F.size(dropped).cast("long"),
@@ -67,6 +73,14 @@ def remove_common_lines(
     )
 
 
+def _with_doomed(rows: DataFrame, doomed: DataFrame, document_count: int) -> DataFrame:
+    """Add each row's ``doomed`` lines. Where it pays, texts that have none skip the shuffle."""
+    if doomed.count() > min(_MAX_SIFTED_SHARE * document_count, _MAX_SIFTED_KEYS):
+        return lookup(rows, doomed, DOCUMENT_KEY)
+    edited = KeySieve(doomed.select("text_hash"))
+    return stack([lookup(edited.candidates(rows), doomed, DOCUMENT_KEY), edited.others(rows)])
+
+
 def hash_lines(docs: DataFrame, min_length: int = 1) -> DataFrame:
     """Each line's document and number, and 96 bits that stand for its key."""
     return (

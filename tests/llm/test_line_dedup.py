@@ -11,11 +11,13 @@ from duebook.llm.line_dedup import (
     run_line_dedup,
 )
 from duebook.llm.perfect_hash import PerfectHash
+from duebook.operators import sieve
 from duebook.sql_text import load_sql
 from tests.llm.support import corpus, lower, odd_rows, prose, results
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, measured, settings
 
 ADDED = ("n_lines", "n_dropped", "kept_text")
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.mark.parametrize("count", [0, 1, 63, 20_000])
@@ -43,6 +45,42 @@ def test_common_lines_go_as_counting_says(spark):
         assert row[-3:] == (len(lines), len(lines) - len(kept), "\n".join(kept))
 
 
+def pages(spark, count, with_footer):
+    """Made-up pages of 20 lines that no other has. The first ``with_footer`` share one more."""
+    own = "transform(sequence(1, 20), line -> sha2(concat(id, '/', line), 256))"
+    text = f"concat_ws('\\n', {own}, if(id < {with_footer}, 'Back to top', null)) AS text"
+    return spark.range(count).selectExpr("id AS doc_id", text)
+
+
+def test_texts_that_lose_no_line_are_not_shuffled(spark):
+    with settings(spark, NO_BROADCASTS):
+        cleaned = remove_common_lines(pages(spark, 1000, with_footer=100))
+        with measured(spark) as cost:
+            assert Counter(row.n_dropped for row in cleaned.collect()) == {0: 900, 1: 100}
+    assert cost.rows_shuffled < 300
+
+
+def test_texts_are_not_sifted_when_nearly_all_lose_a_line(spark):
+    cleaned = remove_common_lines(pages(spark, 1000, with_footer=950))
+    with measured(spark) as cost:
+        assert Counter(row.n_dropped for row in cleaned.collect()) == {0: 50, 1: 950}
+    assert cost.rows_read <= 1000 + 950
+
+
+@pytest.mark.parametrize("sieve_words", [sieve.MAX_WORDS, 1])
+def test_odd_rows_come_out_whole_however_full_the_sieve(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr(sieve, "MAX_WORDS", sieve_words)
+    edited = [(n, f"{prose(n, 5)}\nmenu") for n in range(40)]
+    edited += [edited[0], (1, "same id\nmenu"), (None, "no id\nmenu"), (9007, "twin\nmenu")]
+    untouched = [(n, f"only {n}") for n in range(200)] + odd_rows(long_words=300)
+    rows = edited + untouched
+    with settings(spark, NO_BROADCASTS):
+        for row in results(remove_common_lines(corpus(spark, rows)), rows, *ADDED):
+            lines = (row.text or "").split("\n")
+            kept = [line for line in lines if line != "menu"]
+            assert row[-3:] == (len(lines), len(lines) - len(kept), "\n".join(kept))
+
+
 def test_an_index_answers_for_another_corpus_and_knows_no_other_lines(spark):
     indexed = corpus(spark, [(n, f"everywhere\nonly {n}") for n in range(300)])
     other = corpus(spark, [(1, "\n".join(["everywhere", "only 5", *map(str, range(500))]))])
