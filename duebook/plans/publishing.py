@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import quarter_start, week_start
@@ -168,6 +168,18 @@ def _publish_calendar(calendar: DataFrame, output_dir: str, database: str) -> Da
     return stored
 
 
+def _counted_extract(invoices: DataFrame, vendors: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize the extract, and count the invoices in the same pass."""
+    read, written, count = Observation(), Observation(), F.count("*").alias("rows")
+    joined = invoice_extract(invoices.observe(read, count), vendors)
+    extract = materialize(joined.observe(written, count))
+    # Spark drops the inputs of an empty join from its plan, and their count with them.
+    if not written.get["rows"]:
+        return extract, 0
+    # A repeated vendor adds to the rows written, and a recomputed shuffle to the rows read.
+    return extract, min(written.get["rows"], read.get["rows"])
+
+
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     """Answer an ad hoc question about the star schema in Spark SQL."""
     register_views(spark, data_dir)
@@ -231,8 +243,6 @@ def run_invoice_file_exchange(
         raise ValueError(f"compression must be 'auto', 'none' or 'gzip', not {compression!r}")
     output_dir = output_folder(spark, output_dir)
     invoices, vendors = read_tables(spark, data_dir, FACT_INVOICE, DIM_VENDOR)
-    if compression == "auto":
-        compression = "gzip" if invoices.count() > MAX_PLAIN_INVOICES else "none"
 
     def exchange(extract: DataFrame, file_format: str) -> DataFrame:
         path = f"{output_dir}/invoice_extract_{file_format}"
@@ -240,7 +250,9 @@ def run_invoice_file_exchange(
         return read_back.select(F.lit(file_format).alias("file_format"), "*")
 
     with scratch_scope():
-        extract = materialize(invoice_extract(invoices, vendors))
+        extract, invoice_count = _counted_extract(invoices, vendors)
+        if compression == "auto":
+            compression = "gzip" if invoice_count > MAX_PLAIN_INVOICES else "none"
         exchanges = [partial(exchange, extract, name) for name in EXCHANGE_FORMATS]
         return stack(run_together(spark, exchanges))
 

@@ -2,9 +2,12 @@
 
 import gzip
 
+import pytest
+
 from duebook.plans import publishing
+from duebook.schema import DIM_VENDOR, FACT_INVOICE
 from duebook.sql_text import load_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, measured, read_rows, settings, write_tables
 
 
 def test_a_large_export_is_compressed_without_loss(spark, awkward_dir, tmp_path, monkeypatch):
@@ -17,3 +20,28 @@ def test_a_large_export_is_compressed_without_loss(spark, awkward_dir, tmp_path,
         plain = b"".join(path.read_bytes() for path in tmp_path.glob(f"plain/*/*.{name}"))
         assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
         assert 0 < len(packed) < len(plain) / 2
+
+
+def test_choosing_the_compression_takes_no_pass_of_its_own(spark, awkward_dir, tmp_path):
+    invoices, vendors = (len(read_rows(awkward_dir, table)) for table in (FACT_INVOICE, DIM_VENDOR))
+    with measured(spark) as cost:
+        publishing.run_invoice_file_exchange(spark, awkward_dir, str(tmp_path))
+    assert cost.rows_read <= invoices + vendors + invoices * len(publishing.EXCHANGE_FORMATS)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("count, suffixes", [(0, ".csv .json"), (4, ".csv .json"), (5, ".gz")])
+def test_compression_goes_by_invoice_rows_whatever_their_keys(
+    spark, tmp_path, monkeypatch, broadcast_limit, count, suffixes
+):
+    monkeypatch.setattr(publishing, "MAX_PLAIN_INVOICES", 4)
+    keys = [("a", "twice"), ("a", "twice"), ("b", None), ("c", "unknown"), ("d", "twice")]
+    tables = {
+        FACT_INVOICE: [{"invoice_id": key, "vendor_id": vendor} for key, vendor in keys[:count]],
+        DIM_VENDOR: [{"vendor_id": "twice", "vendor_name": name} for name in ("", None)],
+    }
+    data_dir = write_tables(tmp_path / "books", tables)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        exchanged = publishing.run_invoice_file_exchange(spark, data_dir, f"{tmp_path}/out")
+    assert_matches_sql(exchanged, data_dir, load_sql("invoice_file_exchange"))
+    assert {path.suffix for path in tmp_path.glob("out/*/part-*")} == set(suffixes.split())
