@@ -4,9 +4,11 @@ Each shard of the index holds a perfect hash of its distinct line hashes and two
 order: 32-bit fingerprints and document counts. Neither lines nor their hashes are stored, so a line
 costs six to nine bytes. The index grows with the corpus and is therefore never gathered in one
 place: documents send their probes to the shards, and only the numbers of doomed lines come back.
+Most lines are rare, and a sieve of the index's common fingerprints spares them that trip.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,13 +50,15 @@ def remove_common_lines(
         math.ceil(line_count / LINES_PER_SHARD),
         _SHARDS_PER_PARTITION * shuffle_partitions(docs.sparkSession),
     )
-    index = build_line_index(lines, shards)
-    counted = probe_line_index(index, shards, lines, 2 * line_count // shards + 1)
+    index = materialize(build_line_index(lines, shards))
+    common = KeySieve(_common_fingerprints(index, min_documents))
+    probes = materialize(common.candidates(lines), superseding=[lines, common.words])
+    counted = probe_line_index(index, shards, probes, 2 * probes.count() // shards + 1)
     doomed = materialize(
         counted.filter(F.col("documents") >= min_documents)
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_set("line").alias("doomed")),
-        superseding=[lines],
+        superseding=[index, probes],
     )
 
     dropped = F.coalesce("doomed", F.array().cast("array<int>"))
@@ -111,7 +115,7 @@ def probe_line_index(
     """For each line, the number of indexed ``documents`` that have its key.
 
     A shard that would get more than ``probes_per_task`` probes, because one line is everywhere, is
-    copied to as many lanes as it takes.
+    copied to as many lanes as it takes. It is copied in two steps, so no task makes all copies.
     """
     probes = lines.withColumn("shard", F.pmod("hash", F.lit(shards)))
     lanes = materialize(
@@ -120,8 +124,12 @@ def probe_line_index(
     spread = lookup(probes, lanes, ["shard"]).withColumn(
         "lane", F.pmod(F.xxhash64(*DOCUMENT_KEY, "line"), "lanes")
     )
-    copies = lookup(index, lanes, ["shard"]).withColumn(
-        "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    step = F.ceil(F.sqrt("lanes"))
+    copies = (
+        lookup(index, lanes, ["shard"])
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), step - 1)))
+        .repartition(shuffle_partitions(index.sparkSession), "shard", "lane")
+        .withColumn("lane", F.explode(F.sequence("lane", F.col("lanes") - 1, step)))
     )
     return (
         spread.drop("lanes")
@@ -131,6 +139,22 @@ def probe_line_index(
     )
 
 
+def _common_fingerprints(index: DataFrame, min_documents: int) -> DataFrame:
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.to_struct_array():
+                fingerprints, counts = _arrays(shard.as_py())
+                yield pa.record_batch({"fingerprint": fingerprints[counts >= min_documents]})
+
+    return index.select("fingerprints", "counts").mapInArrow(listed, "fingerprint int")
+
+
+def _arrays(shard: dict) -> tuple[np.ndarray, np.ndarray]:
+    fingerprints = np.frombuffer(shard["fingerprints"], np.int32)
+    counts = np.frombuffer(shard["counts"], f"u{len(shard['counts']) // len(fingerprints)}")
+    return fingerprints, counts
+
+
 def _keys(lines: pa.Table) -> np.ndarray:
     halves = [lines[name].to_numpy().astype(np.uint64) for name in ("hash", "fingerprint")]
     return np.column_stack(halves)
@@ -154,8 +178,7 @@ def _build_shard(lines: pa.Table) -> pa.Table:
 def _probe_shard(probes: pa.Table, index: pa.Table) -> pa.Table:
     documents = np.zeros(probes.num_rows, np.int64)
     for shard in index.to_pylist():
-        fingerprints = np.frombuffer(shard["fingerprints"], np.int32)
-        counts = np.frombuffer(shard["counts"], f"u{len(shard['counts']) // len(fingerprints)}")
+        fingerprints, counts = _arrays(shard)
         function = PerfectHash(shard["level_sizes"], np.frombuffer(shard["bits"], "<u8"))
         slots = function.slots(_keys(probes))
         is_known = (slots >= 0) & (fingerprints[slots] == probes["fingerprint"].to_numpy())

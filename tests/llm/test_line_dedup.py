@@ -67,6 +67,21 @@ def test_texts_are_not_sifted_when_nearly_all_lose_a_line(spark):
     assert cost.rows_read <= 1000 + 950
 
 
+def test_rare_lines_are_shuffled_only_to_build_the_index(spark):
+    docs = pages(spark, 1000, with_footer=100)
+    with measured(spark) as indexing:
+        build_line_index(hash_lines(docs), 16).collect()
+    with measured(spark) as cost:
+        remove_common_lines(docs)
+    assert cost.rows_shuffled - indexing.rows_shuffled < 2000
+
+
+@pytest.mark.parametrize("min_documents, dropped", [(1, 610), (10, 10), (11, 0), (1000, 0)])
+def test_a_line_goes_from_exactly_the_given_count(spark, min_documents, dropped):
+    cleaned = remove_common_lines(pages(spark, 30, with_footer=10), min_documents)
+    assert sum(row.n_dropped for row in cleaned.collect()) == dropped
+
+
 @pytest.mark.parametrize("sieve_words", [sieve.MAX_WORDS, 1])
 def test_odd_rows_come_out_whole_however_full_the_sieve(spark, monkeypatch, sieve_words):
     monkeypatch.setattr(sieve, "MAX_WORDS", sieve_words)
@@ -88,6 +103,13 @@ def test_an_index_answers_for_another_corpus_and_knows_no_other_lines(spark):
     assert [row.documents for row in counted.orderBy("line").collect()] == [300, 1] + [0] * 500
 
 
+@pytest.mark.parametrize("lanes", [2, 9, 10])
+def test_every_lane_gets_a_copy_of_a_busy_shard(spark, lanes):
+    lines = hash_lines(corpus(spark, [(n, "everywhere") for n in range(360)]))
+    counted = probe_line_index(build_line_index(lines, 2), 2, lines, 360 // lanes)
+    assert [row.documents for row in counted.collect()] == [360] * 360
+
+
 def test_an_empty_table(spark):
     assert not results(remove_common_lines(corpus(spark, [])), [], *ADDED)
 
